@@ -1,4 +1,4 @@
-"""Two ways to keep a cluster busy: spreading small inputs and overlapping independent jobs."""
+"""Choices about execution that depend on the size of the data, and overlapping independent jobs."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -7,6 +7,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -22,6 +23,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
+    """A broadcast copy of ``rows`` if there are at most ``max_rows``, else ``rows`` as they are.
+
+    Adaptive execution would learn the size too, but only after shuffling the other side.
+    """
+    first_rows = rows.limit(max_rows + 1).toArrow()
+    if first_rows.num_rows > max_rows:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(first_rows, rows.schema))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at the same time and return their results in order.
 

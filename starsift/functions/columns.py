@@ -18,7 +18,10 @@ def as_column(value: ColumnOrName) -> Column:
 def lookup(key: ColumnOrName, values: Mapping) -> Column:
     """The constant or column that a short mapping holds for ``key``; null for other keys."""
     key = as_column(key)
-    return F.coalesce(*(F.when(key == known, value) for known, value in values.items()), F.lit(None))
+    found = F.when(F.lit(False), None)
+    for known, value in values.items():
+        found = found.when(key == known, value)
+    return found
 
 
 def is_finite(number: ColumnOrName) -> Column:

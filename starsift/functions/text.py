@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions.columns import ColumnOrName
 
+# ASCII white space besides the plain space, as SQL escapes.
+_CONTROL_SPACES = (r"\t", r"\n", r"\u000B", r"\u000C", r"\r")
+
 
 def review_length(text: ColumnOrName = "review_body") -> Column:
     """Number of code points; 0 for null."""
@@ -34,9 +37,11 @@ def capitalised(text: ColumnOrName) -> Column:
 
 def tokens_sql(column: str) -> str:
     """SQL for ``tokens``. It is text so that a saved model can carry it."""
-    trimmed = rf"nullif(trim(TRAILING ' \t\n\u000B\u000C\r' FROM {column}), '')"
+    trimmed = f"nullif(trim(TRAILING ' {''.join(_CONTROL_SPACES)}' FROM {column}), '')"
     lowered = f"lower({trimmed} COLLATE UNICODE) COLLATE UTF8_BINARY"
-    return rf"coalesce(split({lowered}, '\\s'), array())"
+    # Most texts hold only plain spaces, and cutting at those bypasses the regex engine.
+    has_controls = " OR ".join(f"contains({column}, '{space}')" for space in _CONTROL_SPACES)
+    return rf"coalesce(split({lowered}, if({has_controls}, '\\s', ' ')), array())"
 
 
 def bigrams_sql(words_column: str) -> str:

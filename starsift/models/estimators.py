@@ -19,8 +19,8 @@ MAX_ITERATIONS = 20
 
 # Below this many rows, starting a task for each iteration costs more than the task's work.
 _MIN_ROWS_PER_TASK = 10_000
-# The forest holds a bin number for every slot of every row: 200 MB for these rows at 10,004 slots.
-_FOREST_ROWS_PER_TASK = 5_000
+# The forest holds a bin number for every slot of every row: 800 MB for these rows at 10,004 slots.
+_FOREST_ROWS_PER_TASK = 20_000
 _MIN_FOREST_TASKS = 8
 
 

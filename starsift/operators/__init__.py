@@ -1 +1 @@
-"""DataFrame-in, DataFrame-out transformations that read and write no files."""
+"""DataFrame-in, DataFrame-out transformations."""

@@ -3,11 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.records import quoted_reviews, unquoted_reviews
+from starsift.operators.records import (
+    LINES_PER_CHUNK,
+    chunk_lines,
+    quoted_reviews,
+    unquoted_reviews,
+)
+from starsift.sources.storage import checkpointed
 from starsift.sources.tables import REVIEW_COLUMNS
 
 HEADER_LINE = 1
-LINES_PER_BLOCK = 100_000
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -15,14 +20,10 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") != HEADER_LINE)
 
 
-def block_of_line(lines_per_block: int = LINES_PER_BLOCK) -> Column:
-    """Cut a file into numbered runs of lines. The header alone is number 0."""
-    return F.ceil((F.col("line_no") - HEADER_LINE) / lines_per_block)
-
-
-def compare_dialects(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+def compare_dialects(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """Per file, the records that each dialect keeps and the review ids that only it keeps."""
-    body = data_lines(lines).withColumn("block", block_of_line(lines_per_block))
+    body = data_lines(lines)
+    chunks = checkpointed(chunk_lines(body, F.floor(F.col("line_no") / lines_per_chunk)))
 
     def tally(rows: DataFrame, review_id: Column, source: Column) -> DataFrame:
         return rows.select("file_id", review_id.alias("review_id"), source.alias("source"))
@@ -30,7 +31,7 @@ def compare_dialects(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -
     review_id, source = F.col("review_id"), F.col("source")
     line_source = F.when(F.col("line_no") != HEADER_LINE, "line")
     per_id = (
-        tally(quoted_reviews(body), review_id, F.lit("quoted"))
+        tally(quoted_reviews(chunks), review_id, F.lit("quoted"))
         .unionByName(tally(unquoted_reviews(body, "file_id"), review_id, F.lit("unquoted")))
         .unionByName(tally(lines, F.lit(None), line_source))
         .groupBy("file_id", "review_id")

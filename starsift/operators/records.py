@@ -1,32 +1,38 @@
-"""From the lines of tab-separated review files to typed reviews, in two dialects.
+"""From the text of tab-separated review files to typed reviews, in two dialects.
 
 The *unquoted* dialect takes each line as a record and quotes as ordinary characters. The *quoted*
 dialect lets a field that opens with a quote run across tabs and lines. Both keep a record only if
 all of it fits the review schema.
-
-All functions take lines without their file's header, with the text in ``line_text``.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.execution import broadcast_if_small
 from starsift.functions.columns import computed_once
 from starsift.functions.fields import record_fault, typed_fields
 from starsift.sources.tables import REVIEW_SCHEMA
 
-# Possessive quantifiers keep the regex engine from recursing on very long fields.
+LINES_PER_CHUNK = 5_000
+
+# Possessive quantifiers keep the regex engine from recursing on long texts.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^\t]*+'
-_WHOLE_RECORD = rf"\A{_FIELD}(?:\t{_FIELD})*+\z"
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^\t\n]*+'
+# A quote within a field is an ordinary character; any other opens a text that must be closed.
+_AT_QUOTE = rf'(?<=[^\t\n])"|"{_QUOTED_TEXT}"'
+_RECORD = rf'(?:[^"\n]++|{_AT_QUOTE})*+\n'
+_ALL_CLOSED = rf'\A(?:[^"]++|{_AT_QUOTE})*+\z'
+
+_MAX_BROADCAST_SEAMS = 500_000
 
 
 def unquoted_reviews(lines: DataFrame, *keep: str) -> DataFrame:
-    """One typed review per well-formed line, after the columns named in ``keep``."""
-    return _typed_reviews(lines, F.split("line_text", "\t"), keep)
+    """One typed review per well-formed ``line_text``, after the columns named in ``keep``."""
+    return _typed_reviews(lines, F.split("line_text", "\t"), *keep)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
-    """Exactly the lines that ``unquoted_reviews`` drops, each with the first reason that applies."""
+    """Exactly the lines that ``unquoted_reviews`` drops, each with the first reason to do so."""
     fields = F.col("fields")
     reason = F.when(F.col("line_text") == "", "empty_line").otherwise(
         record_fault(fields, REVIEW_SCHEMA)
@@ -39,129 +45,127 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def quoted_reviews(lines: DataFrame) -> DataFrame:
+def chunk_lines(lines: DataFrame, chunk: Column) -> DataFrame:
+    """Join lines into chunks for ``quoted_reviews``. ``chunk`` must cut a file into short runs."""
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    text = F.concat(F.array_join(in_order, "\n"), F.lit("\n"))
+    return lines.groupBy("file_id", chunk.alias("chunk")).agg(text.alias("text"))
+
+
+def quoted_reviews(chunks: DataFrame) -> DataFrame:
     """One typed review per well-formed record of the quoted dialect, after its ``file_id``.
 
-    A field that opens with a quote runs to the next undoubled one, and doubled quotes inside
-    give one. If the field ends there, the enclosing quotes go; otherwise they stay and the rest
-    follows verbatim. A record that is still open at the end of its file is dropped.
+    A field that opens with a quote runs to the next undoubled one, and doubled quotes inside give
+    one. If the field ends there, the enclosing quotes go; otherwise they stay and the rest follows
+    verbatim. A record that is still open at the end of its file is dropped.
 
-    ``lines`` needs ``file_id``, ``block`` and ``line_no``. A block is a run of consecutive lines
-    small enough for one task, and a file is its lines in order of block and line number. Unlike
-    with Spark's multi-line CSV source, no task has to read a whole file.
+    Spark's multi-line CSV source gives each file to a single task. Here a file comes as rows of
+    ``file_id``, ``chunk`` and ``text``, where ``chunk`` orders the texts and each ends a line.
+    A first job finds the few places where a record crosses from one chunk into the next. Only
+    those records are shuffled. ``chunks`` is read repeatedly and must be the same each time.
     """
-    text = F.col("record")
-    raw_fields = F.regexp_extract_all(F.concat(text, F.lit("\t")), F.lit(rf"({_FIELD})\t"))
-    fields = F.when(text.contains('"'), F.transform(raw_fields, _unquote)).otherwise(
-        F.split(text, "\t")
+    seams = broadcast_if_small(_seams(chunks), _MAX_BROADCAST_SEAMS)
+    pieces = _cut_at_record_ends(chunks.join(seams, ["file_id", "chunk"], "left"))
+    at_seams = _cut_at_record_ends(chunks.join(seams, ["file_id", "chunk"]))
+    in_order = F.sort_array(F.collect_list(F.struct("chunk", "piece")))["piece"]
+    crossing = (
+        at_seams.where(F.col("crossing") < F.col("closed_crossings"))
+        .groupBy("file_id", "crossing")
+        .agg(F.array_join(in_order, "").alias("piece"))
     )
-    return _typed_reviews(_join_continued_lines(lines), fields, ("file_id",))
-
+    within = pieces.where(F.col("crossing").isNull())
+    records = within.select("file_id", "piece").unionByName(crossing.select("file_id", "piece"))
+    return _typed_reviews(records, _quoted_fields(F.col("piece")), "file_id")
 
-def _typed_reviews(records: DataFrame, fields: Column, keep: tuple[str, ...]) -> DataFrame:
-    return (
-        records.select(*keep, computed_once(fields).alias("fields"))
-        .where(record_fault(F.col("fields"), REVIEW_SCHEMA).isNull())
-        .select(*keep, *typed_fields(F.col("fields"), REVIEW_SCHEMA))
-    )
 
+def _seams(chunks: DataFrame) -> DataFrame:
+    """The chunks that begin or end inside a quote, with the numbers of the crossing records.
 
-def _unquote(field: Column) -> Column:
-    quote = F.lit('"')
-    parts = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), quote)
-    rest = F.regexp_extract(field, parts, 2)
-    return (
-        F.when(~field.startswith(quote), field)
-        .when(rest == "", inside)
-        .otherwise(F.concat(quote, inside, quote, rest))
+    How a chunk begins depends on all the text before it, so each is first tried both ways. One
+    that ends alike either way settles the matter, and any other either keeps or flips the state.
+    A quote is therefore open if the flips since the last settling chunk are odd in number.
+    """
+    text = F.col("text")
+    trials = chunks.select(
+        "file_id",
+        "chunk",
+        (~text.rlike(_ALL_CLOSED)).alias("open_if_closed"),
+        (~_reopened(text).rlike(_ALL_CLOSED)).alias("open_if_open"),
+        _reopened(text).rlike(rf"\A{_RECORD}").alias("can_close"),
     )
+    whole_file = Window.partitionBy("file_id")
+    in_file = whole_file.orderBy("chunk")
+    so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-
-def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """``file_id`` and text of each closed record. Only records of several lines are regrouped."""
-    numbered = _number_records(lines)
-    spans_lines = F.col("was_open") | F.col("is_open")
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line_no", "line_text")))
-    joined = (
-        numbered.where(spans_lines & (F.col("record_no") < F.col("closed_records")))
-        .groupBy("file_id", "record_no")
-        .agg(F.array_join(pieces["line_text"], "\n").alias("record"))
+    flip, flips = F.col("open_if_closed").cast("int"), F.col("flips")
+    settles = F.col("open_if_closed") == F.col("open_if_open")
+    flips_before_settling = F.max(F.when(settles, flips - flip).otherwise(0)).over(so_far)
+    begins_open, ends_open = F.col("begins_open"), F.col("ends_open")
+    closes = (begins_open & F.col("can_close")).cast("int")
+    return (
+        trials.withColumn("flips", F.sum(flip).over(so_far))
+        .withColumn("ends_open", (flips - flips_before_settling) % 2 == 1)
+        .withColumn("begins_open", F.lag(ends_open, default=False).over(in_file))
+        .where(begins_open | ends_open)
+        .select(
+            "file_id",
+            "chunk",
+            F.when(begins_open, F.sum(closes).over(so_far) - closes).alias("incoming"),
+            F.when(ends_open, F.sum(closes).over(so_far)).alias("outgoing"),
+            F.sum(closes).over(whole_file).alias("closed_crossings"),
+        )
     )
-    single = numbered.where(~spans_lines).withColumnRenamed("line_text", "record")
-    return single.select("file_id", "record").unionByName(joined.select("file_id", "record"))
-
 
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Add each line's record number, and whether a quote is open before and after the line.
 
-    That depends on all earlier lines of the file. So every block is first worked through for both
-    ways in which it might begin. Chaining these outcomes, one row per block, then tells how each
-    block really begins.
-    """
-    in_block = Window.partitionBy("file_id", "block").orderBy("line_no")
-    whole_file = Window.partitionBy("file_id")
-    in_file = whole_file.orderBy("block")
-    begins_open = F.col("begins_open")
-
-    text = F.col("line_text")
-    has_quote = text.contains('"')
-    effects = lines.repartition("file_id", "block").withColumns(
-        {
-            "open_if_closed": has_quote & ~text.rlike(_WHOLE_RECORD),
-            "open_if_open": ~has_quote | ~F.concat(F.lit('"'), text).rlike(_WHOLE_RECORD),
-        }
-    )
-    outcomes = _chain_effects(effects, in_block)
-
-    block_effects = outcomes.groupBy("file_id", "block").agg(
-        F.max_by("open_if_closed", "line_no").alias("open_if_closed"),
-        F.max_by("open_if_open", "line_no").alias("open_if_open"),
-        F.count_if(~F.col("open_if_closed")).alias("ends_if_closed"),
-        F.count_if(~F.col("open_if_open")).alias("ends_if_open"),
-    )
-    ends = F.when(begins_open, F.col("ends_if_open")).otherwise(F.col("ends_if_closed"))
-    blocks = (
-        _chain_effects(block_effects, in_file)
-        .withColumn("begins_open", F.lag("open_if_closed", default=False).over(in_file))
+def _cut_at_record_ends(chunks: DataFrame) -> DataFrame:
+    """One row per ``piece``: a whole record, or part of the crossing record ``crossing``."""
+    text, incoming = F.col("text"), F.col("incoming")
+    as_it_begins = F.when(incoming.isNull(), text).otherwise(_reopened(text))
+    pieces = F.regexp_extract_all(as_it_begins, F.lit(f"(?s){_RECORD}|.+"), 0)
+    position, piece = F.col("position"), F.col("piece")
+    continues = (position == 0) & incoming.isNotNull()
+    is_last = position == F.col("piece_count") - 1
+    return (
+        chunks.withColumn("pieces", computed_once(pieces))
+        .withColumn("piece_count", F.size("pieces"))
+        .select("*", F.posexplode("pieces").alias("position", "piece"))
         .select(
             "file_id",
-            "block",
-            begins_open,
-            _sum_before(ends, in_file).alias("earlier_records"),
-            F.sum(ends).over(whole_file).alias("closed_records"),
+            "chunk",
+            "closed_crossings",
+            F.when(continues, incoming).when(is_last, F.col("outgoing")).alias("crossing"),
+            F.when(continues, F.substr(piece, F.lit(2))).otherwise(piece).alias("piece"),
         )
     )
 
-    is_open = F.when(begins_open, F.col("open_if_open")).otherwise(F.col("open_if_closed"))
-    return outcomes.join(blocks, ["file_id", "block"]).withColumns(
-        {
-            "is_open": is_open,
-            "was_open": F.coalesce(F.lag(is_open).over(in_block), begins_open),
-            "record_no": F.col("earlier_records") + _sum_before((~is_open).cast("int"), in_block),
-        }
-    )
 
+def _reopened(text: Column) -> Column:
+    """A chunk that begins inside a quoted field reads as if it opened that field itself."""
+    return F.concat(F.lit('"'), text)
 
-def _chain_effects(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Replace each step's effect on the quote state by that of all steps up to and including it.
 
-    An effect is the pair ``open_if_closed`` and ``open_if_open``: whether a quote is open
-    afterwards, for either state before. A step whose two answers agree settles the state; any
-    other keeps or flips it. What counts is thus the parity of flips since the last settling step.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flip = F.col("open_if_closed").cast("int")
-    settles = F.col("open_if_closed") == F.col("open_if_open")
-    flips, forgotten = F.col("flips"), F.col("forgotten_flips")
-    is_odd = (flips - F.coalesce(forgotten, F.lit(0))) % 2 == 1
+def _quoted_fields(record: Column) -> Column:
+    raw_fields = F.regexp_extract_all(record, F.lit(rf"({_FIELD})[\t\n]"))
+    return F.when(record.contains('"'), F.transform(raw_fields, _unquote)).otherwise(
+        F.split(F.substring_index(record, "\n", 1), "\t")
+    )
+
+
+def _unquote(field: Column) -> Column:
+    quote = F.lit('"')
+    parts = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
+    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), quote)
+    rest = F.regexp_extract(field, parts, 2)
     return (
-        steps.withColumn("flips", F.sum(flip).over(so_far))
-        .withColumn("forgotten_flips", F.max(F.when(settles, flips - flip)).over(so_far))
-        .withColumns({"open_if_closed": is_odd, "open_if_open": is_odd != forgotten.isNull()})
-        .drop("flips", "forgotten_flips")
+        F.when(~field.startswith(quote), field)
+        .when(rest == "", inside)
+        .otherwise(F.concat(quote, inside, quote, rest))
     )
 
 
-def _sum_before(value: Column, order: WindowSpec) -> Column:
-    return F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value
+def _typed_reviews(records: DataFrame, fields: Column, *keep: str) -> DataFrame:
+    return (
+        records.select(*keep, computed_once(fields).alias("fields"))
+        .where(record_fault(F.col("fields"), REVIEW_SCHEMA).isNull())
+        .select(*keep, *typed_fields(F.col("fields"), REVIEW_SCHEMA))
+    )

@@ -62,19 +62,29 @@ def roc_curve(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     steps = _tied_scores(_scores(predictions, by), by, last_passed, F.lit(1))
 
     # A model has at most 102 steps, as a score passes from none to all of the 101 thresholds.
-    def count(name: str, threshold: Column) -> Column:
-        passing = F.filter("steps", lambda step: step["position"] >= threshold)
-        return F.aggregate(passing[name], F.lit(0).cast("bigint"), lambda total, n: total + n)
+    # Each step speaks for the thresholds down to the next one, and the top step for all above it.
+    model = Window.partitionBy(*by)
+    downwards = model.orderBy(F.desc("position"))
+    position, threshold = F.col("position"), F.col("threshold_pct")
+    lowest = F.lead(position, default=-2).over(downwards) + 1
+    highest = F.when(F.row_number().over(downwards) == 1, 100).otherwise(position)
 
-    threshold, everything = F.col("threshold_pct"), F.lit(-1)
+    def called(rows: str) -> Column:
+        return F.when(threshold <= position, F.col(f"{rows}_so_far")).otherwise(0)
+
+    classes = ("positives", "negatives")
     hits, false_alarms = F.col("true_positives"), F.col("false_positives")
     return (
-        steps.groupBy(*by)
-        .agg(F.collect_list(F.struct("position", "positives", "negatives")).alias("steps"))
-        .withColumns({name: count(name, everything) for name in ("positives", "negatives")})
-        .withColumn("threshold_pct", F.explode(F.sequence(F.lit(0), F.lit(100))))
-        .withColumn("true_positives", count("positives", threshold))
-        .withColumn("false_positives", count("negatives", threshold))
+        steps.select(
+            *by,
+            position,
+            F.sequence(lowest, highest).alias("thresholds"),
+            *(F.sum(rows).over(downwards).alias(f"{rows}_so_far") for rows in classes),
+            *(F.sum(rows).over(model).alias(rows) for rows in classes),
+        )
+        .withColumn("threshold_pct", F.explode("thresholds"))
+        .where(threshold >= 0)
+        .withColumns({"true_positives": called("positives"), "false_positives": called("negatives")})
         .select(
             *by,
             threshold,

@@ -96,7 +96,10 @@ def write_manifests(
     if folder_per is None:
         writer = runs.select(document).write
     else:
-        writer = runs.select(document, F.col(folder_per).alias("run")).write.partitionBy("run")
+        # Creating the files costs more than filling them, so all cores share that work.
+        cores = models.sparkSession.sparkContext.defaultParallelism
+        documents = runs.select(document, F.col(folder_per).alias("run")).repartition(cores, "run")
+        writer = documents.write.partitionBy("run")
     writer.mode("overwrite").text(path)
 
 

@@ -5,7 +5,7 @@ Two layouts are read, and may be mixed in one folder:
 * Plain files, compressed or not. Their ``file_id`` is a hash of their path. Their header needs no
   special care, as it fails the type checks like any malformed record.
 * Files written by ``write_review_files``. Each is a folder ``file_id=N`` of consecutive parts, so
-  that many tasks can write one large file. Part 0 is the header.
+  that many tasks can write one large file. Part 0 is the header, and is skipped.
 """
 
 from collections.abc import Sequence
@@ -13,27 +13,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.deliveries import LINES_PER_BLOCK, block_of_line
-from starsift.operators.records import quoted_reviews, unquoted_reviews
-from starsift.sources.storage import matching_paths
+from starsift.functions.columns import record
+from starsift.operators.deliveries import HEADER_LINE
+from starsift.operators.records import (
+    LINES_PER_CHUNK,
+    chunk_lines,
+    quoted_reviews,
+    unquoted_reviews,
+)
+from starsift.sources.storage import checkpointed, matching_paths
 
-_HEADER_PART = "/part=0/"
+LINES_PER_PART = 50_000
+# Files up to this size are parsed in one piece.
+WHOLE_FILE_BYTES = 32 * 2**20
+
+_PATH = "_metadata.file_path"
 
 
 def write_review_files(
     lines: DataFrame,
     folder: str,
     subfolders: Sequence[str] = (),
-    lines_per_part: int = LINES_PER_BLOCK,
+    lines_per_part: int = LINES_PER_PART,
 ) -> None:
     """Restore files from a table of their lines, unchanged, in place of the folder's content.
 
     The columns in ``subfolders`` group whole files, for instance by delivery.
     """
-    layout = [*subfolders, "file_id", "part"]
+    layout = [*subfolders, "file_id", "file_part"]
     (
-        lines.withColumn("part", block_of_line(lines_per_part))
-        .repartition("file_id", "part")
+        lines.withColumn("file_part", F.ceil((F.col("line_no") - HEADER_LINE) / lines_per_part))
+        .repartition("file_id", "file_part")
         .sortWithinPartitions(*layout, "line_no")
         .select(*layout, "line_text")
         .write.mode("overwrite")
@@ -49,44 +59,65 @@ def require_review_files(spark: SparkSession, path: str) -> None:
 
 
 def read_reviews(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
-    """Read a file, folder or glob, honouring quotes and dropping malformed records."""
-    return parse_review_lines(_scan_lines(spark, path, line_end))
+    """Read a file, folder or glob with the review schema, honouring quotes.
+
+    Malformed records are dropped, whichever columns are used later. A small file is one chunk as
+    it stands. Large and compressed ones are cut into chunks, which are checkpointed because the
+    cuts follow the scan's splits, and those may change when executors come and go.
+    """
+    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
+    is_small &= F.col(_PATH).rlike(r"\.(tsv|txt)\z")
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
+    lines = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).where(~is_small)
+    chunks = _whole_files(files, line_end)
+    if not lines.isEmpty():
+        chunks = chunks.unionByName(checkpointed(chunk_scanned_lines(_locate(lines))))
+    return quoted_reviews(chunks)
 
 
 def read_reviews_unquoted(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """Read one record per line, so that a stray quote swallows nothing. Needs no shuffle."""
-    return unquoted_reviews(_scan_lines(spark, path, line_end), "file_id")
+    lines = _locate(spark.read.text(path, lineSep=line_end, recursiveFileLookup=True))
+    return unquoted_reviews(lines, "file_id")
 
 
 def stream_review_lines(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
-    """Stream the lines of files as they are moved into a folder, for ``parse_review_lines``.
+    """Stream the lines of files as they are moved into a folder, for ``chunk_scanned_lines``.
 
     A batch takes all new files, because a limit could separate the parts of one.
     """
     return _locate(spark.readStream.text(folder, lineSep=line_end, recursiveFileLookup=True))
 
 
-def parse_review_lines(lines: DataFrame) -> DataFrame:
-    """Typed reviews, honouring quotes, from lines that are still in the order of their scan."""
-    return quoted_reviews(lines.withColumn("line_no", F.monotonically_increasing_id()))
+def chunk_scanned_lines(lines: DataFrame) -> DataFrame:
+    """Chunks for ``quoted_reviews``, from lines that are still in the order of their scan."""
+    numbered = lines.withColumn("line_no", F.monotonically_increasing_id())
+    return chunk_lines(numbered, _chunk(F.expr(f"line_no div {LINES_PER_CHUNK}")))
+
+
+def _whole_files(files: DataFrame, line_end: str) -> DataFrame:
+    text, newline = F.col("line_text"), F.lit("\n")
+    if line_end != "\n":
+        text = F.replace(text, F.lit(line_end), newline)
+    terminated = F.when(text.endswith(newline), text).otherwise(F.concat(text, newline))
+    return _locate(files).select("file_id", _chunk(F.lit(0)), terminated.alias("text"))
 
 
-def _scan_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
-    return _locate(spark.read.text(path, lineSep=line_end, recursiveFileLookup=True))
+def _chunk(number_in_split: Column) -> Column:
+    return record(part="file_part", offset="offset", number=number_in_split).alias("chunk")
 
 
-def _locate(text: DataFrame) -> DataFrame:
-    """Give each line its file and its block, which is the split of the file that holds it."""
-    path = F.col("_metadata.file_path")
-    block = F.struct(_number_in_path(path, "part"), "_metadata.file_block_start")
-    return text.where(~path.contains(_HEADER_PART)).select(
-        F.coalesce(_number_in_path(path, "file_id"), F.xxhash64(path)).alias("file_id"),
-        block.alias("block"),
+def _locate(scan: DataFrame) -> DataFrame:
+    """Say where each text lies: in which file and part, and at which offset its split starts."""
+    return scan.where(~F.col(_PATH).contains("/file_part=0/")).select(
+        F.coalesce(_number_in_path("file_id"), F.xxhash64(_PATH)).alias("file_id"),
+        F.zeroifnull(_number_in_path("file_part")).alias("file_part"),
+        F.col("_metadata.file_block_start").alias("offset"),
         F.col("value").alias("line_text"),
     )
 
 
-def _number_in_path(path: Column, name: str) -> Column:
+def _number_in_path(name: str) -> Column:
     marker = f"/{name}="
-    number = F.substring_index(F.substring_index(path, marker, -1), "/", 1)
-    return F.when(path.contains(marker), number.try_cast("bigint"))
+    number = F.substring_index(F.substring_index(_PATH, marker, -1), "/", 1)
+    return F.when(F.col(_PATH).contains(marker), number.try_cast("bigint"))

@@ -61,6 +61,14 @@ def scratch_tables(spark: SparkSession) -> Iterator[Materialize]:
         file_system.delete(own_folder, True)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The same rows, fixed in the shared folder for the rest of the session."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

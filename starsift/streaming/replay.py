@@ -23,7 +23,7 @@ def replay_table(
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     files = len(table.inputFiles())
     if files < batches:
-        files = max(batches, spark.sparkContext.defaultParallelism, table.rdd.getNumPartitions())
+        files = batches * max(table.rdd.getNumPartitions(), 1)
         write_table(table.repartition(files), staging)
         path = staging
     reader = spark.readStream.schema(table.schema)

@@ -8,10 +8,11 @@ from starsift.functions.reviews import has_text
 from starsift.models.evaluation import matches_rating
 from starsift.models.scoring import score_three_class
 from starsift.operators.prepare import prepare_reviews
-from starsift.sources.review_files import parse_review_lines, stream_review_lines
+from starsift.operators.records import quoted_reviews
+from starsift.sources.review_files import chunk_scanned_lines, stream_review_lines
 from starsift.sources.saved_models import load_model
 from starsift.sources.storage import write_table
-from starsift.streaming.control import StreamTarget, keep_current
+from starsift.streaming.control import StreamTarget, keep_current, persisted
 
 
 def start_file_preparation(spark: SparkSession, inbox: str, target: StreamTarget) -> StreamingQuery:
@@ -21,8 +22,10 @@ def start_file_preparation(spark: SparkSession, inbox: str, target: StreamTarget
     """
 
     def append(lines: DataFrame, batch_id: int) -> None:
-        prepared = prepare_reviews(parse_review_lines(lines), "file_id")
-        write_table(prepared, f"{target.table}/batch={batch_id}")
+        chunks = chunk_scanned_lines(lines)
+        with persisted(chunks):
+            prepared = prepare_reviews(quoted_reviews(chunks), "file_id")
+            write_table(prepared, f"{target.table}/batch={batch_id}")
 
     return target.start(stream_review_lines(spark, inbox).writeStream.foreachBatch(append))
 
