@@ -22,6 +22,7 @@ from starsift.functions.text import bigrams_sql, tokens_sql
 from starsift.operators.prepare import class_sizes
 from starsift.settings import BUCKETS, TrainingSettings
 from starsift.sources.storage import Materialize, scratch_tables
+from starsift.sources.tables import REVIEW_SCHEMA, small_table
 
 # The review columns that a model reads. Neither rating nor headline is among them.
 MODEL_INPUTS = ("review_body", "helpful_votes", "total_votes", "verified_purchase")
@@ -100,10 +101,14 @@ def feature_pipeline(stop_words: Sequence[str], buckets: int = BUCKETS) -> Pipel
 def fit_features(
     train: DataFrame, stop_words: Sequence[str], buckets: int = BUCKETS
 ) -> PipelineModel:
-    """Fit the feature steps alone, in one pass over the training reviews."""
-    if train.isEmpty():
-        raise NoTrainingRows
-    return feature_pipeline(stop_words, buckets).fit(spread(train))
+    """Fit the feature steps alone, in one pass. Without training reviews, all weights are 0."""
+    steps = feature_pipeline(stop_words, buckets)
+    if not train.isEmpty():
+        return steps.fit(spread(train))
+    # IDF refuses an empty table, but gives 0 to buckets that are rarer than its minimum.
+    (idf,) = (step for step in steps.getStages() if isinstance(step, IDF))
+    blank_review = small_table(train.sparkSession, [{}], REVIEW_SCHEMA.toDDL())
+    return steps.fit(blank_review, {idf.minDocFreq: 1})
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,11 @@ from starsift.streaming.control import StreamTarget
 from starsift.streaming.metrics import start_model_metrics
 from starsift.streaming.replay import deliver_files, replay_table
 from starsift.streaming.requests import start_request_volume, start_text_scoring
-from starsift.streaming.reviews import start_file_preparation, start_sentiment_counts
+from starsift.streaming.reviews import (
+    read_prepared_reviews,
+    start_file_preparation,
+    start_sentiment_counts,
+)
 
 
 def stream_score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +55,7 @@ def stream_prepare_review_files(spark: SparkSession, data_dir: str) -> DataFrame
     inbox, staging = f"{target.folder}/inbox", f"{target.folder}/staging"
     for _ in deliver_files(read_table(spark, data_dir, "review_lines"), staging, inbox):
         start_file_preparation(spark, inbox, target).awaitTermination()
-    prepared = spark.read.parquet(target.table)
+    prepared = read_prepared_reviews(spark, target)
     return prepared.select("file_id", "review_id", "sentiment", *NUMERIC_FEATURES)
 
 

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from starsift.functions.columns import computed_once
 from starsift.functions.fields import record_fault, typed_fields
 
-# Quotes are doubled as in RFC 4180. A fixed line end keeps carriage returns inside values intact.
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+# Quotes are doubled as in RFC 4180. The last two options keep NUL and carriage returns intact.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 
 def write_report(report: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

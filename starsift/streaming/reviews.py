@@ -11,7 +11,8 @@ from starsift.operators.prepare import prepare_reviews
 from starsift.operators.records import quoted_reviews
 from starsift.sources.review_files import chunk_scanned_lines, stream_review_lines
 from starsift.sources.saved_models import load_model
-from starsift.sources.storage import write_table
+from starsift.sources.storage import matching_paths, write_table
+from starsift.sources.tables import REVIEW_SCHEMA
 from starsift.streaming.control import StreamTarget, keep_current, persisted
 
 
@@ -30,6 +31,13 @@ def start_file_preparation(spark: SparkSession, inbox: str, target: StreamTarget
     return target.start(stream_review_lines(spark, inbox).writeStream.foreachBatch(append))
 
 
+def read_prepared_reviews(spark: SparkSession, target: StreamTarget) -> DataFrame:
+    """The rows that ``start_file_preparation`` has appended so far, if any."""
+    no_reviews = spark.createDataFrame([], f"file_id bigint, {REVIEW_SCHEMA.toDDL()}")
+    schema = prepare_reviews(no_reviews, "file_id").schema
+    return spark.read.schema(schema).parquet(*matching_paths(spark, target.table)).drop("batch")
+
+
 def start_sentiment_counts(
     reviews: DataFrame, model_path: str, target: StreamTarget
 ) -> StreamingQuery:

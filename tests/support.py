@@ -1,8 +1,9 @@
-"""Builders of small inputs, and comparisons of results."""
+"""Builders of small inputs, brute-force counterparts, and comparisons of results."""
 
 import hashlib
-import math
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from itertools import count, islice
 from pathlib import Path
@@ -10,13 +11,110 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starsift.sources.tables import REVIEW_COLUMNS, TABLE_SCHEMAS
 
 HEADER = "\t".join(REVIEW_COLUMNS)
 
 
+def review(review_id: str | None = "R1", stars: object = 5, body: str | None = "fine", **more):
+    """A made-up review. Columns that aren't given get harmless values."""
+    return {
+        **dict.fromkeys(REVIEW_COLUMNS, "x"),
+        "review_id": review_id,
+        "star_rating": stars,
+        "review_body": body,
+        "helpful_votes": 0,
+        "total_votes": 0,
+        "verified_purchase": "Y",
+        "review_date": date(2020, 1, 31),
+        **more,
+    }
+
+
+def tsv_line(row: Mapping) -> str:
+    return "\t".join("" if row[name] is None else str(row[name]) for name in REVIEW_COLUMNS)
+
+
+def file_lines(file_id: int, lines: Iterable[str], header: str = HEADER) -> list[dict]:
+    """Rows of ``review_lines`` for one file."""
+    return [
+        {"file_id": file_id, "line_no": number, "file_name": f"{file_id}.tsv", "line_text": text}
+        for number, text in enumerate([header, *lines], start=1)
+    ]
+
+
+def draw(purpose: str, review_id: str | None) -> float:
+    return int(hashlib.md5(f"{purpose}:42:{review_id or ''}".encode()).hexdigest()[:8], 16) / 2**32
+
+
+def trains(review_id: str | None) -> bool:
+    return draw("split", review_id) < 0.8
+
+
+def review_ids(number: int, training: bool) -> list[str]:
+    """Review ids that all fall on one side of the default split."""
+    candidates = (f"R{i}" for i in count())
+    return list(islice((name for name in candidates if trains(name) == training), number))
+
+
+def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
+    schema = TABLE_SCHEMAS[name]
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(declared))
+
+
+def frame(spark: SparkSession, name: str, rows: Sequence[Mapping]) -> DataFrame:
+    """Rows in the shape of one of the data folder's tables."""
+    return spark.createDataFrame(arrow_table(name, rows), TABLE_SCHEMAS[name])
+
+
+def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
+    """Write a data folder. Tables that aren't given are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in TABLE_SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def terms_of(body: str | None, stop_words: Iterable[str] = ()) -> list[str]:
+    pieces = re.split("[ \t-\r]", (body or "").lower())
+    return [piece for piece in pieces if piece and piece not in stop_words]
+
+
+def pairwise_auc(labels: Iterable[float], scores: Iterable[float]) -> float | None:
+    """The AUC by comparing every positive with every negative."""
+    labels, scores = np.array(list(labels)), np.array(list(scores))
+    gaps = scores[labels == 1][:, None] - scores[labels == 0][None, :]
+    return float((np.sign(gaps).mean() + 1) / 2) if gaps.size else None
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan after adaptive execution has run it."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def duckdb_rows(data_dir: str, sql: str) -> pa.Table:
     """The result of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -29,9 +127,8 @@ def duckdb_rows(data_dir: str, sql: str) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Assert equal columns, types and rows in any order, allowing for floating-point noise."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(
-        zip(expected.schema.names, expected.schema.types)
-    )
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     fields = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in fields]
