@@ -34,6 +34,9 @@ PREDICTION_SAMPLE_FILE = "lr_predictions_sample.csv"
 # Reports name word bucket N as this prefix followed by N.
 BUCKET_PREFIX = "tfidf_hash_"
 
+# The columns that identify a model in tables that cover many runs.
+MODEL_KEY = ["run_id", "model_name"]
+
 ALL_MODELS = (LOGISTIC, FOREST, BAYES, RATING)
 CLASSIFIERS = (LOGISTIC, FOREST, BAYES)
 BINARY_MODEL_NAMES = (LOGISTIC.name, FOREST.name)

@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.catalog import BAYES, LOGISTIC
 from starsift.jobs.dashboard import build_dashboard
-from starsift.jobs.ingest import ingest_reviews
+from starsift.jobs.ingest import ingest_reviews, merge_delivery, quarantine_lines
 from starsift.jobs.profile import profile_files
 from starsift.jobs.scoring import score_requests, score_review_table
 from starsift.jobs.training import train_all
 from starsift.models.features import NoTrainingRows
 from starsift.plans import named_queries
 from starsift.settings import SAMPLE_FRACTION, SEED, TrainingSettings, check_fraction
+from starsift.sources.review_files import read_review_lines
 from starsift.sources.run_folders import RunFolder, read_run_folders
 from starsift.sources.storage import write_table
 from starsift.sources.tables import TABLE_SCHEMAS, small_table
+from starsift.sources.versioned_table import VersionedTable
 from starsift.streaming.control import StreamTarget
 from starsift.streaming.metrics import start_model_metrics
 from starsift.streaming.requests import start_request_volume, start_text_scoring
@@ -55,12 +57,15 @@ def _parser() -> argparse.ArgumentParser:
     output = "folder to write; earlier output there is replaced"
     target = "folder for the output table and the checkpoint"
     reviews, requests = "Parquet folder of reviews", "Parquet folder of scoring requests"
+    predictions = "Parquet folder of labelled predictions"
 
     train = add("train", _train, source=files, output=output)
     train.add_argument("--sample-fraction", type=_fraction, default=SAMPLE_FRACTION)
     train.add_argument("--seed", type=int, default=SEED)
     train.add_argument("--balance", action="store_true", help="weight the logistic model's classes")
     add("ingest", _ingest, source=files, output=output)
+    add("quarantine", _quarantine, source=files, output=output)
+    add("merge", _merge, source=files, store="folder of the stored reviews; made if absent")
     add("profile", _profile, source=files, output=output)
     add("predict", _predict, run=run).add_argument("texts", nargs="+")
     add("score-requests", _score_requests, run=run, source=requests, output=output)
@@ -71,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
         add("stream-requests", _stream_requests, run=run, source=requests, target=target),
         add("stream-volume", _stream_volume, source=requests, target=target),
         add("stream-reviews", _stream_reviews, run=run, source=reviews, target=target),
-        add("stream-metrics", _stream_metrics, source="Parquet folder of predictions", target=target),
+        add("stream-metrics", _stream_metrics, source=predictions, target=target),
     ):
         stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and end")
     query = add("query", _query)
@@ -100,6 +105,16 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingest_reviews(spark, args.source, args.output)
 
 
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Set aside the malformed lines of review files, each with its reason."""
+    return quarantine_lines(read_review_lines(spark, args.source), args.output)
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Upsert review files into a stored table by review id."""
+    return merge_delivery(VersionedTable(spark, args.store), read_review_lines(spark, args.source))
+
+
 def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Profile review files."""
     return profile_files(spark, args.source, args.output)

@@ -14,9 +14,14 @@ def review_length(text: ColumnOrName = "review_body") -> Column:
     return F.coalesce(F.length(text), F.lit(0))
 
 
+def occurrences(text: ColumnOrName, ascii_character: str) -> Column:
+    """How often a text holds a character, found without decoding or cutting it."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(ascii_character)))
+
+
 def word_count(text: ColumnOrName = "review_body") -> Column:
     """The word count that models train on: plain spaces plus one, so empty pieces count."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))) + 1
+    return occurrences(text, " ") + 1
 
 
 def nonblank_word_count(text: ColumnOrName = "review_body") -> Column:

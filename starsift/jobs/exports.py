@@ -34,7 +34,7 @@ def export_confusion_counts(predictions: DataFrame, folder: str) -> DataFrame:
 
 def export_manifests(predictions: DataFrame, folder: str) -> DataFrame:
     """Evaluate every model of every run, and write one JSON manifest per run."""
-    metrics = model_metrics(with_probabilities(predictions), ["run_id"])
+    metrics = model_metrics(predictions, ["run_id"])
     write_manifests(metrics, ["run_id"], folder, folder_per="run_id")
     models = manifest_models(read_manifests(predictions.sparkSession, folder))
     return models.select("run_id", "model_name", "model_type", "test_rows", *METRICS)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.deliveries import data_lines, latest_reviews
-from starsift.operators.records import malformed_lines
+from starsift.operators.deliveries import latest_reviews, untouched_reviews
+from starsift.sources.records import data_lines, malformed_lines
 from starsift.sources.review_files import read_reviews, require_review_files
-from starsift.sources.storage import write_table
+from starsift.sources.storage import scratch_tables, write_table
 from starsift.sources.tables import REVIEW_COLUMNS
 from starsift.sources.versioned_table import VersionedTable
 
@@ -36,4 +36,8 @@ def merge_delivery(store: VersionedTable, lines: DataFrame) -> DataFrame:
 
     Other stored rows stay as they are. The job can be rerun at any time with the same outcome.
     """
-    return store.upsert(latest_reviews(lines), ["review_id"])
+    if not store.exists():
+        return store.replace(latest_reviews(lines))
+    with scratch_tables(store.spark) as materialize:
+        delivered = materialize(latest_reviews(lines))
+        return store.replace(untouched_reviews(store.read(), delivered).unionByName(delivered))

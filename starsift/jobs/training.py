@@ -110,7 +110,7 @@ def train_model(
     run: RunFolder,
     settings: TrainingSettings,
 ) -> TrainedModel:
-    """Fit one model on raw reviews, test it, and save it with its reports in place of earlier ones."""
+    """Fit and test one model on raw reviews; save it and its reports in place of earlier ones."""
     split = split_reviews(reviews.select(*_TRAINING_COLUMNS), settings)
     with prepared_trainer(split, stop_words, settings, [kind]) as trainer:
         return _fit_and_publish(trainer, split.test, run)[kind]
@@ -141,7 +141,8 @@ def tune_logistic(
     """
     candidates = cross_validate(split_reviews(reviews, settings).train, stop_words, settings)
     best = best_candidate(candidates)
-    winner = train_model(LOGISTIC, reviews, stop_words, run, replace(settings, penalty=best.penalty))
+    tuned = replace(settings, penalty=best.penalty)
+    winner = train_model(LOGISTIC, reviews, stop_words, run, tuned)
     rows = [
         {
             "candidate": number,

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import PCA, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starsift.execution import spread
 from starsift.functions.columns import computed_once
-from starsift.models.estimators import MAX_ITERATIONS
+from starsift.models.estimators import MAX_ITERATIONS, for_iterating
 from starsift.models.features import NoTrainingRows, token_steps
 from starsift.models.scoring import score_binary
 from starsift.settings import PENALTY
@@ -39,76 +39,91 @@ _BROADCAST_TERM_BYTES = 64
 _ITSELF = -1
 
 
-def learn_word_vectors(
-    reviews: DataFrame,
-    stop_words: Sequence[str],
-    path: str,
-    dimensions: int = DIMENSIONS,
-    min_occurrences: int = MIN_OCCURRENCES,
-) -> DataFrame:
-    """Write and return ``term``, ``occurrences`` and ``vector`` for each frequent enough term."""
-    bodies = _with_terms(reviews.select("review_body"), PipelineModel(token_steps(stop_words)))
-    with scratch_tables(reviews.sparkSession) as materialize:
-        counts = materialize(_context_counts(bodies, min_occurrences))
-        if len(counts.select("term").take(2)) < 2:
-            vectors = counts.withColumn("vector", F.array_repeat(F.lit(0).cast("float"), dimensions))
-        else:
-            vectors = _principal_components(materialize(_associations(counts)), dimensions)
-        return write_table(vectors.select("term", "occurrences", "vector"), path)
-
-
 @dataclass(frozen=True)
 class EmbeddingModel:
     """Word vectors and the logistic model that was fitted on their means.
 
     Attributes:
-        terms: Cuts a body into ``kept_tokens``.
-        vectors: The table that ``learn_word_vectors`` wrote.
+        tokenizer: Cuts a body into ``kept_tokens``.
+        vectors: A table like that of ``learn_word_vectors``.
         classifier: Scores a review's mean vector.
     """
 
-    terms: PipelineModel
+    tokenizer: PipelineModel
     vectors: DataFrame
-    classifier: PipelineModel
+    classifier: LogisticRegressionModel
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "EmbeddingModel":
         """Reload what ``train_embedding_model`` saved."""
         *token_stages, classifier = load_model(spark, f"{path}/stages").stages
-        vectors = spark.read.parquet(f"{path}/vectors")
-        return cls(PipelineModel(token_stages), vectors, PipelineModel([classifier]))
+        return cls(PipelineModel(token_stages), spark.read.parquet(f"{path}/vectors"), classifier)
 
     def score(self, reviews: DataFrame, path: str) -> DataFrame:
-        """Write and return the reviews with ``known_terms`` and predictions in place of the body."""
-        dimensions = self.classifier.stages[0].numFeatures
+        """Write and return the reviews, with ``known_terms`` and predictions for their body."""
         with scratch_tables(reviews.sparkSession) as materialize:
-            means = _with_mean_vectors(reviews, self.terms, self.vectors, dimensions, materialize)
+            bodies = _numbered_terms(reviews, self.tokenizer, materialize)
+            means = _with_mean_vectors(bodies, self.vectors, self.classifier.numFeatures)
             return write_table(score_binary(self.classifier, means).drop("features"), path)
 
 
+def learn_word_vectors(
+    reviews: DataFrame, stop_words: Sequence[str], path: str, dimensions: int = DIMENSIONS
+) -> DataFrame:
+    """Write and return ``term``, ``occurrences`` and ``vector`` for each frequent enough term."""
+    bodies = _with_terms(reviews.select("review_body"), PipelineModel(token_steps(stop_words)))
+    with scratch_tables(reviews.sparkSession) as materialize:
+        return write_table(_word_vectors(bodies, dimensions, materialize), path)
+
+
 def train_embedding_model(
     train: DataFrame, stop_words: Sequence[str], path: str, dimensions: int = DIMENSIONS
 ) -> EmbeddingModel:
     """Learn word vectors and then a classifier from labelled reviews, and save both in ``path``."""
     if train.isEmpty():
         raise NoTrainingRows
-    train = train.select("label", "review_body")
-    terms = PipelineModel(token_steps(stop_words))
-    vectors = learn_word_vectors(train, stop_words, f"{path}/vectors", dimensions)
+    tokenizer = PipelineModel(token_steps(stop_words))
     with scratch_tables(train.sparkSession) as materialize:
-        means = materialize(_with_mean_vectors(train, terms, vectors, dimensions, materialize))
-        classifier = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=PENALTY).fit(means)
-    save_model(PipelineModel([*terms.stages, classifier]), f"{path}/stages")
-    return EmbeddingModel(terms, vectors, PipelineModel([classifier]))
+        bodies = _numbered_terms(train.select("label", "review_body"), tokenizer, materialize)
+        vectors = write_table(_word_vectors(bodies, dimensions, materialize), f"{path}/vectors")
+        means = materialize(_with_mean_vectors(bodies, vectors, dimensions))
+        estimator = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=PENALTY)
+        classifier = estimator.fit(for_iterating(means, means.count()))
+    save_model(PipelineModel([*tokenizer.stages, classifier]), f"{path}/stages")
+    return EmbeddingModel(tokenizer, vectors, classifier)
 
 
-def _with_terms(reviews: DataFrame, steps: PipelineModel) -> DataFrame:
+def _with_terms(reviews: DataFrame, tokenizer: PipelineModel) -> DataFrame:
     """Replace ``review_body`` by the array ``terms``."""
     terms = F.array_remove("kept_tokens", "").alias("terms")
-    return steps.transform(spread(reviews)).select(*reviews.drop("review_body").columns, terms)
+    return tokenizer.transform(spread(reviews)).select(*reviews.drop("review_body").columns, terms)
+
+
+def _numbered_terms(
+    reviews: DataFrame, tokenizer: PipelineModel, materialize: Materialize
+) -> DataFrame:
+    """Add a ``row_id`` too. It is stored before use, so a retried task cannot change it."""
+    row_id = F.monotonically_increasing_id()
+    return materialize(_with_terms(reviews, tokenizer).withColumn("row_id", row_id))
 
 
-def _context_counts(bodies: DataFrame, min_occurrences: int) -> DataFrame:
+def _word_vectors(bodies: DataFrame, dimensions: int, materialize: Materialize) -> DataFrame:
+    counts = materialize(_context_counts(bodies))
+    if len(counts.select("term").take(2)) < 2:
+        # A lone term differs from no other, so there are no components to find.
+        origin = F.array_repeat(F.lit(0).cast("float"), dimensions)
+        return counts.select("term", "occurrences", origin.alias("vector"))
+    associations = materialize(_associations(counts))
+    steps = [
+        Normalizer(inputCol="association", outputCol="direction"),
+        PCA(k=dimensions, inputCol="direction", outputCol="components"),
+    ]
+    projected = Pipeline(stages=steps).fit(associations).transform(associations)
+    vector = vector_to_array(F.col("components"), "float32").alias("vector")
+    return projected.select("term", "occurrences", vector)
+
+
+def _context_counts(bodies: DataFrame) -> DataFrame:
     """Per frequent term, how often a term of each context group stands within the window.
 
     Hashing the neighbours into a fixed number of groups bounds the size of every term's row.
@@ -127,7 +142,7 @@ def _context_counts(bodies: DataFrame, min_occurrences: int) -> DataFrame:
         .count()
         .groupBy("term")
         .agg(F.map_from_entries(F.collect_list(F.struct("context", "count"))).alias("seen"))
-        .where(seen[_ITSELF] >= min_occurrences)
+        .where(seen[_ITSELF] >= MIN_OCCURRENCES)
         .select(
             "term",
             seen[_ITSELF].alias("occurrences"),
@@ -152,30 +167,12 @@ def _associations(counts: DataFrame) -> DataFrame:
     )
 
 
-def _principal_components(associations: DataFrame, dimensions: int) -> DataFrame:
-    steps = [
-        Normalizer(inputCol="association", outputCol="direction"),
-        PCA(k=dimensions, inputCol="direction", outputCol="components"),
-    ]
-    projected = Pipeline(stages=steps).fit(associations).transform(associations)
-    return projected.withColumn("vector", vector_to_array(F.col("components"), "float32"))
-
-
-def _with_mean_vectors(
-    reviews: DataFrame,
-    term_steps: PipelineModel,
-    vectors: DataFrame,
-    dimensions: int,
-    materialize: Materialize,
-) -> DataFrame:
-    """Replace the body by ``known_terms`` and ``features``, the mean of their vectors or zero.
+def _with_mean_vectors(numbered: DataFrame, vectors: DataFrame, dimensions: int) -> DataFrame:
+    """Replace the terms by ``known_terms`` and ``features``, the mean of their vectors or zero.
 
     The commonest terms are joined by broadcast and summed where their review lies. Only the rarer
     ones are shuffled, and they are too rare to be hot keys.
     """
-    # The ids are stored before use, so that a retried task cannot number its rows differently.
-    row_id = F.monotonically_increasing_id()
-    numbered = materialize(_with_terms(reviews, term_steps).withColumn("row_id", row_id))
     short_terms = vectors.where(F.octet_length("term") <= _BROADCAST_TERM_BYTES)
     common = F.broadcast(short_terms.orderBy(F.desc("occurrences"), "term").limit(BROADCAST_TERMS))
 

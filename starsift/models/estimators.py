@@ -17,7 +17,6 @@ from starsift.settings import PENALTY, SEED
 
 MAX_ITERATIONS = 20
 
-# Below this many rows, starting a task for each iteration costs more than the task's work.
 _MIN_ROWS_PER_TASK = 10_000
 # The forest holds a bin number for every slot of every row: 800 MB for these rows at 10,004 slots.
 _FOREST_ROWS_PER_TASK = 20_000
@@ -35,9 +34,9 @@ def fit_logistic(
     With ``balance``, both classes carry the same total weight.
     """
     weight = class_weight(train.class_sizes) if balance else F.lit(1.0)
-    rows = _for_iterating(train).withColumns({"label": binary_label(), "weight": weight})
+    rows = train.rows.withColumns({"label": binary_label(), "weight": weight})
     estimator = LogisticRegression(maxIter=max_iterations, regParam=penalty, weightCol="weight")
-    return PipelineModel([*train.steps, estimator.fit(rows)])
+    return PipelineModel([*train.steps, estimator.fit(for_iterating(rows, train.size))])
 
 
 def fit_forest(
@@ -67,12 +66,13 @@ def fit_naive_bayes(
 
 def fit_rating(train: TrainingSet, max_iterations: int = MAX_ITERATIONS) -> PipelineModel:
     """Least squares on the star rating, without a penalty. Its predictions are not clamped."""
-    rows = _for_iterating(train).withColumn("label", rating_label())
+    rows = for_iterating(train.rows, train.size).withColumn("label", rating_label())
     return PipelineModel([*train.steps, LinearRegression(maxIter=max_iterations).fit(rows)])
 
 
-def _for_iterating(train: TrainingSet) -> DataFrame:
-    return train.rows.coalesce(math.ceil(train.size / _MIN_ROWS_PER_TASK))
+def for_iterating(rows: DataFrame, size: int) -> DataFrame:
+    """A table of ``size`` rows in no more partitions than are worth a task in every iteration."""
+    return rows.coalesce(math.ceil(size / _MIN_ROWS_PER_TASK))
 
 
 def _in_fixed_layout(train: TrainingSet) -> DataFrame:

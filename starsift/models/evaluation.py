@@ -1,25 +1,20 @@
-"""Testing fitted models on held-out reviews, and finding where they go wrong."""
+"""Testing fitted models on held-out reviews."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.catalog import BAYES, ModelKind
-from starsift.execution import run_together, spread
-from starsift.functions.columns import one_row_each, record
-from starsift.functions.reviews import SENTIMENTS, has_text, sentiment_label, verified_flag
-from starsift.functions.text import review_length
-from starsift.models.features import NUMERIC_FEATURES
+from starsift.catalog import BAYES, RATING, ModelKind
+from starsift.execution import map_together, spread
 from starsift.models.scoring import (
     class_probability,
     score_binary,
     score_rating,
     score_side_by_side,
     score_three_class,
-    text_features,
 )
 from starsift.models.training import FittedModel
 from starsift.operators.metrics import classification_metrics, regression_metrics
@@ -32,8 +27,6 @@ from starsift.operators.prepare import (
 from starsift.operators.roc import roc_auc
 from starsift.sources.storage import scratch_tables
 
-SHORT_BELOW, MEDIUM_BELOW = 100, 2_000
-
 
 def labelled_predictions(fitted: FittedModel, usable: DataFrame) -> DataFrame:
     """The reviews of the model's task with ``label``, ``prediction`` and its other output."""
@@ -46,11 +39,12 @@ def labelled_predictions(fitted: FittedModel, usable: DataFrame) -> DataFrame:
 
 
 def evaluate(kind: ModelKind, predictions: DataFrame) -> dict[str, float | None]:
-    """``test_rows`` and the metrics of one model. Pass stored predictions, as some are read twice."""
-    reports = [classification_metrics if kind.confusion_file else regression_metrics]
+    """``test_rows`` and the metrics of one model. The predictions may be read twice."""
+    measure = regression_metrics if kind == RATING else classification_metrics
+    reports = [measure(predictions)]
     if kind.is_binary:
-        reports.append(lambda rows: roc_auc(rows).select("auc"))
-    rows = run_together(predictions.sparkSession, *(report(predictions).first for report in reports))
+        reports.append(roc_auc(predictions).select("auc"))
+    rows = map_together(predictions.sparkSession, lambda report: report.first(), reports)
     metrics = {name: value for row in rows for name, value in row.asDict().items()}
     return {"test_rows": metrics.pop("scored_rows") or 0, **metrics}
 
@@ -98,89 +92,3 @@ def compare_binary_models(models: Sequence[PipelineModel], usable: DataFrame) ->
         rows = [row.asDict() for row in roc_auc(scores, ["model"]).join(hits, "model").collect()]
     results = {row.pop("model"): row for row in rows}
     return [BinaryResult(**results.get(name, {})) for name in outputs]
-
-
-def error_slices(predictions: DataFrame) -> DataFrame:
-    """A binary model's errors by category, rating, verification and length, from one pass."""
-    length = review_length()
-    slices = {
-        "product_category": F.col("product_category"),
-        "star_rating": F.col("star_rating").cast("string"),
-        "verified": F.when(verified_flag() == 1, "yes").otherwise("no"),
-        "length": F.when(length < SHORT_BELOW, "short")
-        .when(length < MEDIUM_BELOW, "medium")
-        .otherwise("long"),
-    }
-    in_slices = one_row_each(
-        *(record(slice_name=F.lit(name), slice_value=value) for name, value in slices.items())
-    )
-    negative, wrong = F.col("label") == 0, F.col("label") != F.col("prediction")
-    return (
-        predictions.select(in_slices, "label", "prediction")
-        .groupBy("slice_name", "slice_value")
-        .agg(
-            F.count("*").alias("test_rows"),
-            F.count_if(negative).alias("negatives"),
-            F.count_if(negative & wrong).alias("false_positives"),
-            F.count_if(~negative & wrong).alias("false_negatives"),
-            (1 - F.count_if(wrong) / F.count("*")).alias("accuracy"),
-        )
-    )
-
-
-def scores_by_rating(scored: DataFrame) -> DataFrame:
-    """How a binary model scores each rating, and how often it is unsure."""
-    probability = F.col("prob_positive")
-    return scored.groupBy("star_rating").agg(
-        F.count("*").alias("test_rows"),
-        F.avg(probability).alias("mean_prob_positive"),
-        F.count_if(probability > 0.5).alias("predicted_positive"),
-        F.count_if((probability > 0.25) & (probability < 0.75)).alias("unsure_rows"),
-    )
-
-
-def matches_rating() -> Column:
-    """Whether ``predicted_sentiment`` is that of the review's rating; null without a rating."""
-    rated = F.col("star_rating").isNotNull()
-    return F.when(rated, F.col("predicted_sentiment") == sentiment_label())
-
-
-def product_sentiment(scored: DataFrame) -> DataFrame:
-    """Per product, its ratings beside the sentiments predicted from its review texts."""
-    predicted = F.col("predicted_sentiment")
-    return scored.groupBy("product_id").agg(
-        F.count("*").alias("review_count"),
-        F.count("star_rating").alias("rated_reviews"),
-        F.avg("star_rating").alias("mean_rating"),
-        *(F.count_if(predicted == name).alias(f"predicted_{name}") for name in SENTIMENTS),
-        F.count_if(~matches_rating()).alias("disagreements"),
-    )
-
-
-def feature_skew(usable: DataFrame, requests: DataFrame) -> DataFrame:
-    """How far each numeric feature of submitted texts lies from that of the training reviews.
-
-    ``mean_shift`` is the difference of the means in standard deviations of the reviews. A request
-    counts once however often it was delivered.
-    """
-    names = list(NUMERIC_FEATURES)
-    of_reviews = usable.select(*(F.expr(sql).alias(name) for name, sql in NUMERIC_FEATURES.items()))
-    of_requests = (
-        requests.where(has_text("review_text"))
-        .select("request_id", *(value.alias(name) for name, value in text_features().items()))
-        .distinct()
-    )
-    # Listing the names as well gives each feature its row when both sides are empty.
-    values = usable.sparkSession.range(1).select(F.explode(F.lit(names)).alias("feature"))
-    for side, column in ((of_reviews, "review"), (of_requests, "request")):
-        long_form = side.unpivot([], names, "feature", column)
-        values = values.unionByName(long_form, allowMissingColumns=True)
-
-    # The deviation of equal values may come out slightly above 0, so they are compared directly.
-    deviation = F.when(F.min("review") == F.max("review"), 0.0).otherwise(F.stddev_pop("review"))
-    return values.groupBy("feature").agg(
-        F.avg("review").alias("review_mean"),
-        deviation.alias("review_stddev"),
-        F.avg("request").alias("request_mean"),
-        F.try_divide(F.avg("request") - F.avg("review"), deviation).alias("mean_shift"),
-    )

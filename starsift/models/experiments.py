@@ -80,9 +80,10 @@ def sample_fraction_curve(
         fits = dict(zip(percentages, map_together(spark, fit_on_sample, percentages)))
 
     models = {percentage: model for percentage, (_, model) in fits.items() if model}
+    results = compare_binary_models(list(models.values()), reviews.test)
     quality = {
         percentage: {"auc": result.auc, "accuracy": result.accuracy}
-        for percentage, result in zip(models, compare_binary_models([*models.values()], reviews.test))
+        for percentage, result in zip(models, results)
         if result.auc is not None
     }
     test_rows = reviews.test.where(is_polar()).count()

@@ -32,7 +32,7 @@ MODEL_INPUTS = ("review_body", "helpful_votes", "total_votes", "verified_purchas
 NUMERIC_FEATURES = {
     "review_length": "length(review_body)",
     "word_count": "octet_length(review_body) - octet_length(replace(review_body, ' ')) + 1",
-    "helpfulness_ratio": "if(helpful_votes > 0 AND total_votes > 0, helpful_votes / total_votes, 0)",
+    "helpfulness_ratio": "if(total_votes > 0, greatest(helpful_votes / total_votes, 0), 0)",
     "is_verified": "if(verified_purchase = 'Y', 1, 0)",
 }
 

@@ -34,7 +34,7 @@ def word_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 
 def bayes_parameters(spark: SparkSession, fitted: FittedModel) -> DataFrame:
-    """The three-class model's log prior per sentiment, and log likelihood per sentiment and slot."""
+    """Per sentiment and slot, the three-class model's log prior and log likelihood."""
     bayes = _stage(fitted.model, NaiveBayesModel)
     sentiments = _stage(fitted.model, IndexToString).getLabels()
     classes = zip(sentiments, bayes.pi.toArray(), bayes.theta.toArray(), strict=True)
@@ -49,7 +49,9 @@ def bayes_parameters(spark: SparkSession, fitted: FittedModel) -> DataFrame:
         for sentiment, prior, likelihoods in classes
         for slot, likelihood in enumerate(likelihoods)
     ]
-    schema = "sentiment string, slot int, class_rows bigint, log_prior double, log_likelihood double"
+    schema = """
+        sentiment string, slot int, class_rows bigint, log_prior double, log_likelihood double
+    """
     return small_table(spark, rows, schema)
 
 

@@ -5,7 +5,7 @@ Nothing here shuffles or keeps state, so it works on streams as it does on table
 
 from collections.abc import Mapping
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ def class_probability(label: int) -> Column:
     return vector_to_array(F.col("probability"))[label]
 
 
-def score_binary(model: PipelineModel, reviews: DataFrame) -> DataFrame:
+def score_binary(model: Transformer, reviews: DataFrame) -> DataFrame:
     """Add ``prob_negative``, ``prob_positive`` and ``prediction``: 1 above a half, else 0."""
     scored = model.transform(reviews).select(
         *reviews.columns,

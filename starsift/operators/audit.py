@@ -6,7 +6,7 @@ The rows have a ``prediction_id`` that orders them within their ``run_id`` and `
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.catalog import FOREST, LOGISTIC, ModelKind
+from starsift.catalog import FOREST, LOGISTIC, MODEL_KEY, ModelKind
 from starsift.functions.columns import computed_once, percent, record
 from starsift.functions.fields import NUMBER
 from starsift.functions.predictions import (
@@ -21,8 +21,6 @@ from starsift.operators.ranking import top_rows
 SAMPLE_ROWS = 1_000
 MIN_BROWSED_ROWS, MAX_BROWSED_ROWS = 5, 100
 
-_MODEL = ["run_id", "model_name"]
-
 
 def of_model(predictions: DataFrame, kind: ModelKind) -> DataFrame:
     """The rows of one kind of model."""
@@ -66,7 +64,7 @@ def prediction_audit(predictions: DataFrame) -> DataFrame:
 
 def audit_accuracy(predictions: DataFrame) -> DataFrame:
     """Per run and model, how many of all its rows match their review's sentiment."""
-    counts = predictions.groupBy(*_MODEL).agg(
+    counts = predictions.groupBy(*MODEL_KEY).agg(
         F.count_if(is_correct()).alias("correct_rows"), F.count("*").alias("total_rows")
     )
     return counts.withColumn("accuracy_pct", percent("correct_rows", "total_rows"))
@@ -74,7 +72,7 @@ def audit_accuracy(predictions: DataFrame) -> DataFrame:
 
 def first_predictions(predictions: DataFrame, limit: int = SAMPLE_ROWS) -> DataFrame:
     """The ``limit`` rows that each run and model saved first."""
-    return top_rows(predictions, _MODEL, ["prediction_id"], limit, "row_no").drop("row_no")
+    return top_rows(predictions, MODEL_KEY, ["prediction_id"], limit, "row_no").drop("row_no")
 
 
 def browse_predictions(predictions: DataFrame, limit: int = 10) -> DataFrame:
@@ -85,14 +83,14 @@ def browse_predictions(predictions: DataFrame, limit: int = 10) -> DataFrame:
         )
     views = F.array(F.lit("all"), F.when(is_correct(), "correct").otherwise("wrong"))
     in_views = predictions.withColumn("view_name", F.explode(views))
-    first = top_rows(in_views, [*_MODEL, "view_name"], ["prediction_id"], limit, "row_no")
+    first = top_rows(in_views, [*MODEL_KEY, "view_name"], ["prediction_id"], limit, "row_no")
     return prediction_audit(first)
 
 
 def most_confident_errors(predictions: DataFrame, limit: int = 10) -> DataFrame:
     """The wrong predictions that each model was surest of, numbered in ``error_rank``."""
     errors = _with_confidence(predictions.where(F.col("label") == 1 - F.col("prediction")))
-    return top_rows(errors, _MODEL, [F.desc("confidence"), "prediction_id"], limit, "error_rank")
+    return top_rows(errors, MODEL_KEY, [F.desc("confidence"), "prediction_id"], limit, "error_rank")
 
 
 def confidence_bands(predictions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsift.catalog import CLASSIFIERS, CONFUSION_FILES
+from starsift.catalog import CLASSIFIERS, CONFUSION_FILES, MODEL_KEY
 from starsift.functions.columns import lookup, percent
 from starsift.functions.predictions import (
     BINARY_CLASS_NAMES,
@@ -19,9 +19,9 @@ from starsift.functions.reviews import SENTIMENTS
 from starsift.functions.text import capitalised
 from starsift.sources.reports import report_rows
 
-CONFUSION_SCHEMA = StructType().add("label", "double").add("prediction", "double").add("count", "long")
-
-_MODEL = ["run_id", "model_name"]
+CONFUSION_SCHEMA = (
+    StructType().add("label", "double").add("prediction", "double").add("row_count", "long")
+)
 
 
 def confusion_counts(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -34,9 +34,9 @@ def named_confusion_counts(predictions: DataFrame, models: DataFrame) -> DataFra
 
     ``models`` holds the rows of ``manifest_models``, whose ``labels`` name the classes.
     """
-    counts = confusion_counts(predictions.where(is_classifier() & is_scored()), _MODEL)
+    counts = confusion_counts(predictions.where(is_classifier() & is_scored()), MODEL_KEY)
     return _with_labels(counts, models).select(
-        *_MODEL,
+        *MODEL_KEY,
         "label",
         "prediction",
         _class_name(F.col("label")).alias("actual_name"),
@@ -76,16 +76,16 @@ def saved_confusion_matrices(reports: DataFrame, models: DataFrame) -> DataFrame
     files = reports.where(F.col("file_name").isin(*CONFUSION_FILES)).withColumn(
         "model_name", model_name
     )
-    counts = report_rows(files, CONFUSION_SCHEMA, *_MODEL).withColumnRenamed("count", "row_count")
+    counts = report_rows(files, CONFUSION_SCHEMA, *MODEL_KEY)
     classes = F.when(is_binary_model(), len(BINARY_CLASS_NAMES)).otherwise(len(SENTIMENTS))
-    matrices = dense_matrices(counts, files.select(*_MODEL, classes.alias("classes")), _MODEL)
+    matrices = dense_matrices(counts, files.select(*MODEL_KEY, classes.alias("classes")), MODEL_KEY)
 
     def name(label: Column) -> Column:
         return F.coalesce(_class_name(label), label.cast("string"))
 
     actual, predicted = F.col("label"), F.col("prediction")
     return _with_labels(matrices, models).select(
-        *_MODEL,
+        *MODEL_KEY,
         actual.cast("int").alias("actual_class"),
         predicted.cast("int").alias("predicted_class"),
         name(actual).alias("actual_name"),
@@ -96,8 +96,8 @@ def saved_confusion_matrices(reports: DataFrame, models: DataFrame) -> DataFrame
 
 
 def _with_labels(cells: DataFrame, models: DataFrame) -> DataFrame:
-    labelled = models.where(F.col("labels").isNotNull()).select(*_MODEL, "labels")
-    return cells.join(labelled, _MODEL, "left")
+    labelled = models.where(F.col("labels").isNotNull()).select(*MODEL_KEY, "labels")
+    return cells.join(labelled, MODEL_KEY, "left")
 
 
 def _class_name(label: Column) -> Column:

@@ -3,27 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.records import (
+from starsift.execution import broadcast_if_small
+from starsift.functions.columns import LANES
+from starsift.sources.records import (
+    HEADER_LINE,
     LINES_PER_CHUNK,
     chunk_lines,
+    data_lines,
     quoted_reviews,
     unquoted_reviews,
 )
 from starsift.sources.storage import checkpointed
 from starsift.sources.tables import REVIEW_COLUMNS
 
-HEADER_LINE = 1
+MAX_BROADCAST_IDS = 1_000_000
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """All lines but each file's header."""
-    return lines.where(F.col("line_no") != HEADER_LINE)
-
-
-def compare_dialects(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+def compare_dialects(lines: DataFrame) -> DataFrame:
     """Per file, the records that each dialect keeps and the review ids that only it keeps."""
     body = data_lines(lines)
-    chunks = checkpointed(chunk_lines(body, F.floor(F.col("line_no") / lines_per_chunk)))
+    chunks = checkpointed(chunk_lines(body, F.floor(F.col("line_no") / LINES_PER_CHUNK)))
 
     def tally(rows: DataFrame, review_id: Column, source: Column) -> DataFrame:
         return rows.select("file_id", review_id.alias("review_id"), source.alias("source"))
@@ -49,7 +48,7 @@ def compare_dialects(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -
 def latest_reviews(lines: DataFrame) -> DataFrame:
     """The last delivered record of each review id, after its ``file_id``.
 
-    Lines are read in the unquoted dialect. A later file wins, then a later line.
+    Lines are read in the unquoted dialect. A higher file id wins, then a later line.
     """
     records = unquoted_reviews(data_lines(lines), "file_id", "line_no")
     latest = F.max_by(F.struct("file_id", *REVIEW_COLUMNS), F.struct("file_id", "line_no"))
@@ -59,3 +58,16 @@ def latest_reviews(lines: DataFrame) -> DataFrame:
         .agg(latest.alias("latest"))
         .select("latest.*")
     )
+
+
+def untouched_reviews(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The rows of the Parquet scan ``stored`` whose review id isn't among ``delivered``.
+
+    The ids alone are matched first. Usually few are edits, and the stored rows need not move. If
+    they must, a salt taken from each row's position spreads an id that is repeated or null.
+    """
+    key = ["review_id", "salt"]
+    salted = stored.withColumn("salt", F.col("_metadata.row_index") % LANES)
+    edited = salted.select(key).distinct().join(delivered, "review_id", "left_semi")
+    untouched = salted.join(broadcast_if_small(edited, MAX_BROADCAST_IDS), key, "left_anti")
+    return untouched.select(stored.columns)

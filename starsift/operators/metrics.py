@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.columns import one_row_each, record
 from starsift.functions.predictions import is_binary_model, is_classifier, is_scored, model_type
+from starsift.operators.audit import with_probabilities
 from starsift.operators.roc import roc_auc
 
 METRICS = (
@@ -117,11 +118,11 @@ def errors_by_rating(predictions: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 
 def model_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and ``model_name``: its type, all its rows, and the metrics that apply to it."""
+    """From saved predictions: each model's type, its rows, and the metrics that apply to it."""
     keys = [*by, "model_name"]
     parts = predictions.groupBy(*keys).agg(F.count("*").alias("test_rows"))
     for part in (
-        roc_auc(predictions.where(is_binary_model()), keys),
+        roc_auc(with_probabilities(predictions.where(is_binary_model())), keys),
         classification_metrics(predictions.where(is_classifier()), keys),
         regression_metrics(predictions.where(~is_classifier()), keys),
     ):

@@ -84,7 +84,8 @@ def roc_curve(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         )
         .withColumn("threshold_pct", F.explode("thresholds"))
         .where(threshold >= 0)
-        .withColumns({"true_positives": called("positives"), "false_positives": called("negatives")})
+        .withColumn("true_positives", called("positives"))
+        .withColumn("false_positives", called("negatives"))
         .select(
             *by,
             threshold,

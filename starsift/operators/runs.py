@@ -59,10 +59,10 @@ def model_comparison(models: DataFrame, *keep: str) -> DataFrame:
     # The wording of the comparison report.
     auc, f1 = _shown("AUC", "auc"), _shown("F1", "weighted_f1")
     accuracy, rmse, r2 = _shown("Accuracy", "accuracy"), _shown("RMSE", "rmse"), _shown("R2", "r2")
-    accuracy_and_f1 = F.concat(_shown("Acc", "accuracy"), F.lit(" / "), f1)
+    both = F.concat(_shown("Acc", "accuracy"), F.lit(" / "), f1)
     rows = {
-        LOGISTIC.name: row("Logistic Regression (Binary)", "Binary Sentiment", auc, accuracy_and_f1),
-        FOREST.name: row("Random Forest (Binary)", "Binary Sentiment", auc, accuracy_and_f1),
+        LOGISTIC.name: row("Logistic Regression (Binary)", "Binary Sentiment", auc, both),
+        FOREST.name: row("Random Forest (Binary)", "Binary Sentiment", auc, both),
         BAYES.name: row("Naive Bayes (Multi-class)", "Multi-class Sentiment", accuracy, f1),
         RATING.name: row("Linear Regression (Rating)", "Rating Prediction", rmse, r2),
     }

@@ -1,8 +1,8 @@
 """Named queries over a folder of Parquet tables.
 
 Every public function in the modules of this package takes a session and the data folder, and
-returns a DataFrame. ``sources.tables`` lists the tables. A query that writes files gets a new folder
-under ``spark.checkpoint.dir``; call the job that it wraps to choose the location yourself.
+returns a DataFrame. ``sources.tables`` lists the tables. A query that writes files gets a new
+folder under ``spark.checkpoint.dir``; call the job that it wraps to choose the location yourself.
 
 Where plain SQL can state a query's result, ``sql/<name>.sql`` does so for DuckDB.
 """

@@ -6,8 +6,10 @@ from starsift.catalog import BAYES, FOREST, IMPORTANCE_FILE, LOGISTIC, RATING
 from starsift.execution import spread
 from starsift.functions.reviews import is_polar
 from starsift.models import evaluation, experiments, inspection
+from starsift.models.drift import feature_skew
 from starsift.models.features import counted_reviews
 from starsift.models.scoring import score_binary
+from starsift.operators import outcomes
 from starsift.plans._inputs import fitted, split, usable
 from starsift.settings import WITHOUT_SAMPLING
 from starsift.sources.reports import write_report
@@ -59,17 +61,17 @@ def error_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where the logistic model errs, by category, rating, verification and length."""
     (logistic,) = fitted(spark, data_dir, LOGISTIC)
     predictions = evaluation.labelled_predictions(logistic, split(spark, data_dir).test)
-    return evaluation.error_slices(predictions)
+    return outcomes.error_slices(predictions)
 
 
 def neutral_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the logistic model, which never saw neutral reviews, scores each rating."""
     (logistic,) = fitted(spark, data_dir, LOGISTIC)
     scored = score_binary(logistic.model, spread(split(spark, data_dir).test))
-    return evaluation.scores_by_rating(scored)
+    return outcomes.scores_by_rating(scored)
 
 
 def scoring_feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the numeric features of submitted texts lie from those of the reviews."""
     requests = read_table(spark, data_dir, "scoring_requests")
-    return evaluation.feature_skew(usable(spark, data_dir), requests)
+    return feature_skew(usable(spark, data_dir), requests)

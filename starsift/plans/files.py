@@ -23,6 +23,12 @@ def read_reviews_unquoted(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_files.read_reviews_unquoted(spark, restored_files(spark, data_dir))
 
 
+def archive_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the lines of the review files, as the checks and the merge of a delivery need them."""
+    lines = review_files.read_review_lines(spark, restored_files(spark, data_dir))
+    return lines.drop("file_name")
+
+
 def profile_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the raw review files in one report, from shape and nulls to lengths and votes."""
     return profile_files(spark, restored_files(spark, data_dir), new_work_folder(spark, "profile"))
@@ -31,7 +37,8 @@ def profile_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the lines that the line-by-line reader drops, each with its reason."""
     lines = read_table(spark, data_dir, "review_lines")
-    return ingest.quarantine_lines(lines, new_work_folder(spark, "quarantine"))
+    faulty = ingest.quarantine_lines(lines, new_work_folder(spark, "quarantine"))
+    return faulty.select("file_id", "line_no", "reason", "field_count", "line_text")
 
 
 def compare_tsv_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +47,7 @@ def compare_tsv_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_review_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the delivered files into the stored reviews, so that retraining sees new and edited ones."""
+    """Upsert the delivered files into the stored reviews, so that retraining sees the changes."""
     store = VersionedTable(spark, new_work_folder(spark, "review_store"))
     ingest.create_review_store(store, read_table(spark, data_dir, "reviews"))
     return ingest.merge_delivery(store, read_table(spark, data_dir, "review_lines"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.catalog import LOGISTIC, RATING
+from starsift.catalog import LOGISTIC, MODEL_KEY, RATING
 from starsift.functions.predictions import is_classifier
 from starsift.jobs import exports
 from starsift.operators import metrics, roc
@@ -11,38 +11,36 @@ from starsift.operators.confusion import named_confusion_counts
 from starsift.plans._inputs import binary_scores, predictions, recorded_models
 from starsift.sources.storage import new_work_folder
 
-_MODEL = ["run_id", "model_name"]
-
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact area under the ROC curve of each run's binary models."""
-    return roc.roc_auc(binary_scores(spark, data_dir), _MODEL)
+    return roc.roc_auc(binary_scores(spark, data_dir), MODEL_KEY)
 
 
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each binary model's AUC from a curve of 1,000 points, without sorting its scores."""
-    return roc.binned_roc_auc(binary_scores(spark, data_dir), _MODEL)
+    return roc.binned_roc_auc(binary_scores(spark, data_dir), MODEL_KEY)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each binary model's rates and precision over thresholds, to choose a cut-off."""
-    return roc.roc_curve(binary_scores(spark, data_dir), _MODEL)
+    return roc.roc_curve(binary_scores(spark, data_dir), MODEL_KEY)
 
 
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each binary model's probabilities with the observed share of positive reviews."""
-    return roc.calibration(binary_scores(spark, data_dir), _MODEL)
+    return roc.calibration(binary_scores(spark, data_dir), MODEL_KEY)
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute accuracy and weighted precision, recall and F1 of each run's classifiers."""
     classified = predictions(spark, data_dir).where(is_classifier())
-    return metrics.classification_metrics(classified, _MODEL)
+    return metrics.classification_metrics(classified, MODEL_KEY)
 
 
 def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report precision, recall and F1 per class, exposing weak classes that averages hide."""
-    return metrics.per_class_metrics(predictions(spark, data_dir).where(is_classifier()), _MODEL)
+    return metrics.per_class_metrics(predictions(spark, data_dir).where(is_classifier()), MODEL_KEY)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

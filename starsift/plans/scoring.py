@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starsift.catalog import ALL_MODELS, BAYES, LOGISTIC
 from starsift.jobs.scoring import score_requests, score_review_table
-from starsift.models import evaluation
 from starsift.models.scoring import score_three_class
+from starsift.operators import outcomes
 from starsift.plans._inputs import fitted, saved, with_text
 from starsift.sources.storage import new_work_folder
 from starsift.sources.tables import read_table
@@ -29,4 +29,4 @@ def product_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll up rated and predicted sentiment per product, to find texts at odds with their stars."""
     (bayes,) = fitted(spark, data_dir, BAYES)
     reviews = with_text(spark, data_dir).where(F.col("product_id").isNotNull())
-    return evaluation.product_sentiment(score_three_class(bayes.model, reviews))
+    return outcomes.product_sentiment(score_three_class(bayes.model, reviews))

@@ -2,7 +2,7 @@ WITH firsts AS (
     SELECT *, label = prediction AS is_right
     FROM saved_predictions
     WHERE label IN (0, 1) AND prediction IN (0, 1)
-    QUALIFY row_number() OVER (PARTITION BY run_id, model_name, review_id ORDER BY prediction_id) = 1
+    QUALIFY prediction_id = min(prediction_id) OVER (PARTITION BY run_id, model_name, review_id)
 )
 SELECT run_id,
        count(*) AS paired_reviews,

@@ -1,6 +1,7 @@
 SELECT run_id, model_name, metric,
        array_to_string(
-           [upper(word[1]) || lower(word[2:]) FOR word IN regexp_split_to_array(model_name, '[_ ]')],
+           [upper(word[1]) || lower(word[2:])
+            FOR word IN regexp_split_to_array(model_name, '[_ ]')],
            ' '
        ) AS model_title,
        (entry ->> metric)::DOUBLE AS metric_value

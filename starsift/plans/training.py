@@ -55,8 +55,9 @@ def train_binary_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_three_class_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train naive Bayes on positive, neutral and negative; return its test predictions."""
-    predictions = _train(spark, data_dir, BAYES).predictions
-    return predictions.select("review_id", "sentiment", "label", "predicted_sentiment", "confidence")
+    return _train(spark, data_dir, BAYES).predictions.select(
+        "review_id", "sentiment", "label", "predicted_sentiment", "confidence"
+    )
 
 
 def train_rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,7 +98,7 @@ def write_manifests(
     else:
         # Creating the files costs more than filling them, so all cores share that work.
         cores = models.sparkSession.sparkContext.defaultParallelism
-        documents = runs.select(document, F.col(folder_per).alias("run")).repartition(cores, "run")
+        documents = runs.select(document, F.col(folder_per).alias("run")).repartition(cores)
         writer = documents.write.partitionBy("run")
     writer.mode("overwrite").text(path)
 

@@ -13,7 +13,10 @@ from starsift.functions.columns import computed_once
 from starsift.functions.fields import record_fault, typed_fields
 from starsift.sources.tables import REVIEW_SCHEMA
 
+HEADER_LINE = 1
 LINES_PER_CHUNK = 5_000
+# Facts about chunks, never their text, are broadcast for up to this many of them.
+MAX_BROADCAST_CHUNKS = 500_000
 
 # Possessive quantifiers keep the regex engine from recursing on long texts.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -23,7 +26,10 @@ _AT_QUOTE = rf'(?<=[^\t\n])"|"{_QUOTED_TEXT}"'
 _RECORD = rf'(?:[^"\n]++|{_AT_QUOTE})*+\n'
 _ALL_CLOSED = rf'\A(?:[^"]++|{_AT_QUOTE})*+\z'
 
-_MAX_BROADCAST_SEAMS = 500_000
+
+def data_lines(lines: DataFrame) -> DataFrame:
+    """All numbered lines but each file's header."""
+    return lines.where(F.col("line_no") != HEADER_LINE)
 
 
 def unquoted_reviews(lines: DataFrame, *keep: str) -> DataFrame:
@@ -32,7 +38,7 @@ def unquoted_reviews(lines: DataFrame, *keep: str) -> DataFrame:
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
-    """Exactly the lines that ``unquoted_reviews`` drops, each with the first reason to do so."""
+    """Exactly the lines that ``unquoted_reviews`` drops, with ``reason`` and ``field_count``."""
     fields = F.col("fields")
     reason = F.when(F.col("line_text") == "", "empty_line").otherwise(
         record_fault(fields, REVIEW_SCHEMA)
@@ -41,7 +47,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         lines.withColumn("fields", computed_once(F.split("line_text", "\t")))
         .withColumns({"reason": reason, "field_count": F.size(fields)})
         .where(F.col("reason").isNotNull())
-        .select("file_id", "line_no", "reason", "field_count", "line_text")
+        .drop("fields")
     )
 
 
@@ -64,7 +70,7 @@ def quoted_reviews(chunks: DataFrame) -> DataFrame:
     A first job finds the few places where a record crosses from one chunk into the next. Only
     those records are shuffled. ``chunks`` is read repeatedly and must be the same each time.
     """
-    seams = broadcast_if_small(_seams(chunks), _MAX_BROADCAST_SEAMS)
+    seams = broadcast_if_small(_seams(chunks), MAX_BROADCAST_CHUNKS)
     pieces = _cut_at_record_ends(chunks.join(seams, ["file_id", "chunk"], "left"))
     at_seams = _cut_at_record_ends(chunks.join(seams, ["file_id", "chunk"]))
     in_order = F.sort_array(F.collect_list(F.struct("chunk", "piece")))["piece"]

@@ -5,18 +5,21 @@ Two layouts are read, and may be mixed in one folder:
 * Plain files, compressed or not. Their ``file_id`` is a hash of their path. Their header needs no
   special care, as it fails the type checks like any malformed record.
 * Files written by ``write_review_files``. Each is a folder ``file_id=N`` of consecutive parts, so
-  that many tasks can write one large file. Part 0 is the header, and is skipped.
+  that many tasks can write one large file. Part 0 is the header, which is skipped.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starsift.execution import broadcast_if_small
 from starsift.functions.columns import record
-from starsift.operators.deliveries import HEADER_LINE
-from starsift.operators.records import (
+from starsift.functions.text import occurrences
+from starsift.sources.records import (
+    HEADER_LINE,
     LINES_PER_CHUNK,
+    MAX_BROADCAST_CHUNKS,
     chunk_lines,
     quoted_reviews,
     unquoted_reviews,
@@ -24,7 +27,7 @@ from starsift.operators.records import (
 from starsift.sources.storage import checkpointed, matching_paths
 
 LINES_PER_PART = 50_000
-# Files up to this size are parsed in one piece.
+# Uncompressed files up to this size are parsed in one piece.
 WHOLE_FILE_BYTES = 32 * 2**20
 
 _PATH = "_metadata.file_path"
@@ -54,31 +57,44 @@ def write_review_files(
 
 def require_review_files(spark: SparkSession, path: str) -> None:
     """Raise ``FileNotFoundError`` unless the path holds at least one line, if only a header."""
-    if not matching_paths(spark, path) or spark.read.text(path, recursiveFileLookup=True).isEmpty():
+    if not matching_paths(spark, path) or _scan(spark, path).isEmpty():
         raise FileNotFoundError(f"No review files at {path}")
 
 
 def read_reviews(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """Read a file, folder or glob with the review schema, honouring quotes.
 
-    Malformed records are dropped, whichever columns are used later. A small file is one chunk as
-    it stands. Large and compressed ones are cut into chunks, which are checkpointed because the
-    cuts follow the scan's splits, and those may change when executors come and go.
+    Malformed records are dropped, whichever columns are used later.
     """
-    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    is_small &= F.col(_PATH).rlike(r"\.(tsv|txt)\z")
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
-    lines = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).where(~is_small)
-    chunks = _whole_files(files, line_end)
-    if not lines.isEmpty():
-        chunks = chunks.unionByName(checkpointed(chunk_scanned_lines(_locate(lines))))
-    return quoted_reviews(chunks)
+    return quoted_reviews(_read_chunks(spark, path, line_end, wanted=~_is_header_part()))
 
 
 def read_reviews_unquoted(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """Read one record per line, so that a stray quote swallows nothing. Needs no shuffle."""
-    lines = _locate(spark.read.text(path, lineSep=line_end, recursiveFileLookup=True))
-    return unquoted_reviews(lines, "file_id")
+    lines = _scan(spark, path, lineSep=line_end).where(~_is_header_part())
+    return unquoted_reviews(_locate(lines), "file_id")
+
+
+def read_review_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+    """The reverse of ``write_review_files``: each line with its file's id and path, and its number.
+
+    Chunks are counted first, so every task knows where its own lines begin.
+    """
+    chunks = _read_chunks(spark, path, line_end, wanted=F.lit(True))
+    size = F.col("size")
+    earlier = F.sum(size).over(Window.partitionBy("file_id").orderBy("chunk")) - size
+    places = (
+        chunks.select("file_id", "chunk", occurrences("text", "\n").alias("size"))
+        .withColumn("earlier", earlier)
+        .join(_file_paths(spark, path), "file_id")
+    )
+    numbered = chunks.join(broadcast_if_small(places, MAX_BROADCAST_CHUNKS), ["file_id", "chunk"])
+    line_no = (F.col("earlier") + F.col("position") + 1).alias("line_no")
+    return (
+        numbered.select("*", F.posexplode(F.split("text", "\n")).alias("position", "line_text"))
+        .where(F.col("position") < size)
+        .select("file_id", line_no, "file_name", "line_text")
+    )
 
 
 def stream_review_lines(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
@@ -86,7 +102,8 @@ def stream_review_lines(spark: SparkSession, folder: str, line_end: str = "\n")
 
     A batch takes all new files, because a limit could separate the parts of one.
     """
-    return _locate(spark.readStream.text(folder, lineSep=line_end, recursiveFileLookup=True))
+    lines = spark.readStream.text(folder, lineSep=line_end, recursiveFileLookup=True)
+    return _locate(lines.where(~_is_header_part()))
 
 
 def chunk_scanned_lines(lines: DataFrame) -> DataFrame:
@@ -95,28 +112,59 @@ def chunk_scanned_lines(lines: DataFrame) -> DataFrame:
     return chunk_lines(numbered, _chunk(F.expr(f"line_no div {LINES_PER_CHUNK}")))
 
 
-def _whole_files(files: DataFrame, line_end: str) -> DataFrame:
+def _read_chunks(spark: SparkSession, path: str, line_end: str, wanted: Column) -> DataFrame:
+    """The ``wanted`` files as chunks. A small file is one chunk as it stands.
+
+    Other files are cut along the splits of their scan. Those may differ from one scan to the next
+    as executors come and go, so such chunks are checkpointed.
+    """
+    is_uncompressed = F.col(_PATH).endswith(".tsv") | F.col(_PATH).endswith(".txt")
+    is_small = is_uncompressed & (F.col("_metadata.file_size") <= WHOLE_FILE_BYTES)
+    small = _locate(_scan(spark, path, wholetext=True).where(wanted & is_small))
+    large = _locate(_scan(spark, path, lineSep=line_end).where(wanted & ~is_small))
+
     text, newline = F.col("line_text"), F.lit("\n")
     if line_end != "\n":
         text = F.replace(text, F.lit(line_end), newline)
     terminated = F.when(text.endswith(newline), text).otherwise(F.concat(text, newline))
-    return _locate(files).select("file_id", _chunk(F.lit(0)), terminated.alias("text"))
+    chunks = small.select("file_id", _chunk(F.lit(0)), terminated.alias("text"))
+    if large.isEmpty():
+        return chunks
+    return chunks.unionByName(checkpointed(chunk_scanned_lines(large)))
 
 
-def _chunk(number_in_split: Column) -> Column:
-    return record(part="file_part", offset="offset", number=number_in_split).alias("chunk")
+def _scan(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
+    return spark.read.text(path, recursiveFileLookup=True, **options)
+
+
+def _file_paths(spark: SparkSession, path: str) -> DataFrame:
+    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    name = F.substring_index(_PATH, "/file_part=", 1).alias("file_name")
+    return listing.select(_file_id(), name).dropDuplicates(["file_id"])
 
 
 def _locate(scan: DataFrame) -> DataFrame:
     """Say where each text lies: in which file and part, and at which offset its split starts."""
-    return scan.where(~F.col(_PATH).contains("/file_part=0/")).select(
-        F.coalesce(_number_in_path("file_id"), F.xxhash64(_PATH)).alias("file_id"),
+    return scan.select(
+        _file_id(),
         F.zeroifnull(_number_in_path("file_part")).alias("file_part"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.col("value").alias("line_text"),
     )
 
 
+def _chunk(number_in_split: Column) -> Column:
+    return record(part="file_part", offset="offset", number=number_in_split).alias("chunk")
+
+
+def _file_id() -> Column:
+    return F.coalesce(_number_in_path("file_id"), F.xxhash64(_PATH)).alias("file_id")
+
+
+def _is_header_part() -> Column:
+    return F.col(_PATH).contains("/file_part=0/")
+
+
 def _number_in_path(name: str) -> Column:
     marker = f"/{name}="
     number = F.substring_index(F.substring_index(_PATH, marker, -1), "/", 1)

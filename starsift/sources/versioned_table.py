@@ -43,7 +43,6 @@ class VersionedTable:
         """Let ``rows`` replace all stored rows with their keys, and return the stored rows.
 
         Null is a key value like any other. Upserting the same rows again changes nothing.
-        Adaptive execution splits a key that is hot among the stored rows.
         """
         version = self._version()
         if not version:

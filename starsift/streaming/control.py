@@ -9,12 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starsift.sources.versioned_table import VersionedTable
 
-_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -34,10 +29,11 @@ class StreamTarget:
     def table(self) -> str:
         return f"{self.folder}/table"
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start or resume a query."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+        with _streaming_defaults(spark):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
 
 def keep_current(totals: DataFrame, keys: Sequence[str], target: StreamTarget) -> StreamingQuery:
@@ -51,12 +47,13 @@ def keep_current(totals: DataFrame, keys: Sequence[str], target: StreamTarget) -
         with persisted(changed):
             VersionedTable(changed.sparkSession, target.table).upsert(changed, keys)
 
-    return target.start(totals.writeStream.outputMode("update").foreachBatch(upsert))
+    writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
+    return target.start(totals.sparkSession, writer)
 
 
 @contextmanager
 def persisted(batch: DataFrame) -> Iterator[None]:
-    """Keep a batch that is used more than once from being computed, and its state updated, again."""
+    """Compute a batch once, however often the block uses it."""
     batch.persist()
     try:
         yield
@@ -65,11 +62,21 @@ def persisted(batch: DataFrame) -> Iterator[None]:
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let queries started in the block keep state in RocksDB, unless the session says otherwise."""
-    unset = [key for key in _DISK_STATE if spark.conf.get(key, None) is None]
+def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for a query that starts in the block, where the session doesn't choose its own.
+
+    A query keeps the number of partitions it first started with, and commits each in every batch.
+    State goes to RocksDB, so that it can outgrow the heap.
+    """
+    store = "spark.sql.streaming.stateStore"
+    defaults = {
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        f"{store}.providerClass": _ROCKSDB,
+        f"{store}.rocksdb.changelogCheckpointing.enabled": True,
+    }
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _DISK_STATE[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift.catalog import MODEL_KEY
 from starsift.functions.predictions import is_classifier, is_scored
 from starsift.operators.confusion import confusion_counts
 from starsift.operators.metrics import classification_metrics
 from starsift.sources.versioned_table import VersionedTable
 from starsift.streaming.control import StreamTarget, persisted
 
-_MODEL = ["run_id", "model_name"]
-
 
 def start_model_metrics(predictions: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep each classifier's accuracy and weighted F1 current at ``target.table``.
@@ -22,23 +21,24 @@ def start_model_metrics(predictions: DataFrame, target: StreamTarget) -> Streami
     """
     # Rows that can't be scored share the cell whose label and prediction are null.
     cells = {name: F.when(is_scored(), F.col(name)) for name in ("label", "prediction")}
-    counts = confusion_counts(predictions.where(is_classifier()).withColumns(cells), _MODEL)
+    counts = confusion_counts(predictions.where(is_classifier()).withColumns(cells), MODEL_KEY)
 
     def update(changed: DataFrame, _batch_id: int) -> None:
         spark = changed.sparkSession
         counts_table = VersionedTable(spark, f"{target.folder}/confusion_counts")
         with persisted(changed):
-            all_counts = counts_table.upsert(changed, [*_MODEL, *cells])
-            touched = all_counts.join(changed, _MODEL, "left_semi")
-            VersionedTable(spark, target.table).upsert(_metrics(touched), _MODEL)
+            all_counts = counts_table.upsert(changed, [*MODEL_KEY, *cells])
+            touched = all_counts.join(changed, MODEL_KEY, "left_semi")
+            VersionedTable(spark, target.table).upsert(_metrics(touched), MODEL_KEY)
 
-    return target.start(counts.writeStream.outputMode("update").foreachBatch(update))
+    writer = counts.writeStream.outputMode("update").foreachBatch(update)
+    return target.start(predictions.sparkSession, writer)
 
 
 def _metrics(counts: DataFrame) -> DataFrame:
-    sizes = counts.groupBy(*_MODEL).agg(
+    sizes = counts.groupBy(*MODEL_KEY).agg(
         F.sum(F.when(is_scored(), F.col("row_count")).otherwise(0)).alias("scored_rows"),
         F.sum(F.when(is_scored(), 0).otherwise(F.col("row_count"))).alias("skipped_rows"),
     )
-    quality = classification_metrics(counts, _MODEL, "row_count")
-    return sizes.join(quality.select(*_MODEL, "accuracy", "weighted_f1"), _MODEL, "left")
+    quality = classification_metrics(counts, MODEL_KEY, "row_count")
+    return sizes.join(quality.select(*MODEL_KEY, "accuracy", "weighted_f1"), MODEL_KEY, "left")

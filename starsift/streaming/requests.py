@@ -12,7 +12,7 @@ from starsift.functions.reviews import has_text
 from starsift.functions.text import review_length
 from starsift.models.scoring import score_texts
 from starsift.sources.saved_models import load_model
-from starsift.streaming.control import StreamTarget, keep_current, state_on_disk
+from starsift.streaming.control import StreamTarget, keep_current
 
 LATE_AFTER_SECONDS = 600
 
@@ -20,9 +20,9 @@ LATE_AFTER_SECONDS = 600
 def first_deliveries(requests: DataFrame) -> DataFrame:
     """Each ``request_id`` once.
 
-    No watermark is safe when a copy may come at any time, so the state keeps every id. Start the
-    query under ``state_on_disk``. Streaming deduplication does nothing before its shuffle, so
-    neighbouring copies are dropped first; otherwise a flood of one request would hit one task.
+    No watermark is safe when a copy may come at any time, so the state keeps every id, on disk.
+    Streaming deduplication does nothing before its shuffle, so neighbouring copies are dropped
+    first; otherwise a flood of one request would hit one task.
     """
 
     def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,8 +44,7 @@ def start_text_scoring(
     answers = score_texts(load_model(spark, model_path), first_deliveries(texts)).select(
         "request_id", "submitted_at", "review_length", "sentiment", "confidence", "prob_positive"
     )
-    with state_on_disk(spark):
-        return target.start(answers.writeStream.format("parquet").option("path", target.table))
+    return target.start(spark, answers.writeStream.format("parquet").option("path", target.table))
 
 
 def start_request_volume(requests: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -72,5 +71,4 @@ def start_request_volume(requests: DataFrame, target: StreamTarget) -> Streaming
             F.sum("length").alias("total_length"),
         )
     )
-    with state_on_disk(requests.sparkSession):
-        return keep_current(hourly, ["hour_start"], target)
+    return keep_current(hourly, ["hour_start"], target)

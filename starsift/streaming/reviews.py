@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.reviews import has_text
-from starsift.models.evaluation import matches_rating
 from starsift.models.scoring import score_three_class
+from starsift.operators.outcomes import matches_rating
 from starsift.operators.prepare import prepare_reviews
-from starsift.operators.records import quoted_reviews
+from starsift.sources.records import quoted_reviews
 from starsift.sources.review_files import chunk_scanned_lines, stream_review_lines
 from starsift.sources.saved_models import load_model
 from starsift.sources.storage import matching_paths, write_table
@@ -28,7 +28,7 @@ def start_file_preparation(spark: SparkSession, inbox: str, target: StreamTarget
             prepared = prepare_reviews(quoted_reviews(chunks), "file_id")
             write_table(prepared, f"{target.table}/batch={batch_id}")
 
-    return target.start(stream_review_lines(spark, inbox).writeStream.foreachBatch(append))
+    return target.start(spark, stream_review_lines(spark, inbox).writeStream.foreachBatch(append))
 
 
 def read_prepared_reviews(spark: SparkSession, target: StreamTarget) -> DataFrame:

@@ -16,9 +16,9 @@ _BODIES = [
     "N/A",
     "the and not",
     " Not  GOOD! ",
-    "a b c\u0085d",
+    "a\u00a0b\u2003c\u0085d",
     "x\x0by\x0cz\r\nend\r",
-    "😀 ÉTÉ ß ￿",
+    "😀 ÉTÉ ß \uffff",
     "very very very very",
     "back\\slash 'single' \"double\" ${env:HOME}",
     "Meh extra",
@@ -73,13 +73,13 @@ REVIEW_LINES = [
 ]
 
 # Clocks in New York skip this hour.
-_SKIPPED_TIME = datetime(2025, 3, 9, 2, 30)
+_RECEIVED = datetime(2025, 3, 9, 2, 30)
 SCORING_REQUESTS = [
-    {"request_id": 9000 + i, "submitted_at": sent, "received_at": _SKIPPED_TIME, "review_text": text}
+    {"request_id": 9000 + i, "submitted_at": sent, "received_at": _RECEIVED, "review_text": text}
     for i, (sent, text) in enumerate(
         product(
-            (None, _SKIPPED_TIME - timedelta(seconds=600), _SKIPPED_TIME - timedelta(seconds=600.000001)),
-            (None, "", " ", "Great  LID 😀", "great  lid 😀"),
+            (None, _RECEIVED - timedelta(seconds=600), _RECEIVED - timedelta(seconds=600.000001)),
+            (None, "", " ", "Great  LID\u00a0😀", "great  lid\u00a0😀"),
         )
     )
 ] * 3
@@ -89,7 +89,7 @@ _PROBABILITIES = [
     *(None, "", "[0.1,0.9", "[0.1]", "[0.1,0.2,0.7]", "[-0.1,1.1]", "[NaN,0.5]", "[0.25, 0.75]"),
 ]
 _OUTCOMES = [(0, 0), (0, 1), (1, 0), (1, 1), (2, 0.5), (None, 1), (1, math.nan), (math.inf, -1)]
-_MODELS = ["logistic_regression", "random_forest", "naive_bayes", "rating_prediction", "other_model"]
+_MODELS = ["logistic_regression", "random_forest", "naive_bayes", "rating_prediction", "other"]
 _SENTIMENTS = ["positive", "negative", "Positive", "negative ", "", None, "neutral"]
 SAVED_PREDICTIONS = [
     {
@@ -133,7 +133,7 @@ _MANIFESTS = [
                 "random_forest": {**_TIED, "f1": None, "path": "forest"},
                 "naive_bayes": {"labels": ["poSITIVE one", "é"], "accuracy": 0.1},
                 "rating_prediction": {"rmse": 12345.678951, "r2": -0.00001},
-                "other_model": {"labels": ["low", "high"], "auc": 0.99},
+                "other": {"labels": ["low", "high"], "auc": 0.99},
                 "NO__metrics": {},
             },
         }
@@ -152,7 +152,9 @@ RUN_MANIFESTS = [
     {"run_id": 9001 + i, "manifest_json": text} for i, text in enumerate(_MANIFESTS)
 ]
 
-_CONFUSION = "0.0,0.0,99\n0.0,1.0,3\n0,1,4\n2.0,0.0,5\n0.5,0.0,1\n1.0,1.0,n/a\n1.0,1.0\n1,1,2,3\n,1,2\n"
+_CONFUSION = (
+    "0.0,0.0,99\n0.0,1.0,3\n0,1,4\n2.0,0.0,5\n0.5,0.0,1\n1.0,1.0,n/a\n1.0,1.0\n1,1,2,3\n,1,2\n"
+)
 _IMPORTANCE = (
     "skipped,9\nb,0.5\na,0.5\nB,5e-1\na,0.1\n,0.9\nc,\nd,NaN\ne,1e999\nf,0.1,2\ng,-0.25\n"
     "tfidf_hash_0750,0.2\ntfidf_hash_750,0.3\ntfidf_hash_12345,0.2\ntfidf_hash_3372,0\n"

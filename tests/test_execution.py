@@ -15,7 +15,13 @@ QUERIES = named_queries()
 
 @pytest.mark.parametrize(
     "name",
-    ["prepare_reviews", "sample_reviews", "class_weights", "read_reviews_unquoted", "read_manifest"],
+    [
+        "prepare_reviews",
+        "sample_reviews",
+        "class_weights",
+        "read_reviews_unquoted",
+        "read_manifest",
+    ],
 )
 def test_row_by_row_queries_do_not_shuffle(spark, tiny_dir, name):
     assert "Exchange" not in executed_plan(QUERIES[name](spark, tiny_dir))
@@ -62,7 +68,9 @@ def test_overlapping_actions_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("team", "reviews")
     try:
-        results = run_together(spark, spark.range(3).count, lambda: context.getLocalProperty("team"))
+        results = run_together(
+            spark, spark.range(3).count, lambda: context.getLocalProperty("team")
+        )
     finally:
         context.setLocalProperty("team", None)
     assert results == [3, "reviews"]

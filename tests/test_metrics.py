@@ -42,7 +42,9 @@ def awkward_scores():
     )
 
 
-@pytest.mark.parametrize(("area", "tolerance"), [(roc.roc_auc, 1e-12), (roc.binned_roc_auc, 0.0024)])
+@pytest.mark.parametrize(
+    ("area", "tolerance"), [(roc.roc_auc, 1e-12), (roc.binned_roc_auc, 0.0024)]
+)
 def test_auc_equals_the_share_of_ordered_pairs(spark, awkward_scores, area, tolerance):
     rows = area(spark.createDataFrame(awkward_scores), ["model"]).collect()
     assert {row.model: row[1:] for row in rows} == {
@@ -56,13 +58,15 @@ def test_auc_equals_the_share_of_ordered_pairs(spark, awkward_scores, area, tole
 
 
 def test_binned_auc_of_saved_predictions_is_close_to_the_exact_one(spark, odd_dir):
-    exact = {row[:4]: pytest.approx(row.auc, abs=0.0024) for row in roc_auc(spark, odd_dir).collect()}
-    assert {row[:4]: row.approx_auc for row in roc_auc_binned(spark, odd_dir).collect()} == exact
+    exact = {row[:4]: row.auc for row in roc_auc(spark, odd_dir).collect()}
+    binned = {row[:4]: row.approx_auc for row in roc_auc_binned(spark, odd_dir).collect()}
+    assert binned == pytest.approx(exact, abs=0.0024)
 
 
 def test_hand_computed_metrics(spark):
     pairs = [(1, 0.9), (1, 0.5), (0, 0.5), (0, 0.1), (1, 0.3)]
-    assert roc.roc_auc(scored(spark, pairs, "label double, prob_positive double")).first().auc == 0.75
+    ranked = scored(spark, pairs, "label double, prob_positive double")
+    assert roc.roc_auc(ranked).first().auc == 0.75
     classes = scored(spark, [(0, 0), (0, 1), (1, 1), (1, 1), (1, 0), (2, 1)])
     expected = pytest.approx((6, 0.5, 0.416667, 0.5, 0.452381), abs=1e-6)
     assert tuple(metrics.classification_metrics(classes).first()) == expected

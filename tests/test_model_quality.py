@@ -8,13 +8,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from starsift.catalog import LOGISTIC
 from starsift.functions.reviews import is_polar
 from starsift.models import experiments
 from starsift.models.features import counted_reviews
 from starsift.models.inspection import converged_coefficients
 from starsift.models.scoring import score_binary
 from starsift.models.training import fit_models
-from starsift.catalog import LOGISTIC
 from starsift.operators.prepare import split_reviews
 from starsift.plans import named_queries
 from starsift.settings import WITHOUT_SAMPLING
@@ -46,6 +46,10 @@ def held_out(usable):
     return usable[~usable.trains & (usable.star_rating != 3)]
 
 
+def per_review(rows, values):
+    return Counter(zip(rows.review_id, values))
+
+
 def auc(predictions):
     return pairwise_auc(predictions.label, predictions.prob_positive)
 
@@ -62,7 +66,7 @@ def auc(predictions):
 )
 def test_binary_model_ranks_held_out_reviews(result, held_out, name):
     rows = result(name)
-    assert Counter(zip(rows.review_id, rows.label)) == Counter(zip(held_out.review_id, held_out.label))
+    assert per_review(rows, rows.label) == per_review(held_out, held_out.label)
     assert rows.prob_positive.between(0, 1).all()
     assert (rows.prediction == (rows.prob_positive > 0.5)).all()
     assert auc(rows) >= 0.7
@@ -77,7 +81,7 @@ def test_balanced_model_reports_the_training_weights(result, train):
 def test_bigram_counts_of_test_reviews(result, held_out):
     rows = result("train_ngram_logistic")
     expected = [max(len(terms_of(body)) - 1, 0) for body in held_out.review_body]
-    assert Counter(zip(rows.review_id, rows.bigram_count)) == Counter(zip(held_out.review_id, expected))
+    assert per_review(rows, rows.bigram_count) == per_review(held_out, expected)
 
 
 def test_only_word_pairs_can_learn_a_negation(spark):

@@ -8,11 +8,17 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from starsift import cli
 from starsift.jobs import ingest
-from starsift.operators import records
-from starsift.operators.deliveries import data_lines
-from starsift.sources import review_files
-from starsift.sources.review_files import read_reviews, read_reviews_unquoted, write_review_files
+from starsift.operators import deliveries
+from starsift.sources import records, review_files
+from starsift.sources.records import data_lines
+from starsift.sources.review_files import (
+    read_review_lines,
+    read_reviews,
+    read_reviews_unquoted,
+    write_review_files,
+)
 from starsift.sources.tables import REVIEW_SCHEMA, read_table
 from starsift.sources.versioned_table import VersionedTable
 from tests.support import (
@@ -41,8 +47,11 @@ def parse_by_character(text):
             state, field = "quoted", field + ('"' if state == "after_quote" else "")
         else:
             state, field = "plain", (f'"{field}"' if state == "after_quote" else field) + char
-    well_formed = (row for row in rows if len(row) == 15 and row[7:10] == ["5", "0", "0"])
-    return Counter((row[2], row[13] or None) for row in well_formed if row[14] in ("2020-01-31", ""))
+    return Counter(
+        (row[2], row[13] or None)
+        for row in rows
+        if len(row) == 15 and row[7:10] == ["5", "0", "0"] and row[14] in ("2020-01-31", "")
+    )
 
 
 def tangled_text(seed, size=120):
@@ -62,7 +71,7 @@ def ids_and_bodies(reviews):
 
 @pytest.mark.parametrize("broadcast_limit", [10_000, 0])
 def test_quoted_records_do_not_depend_on_where_chunks_are_cut(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(records, "_MAX_BROADCAST_SEAMS", broadcast_limit)
+    monkeypatch.setattr(records, "MAX_BROADCAST_CHUNKS", broadcast_limit)
     chunks, expected = [], Counter()
     for file_id in range(40):
         lines = tangled_text(file_id).splitlines(keepends=True)
@@ -87,6 +96,11 @@ def test_large_and_compressed_files_are_read_in_chunks(spark, tmp_path, monkeypa
     assert ids_and_bodies(reviews) == sum(map(parse_by_character, texts), Counter())
     assert reviews.select("file_id").distinct().count() == 3
 
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        lines = read_review_lines(spark, str(tmp_path)).orderBy("file_name", "line_no")
+    numbered = [line for text in texts for line in enumerate(text.splitlines(), start=1)]
+    assert lines.select("line_no", "line_text").collect() == numbered
+
 
 def test_files_are_restored_unchanged_in_parts(spark, tmp_path):
     text = tangled_text(seed=1)
@@ -131,7 +145,8 @@ def test_kept_and_quarantined_lines_account_for_every_line(spark, odd_dir, tmp_p
     position = ["file_id", "line_no"]
     kept = records.unquoted_reviews(data_lines(lines), *position).select(position)
     quarantined = ingest.quarantine_lines(lines, str(tmp_path)).select(position)
-    assert_same_rows(kept.union(quarantined).toArrow(), data_lines(lines).select(position).toArrow())
+    everything = data_lines(lines).select(position)
+    assert_same_rows(kept.union(quarantined).toArrow(), everything.toArrow())
 
 
 def test_ingest_replaces_the_table_but_not_without_input(spark, tmp_path):
@@ -147,7 +162,9 @@ def test_ingest_replaces_the_table_but_not_without_input(spark, tmp_path):
     assert ids_and_bodies(spark.read.parquet(table)) == {("second", "fine"): 1}
 
 
-def test_merge_survives_a_stop_and_can_be_repeated(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [10_000, 0])
+def test_merge_survives_a_stop_and_can_be_repeated(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(deliveries, "MAX_BROADCAST_IDS", broadcast_limit)
     store = VersionedTable(spark, str(tmp_path))
     stored = [review("edited"), review("edited", 1), review("kept"), review("kept"), review(None)]
     ingest.create_review_store(store, frame(spark, "reviews", stored))
@@ -158,7 +175,7 @@ def test_merge_survives_a_stop_and_can_be_repeated(spark, tmp_path):
     lines = frame(spark, "review_lines", delivered)
 
     with pytest.raises(Exception, match="stopped halfway"):
-        store.replace(store.read().withColumn("vine", F.raise_error("stopped halfway").cast("string")))
+        store.replace(store.read().select(F.raise_error("stopped halfway").cast("string")))
     assert store.read().count() == len(stored)
 
     for _ in range(4):
@@ -169,3 +186,17 @@ def test_merge_survives_a_stop_and_can_be_repeated(spark, tmp_path):
             (None, "fine"): 1,
         }
     assert len(list(tmp_path.iterdir())) == 3
+
+
+def test_command_line_works_on_plain_files(spark, tmp_path):
+    for day, body in (("monday", "first"), ("tuesday", "edited")):
+        file = tmp_path / f"{day}.tsv"
+        file.write_text(f"{HEADER}\n{tsv_line(review(body=body))}\ntoo\tshort\n")
+        for command in ("ingest", "profile", "quarantine", "merge"):
+            cli.main([command, str(file), f"{tmp_path}/{command}"])
+    store = VersionedTable(spark, f"{tmp_path}/merge")
+    assert ids_and_bodies(store.read()) == {("R1", "edited"): 1}
+    (faulty,) = spark.read.parquet(f"{tmp_path}/quarantine").collect()
+    assert faulty.file_name.endswith("tuesday.tsv")
+    assert (faulty.line_no, faulty.reason, faulty.field_count) == (3, "field_count", 2)
+    assert ("shape", "rows", 1) in spark.read.parquet(f"{tmp_path}/profile").collect()

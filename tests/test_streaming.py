@@ -97,7 +97,7 @@ def test_replay_delivers_every_row_in_several_batches(spark, target, tmp_path, f
     words = spark.range(500).selectExpr("string(id) AS word").repartition(files)
     words.write.parquet(f"{tmp_path}/stop_words.parquet")
     stream = replay_table(spark, str(tmp_path), "stop_words", f"{tmp_path}/staging")
-    query = target.start(stream.writeStream.format("parquet").option("path", target.table))
+    query = target.start(spark, stream.writeStream.format("parquet").option("path", target.table))
     query.awaitTermination()
     assert len(query.recentProgress) == 3
     assert_same_rows(spark.read.parquet(target.table).toArrow(), words.toArrow())

@@ -25,7 +25,7 @@ def evaluate(spark, body, *columns):
         ("Not  GOOD! ", 11, 4, 2, ["not", "", "good!"]),
         (" a\tb\nc", 6, 2, 3, ["", "a", "b", "c"]),
         ("   ", 3, 4, 0, []),
-        ("a b", 3, 1, 2, ["a b"]),
+        ("a\u00a0b", 3, 1, 2, ["a\u00a0b"]),
         ("😀 ok", 4, 2, 2, ["😀", "ok"]),
         ("", 0, 1, 0, []),
         (None, 0, None, 0, []),

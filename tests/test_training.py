@@ -22,11 +22,11 @@ from starsift.models.inspection import convergence, word_weights
 from starsift.models.training import fit_models
 from starsift.operators.prepare import split_reviews
 from starsift.operators.runs import artifact_status
+from starsift.settings import WITHOUT_SAMPLING
 from starsift.sources.review_files import read_reviews
 from starsift.sources.run_folders import RunFolder, read_run_folders
 from starsift.sources.saved_models import load_model
 from starsift.sources.tables import read_table
-from starsift.settings import WITHOUT_SAMPLING
 from tests.support import (
     HEADER,
     executed_plan,
@@ -43,6 +43,7 @@ NARROW = replace(WITHOUT_SAMPLING, buckets=64)
 TONES = {1: "awful flimsy", 2: "flimsy", 3: "passable", 4: "sturdy", 5: "great sturdy"}
 STARS = [5, 5, 1, 4, 3, 2, 5] * 30
 REVIEWS = [review(f"R{i}", n, f"The lid is {TONES[n]} w{i % 9}") for i, n in enumerate(STARS)]
+NAMELESS = [review(None, 9, " ")] * 2
 
 
 def report_lines(run, name):
@@ -54,7 +55,7 @@ def report_lines(run, name):
 @pytest.fixture(scope="module")
 def source(tmp_path_factory):
     folder = tmp_path_factory.mktemp("source")
-    odd = [review("R0", None), review("R1", 5, None), review("R2", "five"), *[review(None, 9, " ")] * 2]
+    odd = [review("R0", None), review("R1", 5, None), review("R2", "five"), *NAMELESS]
     (folder / "reviews.tsv").write_text("\n".join([HEADER, *map(tsv_line, REVIEWS + odd)]))
     return str(folder)
 
@@ -66,11 +67,12 @@ def run(tmp_path_factory):
 
 @pytest.fixture(scope="module", autouse=True)
 def summary(spark, source, run):
-    return {row.model_name: row for row in training.train_all(spark, source, run.path, NARROW).collect()}
+    rows = training.train_all(spark, source, run.path, NARROW).collect()
+    return {row.model_name: row for row in rows}
 
 
 def test_run_reports_its_sizes_and_metrics(spark, run, summary):
-    usable = [*REVIEWS, *[review(None, 9)] * 2]
+    usable = REVIEWS + NAMELESS
     for kind in ALL_MODELS:
         row = summary[kind.name]
         own = [r for r in usable if r["star_rating"] != 3 or not kind.is_binary]
@@ -79,7 +81,7 @@ def test_run_reports_its_sizes_and_metrics(spark, run, summary):
         assert (row.auc is not None) == kind.is_binary
         assert (row.rmse is None) == (row.weighted_f1 is not None) == (kind in CLASSIFIERS)
     tested = spark.read.parquet(run.test_predictions(LOGISTIC)).toPandas()
-    assert summary[LOGISTIC.name].auc == pytest.approx(pairwise_auc(tested.label, tested.prob_positive))
+    assert summary[LOGISTIC.name].auc == pairwise_auc(tested.label, tested.prob_positive)
     assert summary[LOGISTIC.name].auc == summary[FOREST.name].auc == 1
     assert [name for name, row in summary.items() if row.is_best] == [FOREST.name]
     assert summary[RATING.name].mae <= summary[RATING.name].rmse
@@ -112,7 +114,7 @@ def test_dashboard_reads_what_a_run_wrote(spark, run, summary, tmp_path):
     assert line.top_feature == report_lines(run, "rf_feature_importance.csv")[0]["feature"]
 
 
-def test_stopped_rerun_leaves_no_manifest_until_it_is_repeated(spark, source, tmp_path, monkeypatch):
+def test_stopped_rerun_has_no_manifest_until_repeated(spark, source, tmp_path, monkeypatch):
     def status():
         saved = read_run_folders(spark, str(tmp_path))
         return artifact_status(saved.manifests, saved.reports, saved.predictions).first()
@@ -129,7 +131,7 @@ def test_stopped_rerun_leaves_no_manifest_until_it_is_repeated(spark, source, tm
         training.train_all(spark, source, str(tmp_path), NARROW)
     assert status().manifest_status == "unreadable"
 
-    cli.main(["train", source, str(tmp_path), "--sample-fraction", "0.5", "--seed", "7", "--balance"])
+    cli.main(["train", source, str(tmp_path), "--sample-fraction=0.5", "--seed=7", "--balance"])
     assert status()[1:5] == ("ok", True, 3, True)
     facts = json.loads(next(manifest.glob("part-*")).read_text())
     assert (facts["sample_fraction"], facts["seed"], facts["balance"]) == (0.5, 7, True)
