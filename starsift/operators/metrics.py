@@ -51,7 +51,7 @@ def per_class_metrics(
             {
                 "class_precision": F.zeroifnull(F.try_divide(correct, predicted)),
                 "class_recall": F.zeroifnull(F.try_divide(correct, actual)),
-                "class_f1": 2 * F.col(correct) / (F.col(actual) + F.col(predicted)),
+                "class_f1": F.try_divide(2 * F.col(correct), F.col(actual) + F.col(predicted)),
             }
         )
     )
@@ -65,10 +65,10 @@ def classification_metrics(
     Two classes are averaged like any other number, so the F1 is not that of the positive class.
     """
     scored_rows = F.sum("actual_rows")
-    accuracy = F.sum("correct_rows") / scored_rows
+    accuracy = F.try_divide(F.sum("correct_rows"), scored_rows)
 
     def weighted(metric: str) -> Column:
-        return F.sum(F.col(metric) * F.col("actual_rows")) / scored_rows
+        return F.try_divide(F.sum(F.col(metric) * F.col("actual_rows")), scored_rows)
 
     return (
         per_class_metrics(predictions, by, count)

@@ -7,48 +7,59 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starsift.execution import session_settings
 from starsift.sources.versioned_table import VersionedTable
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# RocksDB lets state outgrow the heap. A session that makes its own choice keeps it.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
 class StreamTarget:
-    """Where a streaming job keeps its output and its progress, and how often it looks for input.
+    """Where a streaming job keeps its output and its progress, and how it runs.
 
     Attributes:
         folder: Shared storage for this job alone. Starting again with the same folder resumes.
         interval: Time between batches, such as ``1 minute``. Without one the job works off
             whatever has arrived and ends.
+        partitions: Partitions of the job's state, fixed at its first start. Every batch commits
+            each of them, so the default is one per core rather than the number for batch shuffles.
     """
 
     folder: str
     interval: str | None = None
+    partitions: int | None = None
 
     @property
     def table(self) -> str:
         return f"{self.folder}/table"
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start or resume a query."""
+        """Start or resume a query, which takes a copy of the session's settings."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _streaming_defaults(spark):
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        partitions = self.partitions or spark.sparkContext.defaultParallelism
+        with session_settings(spark, {**settings, "spark.sql.shuffle.partitions": str(partitions)}):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
+    def upsert(self, totals: DataFrame, keys: Sequence[str]) -> None:
+        """Write a batch to the ``VersionedTable`` at ``table``.
 
-def keep_current(totals: DataFrame, keys: Sequence[str], target: StreamTarget) -> StreamingQuery:
-    """Keep a streaming aggregate current in the ``VersionedTable`` at ``target.table``.
-
-    A batch carries the new totals of the groups it touched, not increments, so upserting it a
-    second time after a stop changes nothing.
-    """
+        The rows are totals, not increments, so writing them again after a stop changes nothing.
+        """
+        with persisted(totals):
+            VersionedTable(totals.sparkSession, self.table).upsert(totals, keys)
 
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        with persisted(changed):
-            VersionedTable(changed.sparkSession, target.table).upsert(changed, keys)
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
-    return target.start(totals.sparkSession, writer)
+def keep_current(totals: DataFrame, keys: Sequence[str], target: StreamTarget) -> StreamingQuery:
+    """Upsert the groups of a streaming aggregate into the target's table as they change."""
+    writer = totals.writeStream.foreachBatch(lambda changed, _: target.upsert(changed, keys))
+    return target.start(totals.sparkSession, writer.outputMode("update"))
 
 
 @contextmanager
@@ -59,26 +70,3 @@ def persisted(batch: DataFrame) -> Iterator[None]:
         yield
     finally:
         batch.unpersist()
-
-
-@contextmanager
-def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a query that starts in the block, where the session doesn't choose its own.
-
-    A query keeps the number of partitions it first started with, and commits each in every batch.
-    State goes to RocksDB, so that it can outgrow the heap.
-    """
-    store = "spark.sql.streaming.stateStore"
-    defaults = {
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-        f"{store}.providerClass": _ROCKSDB,
-        f"{store}.rocksdb.changelogCheckpointing.enabled": True,
-    }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,44 +1,39 @@
 """Classifier metrics over a stream of labelled predictions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.catalog import MODEL_KEY
 from starsift.functions.predictions import is_classifier, is_scored
-from starsift.operators.confusion import confusion_counts
 from starsift.operators.metrics import classification_metrics
-from starsift.sources.versioned_table import VersionedTable
-from starsift.streaming.control import StreamTarget, persisted
+from starsift.streaming.control import StreamTarget
 
 
 def start_model_metrics(predictions: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep each classifier's accuracy and weighted F1 current at ``target.table``.
 
-    F1 can't be added up across batches, but confusion counts can. The stream keeps those in a
-    table of their own, and derives the metrics of the models that a batch touched from it. Both
-    upserts write totals, so repeating a batch after a stop changes nothing.
+    F1 can't be added up across batches, but confusion counts can. They are the stream's state, a
+    few rows per model, and every batch derives the metrics from them anew.
     """
-    # Rows that can't be scored share the cell whose label and prediction are null.
-    cells = {name: F.when(is_scored(), F.col(name)) for name in ("label", "prediction")}
-    counts = confusion_counts(predictions.where(is_classifier()).withColumns(cells), MODEL_KEY)
-
-    def update(changed: DataFrame, _batch_id: int) -> None:
-        spark = changed.sparkSession
-        counts_table = VersionedTable(spark, f"{target.folder}/confusion_counts")
-        with persisted(changed):
-            all_counts = counts_table.upsert(changed, [*MODEL_KEY, *cells])
-            touched = all_counts.join(changed, MODEL_KEY, "left_semi")
-            VersionedTable(spark, target.table).upsert(_metrics(touched), MODEL_KEY)
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(update)
-    return target.start(predictions.sparkSession, writer)
+    # Rows that can't be scored are tallied beside one cell, to whose own count they add nothing.
+    cell = [
+        F.when(is_scored(), F.col(name)).otherwise(0).alias(name)
+        for name in ("label", "prediction")
+    ]
+    counts = (
+        predictions.where(is_classifier())
+        .groupBy(*MODEL_KEY, *cell)
+        .agg(F.count_if(is_scored()).alias("scored"), F.count_if(~is_scored()).alias("skipped"))
+    )
+    writer = counts.writeStream.foreachBatch(
+        lambda all_counts, _: target.upsert(_metrics(all_counts), MODEL_KEY)
+    )
+    return target.start(predictions.sparkSession, writer.outputMode("complete"))
 
 
 def _metrics(counts: DataFrame) -> DataFrame:
-    sizes = counts.groupBy(*MODEL_KEY).agg(
-        F.sum(F.when(is_scored(), F.col("row_count")).otherwise(0)).alias("scored_rows"),
-        F.sum(F.when(is_scored(), 0).otherwise(F.col("row_count"))).alias("skipped_rows"),
+    counts = counts.withColumn("skipped_rows", F.sum("skipped").over(Window.partitionBy(MODEL_KEY)))
+    return classification_metrics(counts, [*MODEL_KEY, "skipped_rows"], count="scored").select(
+        *MODEL_KEY, "scored_rows", "skipped_rows", "accuracy", "weighted_f1"
     )
-    quality = classification_metrics(counts, MODEL_KEY, "row_count")
-    return sizes.join(quality.select(*MODEL_KEY, "accuracy", "weighted_f1"), MODEL_KEY, "left")

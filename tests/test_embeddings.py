@@ -45,7 +45,7 @@ def test_reloaded_model_scores_the_mean_of_common_and_rare_terms(
     train_embedding_model(reviews, stop_words, f"{tmp_path}/model", dimensions=8)
     model = EmbeddingModel.load(spark, f"{tmp_path}/model")
     vectors = {row.term: row.vector for row in model.vectors.collect()}
-    (classifier,) = model.classifier.stages
+    classifier = model.classifier
 
     texts = reviews.selectExpr("review_body", "review_body AS text")
     scored = model.score(texts, f"{tmp_path}/scored").collect()

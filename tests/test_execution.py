@@ -4,11 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from starsift.execution import broadcast_if_small, run_together, spread
+from starsift.execution import broadcast_if_small, run_together, session_settings, spread
 from starsift.operators.prepare import usable_reviews
 from starsift.plans import named_queries
 from starsift.sources import storage, tables
-from tests.support import executed_plan, session_settings
+from tests.support import executed_plan
 
 QUERIES = named_queries()
 

@@ -22,7 +22,7 @@ def prediction(number, run_id=1, model="logistic_regression", **more):
 def test_any_text_survives_a_report(spark, tmp_path):
     # Made-up texts of the characters that CSV writers stumble over.
     rng = random.Random(0)
-    pieces = [",", '"', '""', "\\", "\t", "\n", "\r", "\r\n", " ", "#", "\0", "\ufeff", "é😀", "null"]
+    pieces = [*',"\\\t\n\r #\0\ufeff', '""', "\r\n", "é😀", "null"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(1, 6))) for _ in range(3_000)]
     rows = [(text, number, text) for number, text in enumerate([*texts, None])]
     report = spark.createDataFrame(rows, "first string, number int, last string")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift import cli
+from starsift.execution import session_settings
 from starsift.jobs import ingest
 from starsift.operators import deliveries
 from starsift.sources import records, review_files
@@ -28,7 +29,6 @@ from tests.support import (
     file_lines,
     frame,
     review,
-    session_settings,
     tsv_line,
 )
 

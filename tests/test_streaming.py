@@ -7,6 +7,7 @@ import pytest
 
 from starsift import cli
 from starsift.catalog import BAYES, LOGISTIC
+from starsift.execution import session_settings
 from starsift.jobs.scoring import score_requests
 from starsift.jobs.training import fit_and_save
 from starsift.plans import sql, streams
@@ -17,7 +18,7 @@ from starsift.sources.versioned_table import VersionedTable
 from starsift.streaming.control import StreamTarget
 from starsift.streaming.replay import deliver_files, replay_table
 from starsift.streaming.reviews import read_prepared_reviews
-from tests.support import assert_same_rows, duckdb_rows, session_settings, table_rows
+from tests.support import assert_same_rows, duckdb_rows, table_rows
 
 
 @pytest.fixture(scope="module")
