@@ -34,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = (builder.master(args.master) if args.master else builder).getOrCreate()
     try:
         result = args.command(spark, args)
-    except (FileNotFoundError, NoTrainingRows) as error:
+    except (FileExistsError, FileNotFoundError, NoTrainingRows) as error:
         raise SystemExit(f"starsift: {error}") from error
     if result is not None:
         result.show(truncate=40)

@@ -10,18 +10,26 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.sources.storage import row_groups
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores before costly work on each row.
+    """Deal a scan out to all cores before costly work, if it would leave most of them idle.
 
-    A file with a single row group is read by one task however it is split. A scan with more
-    splits than cores is left alone, so the shuffle never moves more than one split per core.
+    That happens with few splits, and with few row groups, as each goes to one task however its
+    file is split. Large inputs have plenty of both and are never shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    busy = rows.rdd.getNumPartitions()
+    if cores / 2 < busy <= 2 * cores:
+        files = [file for file in rows.inputFiles() if file.endswith(".parquet")]
+        if 0 < len(files) < busy:
+            busy = sum(row_groups(spark, file) for file in files)
+    return rows if busy > cores / 2 else rows.repartition(cores)
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:

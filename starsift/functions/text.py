@@ -1,4 +1,9 @@
-"""Lengths, word counts and tokens of review text."""
+"""Lengths, word counts and tokens of review text.
+
+Tokens are defined as SQL text, so that a saved model can carry the very same definition.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +12,8 @@ from starsift.functions.columns import ColumnOrName
 
 # ASCII white space besides the plain space, as SQL escapes.
 _CONTROL_SPACES = (r"\t", r"\n", r"\u000B", r"\u000C", r"\r")
+# Characters that mean something in a SQL string. A dollar sign could start a variable.
+_SQL_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
 
 
 def review_length(text: ColumnOrName = "review_body") -> Column:
@@ -41,7 +48,7 @@ def capitalised(text: ColumnOrName) -> Column:
 
 
 def tokens_sql(column: str) -> str:
-    """SQL for ``tokens``. It is text so that a saved model can carry it."""
+    """SQL for ``tokens``."""
     trimmed = f"nullif(trim(TRAILING ' {''.join(_CONTROL_SPACES)}' FROM {column}), '')"
     lowered = f"lower({trimmed} COLLATE UNICODE) COLLATE UTF8_BINARY"
     # Most texts hold only plain spaces, and cutting at those bypasses the regex engine.
@@ -49,8 +56,19 @@ def tokens_sql(column: str) -> str:
     return rf"coalesce(split({lowered}, if({has_controls}, '\\s', ' ')), array())"
 
 
+def not_among_sql(value: str, words: Sequence[str]) -> str:
+    """SQL for whether ``value`` is none of the given words."""
+    literals = ", ".join(f"'{word.translate(_SQL_ESCAPES)}'" for word in words)
+    return f"{value} NOT IN ({literals})" if words else "true"
+
+
+def kept_tokens_sql(tokens: str, stop_words: Sequence[str]) -> str:
+    """SQL for the array ``tokens`` without stop words."""
+    return f"filter({tokens}, token -> {not_among_sql('token', stop_words)})"
+
+
 def bigrams_sql(words_column: str) -> str:
-    """SQL for ``bigrams``. It is text so that a saved model can carry it."""
+    """SQL for ``bigrams``."""
     followers = f"slice({words_column}, 2, size({words_column}))"
     return f"transform({followers}, (word, i) -> concat({words_column}[i], ' ', word))"
 
@@ -64,6 +82,11 @@ def tokens(column: str = "review_body") -> Column:
     return F.expr(tokens_sql(column))
 
 
+def kept_tokens(stop_words: Sequence[str], column: str = "review_body") -> Column:
+    """The tokens that aren't among the lower-case ``stop_words``, in order and with repeats."""
+    return F.expr(kept_tokens_sql(tokens_sql(column), stop_words))
+
+
 def words(column: str = "review_body") -> Column:
     """The non-empty tokens."""
     return F.array_remove(tokens(column), "")

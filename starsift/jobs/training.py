@@ -124,11 +124,10 @@ def fit_and_save(
     settings: TrainingSettings,
 ) -> None:
     """Fit models on the training side of raw reviews and save them for scoring, without testing."""
+    spark = reviews.sparkSession
     with prepared_trainer(split_reviews(reviews, settings), stop_words, settings, kinds) as trainer:
         map_together(
-            reviews.sparkSession,
-            lambda kind: save_model(trainer.fit(kind).model, run.model(kind)),
-            kinds,
+            spark, lambda kind: save_model(spark, trainer.fit(kind).model, run.model(kind)), kinds
         )
 
 
@@ -171,7 +170,7 @@ def _fit_and_publish(
 
     def publish(kind: ModelKind) -> TrainedModel:
         fitted = trainer.fit(kind)
-        save = partial(save_model, fitted.model, run.model(kind))
+        save = partial(save_model, spark, fitted.model, run.model(kind))
         return run_together(spark, partial(_test_and_report, fitted, test, run), save)[0]
 
     kinds = list(trainer.training_sets)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import PCA, Normalizer
+from pyspark.ml.feature import PCA, Normalizer, SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from starsift.execution import spread
 from starsift.functions.columns import computed_once
+from starsift.functions.text import kept_tokens_sql, tokens_sql
 from starsift.models.estimators import MAX_ITERATIONS, for_iterating
-from starsift.models.features import NoTrainingRows, token_steps
+from starsift.models.features import NoTrainingRows
 from starsift.models.scoring import score_binary
 from starsift.settings import PENALTY
 from starsift.sources.saved_models import load_model, save_model
@@ -44,20 +45,20 @@ class EmbeddingModel:
     """Word vectors and the logistic model that was fitted on their means.
 
     Attributes:
-        tokenizer: Cuts a body into ``kept_tokens``.
+        tokenizer: Cuts a body into ``terms``.
         vectors: A table like that of ``learn_word_vectors``.
         classifier: Scores a review's mean vector.
     """
 
-    tokenizer: PipelineModel
+    tokenizer: SQLTransformer
     vectors: DataFrame
     classifier: LogisticRegressionModel
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "EmbeddingModel":
         """Reload what ``train_embedding_model`` saved."""
-        *token_stages, classifier = load_model(spark, f"{path}/stages").stages
-        return cls(PipelineModel(token_stages), spark.read.parquet(f"{path}/vectors"), classifier)
+        tokenizer, classifier = load_model(spark, f"{path}/stages").stages
+        return cls(tokenizer, spark.read.parquet(f"{path}/vectors"), classifier)
 
     def score(self, reviews: DataFrame, path: str) -> DataFrame:
         """Write and return the reviews, with ``known_terms`` and predictions for their body."""
@@ -71,7 +72,7 @@ def learn_word_vectors(
     reviews: DataFrame, stop_words: Sequence[str], path: str, dimensions: int = DIMENSIONS
 ) -> DataFrame:
     """Write and return ``term``, ``occurrences`` and ``vector`` for each frequent enough term."""
-    bodies = _with_terms(reviews.select("review_body"), PipelineModel(token_steps(stop_words)))
+    bodies = _with_terms(reviews.select("review_body"), _tokenizer(stop_words))
     with scratch_tables(reviews.sparkSession) as materialize:
         return write_table(_word_vectors(bodies, dimensions, materialize), path)
 
@@ -82,25 +83,29 @@ def train_embedding_model(
     """Learn word vectors and then a classifier from labelled reviews, and save both in ``path``."""
     if train.isEmpty():
         raise NoTrainingRows
-    tokenizer = PipelineModel(token_steps(stop_words))
+    tokenizer = _tokenizer(stop_words)
     with scratch_tables(train.sparkSession) as materialize:
         bodies = _numbered_terms(train.select("label", "review_body"), tokenizer, materialize)
         vectors = write_table(_word_vectors(bodies, dimensions, materialize), f"{path}/vectors")
         means = materialize(_with_mean_vectors(bodies, vectors, dimensions))
         estimator = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=PENALTY)
         classifier = estimator.fit(for_iterating(means, means.count()))
-    save_model(PipelineModel([*tokenizer.stages, classifier]), f"{path}/stages")
+    save_model(train.sparkSession, PipelineModel([tokenizer, classifier]), f"{path}/stages")
     return EmbeddingModel(tokenizer, vectors, classifier)
 
 
-def _with_terms(reviews: DataFrame, tokenizer: PipelineModel) -> DataFrame:
+def _tokenizer(stop_words: Sequence[str]) -> SQLTransformer:
+    terms = kept_tokens_sql(tokens_sql("review_body"), ["", *stop_words])
+    return SQLTransformer(statement=f"SELECT *, {terms} AS terms FROM __THIS__")
+
+
+def _with_terms(reviews: DataFrame, tokenizer: SQLTransformer) -> DataFrame:
     """Replace ``review_body`` by the array ``terms``."""
-    terms = F.array_remove("kept_tokens", "").alias("terms")
-    return tokenizer.transform(spread(reviews)).select(*reviews.drop("review_body").columns, terms)
+    return tokenizer.transform(spread(reviews)).drop("review_body")
 
 
 def _numbered_terms(
-    reviews: DataFrame, tokenizer: PipelineModel, materialize: Materialize
+    reviews: DataFrame, tokenizer: SQLTransformer, materialize: Materialize
 ) -> DataFrame:
     """Add a ``row_id`` too. It is stored before use, so a retried task cannot change it."""
     row_id = F.monotonically_increasing_id()

@@ -21,6 +21,7 @@ _MIN_ROWS_PER_TASK = 10_000
 # The forest holds a bin number for every slot of every row: 800 MB for these rows at 10,004 slots.
 _FOREST_ROWS_PER_TASK = 20_000
 _MIN_FOREST_TASKS = 8
+_COPIES_PER_SHARE = 500
 
 
 def fit_logistic(
@@ -46,7 +47,7 @@ def fit_forest(
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     label = binary_label().alias("label", metadata=two_classes)
     estimator = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
-    forest = estimator.fit(_in_fixed_layout(train).select("features", label))
+    forest = estimator.fit(in_fixed_layout(train).select("features", label))
     return PipelineModel([*train.steps, forest])
 
 
@@ -75,7 +76,7 @@ def for_iterating(rows: DataFrame, size: int) -> DataFrame:
     return rows.coalesce(math.ceil(size / _MIN_ROWS_PER_TASK))
 
 
-def _in_fixed_layout(train: TrainingSet) -> DataFrame:
+def in_fixed_layout(train: TrainingSet) -> DataFrame:
     """The training rows in even partitions whose content and order depend on the rows alone.
 
     The forest draws its bootstrap samples by position. With this layout they are the same however
@@ -83,13 +84,14 @@ def _in_fixed_layout(train: TrainingSet) -> DataFrame:
     one partition, so they are counted first and dealt out in shares.
     """
     tasks = max(math.ceil(train.size / _FOREST_ROWS_PER_TASK), _MIN_FOREST_TASKS)
-    content, last_copy = ["star_rating", "features"], F.col("count") - 1
+    content, copies, first = ["star_rating", "features"], F.col("count"), F.col("first_copy")
+    last = F.least(first + _COPIES_PER_SHARE - 1, copies)
     return (
         train.rows.groupBy(*content)
         .count()
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.least(last_copy, F.lit(tasks - 1)))))
-        .repartition(tasks, *content, "share")
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_SHARE))))
+        .repartition(tasks, *content, first)
         .sortWithinPartitions(*content)
-        .withColumn("copy", F.explode(F.sequence("share", last_copy, F.lit(tasks))))
+        .withColumn("copy", F.explode(F.sequence(first, last)))
         .select(*content)
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starsift.catalog import BUCKET_PREFIX
 from starsift.execution import spread
-from starsift.functions.text import bigrams_sql, tokens_sql
+from starsift.functions.text import bigrams_sql, kept_tokens_sql, tokens_sql
 from starsift.operators.prepare import class_sizes
 from starsift.settings import BUCKETS, TrainingSettings
 from starsift.sources.storage import Materialize, scratch_tables
@@ -59,29 +59,24 @@ def default_stop_words() -> list[str]:
     return StopWordsRemover.loadDefaultStopWords("english")
 
 
-def numeric_step() -> Transformer:
-    """Derives the numeric features. It is the first stage of every model."""
-    return _adding({feature_column(name): sql for name, sql in NUMERIC_FEATURES.items()})
-
-
-def token_steps(stop_words: Sequence[str]) -> list[Transformer]:
-    """Add ``tokens``, and ``kept_tokens`` without stop words but with order and repeats."""
-    remover = StopWordsRemover(
-        inputCol="tokens", outputCol="kept_tokens", stopWords=list(stop_words), caseSensitive=True
-    )
-    return [_adding({"tokens": tokens_sql("review_body")}), remover]
-
-
 def counting_steps(
     stop_words: Sequence[str], buckets: int = BUCKETS, bigrams: bool = False
 ) -> list[Transformer]:
-    """Add the numeric features, and ``term_counts``: a sparse vector of tokens per hash bucket."""
-    steps, hashed = [numeric_step(), *token_steps(stop_words)], "kept_tokens"
+    """Add the numeric features, and ``term_counts``: a sparse vector of tokens per hash bucket.
+
+    Word pairs, if wanted, keep their stop words and share the buckets with the single tokens.
+    """
+    hashed = kept_tokens_sql("tokens", stop_words)
+    rows = f"(SELECT *, {tokens_sql('review_body')} AS tokens FROM __THIS__)"
     if bigrams:
-        hashed = "tokens_and_bigrams"
-        with_words = "(SELECT *, array_remove(tokens, '') AS words FROM __THIS__)"
-        steps.append(_adding({hashed: f"concat(kept_tokens, {bigrams_sql('words')})"}, with_words))
-    return [*steps, HashingTF(inputCol=hashed, outputCol="term_counts", numFeatures=buckets)]
+        hashed = f"concat({hashed}, {bigrams_sql('words')})"
+        rows = f"(SELECT *, array_remove(tokens, '') AS words FROM {rows})"
+    numbers = [f"{sql} AS {feature_column(name)}" for name, sql in NUMERIC_FEATURES.items()]
+    added = ", ".join([*numbers, f"{hashed} AS hashed_tokens"])
+    return [
+        SQLTransformer(statement=f"SELECT *, {added} FROM {rows}"),
+        HashingTF(inputCol="hashed_tokens", outputCol="term_counts", numFeatures=buckets),
+    ]
 
 
 def weighting_steps() -> list[IDF | Transformer]:
@@ -169,8 +164,3 @@ def counted_reviews(
     slots = settings.buckets + len(NUMERIC_FEATURES)
     with scratch_tables(train.sparkSession) as materialize:
         yield CountedReviews(steps, materialize(counts), slots, materialize)
-
-
-def _adding(columns: dict[str, str], source: str = "__THIS__") -> Transformer:
-    added = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
-    return SQLTransformer(statement=f"SELECT *, {added} FROM {source}")

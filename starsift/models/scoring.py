@@ -14,7 +14,7 @@ from starsift.catalog import BAYES, FOREST, LOGISTIC, RATING, ModelKind
 from starsift.functions.predictions import binary_class_name, confidence
 from starsift.functions.reviews import has_text
 from starsift.functions.text import nonblank_word_count, review_length
-from starsift.models.features import feature_column
+from starsift.models.features import MODEL_INPUTS, feature_column
 
 # A bare text comes without votes or a purchase, so these values stand in.
 ASSUMED_HELPFULNESS = 0.5
@@ -105,14 +105,16 @@ def score_texts(
     The text is replaced by ``review_length``, ``word_count``, ``sentiment``, ``confidence``,
     ``prob_negative`` and ``prob_positive``.
     """
+    # The model's first stage derives the numeric features of a review; these are then overruled.
+    first_stage, *other_stages = model.stages
+    as_reviews = texts.where(has_text("review_text")).withColumns(
+        dict.fromkeys(MODEL_INPUTS, F.lit(None)) | {"review_body": F.col("review_text")}
+    )
     numbers = text_features(helpfulness, verified)
-    inputs = (
-        texts.where(has_text("review_text"))
-        .withColumns({feature_column(name): value for name, value in numbers.items()})
-        .withColumnRenamed("review_text", "review_body")
+    inputs = first_stage.transform(as_reviews).withColumns(
+        {feature_column(name): value for name, value in numbers.items()}
     )
-    without_numeric_step = PipelineModel(model.stages[1:])
-    return score_binary(without_numeric_step, inputs).select(
+    return score_binary(PipelineModel(other_stages), inputs).select(
         *texts.drop("review_text").columns,
         *(F.col(feature_column(name)).alias(name) for name in ("review_length", "word_count")),
         binary_class_name("prediction").alias("sentiment"),

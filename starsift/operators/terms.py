@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.columns import lane, one_row_each, record
 from starsift.functions.reviews import SENTIMENTS
-from starsift.functions.text import bigrams, tokens, words
+from starsift.functions.text import bigrams, not_among_sql, tokens, words
 from starsift.functions.vectors import first_index
 from starsift.operators.ranking import top_rows
 from starsift.settings import BUCKETS
@@ -29,7 +29,7 @@ def token_counts(
     """Each distinct token that isn't a stop word, with its occurrences and its hash bucket."""
     counts = (
         reviews.select(F.explode(tokens()).alias("token"))
-        .where(_is_not_among("token", stop_words))
+        .where(not_among_sql("token", stop_words))
         .groupBy("token")
         .agg(F.count("*").alias("occurrences"))
     )
@@ -176,8 +176,4 @@ def frequent_terms(usable: DataFrame, stop_words: Sequence[str], share: float =
 
 def _terms(reviews: DataFrame, pieces: Column, stop_words: Sequence[str], key: str) -> DataFrame:
     occurrences = reviews.select(key, F.explode(pieces).alias("term"))
-    return occurrences.where(_is_not_among("term", ["", *stop_words]))
-
-
-def _is_not_among(column: str, values: Sequence[str]) -> Column:
-    return ~F.col(column).isin(list(values))
+    return occurrences.where(not_among_sql("term", ["", *stop_words]))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from starsift.execution import spread
 from starsift.functions.reviews import split_name
-from starsift.functions.text import tokens
+from starsift.functions.text import kept_tokens, tokens
 from starsift.functions.vectors import vector_entries
-from starsift.models.features import counting_steps, fit_features, token_steps
+from starsift.models.features import counting_steps, fit_features
 from starsift.models.inspection import word_weights
 from starsift.plans._inputs import split, with_text
 from starsift.sources.saved_models import save_model
@@ -24,11 +24,9 @@ def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop stop words from each review's tokens, keeping the order and repeats of the rest."""
-    steps = PipelineModel(token_steps(read_stop_words(spark, data_dir)))
-    # An inner explode would make Catalyst cut every text once more, to filter out empty arrays.
-    numbered = F.posexplode_outer("kept_tokens").alias("token_no", "token")
-    kept = steps.transform(with_text(spark, data_dir)).select("review_id", numbered)
-    return kept.where(F.col("token_no").isNotNull())
+    kept = kept_tokens(read_stop_words(spark, data_dir))
+    numbered = F.posexplode(kept).alias("token_no", "token")
+    return with_text(spark, data_dir).select("review_id", numbered)
 
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +56,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the feature steps, and list the non-zero slots of every usable review."""
     reviews = split(spark, data_dir)
     features = fit_features(reviews.train, read_stop_words(spark, data_dir))
-    save_model(features, new_work_folder(spark, "feature_steps"))
+    save_model(spark, features, new_work_folder(spark, "feature_steps"))
     entries = vector_entries("features").alias("slot", "feature_value")
     return (
         features.transform(spread(reviews.rows).withColumn("split_name", split_name()))

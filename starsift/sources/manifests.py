@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import computed_once
+from starsift.sources.storage import replacing
 
 # For each key of a model's entry: its type, and the column that holds it in tables.
 _MODEL_KEYS = {
@@ -94,18 +95,17 @@ def write_manifests(
     options = {"pretty": "true", "ignoreNullFields": "true"}
     document = F.to_json(F.struct(*run_facts, "models"), options).alias("manifest_json")
     if folder_per is None:
-        writer = runs.select(document).write
+        replacing(runs.select(document), path).save(format="text")
     else:
         # Creating the files costs more than filling them, so all cores share that work.
         cores = models.sparkSession.sparkContext.defaultParallelism
         documents = runs.select(document, F.col(folder_per).alias("run")).repartition(cores)
-        writer = documents.write.partitionBy("run")
-    writer.mode("overwrite").text(path)
+        replacing(documents, path, ["run"]).save(format="text")
 
 
 def withdraw_manifest(spark: SparkSession, path: str) -> None:
     """Replace a manifest by empty text, so that it stops vouching for the run's other files."""
-    spark.range(1, numPartitions=1).select(F.lit("")).write.mode("overwrite").text(path)
+    replacing(spark.range(1, numPartitions=1).select(F.lit("")), path).save(format="text")
 
 
 def read_manifests(spark: SparkSession, path: str) -> DataFrame:

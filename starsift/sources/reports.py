@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from starsift.functions.columns import computed_once
 from starsift.functions.fields import record_fault, typed_fields
+from starsift.sources.storage import replacing
 
 # Quotes are doubled as in RFC 4180. The last two options keep NUL and carriage returns intact.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
@@ -15,8 +16,8 @@ _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "li
 
 def write_report(report: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write CSV with a header in place of an earlier report. Text is not trimmed."""
-    report.write.mode("overwrite").partitionBy(*partition_by).csv(
-        path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT
+    replacing(report, path, partition_by).save(
+        format="csv", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT
     )
 
 

@@ -24,7 +24,7 @@ from starsift.sources.records import (
     quoted_reviews,
     unquoted_reviews,
 )
-from starsift.sources.storage import checkpointed, matching_paths
+from starsift.sources.storage import checkpointed, matching_paths, replacing
 
 LINES_PER_PART = 50_000
 # Uncompressed files up to this size are parsed in one piece.
@@ -44,15 +44,13 @@ def write_review_files(
     The columns in ``subfolders`` group whole files, for instance by delivery.
     """
     layout = [*subfolders, "file_id", "file_part"]
-    (
+    parts = (
         lines.withColumn("file_part", F.ceil((F.col("line_no") - HEADER_LINE) / lines_per_part))
         .repartition("file_id", "file_part")
         .sortWithinPartitions(*layout, "line_no")
         .select(*layout, "line_text")
-        .write.mode("overwrite")
-        .partitionBy(*layout)
-        .text(folder)
     )
+    replacing(parts, folder, layout).save(format="text", maxRecordsPerFile=0)
 
 
 def require_review_files(spark: SparkSession, path: str) -> None:
@@ -166,6 +164,6 @@ def _is_header_part() -> Column:
 
 
 def _number_in_path(name: str) -> Column:
-    marker = f"/{name}="
-    number = F.substring_index(F.substring_index(_PATH, marker, -1), "/", 1)
-    return F.when(F.col(_PATH).contains(marker), number.try_cast("bigint"))
+    """The number that the path of a part gives ``name``; null for a plain file."""
+    number = F.substring_index(F.substring_index(_PATH, f"/{name}=", -1), "/", 1)
+    return F.when(F.col(_PATH).contains("/file_part="), number.try_cast("bigint"))

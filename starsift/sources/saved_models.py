@@ -3,11 +3,12 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from starsift.sources.storage import matching_paths
+from starsift.sources.storage import matching_paths, require_replaceable
 
 
-def save_model(model: PipelineModel, path: str) -> None:
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Save a model in place of an earlier one. It holds only stock ``pyspark.ml`` stages."""
+    require_replaceable(spark, path)
     model.write().overwrite().save(path)
 
 

@@ -1,20 +1,46 @@
 """Paths and Parquet tables on any file system that Spark can reach."""
 
+import re
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Materialize = Callable[[DataFrame], DataFrame]
 
+# What Spark puts into an output folder: markers, part files, partitions and the parts of a model.
+_OUTPUT_ENTRY = re.compile(r"[_.].*|part-.*|.+=.*|metadata|stages")
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if ``path`` holds anything but earlier output.
+
+    Overwriting empties a folder, so a mistyped argument must not get that far.
+    """
+    file_system, target = _hadoop_path(spark, path)
+    if not file_system.exists(target) or matching_paths(spark, f"{path}/_SUCCESS"):
+        return
+    for entry in file_system.listStatus(target):
+        name = entry.getPath().getName()
+        if not _OUTPUT_ENTRY.fullmatch(name):
+            raise FileExistsError(f"Not replacing {path}, as {name} is not earlier output")
+
+
+def replacing(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that puts ``rows`` in place of earlier output at ``path``, and of nothing else."""
+    require_replaceable(rows.sparkSession, path)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*partition_by).option("path", path)
+
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return a scan of it."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    replacing(rows, path, partition_by).save(format="parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -24,6 +50,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def row_groups(spark: SparkSession, parquet_uri: str) -> int:
+    """The number of row groups of a Parquet file, which is how many tasks can share it."""
+    file_system, path = _hadoop_path(spark, unquote(parquet_uri))
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    return reader.readFooter(file_system.getConf(), path).getBlocks().size()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     file_system, marker = _hadoop_path(spark, path)
@@ -69,6 +102,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -80,11 +118,6 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs in a single process rather than on a cluster."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def _hadoop_path(spark: SparkSession, text: str) -> tuple:
     """Hadoop's file system and path for ``text``. PySpark has no file API of its own."""
     path = spark._jvm.org.apache.hadoop.fs.Path(text)

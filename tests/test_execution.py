@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from starsift.execution import broadcast_if_small, run_together, session_settings, spread
@@ -56,6 +58,24 @@ def test_only_small_scans_are_spread(spark):
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
 
 
+@pytest.mark.parametrize(("group_size", "is_spread"), [(100_000, True), (500, False)])
+def test_file_is_spread_if_it_has_too_few_row_groups(spark, tmp_path, group_size, is_spread):
+    file = tmp_path / "my numbers.parquet"
+    pq.write_table(pa.table({"n": range(100_000)}), file, row_group_size=group_size)
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "0"}):
+        scan = spark.read.parquet(str(file))
+        assert (spread(scan) is not scan) == is_spread
+
+
+def test_only_earlier_output_is_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            storage.write_table(spark.range(1), str(path))
+    assert notes.read_text() == "keep me"
+
+
 @pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
 def test_broadcast_depends_on_the_counted_size(spark, max_rows, is_broadcast):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

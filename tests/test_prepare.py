@@ -1,9 +1,10 @@
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from starsift.functions.reviews import helpfulness_ratio, sentiment_label, verified_flag
 from starsift.jobs.datasets import build_task_datasets
-from starsift.models.features import NUMERIC_FEATURES, feature_column, numeric_step
+from starsift.models.features import NUMERIC_FEATURES, counting_steps, feature_column
 from starsift.operators import prepare, profile
 from starsift.settings import WITHOUT_SAMPLING, TrainingSettings
 from starsift.sources.reports import read_report
@@ -30,7 +31,7 @@ def test_helpfulness_and_verification(spark):
 
 def test_models_see_the_prepared_features_without_null_or_negative_ratios(spark, odd_dir):
     prepared = prepare.prepare_reviews(spark.read.parquet(f"{odd_dir}/reviews.parquet"))
-    for row in numeric_step().transform(prepared).collect():
+    for row in PipelineModel(counting_steps([])).transform(prepared).collect():
         for name in NUMERIC_FEATURES:
             assert row[feature_column(name)] == max(row[name] or 0, 0)
 

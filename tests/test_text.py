@@ -1,14 +1,13 @@
 from collections import Counter
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Tokenizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from starsift.functions import text
 from starsift.functions.vectors import vector_entries
-from starsift.models.features import default_stop_words, token_steps
+from starsift.models.features import default_stop_words
 from starsift.operators import terms
 from starsift.operators.prepare import usable_reviews
 from starsift.plans import vocabulary
@@ -54,11 +53,16 @@ def test_case_does_not_follow_the_locale(spark):
 
 
 def test_only_whole_tokens_are_stop_words(spark):
-    reviews = frame(spark, "reviews", [review(body="Not  good, NOT, not good")])
-    kept = PipelineModel(token_steps(["not"])).transform(reviews).first().kept_tokens
+    (kept,) = evaluate(spark, "Not  good, NOT, not good", text.kept_tokens(["not"]))
     assert kept == ["", "good,", "not,", "good"]
 
 
+def test_stop_words_may_hold_any_character(spark):
+    awkward = ["it's", "')", "back\\", "\\n", "${env:home}", '"', "%_", "--", "/*", "?", ":x", "é😀"]
+    body = " ".join([*awkward, "stays"])
+    assert evaluate(spark, body, text.kept_tokens(awkward)) == (["stays"],)
+
+
 def test_default_stop_words_are_the_usual_english_ones(spark, stop_words):
     assert set(default_stop_words()) == set(stop_words)
 

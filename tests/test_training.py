@@ -8,6 +8,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from starsift import cli
@@ -16,8 +17,9 @@ from starsift.jobs import training
 from starsift.jobs.dashboard import build_dashboard
 from starsift.jobs.scoring import score_requests, score_review_table
 from starsift.models import scoring
+from starsift.models.estimators import in_fixed_layout
 from starsift.models.evaluation import labelled_predictions
-from starsift.models.features import NoTrainingRows
+from starsift.models.features import NoTrainingRows, TrainingSet
 from starsift.models.inspection import convergence, word_weights
 from starsift.models.training import fit_models
 from starsift.operators.prepare import split_reviews
@@ -120,8 +122,8 @@ def test_stopped_rerun_has_no_manifest_until_repeated(spark, source, tmp_path, m
         return artifact_status(saved.manifests, saved.reports, saved.predictions).first()
 
     manifest = Path(RunFolder(str(tmp_path)).manifest)
-    manifest.parent.mkdir()
-    manifest.write_text('{"models": {}}')
+    manifest.mkdir(parents=True)
+    (manifest / "part-0.txt").write_text('{"models": {}}')
     with pytest.raises(NoTrainingRows):
         training.train_all(spark, source, str(tmp_path), replace(NARROW, sample_fraction=1e-9))
     assert status().manifest_status == "ok"
@@ -201,7 +203,7 @@ def test_command_line_predicts_and_explains_failures(run, tmp_path, capsys):
 
 
 def test_models_depend_on_neither_test_rows_nor_layout(spark):
-    copies = [review(review_ids(1, training=True)[0], 1, "broken")] * 100
+    copies = [review(review_ids(1, training=True)[0], 1, "broken")] * 1_234
     changed = [
         row if trains(row["review_id"]) else {**row, "review_body": "other words", "star_rating": 5}
         for row in reversed(REVIEWS + copies)
@@ -215,6 +217,17 @@ def test_models_depend_on_neither_test_rows_nor_layout(spark):
     assert answers[0] == pytest.approx(answers[1], abs=1e-4)
 
 
+def test_forest_layout_keeps_every_copy_and_spreads_them(spark):
+    rows = spark.range(60_001).select(
+        F.lit(5).alias("star_rating"),
+        array_to_vector(F.array(F.least("id", F.lit(30_000)))).alias("features"),
+    )
+    laid_out = in_fixed_layout(TrainingSet([], rows, {"positive": 60_001}))
+    sizes = [size for _, size in laid_out.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_001 and rows.exceptAll(laid_out).isEmpty()
+    assert max(sizes) < 60_001 / 4
+
+
 @pytest.mark.parametrize("stars", [1, 5])
 def test_one_class_in_training(spark, stars):
     rows = [review(name, stars, f"lid {name}") for name in review_ids(4, training=True)]
