@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from starsift.execution import session_settings, spread
 from starsift.operators.prepare import (
     class_order,
     class_sizes,
@@ -21,12 +22,13 @@ def build_task_datasets(reviews: DataFrame, folder: str, settings: TrainingSetti
     ``rows`` has a partition per task and side of the split. ``classes.csv`` names the three-class
     labels, whose order depends on the data.
     """
+    spark = reviews.sparkSession
     prepared = sample_reviews(prepare_reviews(reviews), settings.sample_fraction, settings.seed)
     classes = class_order(class_sizes(prepared))
     names = [{"label": float(label), "sentiment": name} for label, name in enumerate(classes)]
-    write_report(
-        small_table(reviews.sparkSession, names, "label double, sentiment string"),
-        f"{folder}/classes.csv",
-    )
-    datasets = task_datasets(prepared, classes, settings.train_share, settings.seed)
-    return write_table(datasets, f"{folder}/rows", ["task", "split_name"])
+    legend = small_table(spark, names, "label double, sentiment string")
+    write_report(legend, f"{folder}/classes.csv")
+    datasets = task_datasets(spread(prepared), classes, settings.train_share, settings.seed)
+    # With a writer open for each of the six partitions, tasks needn't sort the bodies first.
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "7"}):
+        return write_table(datasets, f"{folder}/rows", ["task", "split_name"])

@@ -6,6 +6,7 @@ from starsift.operators.profile import profile_report, table_overview
 from starsift.sources.reports import write_report
 from starsift.sources.review_files import read_reviews_unquoted
 from starsift.sources.storage import write_table
+from starsift.sources.tables import small_table
 
 PREVIEW_ROWS = 5
 
@@ -17,5 +18,7 @@ def profile_files(spark: SparkSession, source: str, report: str) -> DataFrame:
 
 def describe_table(table: DataFrame, preview: str) -> DataFrame:
     """Write any five rows as CSV to ``preview``, and return the overview of the whole table."""
-    write_report(table.limit(PREVIEW_ROWS), preview)
+    # Writing a limit would open every file of the table, whereas taking rows stops early.
+    rows = [row.asDict() for row in table.take(PREVIEW_ROWS)]
+    write_report(small_table(table.sparkSession, rows, table.schema.toDDL()), preview)
     return table_overview(table)

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,7 @@ from starsift.operators.audit import SAMPLE_ROWS
 from starsift.operators.confusion import confusion_counts
 from starsift.operators.metrics import METRICS
 from starsift.operators.prepare import split_reviews
+from starsift.operators.ranking import top_rows
 from starsift.operators.runs import model_comparison
 from starsift.settings import TrainingSettings
 from starsift.sources.manifests import withdraw_manifest, write_manifests
@@ -206,9 +207,8 @@ def _reports(fitted: FittedModel, predictions: DataFrame) -> dict[str, DataFrame
         reports[kind.confusion_file] = counts.repartition(1).sortWithinPartitions(*counts.columns)
     if kind == LOGISTIC:
         order = ("review_id", "review_body", "label", "prob_positive")
-        sample = predictions.orderBy(*order).limit(SAMPLE_ROWS)
-        numbered = sample.withColumn("prediction_id", F.row_number().over(Window.orderBy(*order)))
-        reports[PREDICTION_SAMPLE_FILE] = numbered.to(StructType.fromDDL(PREDICTION_SAMPLE_SCHEMA))
+        sample = top_rows(predictions, [], order, SAMPLE_ROWS, "prediction_id")
+        reports[PREDICTION_SAMPLE_FILE] = sample.to(StructType.fromDDL(PREDICTION_SAMPLE_SCHEMA))
     if kind == FOREST:
         ranking = feature_importance(predictions.sparkSession, fitted.model)
         reports[IMPORTANCE_FILE] = ranking.select("feature", "importance")

@@ -12,7 +12,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import lane, one_row_each, record
+from starsift.functions.columns import computed_once, lane, one_row_each, record
 from starsift.functions.reviews import SENTIMENTS
 from starsift.functions.text import bigrams, not_among_sql, tokens, words
 from starsift.functions.vectors import first_index
@@ -36,7 +36,8 @@ def token_counts(
     # SQL's hash() pads its input differently, so only HashingTF gives the models' buckets.
     hashing = HashingTF(inputCol="alone", outputCol="vector", numFeatures=buckets)
     hashed = hashing.transform(counts.withColumn("alone", F.array("token")))
-    return hashed.select(first_index("vector").alias("bucket"), "token", "occurrences")
+    bucket = computed_once(first_index("vector")).alias("bucket")
+    return hashed.select(bucket, "token", "occurrences")
 
 
 def bucket_vocabulary(counts: DataFrame) -> DataFrame:
