@@ -180,7 +180,8 @@ def _fit_and_publish(
 
 def _test_and_report(fitted: FittedModel, test: DataFrame, run: RunFolder) -> TrainedModel:
     spark, kind = test.sparkSession, fitted.kind
-    predictions = write_table(labelled_predictions(fitted, test), run.test_predictions(kind))
+    scored = labelled_predictions(fitted, test).withColumn("model_name", F.lit(kind.name))
+    predictions = write_table(scored, run.test_predictions(kind))
     writes = [
         partial(write_report, report, run.report(file_name))
         for file_name, report in _reports(fitted, predictions).items()
@@ -207,7 +208,7 @@ def _reports(fitted: FittedModel, predictions: DataFrame) -> dict[str, DataFrame
         reports[kind.confusion_file] = counts.repartition(1).sortWithinPartitions(*counts.columns)
     if kind == LOGISTIC:
         order = ("review_id", "review_body", "label", "prob_positive")
-        sample = top_rows(predictions, [], order, SAMPLE_ROWS, "prediction_id")
+        sample = top_rows(predictions, ["model_name"], order, SAMPLE_ROWS, "prediction_id")
         reports[PREDICTION_SAMPLE_FILE] = sample.to(StructType.fromDDL(PREDICTION_SAMPLE_SCHEMA))
     if kind == FOREST:
         ranking = feature_importance(predictions.sparkSession, fitted.model)

@@ -17,7 +17,7 @@ from starsift.models.scoring import (
     score_three_class,
 )
 from starsift.models.training import FittedModel
-from starsift.operators.metrics import classification_metrics, regression_metrics
+from starsift.operators.metrics import METRICS, classification_metrics, regression_metrics
 from starsift.operators.prepare import (
     binary_dataset,
     class_label,
@@ -39,14 +39,15 @@ def labelled_predictions(fitted: FittedModel, usable: DataFrame) -> DataFrame:
 
 
 def evaluate(kind: ModelKind, predictions: DataFrame) -> dict[str, float | None]:
-    """``test_rows`` and the metrics of one model. The predictions may be read twice."""
+    """``test_rows`` and all metrics of one model, from stored rows with its ``model_name``."""
     measure = regression_metrics if kind == RATING else classification_metrics
-    reports = [measure(predictions)]
+    reports = [measure(predictions, ["model_name"])]
     if kind.is_binary:
-        reports.append(roc_auc(predictions).select("auc"))
-    rows = map_together(predictions.sparkSession, lambda report: report.first(), reports)
-    metrics = {name: value for row in rows for name, value in row.asDict().items()}
-    return {"test_rows": metrics.pop("scored_rows") or 0, **metrics}
+        reports.append(roc_auc(predictions, ["model_name"]))
+    found = map_together(predictions.sparkSession, lambda report: report.collect(), reports)
+    figures = {name: row[name] for rows in found for row in rows for name in row.asDict()}
+    metrics = {name: figures.get(name) for name in METRICS}
+    return {"test_rows": figures.get("scored_rows", 0), **metrics}
 
 
 @dataclass(frozen=True)

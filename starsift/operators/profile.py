@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import ColumnOrName, as_column, one_row_each, record
-from starsift.functions.reviews import sentiment_label
+from starsift.functions.reviews import SENTIMENTS, sentiment_label
 from starsift.functions.text import nonblank_word_count, review_length
 from starsift.operators.prepare import prepare_reviews
 from starsift.sources.tables import REVIEW_COLUMNS
@@ -40,11 +40,9 @@ def table_overview(table: DataFrame) -> DataFrame:
 
 def missing_values(table: DataFrame, limit: int = 10) -> DataFrame:
     """The ``limit`` columns with the most nulls, ties by name."""
-    nulls = table_overview(table).select(
-        "column_name", (F.col("total_rows") - F.col("non_null_rows")).alias("null_rows")
-    )
-    rank = F.row_number().over(Window.orderBy(F.desc("null_rows"), "column_name"))
-    return nulls.select(rank.alias("missing_rank"), "*").where(F.col("missing_rank") <= limit)
+    counts = table.agg(*((F.count("*") - F.count(name)).alias(name) for name in table.columns))
+    ranked = _ranked_columns(counts).toDF("missing_rank", "column_name", "null_rows")
+    return ranked.where(F.col("missing_rank") <= limit)
 
 
 def rating_distribution(reviews: DataFrame) -> DataFrame:
@@ -55,10 +53,21 @@ def rating_distribution(reviews: DataFrame) -> DataFrame:
 
 def sentiment_shares(reviews: DataFrame) -> DataFrame:
     """Each sentiment's reviews, their share to 3 decimals, and its rank by size."""
-    counts = _by_sentiment(reviews).agg(_review_count())
-    share = F.col("review_count") / F.sum("review_count").over(Window.partitionBy())
-    rank = F.row_number().over(Window.orderBy(F.desc("review_count"), "sentiment"))
-    return counts.withColumns({"review_share": F.bround(share, 3), "share_rank": rank})
+    counts = reviews.agg(
+        F.count("*").alias("total"),
+        *(F.count_if(sentiment_label() == name).alias(name) for name in SENTIMENTS),
+    )
+    size = F.col("count")
+    return (
+        _ranked_columns(counts, "total")
+        .where(size > 0)
+        .select(
+            F.col("name").alias("sentiment"),
+            size.alias("review_count"),
+            F.bround(size / F.col("total"), 3).alias("review_share"),
+            F.col("rank").alias("share_rank"),
+        )
+    )
 
 
 def length_histogram(
@@ -204,6 +213,15 @@ def _term(
     return record(section=F.lit(section), item=item, amount=amount, divisor=divisor)
 
 
+def _ranked_columns(counts: DataFrame, *keep: str) -> DataFrame:
+    """``rank``, ``name`` and ``count`` of each count in one row: largest first, then by name."""
+    names = counts.drop(*keep).columns
+    entries = F.array(*(record(negated=-F.col(name), name=F.lit(name)) for name in names))
+    return counts.select(*keep, F.posexplode(F.sort_array(entries))).select(
+        *keep, (F.col("pos") + 1).alias("rank"), "col.name", (-F.col("col.negated")).alias("count")
+    )
+
+
 def _length_bin(bins: int = LENGTH_BINS, cap: int = LENGTH_CAP) -> Column:
     """The body's bin from 0, or ``bins`` for lengths from ``cap`` up."""
     length = F.least(review_length(), F.lit(cap)).cast("bigint")

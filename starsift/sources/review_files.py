@@ -2,8 +2,8 @@
 
 Two layouts are read, and may be mixed in one folder:
 
-* Plain files, compressed or not. Their ``file_id`` is a hash of their path. Their header needs no
-  special care, as it fails the type checks like any malformed record.
+* Plain files, compressed or not, with Unix or Windows line ends. Their ``file_id`` is a hash of
+  their path. Their header fails the type checks, and is dropped like any malformed record.
 * Files written by ``write_review_files``. Each is a folder ``file_id=N`` of consecutive parts, so
   that many tasks can write one large file. Part 0 is the header, which is skipped.
 """
@@ -59,26 +59,26 @@ def require_review_files(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"No review files at {path}")
 
 
-def read_reviews(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, folder or glob with the review schema, honouring quotes.
 
     Malformed records are dropped, whichever columns are used later.
     """
-    return quoted_reviews(_read_chunks(spark, path, line_end, wanted=~_is_header_part()))
+    return quoted_reviews(_read_chunks(spark, path, wanted=~_is_header_part()))
 
 
-def read_reviews_unquoted(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+def read_reviews_unquoted(spark: SparkSession, path: str) -> DataFrame:
     """Read one record per line, so that a stray quote swallows nothing. Needs no shuffle."""
-    lines = _scan(spark, path, lineSep=line_end).where(~_is_header_part())
+    lines = _scan(spark, path, lineSep="\n").where(~_is_header_part())
     return unquoted_reviews(_locate(lines), "file_id")
 
 
-def read_review_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+def read_review_lines(spark: SparkSession, path: str) -> DataFrame:
     """The reverse of ``write_review_files``: each line with its file's id and path, and its number.
 
     Chunks are counted first, so every task knows where its own lines begin.
     """
-    chunks = _read_chunks(spark, path, line_end, wanted=F.lit(True))
+    chunks = _read_chunks(spark, path, wanted=F.lit(True))
     size = F.col("size")
     earlier = F.sum(size).over(Window.partitionBy("file_id").orderBy("chunk")) - size
     places = (
@@ -95,12 +95,12 @@ def read_review_lines(spark: SparkSession, path: str, line_end: str = "\n") -> D
     )
 
 
-def stream_review_lines(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
+def stream_review_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the lines of files as they are moved into a folder, for ``chunk_scanned_lines``.
 
     A batch takes all new files, because a limit could separate the parts of one.
     """
-    lines = spark.readStream.text(folder, lineSep=line_end, recursiveFileLookup=True)
+    lines = spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True)
     return _locate(lines.where(~_is_header_part()))
 
 
@@ -110,7 +110,7 @@ def chunk_scanned_lines(lines: DataFrame) -> DataFrame:
     return chunk_lines(numbered, _chunk(F.expr(f"line_no div {LINES_PER_CHUNK}")))
 
 
-def _read_chunks(spark: SparkSession, path: str, line_end: str, wanted: Column) -> DataFrame:
+def _read_chunks(spark: SparkSession, path: str, wanted: Column) -> DataFrame:
     """The ``wanted`` files as chunks. A small file is one chunk as it stands.
 
     Other files are cut along the splits of their scan. Those may differ from one scan to the next
@@ -119,11 +119,9 @@ def _read_chunks(spark: SparkSession, path: str, line_end: str, wanted: Column)
     is_uncompressed = F.col(_PATH).endswith(".tsv") | F.col(_PATH).endswith(".txt")
     is_small = is_uncompressed & (F.col("_metadata.file_size") <= WHOLE_FILE_BYTES)
     small = _locate(_scan(spark, path, wholetext=True).where(wanted & is_small))
-    large = _locate(_scan(spark, path, lineSep=line_end).where(wanted & ~is_small))
+    large = _locate(_scan(spark, path, lineSep="\n").where(wanted & ~is_small))
 
     text, newline = F.col("line_text"), F.lit("\n")
-    if line_end != "\n":
-        text = F.replace(text, F.lit(line_end), newline)
     terminated = F.when(text.endswith(newline), text).otherwise(F.concat(text, newline))
     chunks = small.select("file_id", _chunk(F.lit(0)), terminated.alias("text"))
     if large.isEmpty():
@@ -143,11 +141,14 @@ def _file_paths(spark: SparkSession, path: str) -> DataFrame:
 
 def _locate(scan: DataFrame) -> DataFrame:
     """Say where each text lies: in which file and part, and at which offset its split starts."""
+    text = F.col("value")
+    may_be_windows = ~_is_part() & text.contains("\r")
+    text = F.when(may_be_windows, F.regexp_replace(text, r"\r(?=\n|\z)", "")).otherwise(text)
     return scan.select(
         _file_id(),
         F.zeroifnull(_number_in_path("file_part")).alias("file_part"),
         F.col("_metadata.file_block_start").alias("offset"),
-        F.col("value").alias("line_text"),
+        text.alias("line_text"),
     )
 
 
@@ -159,6 +160,10 @@ def _file_id() -> Column:
     return F.coalesce(_number_in_path("file_id"), F.xxhash64(_PATH)).alias("file_id")
 
 
+def _is_part() -> Column:
+    return F.col(_PATH).contains("/file_part=")
+
+
 def _is_header_part() -> Column:
     return F.col(_PATH).contains("/file_part=0/")
 
@@ -166,4 +171,4 @@ def _is_header_part() -> Column:
 def _number_in_path(name: str) -> Column:
     """The number that the path of a part gives ``name``; null for a plain file."""
     number = F.substring_index(F.substring_index(_PATH, f"/{name}=", -1), "/", 1)
-    return F.when(F.col(_PATH).contains("/file_part="), number.try_cast("bigint"))
+    return F.when(_is_part(), number.try_cast("bigint"))

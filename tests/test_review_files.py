@@ -136,7 +136,7 @@ def test_dropped_records_do_not_depend_on_the_columns_read(spark, tmp_path, read
 @pytest.mark.parametrize("read", [read_reviews, read_reviews_unquoted])
 def test_windows_line_ends(spark, tmp_path, read):
     (tmp_path / "a.tsv").write_bytes(f"{HEADER}\r\n{tsv_line(review())}\r\n".encode())
-    assert ids_and_bodies(read(spark, str(tmp_path), line_end="\r\n")) == {("R1", "fine"): 1}
+    assert ids_and_bodies(read(spark, str(tmp_path))) == {("R1", "fine"): 1}
 
 
 def test_kept_and_quarantined_lines_account_for_every_line(spark, odd_dir, tmp_path):

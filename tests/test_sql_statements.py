@@ -4,7 +4,7 @@ import pytest
 
 from starsift.models.features import NoTrainingRows
 from starsift.plans import named_queries, sql
-from tests.support import assert_same_rows, duckdb_rows
+from tests.support import assert_same_rows, duckdb_rows, review, review_ids, write_tables
 
 QUERIES = named_queries()
 NEED_INPUT = {
@@ -33,3 +33,12 @@ def test_query_matches_its_statement_on_empty_tables(spark, empty_dir, name):
 def test_query_that_needs_input_says_so(spark, empty_dir, name):
     with pytest.raises(NEED_INPUT[name]):
         QUERIES[name](spark, empty_dir)
+
+
+@pytest.mark.parametrize("training_rows", [0, 2])
+@pytest.mark.parametrize("name", ["tf_idf", "assemble_features", "class_weights"])
+def test_words_without_weight(spark, tmp_path, name, training_rows):
+    ids = review_ids(training_rows, training=True) + review_ids(2, training=False)
+    folder = write_tables(tmp_path, reviews=[review(i, body="same lid") for i in ids])
+    expected = duckdb_rows(folder, sql.statement(name))
+    assert_same_rows(QUERIES[name](spark, folder).toArrow(), expected)
