@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.sources.storage import row_groups
+from starsift.sources.storage import checkpointed, row_groups
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -33,14 +33,16 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
-    """A broadcast copy of ``rows`` if there are at most ``max_rows``, else ``rows`` as they are.
+    """``rows`` as one side of a join, marked for broadcast if there are at most ``max_rows``.
 
     Adaptive execution would learn the size too, but only after shuffling the other side.
     """
-    first_rows = rows.limit(max_rows + 1).toArrow()
-    if first_rows.num_rows > max_rows:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(first_rows, rows.schema))
+    stored = checkpointed(rows)
+    size = stored.count()
+    if size == 0:
+        # A side that is known to be empty lets Catalyst drop the join altogether.
+        return stored.limit(0)
+    return F.broadcast(stored) if size <= max_rows else stored
 
 
 @contextmanager

@@ -3,6 +3,10 @@
 ``runs`` are parsed manifests and ``models`` their rows per model; see ``sources.manifests``.
 """
 
+import re
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,6 +30,30 @@ from starsift.sources.reports import report_rows
 
 IMPORTANCE_SCHEMA = StructType().add("feature", "string").add("importance", "double")
 
+# The wording of the comparison report: title, task, main metric and further metrics.
+_COMPARISON_TEXTS = {
+    LOGISTIC.name: (
+        "Logistic Regression (Binary)",
+        "Binary Sentiment",
+        "AUC: {auc}",
+        "Acc: {accuracy} / F1: {f1}",
+    ),
+    FOREST.name: (
+        "Random Forest (Binary)",
+        "Binary Sentiment",
+        "AUC: {auc}",
+        "Acc: {accuracy} / F1: {f1}",
+    ),
+    BAYES.name: (
+        "Naive Bayes (Multi-class)",
+        "Multi-class Sentiment",
+        "Accuracy: {accuracy}",
+        "F1: {f1}",
+    ),
+    RATING.name: ("Linear Regression (Rating)", "Rating Prediction", "RMSE: {rmse}", "R2: {r2}"),
+}
+_PLACEHOLDER = re.compile(r"\{(\w+)\}")
+
 
 def run_summary(runs: DataFrame) -> DataFrame:
     """Each run's day, mode, data sizes, sample share, number of models and best AUC."""
@@ -47,24 +75,14 @@ def model_comparison(models: DataFrame, *keep: str) -> DataFrame:
 
     Metrics are shown to four decimals. A text is null if a metric in it is absent.
     """
-
-    def row(title: str, task: str, primary: Column, secondary: Column) -> Column:
-        return record(
+    rows = {
+        name: record(
             model_title=F.lit(title),
             task=F.lit(task),
-            primary_metric=primary,
-            secondary_metric=secondary,
+            primary_metric=_with_metrics(primary),
+            secondary_metric=_with_metrics(secondary),
         )
-
-    # The wording of the comparison report.
-    auc, f1 = _shown("AUC", "auc"), _shown("F1", "weighted_f1")
-    accuracy, rmse, r2 = _shown("Accuracy", "accuracy"), _shown("RMSE", "rmse"), _shown("R2", "r2")
-    both = F.concat(_shown("Acc", "accuracy"), F.lit(" / "), f1)
-    rows = {
-        LOGISTIC.name: row("Logistic Regression (Binary)", "Binary Sentiment", auc, both),
-        FOREST.name: row("Random Forest (Binary)", "Binary Sentiment", auc, both),
-        BAYES.name: row("Naive Bayes (Multi-class)", "Multi-class Sentiment", accuracy, f1),
-        RATING.name: row("Linear Regression (Rating)", "Rating Prediction", rmse, r2),
+        for name, (title, task, primary, secondary) in _COMPARISON_TEXTS.items()
     }
     return (
         models.where(F.col("model_name").isin(*rows))
@@ -193,7 +211,9 @@ def _confusion_files() -> Column:
     return count.cast("int").alias("confusion_files")
 
 
-def _shown(caption: str, metric: str) -> Column:
-    """Such as ``AUC: 0.9100``. Halves go to the even digit, where formatting alone would go up."""
-    value = F.signum(metric) * F.bround(F.abs(metric), 4)
-    return F.when(value.isNotNull(), F.format_string(f"{caption}: %.4f", value))
+def _with_metrics(template: str) -> Column:
+    """Fill in a text's metrics. Halves go to the even digit, where formatting alone would go up."""
+    metrics = [column_of_key(key) for key in _PLACEHOLDER.findall(template)]
+    values = [F.signum(metric) * F.bround(F.abs(metric), 4) for metric in metrics]
+    text = F.format_string(_PLACEHOLDER.sub("%.4f", template), *values)
+    return F.when(reduce(and_, map(F.isnotnull, metrics)), text)

@@ -85,7 +85,10 @@ def quoted_reviews(chunks: DataFrame) -> DataFrame:
 
 
 def _seams(chunks: DataFrame) -> DataFrame:
-    """The chunks that begin or end inside a quote, with the numbers of the crossing records.
+    """The chunks that begin or end inside a quote.
+
+    A file's crossing records are numbered from 0. ``incoming`` is the one that the chunk continues,
+    ``outgoing`` the one it leaves open, and ``closed_crossings`` counts those that ever end.
 
     How a chunk begins depends on all the text before it, so each is first tried both ways. One
     that ends alike either way settles the matter, and any other either keeps or flips the state.

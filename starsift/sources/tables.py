@@ -4,37 +4,30 @@ from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from starsift.functions.text import lower_case
 
 # The columns of a review file, in file order.
-REVIEW_COLUMNS = (
-    "marketplace",
-    "customer_id",
-    "review_id",
-    "product_id",
-    "product_parent",
-    "product_title",
-    "product_category",
-    "star_rating",
-    "helpful_votes",
-    "total_votes",
-    "vine",
-    "verified_purchase",
-    "review_headline",
-    "review_body",
-    "review_date",
-)
-_NON_TEXT_COLUMNS = {
-    "star_rating": IntegerType(),
-    "helpful_votes": IntegerType(),
-    "total_votes": IntegerType(),
-    "review_date": DateType(),
-}
-REVIEW_SCHEMA = StructType(
-    [StructField(name, _NON_TEXT_COLUMNS.get(name, StringType())) for name in REVIEW_COLUMNS]
+REVIEW_SCHEMA = (
+    StructType()
+    .add("marketplace", "string")
+    .add("customer_id", "string")
+    .add("review_id", "string")
+    .add("product_id", "string")
+    .add("product_parent", "string")
+    .add("product_title", "string")
+    .add("product_category", "string")
+    .add("star_rating", "integer")
+    .add("helpful_votes", "integer")
+    .add("total_votes", "integer")
+    .add("vine", "string")
+    .add("verified_purchase", "string")
+    .add("review_headline", "string")
+    .add("review_body", "string")
+    .add("review_date", "date")
 )
+REVIEW_COLUMNS = tuple(REVIEW_SCHEMA.names)
 
 TABLE_SCHEMAS: dict[str, StructType | str] = {
     "reviews": REVIEW_SCHEMA,

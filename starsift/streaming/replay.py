@@ -1,6 +1,5 @@
 """Feeding stored data to a streaming job, unchanged and in several batches, to backfill it."""
 
-import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +15,18 @@ REPLAY_BATCHES = 3
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, staging: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Stream all rows of a stored table in several batches, to backfill a streaming job.
+    """Stream all rows of a stored table in at least ``batches`` batches.
 
     Batches consist of whole files, so a table of too few files is first rewritten to ``staging``.
     """
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     files = len(table.inputFiles())
     if files < batches:
-        files = batches * max(table.rdd.getNumPartitions(), 1)
+        files = batches * max(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
         write_table(table.repartition(files), staging)
         path = staging
     reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
+    return reader.option("maxFilesPerTrigger", files // batches).parquet(path)
 
 
 def deliver_files(

@@ -100,7 +100,7 @@ def test_replay_delivers_every_row_in_several_batches(spark, target, tmp_path, f
     stream = replay_table(spark, str(tmp_path), "stop_words", f"{tmp_path}/staging")
     query = target.start(spark, stream.writeStream.format("parquet").option("path", target.table))
     query.awaitTermination()
-    assert len(query.recentProgress) == 3
+    assert len(query.recentProgress) == max(files, 3)
     assert_same_rows(spark.read.parquet(target.table).toArrow(), words.toArrow())
 
 

@@ -202,6 +202,17 @@ def test_command_line_predicts_and_explains_failures(run, tmp_path, capsys):
     assert "(0, 1]" in capsys.readouterr().err
 
 
+def test_command_line_scores_tables_and_runs_named_queries(spark, tiny_dir, run, tmp_path):
+    commands = {
+        "confidence": ["score-requests", run.path, f"{tiny_dir}/scoring_requests.parquet"],
+        "forest_prob": ["score-reviews", run.path, f"{tiny_dir}/reviews.parquet"],
+        "review_count": ["query", "rating_distribution", tiny_dir, "--output"],
+    }
+    for column, command in commands.items():
+        cli.main([*command, f"{tmp_path}/{column}"])
+        assert spark.read.parquet(f"{tmp_path}/{column}").first()[column] is not None
+
+
 def test_models_depend_on_neither_test_rows_nor_layout(spark):
     copies = [review(review_ids(1, training=True)[0], 1, "broken")] * 1_234
     changed = [
