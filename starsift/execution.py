@@ -16,6 +16,11 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def fills_cluster(rows: DataFrame) -> bool:
+    """Whether a scan has enough splits to keep all cores busy by itself."""
+    return rows.rdd.getNumPartitions() > 2 * rows.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan out to all cores before costly work, if it would leave most of them idle.
 

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from statistics import fmean
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.execution import map_together
+from starsift.execution import fills_cluster, map_together
 from starsift.functions.reviews import draw, in_sample, is_polar
 from starsift.models.estimators import fit_logistic
 from starsift.models.evaluation import compare_binary_models
@@ -135,7 +136,9 @@ def cross_validate(
             results = compare_binary_models(models, train.where(fold == held_out))
             return [result.auc for result in results]
 
-        by_fold = map_together(spark, validate, range(folds))
+        # Every fit caches its own copy of its rows, so folds overlap only if cores would be idle.
+        each = map if fills_cluster(counted.rows) else partial(map_together, spark)
+        by_fold = list(each(validate, range(folds)))
     return [
         Candidate(penalty, [auc for auc in aucs if auc is not None])
         for penalty, *aucs in zip(penalties, *by_fold)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import computed_once
-from starsift.sources.storage import replacing
+from starsift.sources.storage import matching_paths, replacing
 
 # For each key of a model's entry: its type, and the column that holds it in tables.
 _MODEL_KEYS = {
@@ -104,8 +104,9 @@ def write_manifests(
 
 
 def withdraw_manifest(spark: SparkSession, path: str) -> None:
-    """Replace a manifest by empty text, so that it stops vouching for the run's other files."""
-    replacing(spark.range(1, numPartitions=1).select(F.lit("")), path).save(format="text")
+    """Empty a manifest, if there is one, so that it stops vouching for the run's other files."""
+    if matching_paths(spark, path):
+        replacing(spark.range(1, numPartitions=1).select(F.lit("")), path).save(format="text")
 
 
 def read_manifests(spark: SparkSession, path: str) -> DataFrame:

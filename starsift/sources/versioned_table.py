@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.sources.storage import create_marker, matching_paths, write_table
 
@@ -40,7 +41,7 @@ class VersionedTable:
         return stored
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Let ``rows`` replace all stored rows with their keys, and return the stored rows.
+        """Insert or replace ``rows`` in a table that has one row per key; return the stored rows.
 
         Null is a key value like any other. Upserting the same rows again changes nothing.
         """
@@ -48,8 +49,9 @@ class VersionedTable:
         if not version:
             return self.replace(rows)
         stored = self.spark.read.schema(rows.schema).parquet(self._folder(version))
-        same_key = [stored[key].eqNullSafe(rows[key]) for key in keys]
-        return self.replace(stored.join(rows, same_key, "left_anti").unionByName(rows))
+        old, new = stored.withColumn("age", F.lit(1)), rows.withColumn("age", F.lit(0))
+        newest = F.min_by(F.struct(*rows.columns), "age").alias("row")
+        return self.replace(old.unionByName(new).groupBy(*keys).agg(newest).select("row.*"))
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/slot-{version % _KEPT_VERSIONS}"

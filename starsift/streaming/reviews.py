@@ -13,7 +13,7 @@ from starsift.sources.review_files import chunk_scanned_lines, stream_review_lin
 from starsift.sources.saved_models import load_model
 from starsift.sources.storage import matching_paths, write_table
 from starsift.sources.tables import REVIEW_SCHEMA
-from starsift.streaming.control import StreamTarget, keep_current, persisted
+from starsift.streaming.control import StreamTarget, keep_current
 
 
 def start_file_preparation(spark: SparkSession, inbox: str, target: StreamTarget) -> StreamingQuery:
@@ -23,10 +23,12 @@ def start_file_preparation(spark: SparkSession, inbox: str, target: StreamTarget
     """
 
     def append(lines: DataFrame, batch_id: int) -> None:
-        chunks = chunk_scanned_lines(lines)
-        with persisted(chunks):
+        chunks = chunk_scanned_lines(lines).persist()
+        try:
             prepared = prepare_reviews(quoted_reviews(chunks), "file_id")
             write_table(prepared, f"{target.table}/batch={batch_id}")
+        finally:
+            chunks.unpersist()
 
     return target.start(spark, stream_review_lines(spark, inbox).writeStream.foreachBatch(append))
 

@@ -15,7 +15,7 @@ from starsift.models.features import counted_reviews
 from starsift.models.inspection import converged_coefficients
 from starsift.models.scoring import score_binary
 from starsift.models.training import fit_models
-from starsift.operators.prepare import split_reviews
+from starsift.operators.prepare import SplitReviews, split_reviews
 from starsift.plans import named_queries
 from starsift.settings import WITHOUT_SAMPLING
 from starsift.sources.tables import read_table
@@ -164,6 +164,21 @@ def test_tuning_tests_only_the_best_candidate(result, train):
     assert list(rows.is_best) == list(rows.test_auc >= 0.7) == list(rows.test_auc.notna())
 
 
+def test_cross_validation_equals_fitting_each_fold_alone(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(experiments, "fills_cluster", lambda _: True)
+    train = split_reviews(read_table(spark, tiny_dir, "reviews"), NARROW).train.where(is_polar())
+    (candidate,) = experiments.cross_validate(train, [], NARROW, penalties=[0.01], folds=2)
+    halves = [[], []]
+    for row in train.collect():
+        halves[draw("fold", row.review_id) >= 0.5].append(row.asDict())
+    first, second = (frame(spark, "reviews", rows) for rows in halves)
+    for found, (held, others) in zip(candidate.fold_aucs, [(first, second), (second, first)]):
+        (fit,) = fit_models(SplitReviews(train, others, held), [], NARROW, [LOGISTIC])
+        scored = score_binary(fit.model, held).toPandas()
+        assert found == pytest.approx(pairwise_auc(scored.star_rating >= 4, scored.prob_positive))
+    assert len(candidate.fold_aucs) == 2
+
+
 def test_experiments_on_a_single_training_review(spark):
     reviews = split_reviews(frame(spark, "reviews", [review(*review_ids(1, True))]), NARROW)
     candidates = experiments.cross_validate(reviews.train, [], NARROW)

@@ -17,6 +17,7 @@ from starsift.sources.tables import read_stop_words, read_table
 from starsift.sources.versioned_table import VersionedTable
 from starsift.streaming.control import StreamTarget
 from starsift.streaming.replay import deliver_files, replay_table
+from starsift.streaming.requests import start_text_scoring
 from starsift.streaming.reviews import read_prepared_reviews
 from tests.support import assert_same_rows, duckdb_rows, table_rows
 
@@ -109,3 +110,9 @@ def test_backfill_of_text_scoring_copies_the_submission_time(spark, odd_dir):
     answers = streams.stream_score_texts(spark, odd_dir).select("request_id", "submitted_at")
     expected = {(row["request_id"], row["submitted_at"]) for row in requests}
     assert sorted(map(tuple, answers.collect())) == sorted(expected)
+
+
+def test_no_requests_give_an_empty_table_of_answers(spark, empty_dir, run, target, tmp_path):
+    requests = replay_table(spark, empty_dir, "scoring_requests", f"{tmp_path}/staging")
+    start_text_scoring(requests, run.model(LOGISTIC), target).awaitTermination()
+    assert spark.read.parquet(target.table).select("request_id", "sentiment").isEmpty()
