@@ -95,7 +95,7 @@ def _seams(chunks: DataFrame) -> DataFrame:
     A quote is therefore open if the flips since the last settling chunk are odd in number.
     """
     text = F.col("text")
-    trials = chunks.select(
+    trials = chunks.withColumn("text", computed_once(_outline(text))).select(
         "file_id",
         "chunk",
         (~text.rlike(_ALL_CLOSED)).alias("open_if_closed"),
@@ -126,6 +126,20 @@ def _seams(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _outline(text: Column) -> Column:
+    """A far shorter text whose quotes open and close alike.
+
+    Of a stretch between two quotes, it only matters whether it holds a line end and how it ends.
+    """
+
+    def shorten(stretch: Column) -> Column:
+        line_end = F.when(stretch.contains("\n"), "\n")
+        ends_field = stretch.endswith("\t") | stretch.endswith("\n")
+        return F.concat_ws("", line_end, F.when(ends_field, "\t").when(stretch != "", "x"))
+
+    return F.array_join(F.transform(F.split(text, '"'), shorten), '"')
+
+
 def _cut_at_record_ends(chunks: DataFrame) -> DataFrame:
     """One row per ``piece``: a whole record, or part of the crossing record ``crossing``."""
     text, incoming = F.col("text"), F.col("incoming")
