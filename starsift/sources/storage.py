@@ -50,6 +50,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system spelt out, so that it means the same on every machine."""
+    file_system, target = _hadoop_path(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def row_groups(spark: SparkSession, parquet_uri: str) -> int:
     """The number of row groups of a Parquet file, which is how many tasks can share it."""
     file_system, path = _hadoop_path(spark, unquote(parquet_uri))
