@@ -9,12 +9,14 @@ from starsift.sources.storage import Materialize
 def component_roots(edges: DataFrame, store: Materialize) -> DataFrame:
     """Map each ``key`` to ``root``, the least node of its component. Roots get no row.
 
-    ``edges`` has the same two columns, with the lesser node of each edge as ``root``. In each
-    pass a node keeps only its least neighbour, hands its other neighbours over to that one, and
-    skips ahead to that one's own least neighbour, so that chains shrink geometrically. Only
-    minima are aggregated, so no task gathers the neighbours of a node.
+    ``edges`` has the same two columns, in either order. In each pass a node keeps only the least
+    of its lesser neighbours, hands the others over to that one, and skips ahead to that one's own
+    least neighbour, so that chains shrink geometrically. Only minima are aggregated, so no task
+    gathers the neighbours of a node.
     """
-    edges = edges.where(F.col("root") < F.col("key")).select("key", "root")
+    edges = edges.where(F.col("root") != F.col("key")).select(
+        F.greatest("key", "root").alias("key"), F.least("key", "root").alias("root")
+    )
     while True:
         least = store(edges.groupBy("key").agg(F.min("root").alias("root")))
         parents = least.withColumnRenamed("root", "parent")

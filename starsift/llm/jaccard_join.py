@@ -1,71 +1,34 @@
 """A self-join of documents on the Jaccard similarity of their word n-gram sets.
 
-MinHash bands propose the pairs, and each proposed pair is measured on its full n-gram sets. No
-step emits the pairs of a bucket as rows:
+MinHash bands propose the pairs, and full n-gram sets decide on them. No step emits the pairs of a
+bucket as rows, and no task holds a whole bucket:
 
 - Documents with the same n-grams are replaced by the first of them and their number.
 - A bucket is named after its first document, its *anchor*. Buckets with the same anchor are
   verified together, so a text is sent to a few anchors rather than to each of its bands.
 - An anchor with many documents is cut into blocks. A task verifies one *tile*, a block against
   a block, and returns one row for each linked document in it.
+- Such a crowd is first measured against its most central text, its *hub*. Jaccard distance obeys
+  the triangle inequality, so all texts within half the allowed distance of the hub are linked to
+  each other. They form its *circle*, whose links are counted without a tile among them.
+
+Only a crowd that is neither tight nor sparse takes time quadratic in its size, spread over tiles.
 """
 
-import math
-from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.execution import spread
-from starsift.llm.batches import Batches, as_lists, map_batches, run_sums, text_slices
+from starsift.llm.batches import map_batches
 from starsift.llm.components import component_roots
 from starsift.llm.frames import attach, document_key, join_side, key_bytes, valid_text
-from starsift.llm.words import Words, non_spaces, scrambled
+from starsift.llm.minhash import SIGNATURE, JaccardSettings, paired_similarities, sign, verify_tile
 from starsift.sources.storage import Materialize, scratch_tables
 
-_MATRIX_CELLS = 1 << 22
-
-
-@dataclass(frozen=True)
-class JaccardSettings:
-    """What counts as similar, and how much work goes into finding it.
-
-    Attributes:
-        threshold: The least Jaccard similarity of a link.
-        shingle_words: The words in an n-gram.
-        recall: The least chance that a pair right at the threshold is proposed. It rises
-            steeply for more similar pairs.
-        max_hashes: The most MinHash values to compute for a document.
-        block_docs: About how many documents a block holds, if they are short.
-        block_shingles: About how many n-grams a block holds, if its documents are long.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    recall: float = 0.999
-    max_hashes: int = 160
-    block_docs: int = 1024
-    block_shingles: int = 1_000_000
-    seed: int = 42
-
-    def __post_init__(self):
-        if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
-            raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
-
-    @cached_property
-    def banding(self) -> tuple[int, int]:
-        """The bands and rows that reach the recall and propose the fewest dissimilar pairs."""
-        for rows in range(self.max_hashes, 0, -1):
-            for bands in range(1, self.max_hashes // rows + 1):
-                if 1 - (1 - self.threshold**rows) ** bands >= self.recall:
-                    return bands, rows
-        raise ValueError(f"{self.max_hashes} hashes can't reach a recall of {self.recall}")
-
 
 def jaccard_join(
     docs: DataFrame,
@@ -84,9 +47,9 @@ def jaccard_join(
     Different texts with the same id, or with none, are separate documents; a null id comes
     first. Columns with the three names are replaced and all others pass through.
     """
-    key = document_key(id_col, text_col)
-    found = attach(docs, key, _linked_documents(docs, settings, id_col, text_col))
-    return found.withColumns(
+    halfway = (1 + settings.threshold) / 2
+    linked = _linked_documents(docs, settings, halfway, id_col, text_col)
+    return attach(docs, document_key(id_col, text_col), linked).withColumns(
         {
             "class_id": F.when(F.isnull("n_links"), F.col(id_col)).otherwise(F.col("class_id")),
             "n_links": F.coalesce("n_links", F.lit(0)),
@@ -101,29 +64,40 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, of the first document of each class of ``jaccard_join``."""
-    packed = docs.select(F.struct("*").alias("row"))
-    joined = jaccard_join(packed, settings, f"row.{id_col}", f"row.{text_col}")
-    return joined.where(~F.col("is_duplicate")).select("row.*")
+    """The rows, unchanged, of the first document of each class of ``jaccard_join``.
+
+    Links need no counting here, so every text that is linked to a hub can join its circle.
+    """
+    linked = _linked_documents(docs, settings, settings.threshold, id_col, text_col)
+    packed = docs.select(F.struct("*").alias("row"), document_key(id_col, text_col).alias("key"))
+    return packed.join(linked.where("is_duplicate"), "key", "anti").select("row.*")
 
 
 def _linked_documents(
-    docs: DataFrame, settings: JaccardSettings, id_col: str, text_col: str
+    docs: DataFrame, settings: JaccardSettings, circle_from: float, id_col: str, text_col: str
 ) -> DataFrame:
     """The result of the join for the documents that have a link, by ``key``."""
     texts = spread(
         docs.select(document_key(id_col, text_col).alias("key"), valid_text(text_col).alias("text"))
     )
-    signature = "digest binary, shingles long, buckets array<long>"
     with scratch_tables(docs.sparkSession) as store:
-        signed = store(map_batches(texts, partial(_sign, settings), signature, passed=["key"]))
+        signed = store(map_batches(texts, partial(sign, settings), SIGNATURE, passed=["key"]))
         originals = store(
             signed.groupBy("digest", "shingles", "buckets").agg(
                 F.min("key").alias("key"), F.count_distinct("key").alias("copies")
             )
         )
-        seats = _seats(originals, settings, store)
-        verified = store(_verify(texts, originals, seats, settings, store))
+        seats = store(_seats(originals, settings, store))
+        wanted = join_side(seats.select("key").distinct(), key_bytes("key"), store)
+        candidates = store(
+            texts.join(wanted, "key", "semi")
+            .dropDuplicates(["key"])
+            .join(originals.select("key", "copies", "buckets"), "key")
+        )
+        circles = _circles(candidates, seats, settings, circle_from, store)
+        tiles = _tiles(candidates, seats.join(circles, "key", "left"), settings, store)
+        verified = store(_verify(tiles, settings).unionByName(_circle_links(circles)))
+
         links = verified.groupBy("key").agg(F.sum("links").alias("links"))
         classes = (
             originals.join(links, "key", "left")
@@ -141,145 +115,111 @@ def _linked_documents(
         return join_side(members.distinct(), 2 * key_bytes("key"))
 
 
-def _shingles(texts: pa.Array, settings: JaccardSettings) -> tuple[np.ndarray, np.ndarray]:
-    folded = [text.casefold() for text in texts.to_pylist()]
-    return Words.of(folded, non_spaces()).shingles(settings.shingle_words)
-
-
-def _sign(settings: JaccardSettings, batches: Batches) -> Batches:
-    """For each text with a word: a digest of its n-grams, their number, and a hash per band."""
-    bands, rows = settings.banding
-    factors = np.random.default_rng(settings.seed).integers(1 << 32, size=(bands, rows)) | 1
-    for batch in text_slices(batches):
-        shingles, bounds = _shingles(batch["text"], settings)
-        worded = np.flatnonzero(np.diff(bounds))
-        bounds = np.append(bounds[worded], len(shingles))
-        short = shingles.astype(np.uint32)
-        buckets = np.empty((len(worded), bands), np.uint64)
-        for band in range(bands):
-            bucket = scrambled(np.full(len(worded), band + 1, np.uint64))
-            for factor in factors[band].astype(np.uint32):
-                bucket = scrambled(bucket + np.minimum.reduceat(short * factor, bounds[:-1]))
-            buckets[:, band] = bucket
-        digests = np.stack([run_sums(shingles, bounds), run_sums(scrambled(shingles), bounds)], 1)
-        yield pa.record_batch(
-            {
-                "key": batch["key"].take(worded),
-                "digest": pa.array([digest.tobytes() for digest in digests], pa.binary()),
-                "shingles": np.diff(bounds),
-                "buckets": as_lists(buckets.ravel().view(np.int64), np.arange(len(bounds)) * bands),
-            }
-        )
-
-
 def _seats(originals: DataFrame, settings: JaccardSettings, store: Materialize) -> DataFrame:
-    """Each document's anchors, with the ``bands`` that lead there and the anchor's ``blocks``."""
-    entries = originals.select("key", "shingles", F.posexplode("buckets").alias("band", "bucket"))
+    """Each document's anchors, with the ``bands`` that lead there.
+
+    ``load`` is what the document takes of a block, and ``reach`` the size of all its buckets.
+    """
+    load = F.greatest("shingles", F.lit(settings.block_shingles // settings.block_docs))
+    entries = originals.select(
+        "key", load.alias("load"), F.posexplode("buckets").alias("band", "bucket")
+    )
     buckets = entries.groupBy("bucket").agg(F.min("key").alias("anchor"), F.count("*").alias("size"))
     shared = join_side(buckets.where(F.col("size") > 1), key_bytes("anchor") + 16, store)
-    seats = store(
+    return (
         entries.join(shared, "bucket")
-        .groupBy("key", "shingles", "anchor")
-        .agg(F.collect_list("band").alias("bands"))
-    )
-    load = F.greatest(
-        F.count("*") / settings.block_docs, F.sum("shingles") / settings.block_shingles
+        .repartition("key")
+        .groupBy("key", "load", "anchor")
+        .agg(F.collect_list("band").alias("bands"), F.sum("size").alias("reach"))
+        .withColumn("reach", F.sum("reach").over(Window.partitionBy("key")))
     )
-    crowded = seats.groupBy("anchor").agg(F.ceil(load).alias("blocks")).where(F.col("blocks") > 1)
-    crowded = join_side(crowded, key_bytes("anchor") + 8, store)
-    return seats.join(crowded, "anchor", "left").fillna({"blocks": 1}).drop("shingles")
 
 
-def _verify(
-    texts: DataFrame,
-    originals: DataFrame,
+def _circles(
+    candidates: DataFrame,
     seats: DataFrame,
     settings: JaccardSettings,
+    least_similarity: float,
     store: Materialize,
 ) -> DataFrame:
-    """For each tile and linked document: its ``links`` there, and the least ``root`` it reaches."""
-    wanted = join_side(seats.select("key").distinct(), key_bytes("key"), store)
-    candidates = texts.join(wanted, "key", "semi").dropDuplicates(["key"])
-    seated = candidates.join(originals.select("key", "copies", "buckets"), "key").join(seats, "key")
-    key_type = seats.schema["key"].dataType.toNullable()
-    tiles = (
-        seated.withColumn("key", F.col("key").cast(key_type))
-        .withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("tile", F.sort_array(F.array("block", "facing")))
+    """The ``hub`` and ``weight`` in copies of each document in a crowd that is close to its hub."""
+    crowds = seats.groupBy("anchor").agg(
+        F.max(F.struct("reach", "key")).alias("hub"), F.sum("load").alias("load")
     )
-    schema = StructType().add("key", key_type).add("root", key_type).add("links", "long")
-    return tiles.groupBy("anchor", "tile").applyInArrow(
-        lambda tile: _verify_tile(tile, settings), schema
+    crowds = crowds.where(F.col("load") > settings.block_shingles).drop("load")
+    nearest = (
+        seats.join(join_side(crowds, 2 * key_bytes("anchor"), store), "anchor")
+        .groupBy("key")
+        .agg(F.max("hub")["key"].alias("hub"))
     )
 
-
-def _verify_tile(tile: pa.Table, settings: JaccardSettings) -> pa.Table:
-    keys = pa.Table.from_struct_array(tile["key"])
-    by_key = [(name, "ascending") for name in keys.column_names]
-    tile = tile.take(pc.sort_indices(keys, by_key, null_placement="at_start"))
-    (tile,) = tile.combine_chunks().to_batches()
-    lower, upper = tile["tile"][0].as_py()
-    blocks = tile["block"].to_numpy()
-    left, right = np.flatnonzero(blocks == lower), np.flatnonzero(blocks == upper)
-
-    linked = _proposed_here(tile, left, right)
-    if lower == upper:
-        linked = np.triu(linked, 1)
-    if linked.any():
-        linked &= _similarities(tile, left, right, settings) >= settings.threshold
-    first, second = np.nonzero(linked)
-    first, second = left[first], right[second]
-
-    copies = tile["copies"].to_numpy()
-    links = np.zeros(len(tile), np.int64)
-    np.add.at(links, first, copies[second])
-    np.add.at(links, second, copies[first])
-    roots = tile["key"].take(_least_reachable(len(tile), first, second))
-    return pa.table({"key": tile["key"], "root": roots, "links": links}).filter(links > 0)
+    @F.arrow_udf("double")
+    def similarity(texts: pa.Array, hub_texts: pa.Array) -> pa.Array:
+        return paired_similarities(texts, hub_texts, settings)
+
+    hubs = candidates.select(F.col("key").alias("hub"), F.col("text").alias("hub_text"))
+    close = (
+        nearest.join(hubs, "hub")
+        .join(candidates, "key")
+        .withColumn("similarity", similarity.asNondeterministic()("text", "hub_text"))
+        .where(F.col("similarity") >= least_similarity)
+        .select("key", "hub", F.col("copies").alias("weight"))
+    )
+    return join_side(close, 2 * key_bytes("key"), store)
 
 
-def _proposed_here(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Which pairs share their first common bucket at this anchor. Each is thus measured once."""
-    buckets = tile["buckets"].flatten().to_numpy().reshape(len(tile), -1)
-    leads_here = np.zeros(buckets.shape, bool)
-    leads_here[tile["bands"].value_parent_indices(), tile["bands"].flatten()] = True
-    agree = buckets[left, None] == buckets[None, right]
-    return agree.any(axis=2) & leads_here[left[:, None], agree.argmax(axis=2)]
+def _circle_links(circles: DataFrame) -> DataFrame:
+    sizes = circles.groupBy("hub").agg(F.sum("weight").alias("size"))
+    links = (F.col("size") - F.col("weight")).alias("links")
+    return circles.join(sizes, "hub").select("key", F.col("hub").alias("root"), links)
 
 
-def _similarities(
-    tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, settings: JaccardSettings
-) -> np.ndarray:
-    """The exact Jaccard similarity of each left to each right document."""
-    sets = []
-    for batch in text_slices([tile]):
-        shingles, bounds = _shingles(batch["text"], settings)
-        sets += [pa.array(part).unique().to_numpy() for part in np.split(shingles, bounds[1:-1])]
-    sizes = np.array([len(members) for members in sets])
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles)
-    shingles, holders = shingles[order], np.repeat(np.arange(len(sets)), sizes)[order]
-    repeats = np.append(False, shingles[1:] == shingles[:-1])
-    shared = repeats | np.append(repeats[1:], False)
-    holders, columns = holders[shared], np.cumsum(~repeats[shared]) - 1
+def _tiles(
+    candidates: DataFrame, seats: DataFrame, settings: JaccardSettings, store: Materialize
+) -> DataFrame:
+    """Each seated text once for every ``tile`` of its ``block``.
 
-    common = np.zeros((len(left), len(right)))
-    total = columns.max(initial=0) + 1
-    width = min(total, math.ceil(_MATRIX_CELLS / len(sets)))
-    for start in range(0, total, width):
-        part = slice(*np.searchsorted(columns, [start, start + width]))
-        holds = np.zeros((len(sets), width), np.float32)
-        holds[holders[part], columns[part] - start] = 1
-        common += holds[left] @ holds[right].T
-    return common / (sizes[left, None] + sizes[None, right] - common)
+    The largest circle at an anchor fills blocks of its own, which never face each other.
+    """
+    load = F.col("load")
+    largest = F.max(F.when(F.isnotnull("hub"), F.struct(load, "hub")))
+    inner = F.coalesce(largest["load"], F.lit(0))
+    layouts = (
+        seats.groupBy("anchor", "hub")
+        .agg(F.sum(load).alias("load"))
+        .groupBy("anchor")
+        .agg(
+            largest["hub"].alias("inner_hub"),
+            F.ceil(inner / settings.block_shingles).alias("inner"),
+            F.ceil((F.sum(load) - inner) / settings.block_shingles).alias("outer"),
+        )
+        .where((F.col("inner") > 0) | (F.col("outer") > 1))
+    )
+    layouts = join_side(layouts, 2 * key_bytes("anchor") + 16, store)
+
+    outer, blocks = F.col("outer"), F.col("outer") + F.col("inner")
+    is_inner, spot = F.col("hub") == F.col("inner_hub"), F.xxhash64("key")
+    block = F.when(is_inner, outer + F.pmod(spot, "inner")).otherwise(F.pmod(spot, outer))
+    faced = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(blocks) - 1)
+    return (
+        seats.join(layouts, "anchor", "left")
+        .fillna({"inner": 0, "outer": 1})
+        .where(outer > 0)
+        .join(candidates, "key")
+        .select(
+            *candidates.columns,
+            "anchor",
+            "bands",
+            F.xxhash64(F.isnull("hub"), F.coalesce("hub", "key")).alias("circle"),
+            block.alias("block"),
+            F.explode(faced).alias("faced"),
+        )
+        .withColumn("tile", F.sort_array(F.array("block", "faced")))
+    )
 
 
-def _least_reachable(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the least one that the edges connect it with."""
-    roots = np.arange(count)
-    while (roots[first] != roots[second]).any():
-        np.minimum.at(roots, first, roots[second])
-        np.minimum.at(roots, second, roots[first])
-        roots = roots[roots]
-    return roots
+def _verify(tiles: DataFrame, settings: JaccardSettings) -> DataFrame:
+    key_type = tiles.schema["key"].dataType.toNullable()
+    schema = StructType().add("key", key_type).add("root", key_type).add("links", "long")
+    grouped = tiles.withColumn("key", F.col("key").cast(key_type)).groupBy("anchor", "tile")
+    return grouped.applyInArrow(lambda rows: verify_tile(rows, settings), schema)
