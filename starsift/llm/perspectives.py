@@ -54,7 +54,7 @@ def rotate_perspectives(
     rows = rows.withColumns(
         {
             "is_system": F.col("speaker").isin(list(system_speakers)),
-            "stretch": F.struct(F.floor(F.col("turn") / piece_turns).alias("number")),
+            "stretch": F.greatest(F.floor(F.col("turn") / piece_turns), F.lit(0)),
         }
     )
     crowded = rows.groupBy("conv", "stretch").count().where(F.col("count") > 2 * piece_turns)
