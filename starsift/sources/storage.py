@@ -41,7 +41,8 @@ def replacing(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return a scan of it."""
     replacing(rows, path, partition_by).save(format="parquet")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    quoted = ("`" + name.replace("`", "``") + "`" for name in rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*quoted)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
