@@ -185,7 +185,8 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
         shortened = choices.where(in_order).select("place", F.array_append(gaps, position), rest)
         levels.append(shortened.toDF("place", "gaps", "words"))
 
-    # Deleting an empty word at the end stands for deleting nothing more.
+    # Deleting an empty word at the end stands for deleting nothing more. It adds to no hash.
+    is_end = F.col("word") == ""
     words = (
         reduce(DataFrame.union, levels)
         .repartition("place", "gaps")
@@ -194,9 +195,9 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
             "place",
             gaps,
             position,
-            (F.col("word") == "").alias("is_end"),
+            is_end.alias("is_end"),
             F.xxhash64("word", position).alias("in_place"),
-            F.xxhash64("word", position - 1).alias("moved"),
+            F.when(is_end, 0).otherwise(F.xxhash64("word", position - 1)).alias("moved"),
         )
     )
     line = Window.partitionBy("place", "gaps").orderBy("position")
