@@ -4,13 +4,20 @@ WITH texts AS (
     FROM documents
 ),
 windows AS (
-    SELECT doc_id, first, words[first:first + 4] AS content
-    FROM texts, unnest(range(1, len(words) - 3)) AS starts(first)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1
+    SELECT doc_id, first,
+           word || ' ' || lead(word, 1) OVER own || ' ' || lead(word, 2) OVER own
+                || ' ' || lead(word, 3) OVER own || ' ' || lead(word, 4) OVER own AS content
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS first FROM texts)
+    WINDOW own AS (PARTITION BY doc_id ORDER BY first)
+),
+repeated_windows AS (
+    SELECT doc_id, first
+    FROM windows
+    QUALIFY count(content) OVER (PARTITION BY doc_id, content) > 1
 ),
 repeats AS (
     SELECT doc_id, count(DISTINCT first + step) AS covered
-    FROM windows, range(5) AS steps(step)
+    FROM repeated_windows, range(5) AS steps(step)
     GROUP BY doc_id
 ),
 worded_lines AS (

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -44,6 +45,13 @@ def table(
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(declared)), declared)
 
 
+def write_corpus(spark: SparkSession, folder: Path, **tables: Sequence[tuple]) -> str:
+    """Write the corpus tables of a data folder. Those that aren't given are empty."""
+    for name, schema in CORPUS_SCHEMAS.items():
+        table(spark, tables.get(name, []), schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """The rows with extra columns named like working columns and like the given outputs."""
     return rows.withColumns(dict.fromkeys((*WORKING_NAMES, *names), F.lit("mine")))
