@@ -1,5 +1,6 @@
 """Token ids of texts, from a vocabulary file of the ``tokenizers`` library."""
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -7,9 +8,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from starsift.llm.batches import slice_ranges
+from starsift.llm.batches import as_lists, slice_ranges
 
-MAX_REMEMBERED_BYTES = 64 << 20
+MAX_REMEMBERED_BYTES = 32 << 20
+
+_WORDS_PER_TEXT = 200
+_MARK = "\x7f"
 
 # Words and gaps of all kinds, to tell whether a tokenizer sees anything of the white space.
 _PROBE = " It's  3.14,\tisn 't\r\nİT ?\v12 34\f(ΟΔΟΣ) e ́x 漢字 a-b !! \n\n"
@@ -23,12 +27,15 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, and threads beyond it would only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.largest_id = max(self.tokenizer.get_vocab().values())
         self._words = pa.array([], pa.string())
         self._word_ids = self._encode_each(self._words)
+        self._mark_ids = self._encode_each(pa.array([_MARK])).values.to_numpy()
         whole = self._encode_each(pa.array([_PROBE])).values
         self.by_words = whole == self._encode_each(pa.array(_PROBE.split())).values
 
@@ -44,13 +51,27 @@ class Encoder:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_each(numbered.dictionary[known:])])
+        word_ids = pa.concat_arrays([self._word_ids, self._encode_new(numbered.dictionary[known:])])
         # Frequent words are met early, so the first half is the one worth keeping.
         full = numbered.dictionary.nbytes + word_ids.nbytes > MAX_REMEMBERED_BYTES
         kept = len(word_ids) // 2 if full else len(word_ids)
         self._words, self._word_ids = numbered.dictionary[:kept], word_ids[:kept]
         return word_ids.take(numbered.indices[known:])
 
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word, from texts of many words that are each followed by a mark.
+
+        A text costs the tokenizer more than a word does. Words that hold the mark themselves
+        show in the number of marks, and then each word is a text of its own after all.
+        """
+        marked = pc.binary_join_element_wise(words, _MARK, " ")
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_TEXT), len(words))
+        ids = self._encode_each(pc.binary_join(as_lists(marked, bounds), " ")).values.to_numpy()
+        marks = np.flatnonzero(np.isin(ids, self._mark_ids))
+        if len(marks) != len(words):
+            return self._encode_each(words)
+        return as_lists(np.delete(ids, marks), np.append(0, marks - np.arange(len(marks))))
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.uint32()))]
         for rows in slice_ranges(texts):

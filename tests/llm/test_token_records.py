@@ -63,8 +63,8 @@ def test_remembered_words_give_the_tokenizers_ids(name, monkeypatch):
     monkeypatch.setattr(encoding, "MAX_REMEMBERED_BYTES", 10_000)
     encoder, rng = encoding.Encoder(Tokenizer.from_file(vocabulary(name)).to_str()), random.Random(0)
     assert encoder.by_words == (name == queries.TOKENIZER_FILE)
-    for _ in range(3):
-        texts = ["".join(rng.choices(PIECES, k=rng.randrange(30))) for _ in range(500)]
+    for pieces in (PIECES, [*PIECES, "\x7f"], PIECES, [""], [""]):
+        texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(500)]
         ids, bounds = encoder.encode(pa.array(texts))
         assert [[*own, END] for own in np.split(ids, bounds[1:-1])] == ids_of(texts, name)
 
