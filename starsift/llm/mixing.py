@@ -36,7 +36,7 @@ MAX_SOURCES = 100_000
 
 # NumPy draws from urns of less than a billion items.
 _MAX_BLOCKS = 900_000_000
-_WORDS_PER_BUCKET = 1 << 17
+_WORDS_PER_BUCKET = 1 << 13
 _MAX_BUCKET_BITS = 16
 
 Source = str | None
