@@ -12,17 +12,22 @@ from pyspark.sql.types import StructType
 
 from starsift.sources.storage import is_local
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 # Text is worked on in slices of about this size, whose arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 19
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def expose_package(spark: SparkSession) -> None:
-    """Let the Python workers of a local session import this package from where it lies.
+def prepare_workers(spark: SparkSession) -> None:
+    """Set a session up for sending documents to Python workers.
 
-    On a cluster the package is installed on the executors or passed with ``--py-files``.
+    Batches are kept small unless the session has chosen their size itself. Spark's default is
+    64 MB, of which each task holds several copies outside the heap. Workers of a local session
+    import this package from where it lies; on a cluster it is installed or in ``--py-files``.
     """
+    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
     if is_local(spark):
         environment = spark.sparkContext.environment
         folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), Path(__file__).parents[2]]
@@ -33,7 +38,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Batches], added: str, passed: Iterable[str] = ()
 ) -> DataFrame:
     """``mapInArrow`` that returns the ``passed`` columns of ``rows`` and the ``added`` ones."""
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = [*(rows.schema[name] for name in passed), *StructType.fromDDL(added)]
     return rows.mapInArrow(work, StructType(fields))
 
@@ -54,6 +59,8 @@ def text_slices(batches: Batches, max_bytes: int = SLICE_BYTES) -> Batches:
     for batch in batches:
         for rows in slice_ranges(batch["text"], max_bytes):
             yield batch[rows]
+        # A worker outlives its tasks, and Arrow would keep for good whatever it once needed.
+        pa.default_memory_pool().release_unused()
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from starsift.llm.batches import as_lists, slice_ranges
 
-MAX_REMEMBERED_BYTES = 32 << 20
+MAX_REMEMBERED_BYTES = 16 << 20
 
 _WORDS_PER_TEXT = 200
 _MARK = "\x7f"

@@ -17,8 +17,8 @@ from starsift.execution import spread
 from starsift.llm.batches import (
     Batches,
     bounds_of,
-    expose_package,
     map_batches,
+    prepare_workers,
     ranges,
     run_sums,
     slice_ranges,
@@ -69,7 +69,7 @@ def identify_languages(docs: DataFrame, profiles: Profiles, text_col: str = "tex
     A null text, a text without letters, and any text if there is no profile, get ``und`` and 0.
     Every row is judged alone and nothing is shuffled. Columns with the two names are replaced.
     """
-    expose_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     matcher = _ProfileMatcher(profiles)
 
     @F.arrow_udf("lang_pred string, score double")

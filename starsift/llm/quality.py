@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starsift.execution import spread
 from starsift.functions.columns import computed_once, record
 from starsift.functions.text import lower_case
-from starsift.llm.batches import expose_package, run_sums, slice_ranges
+from starsift.llm.batches import prepare_workers, run_sums, slice_ranges
 from starsift.llm.frames import (
     attach,
     count_words,
@@ -58,7 +58,7 @@ def measure_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     - ``n_dup_lines``: lines with a word that equal an earlier line.
     - ``n_repeat_words``: words within a run of five that the text has more than once.
     """
-    expose_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf(", ".join(f"{name} long" for name in MEASURES))
     def measured(texts: pa.Array) -> pa.Array:
