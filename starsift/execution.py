@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.sources.storage import checkpointed, row_groups
+from starsift.sources.storage import Materialize, checkpointed, row_groups
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -37,12 +37,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if busy > cores / 2 else rows.repartition(cores)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
+def broadcast_if_small(
+    rows: DataFrame, max_rows: int, store: Materialize = checkpointed
+) -> DataFrame:
     """``rows`` as one side of a join, marked for broadcast if there are at most ``max_rows``.
 
     Adaptive execution would learn the size too, but only after shuffling the other side.
     """
-    stored = checkpointed(rows)
+    stored = store(rows)
     size = stored.count()
     if size == 0:
         # A side that is known to be empty lets Catalyst drop the join altogether.

@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from starsift.execution import broadcast_if_small
 from starsift.functions.columns import computed_once
 from starsift.functions.fields import record_fault, typed_fields
+from starsift.functions.text import occurrences
+from starsift.sources.storage import Materialize, checkpointed
 from starsift.sources.tables import REVIEW_SCHEMA
 
 HEADER_LINE = 1
 LINES_PER_CHUNK = 5_000
 # Facts about chunks, never their text, are broadcast for up to this many of them.
 MAX_BROADCAST_CHUNKS = 500_000
+# A task holds several copies of a record that it parses.
+MAX_RECORD_BYTES = 256 * 2**20
 
 # Possessive quantifiers keep the regex engine from recursing on long texts.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -25,6 +29,7 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^\t\n]*+'
 _AT_QUOTE = rf'(?<=[^\t\n])"|"{_QUOTED_TEXT}"'
 _RECORD = rf'(?:[^"\n]++|{_AT_QUOTE})*+\n'
 _ALL_CLOSED = rf'\A(?:[^"]++|{_AT_QUOTE})*+\z'
+_ENCLOSED = rf'(?<![^\t])"{_QUOTED_TEXT}"?'
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -58,7 +63,7 @@ def chunk_lines(lines: DataFrame, chunk: Column) -> DataFrame:
     return lines.groupBy("file_id", chunk.alias("chunk")).agg(text.alias("text"))
 
 
-def quoted_reviews(chunks: DataFrame) -> DataFrame:
+def quoted_reviews(chunks: DataFrame, store: Materialize = checkpointed) -> DataFrame:
     """One typed review per well-formed record of the quoted dialect, after its ``file_id``.
 
     A field that opens with a quote runs to the next undoubled one, and doubled quotes inside give
@@ -68,20 +73,60 @@ def quoted_reviews(chunks: DataFrame) -> DataFrame:
     Spark's multi-line CSV source gives each file to a single task. Here a file comes as rows of
     ``file_id``, ``chunk`` and ``text``, where ``chunk`` orders the texts and each ends a line.
     A first job finds the few places where a record crosses from one chunk into the next. Only
-    those records are shuffled. ``chunks`` is read repeatedly and must be the same each time.
+    those records are shuffled, and only if they have the right number of fields, so what a stray
+    quote swallows is never put together. ``chunks`` is read repeatedly and must be the same each
+    time. ``store`` keeps the facts about the crossings.
+
+    No record is dropped for its length. One of over ``MAX_RECORD_BYTES`` fails the job with its
+    file and position.
     """
-    seams = broadcast_if_small(_seams(chunks), MAX_BROADCAST_CHUNKS)
+    records = _whole_records(chunks, store)
+    return _typed_reviews(records, _quoted_fields(F.col("piece")), "file_id")
+
+
+def located_reviews(chunks: DataFrame, store: Materialize = checkpointed) -> DataFrame:
+    """``quoted_reviews`` with each record's ``line_no`` and ``last_line_no``.
+
+    ``chunk`` must be the number of a chunk's first line.
+    """
+    line_no = F.col("chunk") + F.col("position")
+    lines = {"line_no": line_no, "last_line_no": line_no + occurrences("piece", "\n") - 1}
+    records = _whole_records(chunks, store).withColumns(lines)
+    return _typed_reviews(records, _quoted_fields(F.col("piece")), "file_id", *lines)
+
+
+def _whole_records(chunks: DataFrame, store: Materialize) -> DataFrame:
+    """Each record's text as ``piece``, with the ``chunk`` and the ``position`` where it starts."""
+    crossing = ["file_id", "crossing"]
+    seams = broadcast_if_small(_seams(chunks), MAX_BROADCAST_CHUNKS, store)
     pieces = _cut_at_record_ends(chunks.join(seams, ["file_id", "chunk"], "left"))
+    within = pieces.where(F.isnull("crossing")).select("file_id", "chunk", "position", "piece")
+    if seams.isEmpty():
+        return within
+
     at_seams = _cut_at_record_ends(chunks.join(seams, ["file_id", "chunk"]))
+    closed = at_seams.where(F.col("crossing") < F.col("closed_crossings"))
+    start = F.min(F.struct("chunk", "position")).alias("start")
+    too_large = F.format_string(
+        "File %d has a record of %d bytes at %s; it may have a stray quote",
+        "file_id",
+        "bytes",
+        F.to_json("start"),
+    )
+    is_held = F.when(F.col("bytes") <= MAX_RECORD_BYTES, True).otherwise(F.raise_error(too_large))
+    fitting = (
+        closed.groupBy(crossing)
+        .agg(F.sum("tabs").alias("tabs"), F.sum(F.octet_length("piece")).alias("bytes"), start)
+        .where(F.when(F.col("tabs") == len(REVIEW_SCHEMA) - 1, is_held))
+        .select(crossing)
+    )
     in_order = F.sort_array(F.collect_list(F.struct("chunk", "piece")))["piece"]
-    crossing = (
-        at_seams.where(F.col("crossing") < F.col("closed_crossings"))
-        .groupBy("file_id", "crossing")
-        .agg(F.array_join(in_order, "").alias("piece"))
+    return within.unionByName(
+        closed.join(broadcast_if_small(fitting, MAX_BROADCAST_CHUNKS, store), crossing, "semi")
+        .groupBy(crossing)
+        .agg(start, F.array_join(in_order, "").alias("piece"))
+        .select("file_id", "start.*", "piece")
     )
-    within = pieces.where(F.col("crossing").isNull())
-    records = within.select("file_id", "piece").unionByName(crossing.select("file_id", "piece"))
-    return _typed_reviews(records, _quoted_fields(F.col("piece")), "file_id")
 
 
 def _seams(chunks: DataFrame) -> DataFrame:
@@ -141,22 +186,34 @@ def _outline(text: Column) -> Column:
 
 
 def _cut_at_record_ends(chunks: DataFrame) -> DataFrame:
-    """One row per ``piece``: a whole record, or part of the crossing record ``crossing``."""
+    """One row per ``piece``: a whole record, or part of the crossing record ``crossing``.
+
+    ``position`` counts the chunk's lines before the piece, and ``tabs`` its tabs between fields.
+    """
+
+    def one_entry_per_line(piece: Column) -> Column:
+        further_lines = F.array_repeat(F.lit(None).cast("string"), occurrences(piece, "\n") - 1)
+        return F.concat(F.array(piece), further_lines)
+
     text, incoming = F.col("text"), F.col("incoming")
     as_it_begins = F.when(incoming.isNull(), text).otherwise(_reopened(text))
     pieces = F.regexp_extract_all(as_it_begins, F.lit(f"(?s){_RECORD}|.+"), 0)
+    by_line = F.flatten(F.transform(pieces, one_entry_per_line))
     position, piece = F.col("position"), F.col("piece")
     continues = (position == 0) & incoming.isNotNull()
-    is_last = position == F.col("piece_count") - 1
+    is_last = position + occurrences(piece, "\n") == F.col("line_count")
+    leaves_open = F.isnotnull("outgoing") & is_last
     return (
-        chunks.withColumn("pieces", computed_once(pieces))
-        .withColumn("piece_count", F.size("pieces"))
-        .select("*", F.posexplode("pieces").alias("position", "piece"))
+        chunks.withColumn("line_count", occurrences(text, "\n"))
+        .select("*", F.posexplode(by_line).alias("position", "piece"))
+        .where(piece.isNotNull())
         .select(
             "file_id",
             "chunk",
+            position,
             "closed_crossings",
-            F.when(continues, incoming).when(is_last, F.col("outgoing")).alias("crossing"),
+            F.when(continues, incoming).when(leaves_open, F.col("outgoing")).alias("crossing"),
+            occurrences(F.regexp_replace(piece, _ENCLOSED, ""), "\t").alias("tabs"),
             F.when(continues, F.substr(piece, F.lit(2))).otherwise(piece).alias("piece"),
         )
     )

@@ -1,36 +1,43 @@
 """Folders of tab-separated review files.
 
-Two layouts are read, and may be mixed in one folder:
+Two layouts are read:
 
-* Plain files, compressed or not, with Unix or Windows line ends. Their ``file_id`` is a hash of
-  their path. Their header fails the type checks, and is dropped like any malformed record.
-* Files written by ``write_review_files``. Each is a folder ``file_id=N`` of consecutive parts, so
-  that many tasks can write one large file. Part 0 is the header, which is skipped.
+* Plain files whose names match one of the ``patterns``, that lie directly in the folder and don't
+  start with ``_`` or ``.``. They are numbered from 1 in delivery order: by modification time, then
+  by path. A byte order mark at the start and a carriage return at the end of a line are dropped.
+* Files written by ``write_review_files``, at any depth. Each is a folder ``file_id=N`` of
+  consecutive parts, so that many tasks can write one large file.
+
+The first line of a file is its header, whatever it holds. Files of all sizes take the same path:
+each scan task joins its own lines into chunks, so no text is shuffled to be parsed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starsift.execution import broadcast_if_small
 from starsift.functions.columns import record
-from starsift.functions.text import occurrences
 from starsift.sources.records import (
     HEADER_LINE,
-    LINES_PER_CHUNK,
     MAX_BROADCAST_CHUNKS,
-    chunk_lines,
     quoted_reviews,
     unquoted_reviews,
 )
-from starsift.sources.storage import checkpointed, matching_paths, replacing
+from starsift.sources.storage import checkpointed, list_entries, matching_paths, replacing
+from starsift.sources.tables import small_table
 
+FILE_PATTERNS = ("*.tsv", "*.tsv.gz", "*.tsv.bz2")
 LINES_PER_PART = 50_000
-# Uncompressed files up to this size are parsed in one piece.
-WHOLE_FILE_BYTES = 32 * 2**20
+CHUNK_BYTES = 2**20
 
-_PATH = "_metadata.file_path"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_review_files(
@@ -44,131 +51,174 @@ def write_review_files(
     The columns in ``subfolders`` group whole files, for instance by delivery.
     """
     layout = [*subfolders, "file_id", "file_part"]
+    number, text = F.col("line_no") - HEADER_LINE, F.col("line_text")
+    # Reading drops the mark that a part starts with, so a line's own needs another in front.
+    starts_part = (number == 0) | ((number - 1) % lines_per_part == 0)
+    mark = F.when(starts_part & text.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
     parts = (
-        lines.withColumn("file_part", F.ceil((F.col("line_no") - HEADER_LINE) / lines_per_part))
+        lines.withColumn("file_part", F.ceil(number / lines_per_part))
         .repartition("file_id", "file_part")
         .sortWithinPartitions(*layout, "line_no")
-        .select(*layout, "line_text")
+        .select(*layout, F.concat_ws("", mark, text).alias("line_text"))
     )
     replacing(parts, folder, layout).save(format="text", maxRecordsPerFile=0)
 
 
-def require_review_files(spark: SparkSession, path: str) -> None:
+def require_review_files(
+    spark: SparkSession, path: str, patterns: Sequence[str] = FILE_PATTERNS
+) -> None:
     """Raise ``FileNotFoundError`` unless the path holds at least one line, if only a header."""
-    if not matching_paths(spark, path) or _scan(spark, path).isEmpty():
+    if not matching_paths(spark, path) or scan_lines(spark, spark.read, path, patterns).isEmpty():
         raise FileNotFoundError(f"No review files at {path}")
 
 
-def read_reviews(spark: SparkSession, path: str) -> DataFrame:
+def plain_files(
+    spark: SparkSession, path: str, patterns: Sequence[str] = FILE_PATTERNS
+) -> list[dict]:
+    """The ``file_id``, ``file_name`` and ``path`` of each plain review file, empty ones too."""
+    delivered = sorted(
+        entry
+        for entry in (*list_entries(spark, path), *list_entries(spark, f"{path}/*"))
+        if entry.is_file
+        and not entry.name.startswith(("_", "."))
+        and any(fnmatchcase(entry.name, pattern) for pattern in patterns)
+    )
+    return [
+        {"file_id": number, "file_name": entry.name, "path": entry.path}
+        for number, entry in enumerate(delivered, start=1)
+    ]
+
+
+def read_reviews(
+    spark: SparkSession, path: str, patterns: Sequence[str] = FILE_PATTERNS
+) -> DataFrame:
     """Read a file, folder or glob with the review schema, honouring quotes.
 
     Malformed records are dropped, whichever columns are used later.
     """
-    return quoted_reviews(_read_chunks(spark, path, wanted=~_is_header_part()))
+    # The splits of a scan may change as executors come and go, and the chunks with them.
+    return quoted_reviews(checkpointed(_read_chunks(spark, path, patterns).where("NOT is_header")))
 
 
-def read_reviews_unquoted(spark: SparkSession, path: str) -> DataFrame:
+def read_reviews_unquoted(
+    spark: SparkSession, path: str, patterns: Sequence[str] = FILE_PATTERNS
+) -> DataFrame:
     """Read one record per line, so that a stray quote swallows nothing. Needs no shuffle."""
-    lines = _scan(spark, path, lineSep="\n").where(~_is_header_part())
-    return unquoted_reviews(_locate(lines), "file_id")
+    chunks = _read_chunks(spark, path, patterns).where("NOT is_header")
+    lines = chunks.select("file_id", F.explode(F.split("text", "\n")).alias("line_text"))
+    return unquoted_reviews(lines, "file_id")
 
 
-def read_review_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The reverse of ``write_review_files``: each line with its file's id and path, and its number.
+def read_review_lines(
+    spark: SparkSession, path: str, patterns: Sequence[str] = FILE_PATTERNS
+) -> DataFrame:
+    """The reverse of ``write_review_files``: each numbered line with its file's id and name."""
+    return lines_of(read_numbered_chunks(spark, path, patterns))
 
-    Chunks are counted first, so every task knows where its own lines begin.
-    """
-    chunks = _read_chunks(spark, path, wanted=F.lit(True))
-    size = F.col("size")
-    earlier = F.sum(size).over(Window.partitionBy("file_id").orderBy("chunk")) - size
-    places = (
-        chunks.select("file_id", "chunk", occurrences("text", "\n").alias("size"))
-        .withColumn("earlier", earlier)
-        .join(_file_paths(spark, path), "file_id")
-    )
-    numbered = chunks.join(broadcast_if_small(places, MAX_BROADCAST_CHUNKS), ["file_id", "chunk"])
-    line_no = (F.col("earlier") + F.col("position") + 1).alias("line_no")
-    return (
-        numbered.select("*", F.posexplode(F.split("text", "\n")).alias("position", "line_text"))
-        .where(F.col("position") < size)
-        .select("file_id", line_no, "file_name", "line_text")
-    )
 
+def read_numbered_chunks(
+    spark: SparkSession, path: str, patterns: Sequence[str] = FILE_PATTERNS
+) -> DataFrame:
+    """Whole files as chunks of ``size`` lines, where ``chunk`` is the number of the first."""
+    chunks = checkpointed(_read_chunks(spark, path, patterns))
+    earlier = F.sum("size").over(Window.partitionBy("file_id").orderBy("chunk")) - F.col("size")
+    places = chunks.select("file_id", "chunk", earlier.alias("earlier"))
+    numbered = chunks.join(broadcast_if_small(places, MAX_BROADCAST_CHUNKS), ["file_id", "chunk"])
+    first_line = (F.col("earlier") + 1).alias("chunk")
+    return numbered.select("file_id", "file_name", first_line, "size", "text")
 
-def stream_review_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the lines of files as they are moved into a folder, for ``chunk_scanned_lines``.
 
-    A batch takes all new files, because a limit could separate the parts of one.
-    """
-    lines = spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return _locate(lines.where(~_is_header_part()))
+def lines_of(numbered_chunks: DataFrame) -> DataFrame:
+    """One row for each line of the result of ``read_numbered_chunks``."""
+    each_line = F.posexplode(F.split("text", "\n")).alias("position", "line_text")
+    line_no = (F.col("chunk") + F.col("position")).alias("line_no")
+    lines = numbered_chunks.select("*", each_line).where(F.col("position") < F.col("size"))
+    return lines.select("file_id", line_no, "file_name", "line_text")
 
 
-def chunk_scanned_lines(lines: DataFrame) -> DataFrame:
-    """Chunks for ``quoted_reviews``, from lines that are still in the order of their scan."""
-    numbered = lines.withColumn("line_no", F.monotonically_increasing_id())
-    return chunk_lines(numbered, _chunk(F.expr(f"line_no div {LINES_PER_CHUNK}")))
+def scan_lines(
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    patterns: Sequence[str] = FILE_PATTERNS,
+) -> DataFrame:
+    """The lines of the review files, as a table or a stream, for ``chunk_scanned_lines``."""
+    names = f"{{{','.join([*patterns, 'part-*.txt'])}}}"
+    scan = reader.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
+    uri, roots = F.col("_metadata.file_path"), [entry.path for entry in list_entries(spark, path)]
+    folder = F.regexp_replace(_path(uri), r"(?<=.)/[^/]*\z|(?<=\A/)[^/]*\z", "")
+    wanted = scan.where(_is_part(uri) | _path(uri).isin(roots) | folder.isin(roots))
+    return wanted.select(uri, "_metadata.file_block_start", "value").toDF("uri", "offset", "line")
 
 
-def _read_chunks(spark: SparkSession, path: str, wanted: Column) -> DataFrame:
-    """The ``wanted`` files as chunks. A small file is one chunk as it stands.
+def chunk_scanned_lines(lines: DataFrame, files: Sequence[dict]) -> DataFrame:
+    """Chunks for ``quoted_reviews``, from lines in the order of their scan and ``plain_files``.
 
-    Other files are cut along the splits of their scan. Those may differ from one scan to the next
-    as executors come and go, so such chunks are checkpointed.
+    The header of a file is a chunk of its own, marked by ``is_header``.
+    """
+    uri, text = F.col("uri"), F.col("text")
+    listed = small_table(lines.sparkSession, files, "file_id bigint, file_name string, path string")
+    if len(files) <= MAX_BROADCAST_CHUNKS:
+        listed = F.broadcast(listed) if files else listed.limit(0)
+    part = F.zeroifnull(_number_in_path(uri, "file_part"))
+    may_be_windows = ~_is_part(uri) & text.contains("\r")
+    unix_text = F.when(may_be_windows, F.replace(text, F.lit("\r\n"), F.lit("\n"))).otherwise(text)
+    chunks = _joined_lines(lines, CHUNK_BYTES).join(listed, _path(uri) == F.col("path"), "left")
+    return chunks.select(
+        F.coalesce(_number_in_path(uri, "file_id"), "file_id").alias("file_id"),
+        F.coalesce("file_name", F.substring_index(uri, "/file_part=", 1)).alias("file_name"),
+        record(part=part, offset="offset", number="number").alias("chunk"),
+        (F.greatest(part, "offset", "number") == 0).alias("is_header"),
+        "size",
+        unix_text.alias("text"),
+    ).where(F.isnotnull("file_id"))
+
+
+def _read_chunks(spark: SparkSession, path: str, patterns: Sequence[str]) -> DataFrame:
+    lines = scan_lines(spark, spark.read, path, patterns)
+    return chunk_scanned_lines(lines, plain_files(spark, path, patterns))
+
+
+def _joined_lines(lines: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The lines of each split as texts of about ``chunk_bytes``, the first one alone.
+
+    ``number`` counts the lines of the split before a text. An aggregation would shuffle the lines
+    to bring together what already is together.
     """
-    is_uncompressed = F.col(_PATH).endswith(".tsv") | F.col(_PATH).endswith(".txt")
-    is_small = is_uncompressed & (F.col("_metadata.file_size") <= WHOLE_FILE_BYTES)
-    small = _locate(_scan(spark, path, wholetext=True).where(wanted & is_small))
-    large = _locate(_scan(spark, path, lineSep="\n").where(wanted & ~is_small))
-
-    text, newline = F.col("line_text"), F.lit("\n")
-    terminated = F.when(text.endswith(newline), text).otherwise(F.concat(text, newline))
-    chunks = small.select("file_id", _chunk(F.lit(0)), terminated.alias("text"))
-    if large.isEmpty():
-        return chunks
-    return chunks.unionByName(checkpointed(chunk_scanned_lines(large)))
-
-
-def _scan(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
-    return spark.read.text(path, recursiveFileLookup=True, **options)
-
-
-def _file_paths(spark: SparkSession, path: str) -> DataFrame:
-    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    name = F.substring_index(_PATH, "/file_part=", 1).alias("file_name")
-    return listing.select(_file_id(), name).dropDuplicates(["file_id"])
-
-
-def _locate(scan: DataFrame) -> DataFrame:
-    """Say where each text lies: in which file and part, and at which offset its split starts."""
-    text = F.col("value")
-    may_be_windows = ~_is_part() & text.contains("\r")
-    text = F.when(may_be_windows, F.regexp_replace(text, r"\r(?=\n|\z)", "")).otherwise(text)
-    return scan.select(
-        _file_id(),
-        F.zeroifnull(_number_in_path("file_part")).alias("file_part"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        text.alias("line_text"),
-    )
-
-
-def _chunk(number_in_split: Column) -> Column:
-    return record(part="file_part", offset="offset", number=number_in_split).alias("chunk")
 
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[tuple[str, int], int] = {}
+        for batch in filter(len, batches):
+            runs = (pc.run_end_encode(batch[key]) for key in ("uri", "offset"))
+            ends = np.union1d(*(run.run_ends for run in runs))
+            for first, end in zip([0, *ends], ends):
+                split = batch["uri"][first].as_py(), batch["offset"][first].as_py()
+                ended = pc.binary_join_element_wise(batch["line"][first:end], "", "\n")
+                filled = np.cumsum(pc.binary_length(ended).to_numpy()) // chunk_bytes
+                bounds = np.unique([0, 1, *np.flatnonzero(np.diff(filled)) + 1, len(ended)])
+                texts = pc.binary_join(pa.ListArray.from_arrays(bounds, ended), "")
+                numbers = seen.get(split, 0) + bounds
+                seen[split] = numbers[-1]
+                place = [pa.repeat(value, len(texts)) for value in split]
+                yield pa.record_batch(
+                    [*place, numbers[:-1], np.diff(bounds), texts],
+                    ["uri", "offset", "number", "size", "text"],
+                )
 
-def _file_id() -> Column:
-    return F.coalesce(_number_in_path("file_id"), F.xxhash64(_PATH)).alias("file_id")
+    return lines.mapInArrow(join, "uri string, offset long, number long, size long, text string")
 
 
-def _is_part() -> Column:
-    return F.col(_PATH).contains("/file_part=")
+def _path(uri: Column) -> Column:
+    """The path of a file as ``list_entries`` spells it."""
+    escaped = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
-def _is_header_part() -> Column:
-    return F.col(_PATH).contains("/file_part=0/")
+def _is_part(uri: Column) -> Column:
+    return uri.contains("/file_part=")
 
 
-def _number_in_path(name: str) -> Column:
+def _number_in_path(uri: Column, name: str) -> Column:
     """The number that the path of a part gives ``name``; null for a plain file."""
-    number = F.substring_index(F.substring_index(_PATH, f"/{name}=", -1), "/", 1)
-    return F.when(_is_part(), number.try_cast("bigint"))
+    number = F.substring_index(F.substring_index(uri, f"/{name}=", -1), "/", 1)
+    return F.when(_is_part(uri), number.try_cast("bigint"))

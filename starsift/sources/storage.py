@@ -3,7 +3,9 @@
 import re
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from datetime import datetime
+from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -13,8 +15,23 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Materialize = Callable[[DataFrame], DataFrame]
 
-# What Spark puts into an output folder: markers, part files, partitions and the parts of a model.
-_OUTPUT_ENTRY = re.compile(r"[_.].*|part-.*|.+=.*|metadata|stages")
+_VERSION_MARKER = "_version-"
+# What an output folder holds: part files, markers and their checksums, and as subfolders
+# partitions, the parts of a model, and the staging areas of a write that was stopped.
+_OUTPUT_FILE = re.compile(rf"part-\d.*|_SUCCESS|_pending|{_VERSION_MARKER}\d+|\..+\.crc")
+_OUTPUT_FOLDER = re.compile(r"\w+=.*|metadata|stages|release-\d+|_temporary|\.spark-staging-.*")
+
+
+class Entry(NamedTuple):
+    """A file or folder. Entries sort by modification time and then by path."""
+
+    modified_millis: int
+    path: str
+    is_file: bool
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
@@ -23,11 +40,11 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
     Overwriting empties a folder, so a mistyped argument must not get that far.
     """
     file_system, target = _hadoop_path(spark, path)
-    if not file_system.exists(target) or matching_paths(spark, f"{path}/_SUCCESS"):
+    if not file_system.exists(target):
         return
     for entry in file_system.listStatus(target):
         name = entry.getPath().getName()
-        if not _OUTPUT_ENTRY.fullmatch(name):
+        if not (_OUTPUT_FILE if entry.isFile() else _OUTPUT_FOLDER).fullmatch(name):
             raise FileExistsError(f"Not replacing {path}, as {name} is not earlier output")
 
 
@@ -51,6 +68,15 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def list_entries(spark: SparkSession, pattern: str) -> list[Entry]:
+    """What matches a path or a glob, with paths that leave out the file system."""
+    file_system, path = _hadoop_path(spark, pattern)
+    return [
+        Entry(status.getModificationTime(), status.getPath().toUri().getPath(), status.isFile())
+        for status in file_system.globStatus(path) or ()
+    ]
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """``path`` with its file system spelt out, so that it means the same on every machine."""
     file_system, target = _hadoop_path(spark, path)
@@ -70,6 +96,36 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(marker)
 
 
+def touch(spark: SparkSession, path: str, modified: datetime) -> None:
+    """Set a file's modification time, creating it empty if there is none."""
+    file_system, file = _hadoop_path(spark, path)
+    file_system.createNewFile(file)
+    file_system.setTimes(file, round(1000 * modified.timestamp()), -1)
+
+
+def mark_version(spark: SparkSession, folder: str, version: int, note: str = "") -> str:
+    """Declare a folder complete, by a marker that appears whole or not at all; return its path."""
+    pending, marker = f"{folder}/_pending", f"{folder}/{_VERSION_MARKER}{version}"
+    file_system, file = _hadoop_path(spark, pending)
+    with closing(file_system.create(file)) as stream:
+        stream.write(note.encode())
+    move(spark, pending, marker)
+    return marker
+
+
+def version_markers(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The markers of ``mark_version`` in the subfolders of a folder, by version."""
+    markers = matching_paths(spark, f"{folder}/*/{_VERSION_MARKER}*")
+    return {int(marker.rpartition("-")[2]): marker for marker in markers}
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, file = _hadoop_path(spark, path)
+    with closing(file_system.open(file)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that doesn't exist yet."""
     file_system, target_path = _hadoop_path(spark, target)

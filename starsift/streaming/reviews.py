@@ -9,9 +9,9 @@ from starsift.models.scoring import score_three_class
 from starsift.operators.outcomes import matches_rating
 from starsift.operators.prepare import prepare_reviews
 from starsift.sources.records import quoted_reviews
-from starsift.sources.review_files import chunk_scanned_lines, stream_review_lines
+from starsift.sources.review_files import chunk_scanned_lines, plain_files, scan_lines
 from starsift.sources.saved_models import load_model
-from starsift.sources.storage import matching_paths, write_table
+from starsift.sources.storage import matching_paths, scratch_tables, write_table
 from starsift.sources.tables import REVIEW_SCHEMA
 from starsift.streaming.control import StreamTarget, keep_current
 
@@ -20,17 +20,20 @@ def start_file_preparation(spark: SparkSession, inbox: str, target: StreamTarget
     """Append the prepared reviews of each new file in ``inbox`` to the table at ``target.table``.
 
     Each batch has its own partition, which a repeat of the batch replaces, so a file counts once.
+    A batch takes all new files, because a limit could separate the parts of one.
     """
 
     def append(lines: DataFrame, batch_id: int) -> None:
-        chunks = chunk_scanned_lines(lines).persist()
+        chunks = chunk_scanned_lines(lines, plain_files(spark, inbox)).persist()
         try:
-            prepared = prepare_reviews(quoted_reviews(chunks), "file_id")
-            write_table(prepared, f"{target.table}/batch={batch_id}")
+            with scratch_tables(spark) as materialize:
+                reviews = quoted_reviews(chunks.where("NOT is_header"), materialize)
+                write_table(prepare_reviews(reviews, "file_id"), f"{target.table}/batch={batch_id}")
         finally:
             chunks.unpersist()
 
-    return target.start(spark, stream_review_lines(spark, inbox).writeStream.foreachBatch(append))
+    arriving = scan_lines(spark, spark.readStream, inbox)
+    return target.start(spark, arriving.writeStream.foreachBatch(append))
 
 
 def read_prepared_reviews(spark: SparkSession, target: StreamTarget) -> DataFrame:
