@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.deliveries import latest_reviews, untouched_reviews
+from starsift.operators.deliveries import files_with_edits, latest_reviews, untouched_reviews
 from starsift.sources.records import data_lines, malformed_lines
 from starsift.sources.review_files import read_reviews, require_review_files
 from starsift.sources.storage import scratch_tables, write_table
@@ -36,8 +36,16 @@ def merge_delivery(store: VersionedTable, lines: DataFrame) -> DataFrame:
 
     Other stored rows stay as they are. The job can be rerun at any time with the same outcome.
     """
-    if not store.exists():
-        return store.replace(latest_reviews(lines))
     with scratch_tables(store.spark) as materialize:
-        delivered = materialize(latest_reviews(lines))
-        return store.replace(untouched_reviews(store.read(), delivered).unionByName(delivered))
+        return merge_reviews(store, materialize(latest_reviews(lines)))
+
+
+def merge_reviews(store: VersionedTable, delivered: DataFrame) -> DataFrame:
+    """Upsert one record per review id. Only the stored files that hold such an id are rewritten."""
+    if not store.exists():
+        return store.replace(delivered)
+    stored = store.read()
+    stale = files_with_edits(stored, delivered)
+    in_stale_files = stored.where(F.col("_metadata.file_name").isin(stale))
+    neighbours = untouched_reviews(in_stale_files, delivered)
+    return store.replace(neighbours.unionByName(delivered), stale)

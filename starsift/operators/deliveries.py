@@ -50,7 +50,11 @@ def latest_reviews(lines: DataFrame) -> DataFrame:
 
     Lines are read in the unquoted dialect. A higher file id wins, then a later line.
     """
-    records = unquoted_reviews(data_lines(lines), "file_id", "line_no")
+    return latest_records(unquoted_reviews(data_lines(lines), "file_id", "line_no"))
+
+
+def latest_records(records: DataFrame) -> DataFrame:
+    """Of typed reviews with ``file_id`` and ``line_no``, the last one of each review id."""
     latest = F.max_by(F.struct("file_id", *REVIEW_COLUMNS), F.struct("file_id", "line_no"))
     return (
         records.where(F.col("review_id").isNotNull())
@@ -60,6 +64,13 @@ def latest_reviews(lines: DataFrame) -> DataFrame:
     )
 
 
+def files_with_edits(stored: DataFrame, delivered: DataFrame) -> set[str]:
+    """The names of the files of the scan ``stored`` that hold a review id of ``delivered``."""
+    held = stored.select("review_id", "_metadata.file_name").distinct()
+    edited = held.join(delivered, "review_id", "left_semi").select("file_name").distinct()
+    return {name for (name,) in edited.collect()}
+
+
 def untouched_reviews(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The rows of the Parquet scan ``stored`` whose review id isn't among ``delivered``.
 

@@ -1,14 +1,15 @@
-"""A Parquet table that can be rewritten from its own rows."""
+"""A Parquet table that can be rewritten, as a whole or file by file, from its own rows."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.sources.storage import create_marker, matching_paths, write_table
+from starsift.sources.storage import mark_version, read_text, version_markers, write_table
 
-_KEPT_VERSIONS = 3
+KEPT_VERSIONS = 3
 
 
 @dataclass(frozen=True)
@@ -16,46 +17,61 @@ class VersionedTable:
     """A table with one writer, whose readers see either the old rows or the new ones.
 
     Spark cannot overwrite a folder that it is reading, and a stop halfway would lose the table.
-    Versions therefore take turns in a few subfolders, and one counts only once it is marked.
+    Each version therefore writes to a subfolder that no recent version uses, and counts only once
+    it is marked with the list of its files.
+
+    Attributes:
+        kept_versions: A DataFrame from ``read`` stays valid until so many newer versions have
+            been begun. A stream writes one in every batch, so allow for its slowest reader.
     """
 
     spark: SparkSession
     path: str
+    kept_versions: int = KEPT_VERSIONS
+
+    def __post_init__(self) -> None:
+        if self.kept_versions < 2:
+            raise ValueError(f"kept_versions must be at least 2, got {self.kept_versions}")
 
     def exists(self) -> bool:
         """Whether any version has been completed."""
-        return self._version() > 0
+        return bool(version_markers(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """The rows of the latest complete version."""
-        version = self._version()
-        if not version:
+        markers = version_markers(self.spark, self.path)
+        if not markers:
             raise FileNotFoundError(f"No table at {self.path}")
-        return self.spark.read.parquet(self._folder(version))
+        return self.spark.read.parquet(*self._paths(markers[max(markers)]))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's content, and return the stored rows."""
-        version = self._version() + 1
-        stored = write_table(rows, self._folder(version))
-        create_marker(self.spark, f"{self._folder(version)}/_version-{version}")
-        return stored
+    def replace(self, rows: DataFrame, file_names: Collection[str] | None = None) -> DataFrame:
+        """Put ``rows`` in place of the named files, by default all, and return the whole table."""
+        markers = version_markers(self.spark, self.path)
+        versions = sorted(markers, reverse=True)[: self.kept_versions - 1]
+        recent = [read_text(self.spark, markers[version]).split() for version in versions]
+        in_use = {file.partition("/")[0] for files in recent for file in files}
+        slot = next(name for number in count() if (name := f"slot-{number}") not in in_use)
+
+        written = write_table(rows, f"{self.path}/{slot}").inputFiles()
+        files = [f"{slot}/{uri.rpartition('/')[2]}" for uri in written]
+        if recent and file_names is not None:
+            files += [file for file in recent[0] if file.partition("/")[2] not in file_names]
+        version = max(markers, default=0) + 1
+        marker = mark_version(self.spark, f"{self.path}/{slot}", version, "\n".join(files))
+        return self.spark.read.schema(rows.schema).parquet(*self._paths(marker))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Insert or replace ``rows`` in a table that has one row per key; return the stored rows.
 
         Null is a key value like any other. Upserting the same rows again changes nothing.
         """
-        version = self._version()
-        if not version:
+        markers = version_markers(self.spark, self.path)
+        if not markers:
             return self.replace(rows)
-        stored = self.spark.read.schema(rows.schema).parquet(self._folder(version))
+        stored = self.spark.read.schema(rows.schema).parquet(*self._paths(markers[max(markers)]))
         old, new = stored.withColumn("age", F.lit(1)), rows.withColumn("age", F.lit(0))
         newest = F.min_by(F.struct(*rows.columns), "age").alias("row")
         return self.replace(old.unionByName(new).groupBy(*keys).agg(newest).select("row.*"))
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/slot-{version % _KEPT_VERSIONS}"
-
-    def _version(self) -> int:
-        markers = matching_paths(self.spark, f"{self.path}/slot-*/_version-*")
-        return max((int(marker.rpartition("-")[2]) for marker in markers), default=0)
+    def _paths(self, marker: str) -> list[str]:
+        return [f"{self.path}/{file}" for file in read_text(self.spark, marker).split()]

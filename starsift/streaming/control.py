@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starsift.execution import session_settings
-from starsift.sources.versioned_table import VersionedTable
+from starsift.sources.versioned_table import KEPT_VERSIONS, VersionedTable
 
 # RocksDB lets state outgrow the heap. A session that makes its own choice keeps it.
 _STATE_DEFAULTS = {
@@ -28,11 +28,14 @@ class StreamTarget:
             whatever has arrived and ends.
         partitions: Partitions of the job's state, fixed at its first start. Every batch commits
             each of them, so the default is one per core rather than the number for batch shuffles.
+            Set it where executors come and go.
+        kept_versions: For how many batches a reader of the output table can go on reading.
     """
 
     folder: str
     interval: str | None = None
     partitions: int | None = None
+    kept_versions: int = KEPT_VERSIONS
 
     @property
     def table(self) -> str:
@@ -51,7 +54,7 @@ class StreamTarget:
 
         The rows are totals, not increments, so writing them again after a stop changes nothing.
         """
-        VersionedTable(totals.sparkSession, self.table).upsert(totals, keys)
+        VersionedTable(totals.sparkSession, self.table, self.kept_versions).upsert(totals, keys)
 
 
 def keep_current(totals: DataFrame, keys: Sequence[str], target: StreamTarget) -> StreamingQuery:

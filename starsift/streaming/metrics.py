@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.catalog import MODEL_KEY
 from starsift.functions.predictions import is_classifier, is_scored
 from starsift.operators.metrics import classification_metrics
+from starsift.sources.versioned_table import VersionedTable
 from starsift.streaming.control import StreamTarget
 
 
@@ -14,7 +15,8 @@ def start_model_metrics(predictions: DataFrame, target: StreamTarget) -> Streami
     """Keep each classifier's accuracy and weighted F1 current at ``target.table``.
 
     F1 can't be added up across batches, but confusion counts can. They are the stream's state, a
-    few rows per model, and every batch derives the metrics from them anew.
+    few rows per model. A batch stores the cells that it changed, and derives the metrics anew for
+    their models alone.
     """
     # Rows that can't be scored are tallied beside one cell, to whose own count they add nothing.
     cell = [
@@ -26,10 +28,19 @@ def start_model_metrics(predictions: DataFrame, target: StreamTarget) -> Streami
         .groupBy(*MODEL_KEY, *cell)
         .agg(F.count_if(is_scored()).alias("scored"), F.count_if(~is_scored()).alias("skipped"))
     )
-    writer = counts.writeStream.foreachBatch(
-        lambda all_counts, _: target.upsert(_metrics(all_counts), MODEL_KEY)
-    )
-    return target.start(predictions.sparkSession, writer.outputMode("complete"))
+
+    def update(changed: DataFrame, batch_id: int) -> None:
+        table = VersionedTable(changed.sparkSession, f"{target.folder}/cells")
+        cells = table.upsert(
+            changed.withColumn("batch", F.lit(batch_id).cast("bigint")),
+            [*MODEL_KEY, "label", "prediction"],
+        )
+        last_change = F.max("batch").over(Window.partitionBy(MODEL_KEY))
+        touched = cells.withColumn("batch", last_change).where(F.col("batch") == batch_id)
+        target.upsert(_metrics(touched), MODEL_KEY)
+
+    writer = counts.writeStream.foreachBatch(update)
+    return target.start(predictions.sparkSession, writer.outputMode("update"))
 
 
 def _metrics(counts: DataFrame) -> DataFrame:

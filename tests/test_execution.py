@@ -10,6 +10,7 @@ from starsift.execution import broadcast_if_small, run_together, session_setting
 from starsift.operators.prepare import usable_reviews
 from starsift.plans import named_queries
 from starsift.sources import storage, tables
+from starsift.sources.versioned_table import VersionedTable
 from tests.support import executed_plan
 
 QUERIES = named_queries()
@@ -76,6 +77,21 @@ def test_only_earlier_output_is_replaced(spark, tmp_path):
     assert notes.read_text() == "keep me"
 
 
+@pytest.mark.parametrize("names", [("_SUCCESS", "notes.txt"), ("_notes.md",), (".git",), ("a=b",)])
+def test_markers_and_hidden_names_do_not_make_a_folder_output(spark, tmp_path, names):
+    for name in names:
+        (tmp_path / name).touch()
+    with pytest.raises(FileExistsError, match=names[-1]):
+        storage.write_table(spark.range(1), str(tmp_path))
+
+
+def test_reader_of_a_table_outlasts_the_kept_versions(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), kept_versions=5)
+    versions = [table.replace(spark.range(size, numPartitions=1)) for size in range(7)]
+    assert [rows.count() for rows in versions[2:]] == [2, 3, 4, 5, 6]
+    assert len(list(tmp_path.iterdir())) == 5
+
+
 @pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
 def test_broadcast_depends_on_the_counted_size(spark, max_rows, is_broadcast):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

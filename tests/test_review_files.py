@@ -1,6 +1,7 @@
 """Reading review files. All file contents, the corrupted ones too, are made up for the tests."""
 
 import gzip
+import os
 import random
 from collections import Counter
 from itertools import pairwise
@@ -20,8 +21,11 @@ from starsift.sources.review_files import (
     read_reviews_unquoted,
     write_review_files,
 )
+from starsift.sources.storage import matching_paths
 from starsift.sources.tables import REVIEW_SCHEMA, read_table
 from starsift.sources.versioned_table import VersionedTable
+from starsift.streaming.control import StreamTarget
+from starsift.streaming.reviews import read_prepared_reviews, start_file_preparation
 from tests.support import (
     HEADER,
     assert_same_rows,
@@ -84,22 +88,81 @@ def test_quoted_records_do_not_depend_on_where_chunks_are_cut(spark, monkeypatch
     assert ids_and_bodies(records.quoted_reviews(table)) == expected
 
 
-def test_large_and_compressed_files_are_read_in_chunks(spark, tmp_path, monkeypatch):
-    texts = [f"{HEADER}\n{tangled_text(seed, size)}" for seed, size in enumerate((400, 60, 5))]
-    (tmp_path / "large.tsv").write_text(texts[0])
-    (tmp_path / "packed.tsv.gz").write_bytes(gzip.compress(texts[1].encode()))
-    (tmp_path / "small.tsv").write_text(texts[2])
-    monkeypatch.setattr(review_files, "WHOLE_FILE_BYTES", 1_000)
-    monkeypatch.setattr(review_files, "LINES_PER_CHUNK", 7)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        reviews = read_reviews(spark, str(tmp_path))
-    assert ids_and_bodies(reviews) == sum(map(parse_by_character, texts), Counter())
-    assert reviews.select("file_id").distinct().count() == 3
+@pytest.mark.parametrize("chunk_bytes", [300, 2**20])
+def test_same_bytes_give_the_same_rows_however_they_are_read(
+    spark, tmp_path, monkeypatch, chunk_bytes
+):
+    first_line, text = tsv_line(review("header by position")), tangled_text(0, 400)
+    content = f"\ufeff{first_line}\n{text}".replace("\n", "\r\n").encode()
+    source, target = tmp_path / "in box", StreamTarget(str(tmp_path / "stream"))
+    (source / "old").mkdir(parents=True)
+    (source / "packed.tsv.gz").write_bytes(gzip.compress(content))
+    for name in ("a.tsv", "a.tsv.bak", "a.tsv.tmp", "a.TSV", "_a.tsv", "old/a.tsv", "part-0.txt"):
+        (source / name).write_bytes(content)
+    expected = parse_by_character(text) + parse_by_character(text)
+
+    monkeypatch.setattr(review_files, "CHUNK_BYTES", chunk_bytes)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(10 * chunk_bytes)}):
+        assert ids_and_bodies(read_reviews(spark, str(source))) == expected
+        unquoted = ids_and_bodies(read_reviews_unquoted(spark, str(source)))
+        lines = read_review_lines(spark, str(source)).orderBy("file_name", "line_no")
+        checkpoints = matching_paths(spark, f"{spark.sparkContext.getCheckpointDir()}/rdd-*")
+        start_file_preparation(spark, str(source), target).awaitTermination()
+    assert checkpoints == matching_paths(spark, f"{spark.sparkContext.getCheckpointDir()}/rdd-*")
+    assert set(unquoted.values()) == {2} and ("header by position", "fine") not in unquoted
+    numbered = list(enumerate([first_line, *text.splitlines()], start=1))
+    assert lines.select("line_no", "line_text").collect() == 2 * numbered
+    with_body = {(name, body): copies for (name, body), copies in expected.items() if body}
+    assert ids_and_bodies(read_prepared_reviews(spark, target)) == with_body
+
+
+def test_other_file_names_can_be_asked_for(spark, tmp_path):
+    for name in ("a.tsv", "a.txt"):
+        (tmp_path / name).write_text(f"{HEADER}\n{tsv_line(review(name))}\n")
+    reviews = read_reviews_unquoted(spark, str(tmp_path), patterns=["*.txt"])
+    assert ids_and_bodies(reviews) == {("a.txt", "fine"): 1}
+
+
+def test_misfit_span_is_never_assembled_and_a_huge_record_is_named(spark, tmp_path, monkeypatch):
+    def read(closing):
+        rows = [review("opens", body='"stray'), *[review("inside")] * 300, closing, review("after")]
+        (tmp_path / "a.tsv").write_text("\n".join([HEADER, *map(tsv_line, rows)]))
+        return {row.review_id for row in read_reviews(spark, str(tmp_path)).collect()}
+
+    monkeypatch.setattr(review_files, "CHUNK_BYTES", 500)
+    assert read(review(body='ends"')) == {"opens", "after"}
+    monkeypatch.setattr(records, "MAX_RECORD_BYTES", 2_000)
+    assert read(review(product_title='5" wide')) == {"after"}
+    with pytest.raises(Exception, match="File 1 has a record of"):
+        read(review(body='ends"'))
+
+
+def test_merge_of_plain_files_keeps_the_edit_delivered_last(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for order, (name, time) in enumerate(zip("fbZadc", (1, 2, 3, 3, 4, 5))):
+        rows = [review(f"R{number}", body=name) for number in range(order, 6)]
+        (tmp_path / "in" / f"{name}.tsv").write_text("\n".join([HEADER, *map(tsv_line, rows)]))
+        os.utime(tmp_path / "in" / f"{name}.tsv", (time, time))
+    cli.main(["merge", f"{tmp_path}/in", f"{tmp_path}/store"])
+    stored = VersionedTable(spark, f"{tmp_path}/store").read().orderBy("review_id")
+    assert stored.select("file_id", "review_body").collect() == list(enumerate("fbZadc", start=1))
+
+
+def test_merge_leaves_files_without_edits_alone(spark, tmp_path):
+    store = VersionedTable(spark, str(tmp_path))
+    stored = frame(spark, "reviews", [review(f"R{number}") for number in range(50)])
+    before = set(ingest.create_review_store(store, stored.repartition(5)).inputFiles())
+    edit = frame(spark, "review_lines", file_lines(1, [tsv_line(review("R7", body="new"))]))
+    merged = ingest.merge_delivery(store, edit)
+    assert len(before & set(merged.inputFiles())) == 4
+    assert Counter(row.review_body for row in merged.collect()) == {"fine": 49, "new": 1}
+
 
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        lines = read_review_lines(spark, str(tmp_path)).orderBy("file_name", "line_no")
-    numbered = [line for text in texts for line in enumerate(text.splitlines(), start=1)]
-    assert lines.select("line_no", "line_text").collect() == numbered
+def test_part_may_start_with_a_byte_order_mark(spark, tmp_path):
+    lines = file_lines(1, ["\ufeffa", "\ufeffb", "\ufeffc"], header="\ufeffheader")
+    write_review_files(frame(spark, "review_lines", lines), str(tmp_path), lines_per_part=2)
+    restored = read_review_lines(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [row.line_text for row in restored] == [line["line_text"] for line in lines]
 
 
 def test_files_are_restored_unchanged_in_parts(spark, tmp_path):
@@ -167,7 +230,7 @@ def test_merge_survives_a_stop_and_can_be_repeated(spark, tmp_path, monkeypatch,
     monkeypatch.setattr(deliveries, "MAX_BROADCAST_IDS", broadcast_limit)
     store = VersionedTable(spark, str(tmp_path))
     stored = [review("edited"), review("edited", 1), review("kept"), review("kept"), review(None)]
-    ingest.create_review_store(store, frame(spark, "reviews", stored))
+    ingest.create_review_store(store, frame(spark, "reviews", stored).coalesce(1))
     delivered = [
         *file_lines(2, [tsv_line(review("edited", body=body)) for body in ("late", None)]),
         *file_lines(1, [tsv_line(review(name, body="new")) for name in ("added", None, "edited")]),
@@ -185,7 +248,8 @@ def test_merge_survives_a_stop_and_can_be_repeated(spark, tmp_path, monkeypatch,
             ("kept", "fine"): 2,
             (None, "fine"): 1,
         }
-    assert len(list(tmp_path.iterdir())) == 3
+    # Three versions take turns, beside the folder with the rows that no later merge touched.
+    assert len(list(tmp_path.iterdir())) == 4
 
 
 def test_command_line_works_on_plain_files(spark, tmp_path):
