@@ -44,7 +44,7 @@ _TRAINING_COLUMNS = ("review_id", "star_rating", *MODEL_INPUTS)
 _SUMMARY_SCHEMA = f"""
     model_name string, model_type string, train_rows bigint, test_rows bigint,
     {", ".join(f"{metric} double" for metric in METRICS)},
-    train_time_sec double, model_path string, labels array<string>
+    train_time_sec double, feature_time_sec double, model_path string, labels array<string>
 """
 
 
@@ -91,6 +91,7 @@ def train_all(
         "sample_fraction": float(settings.sample_fraction),
         "seed": settings.seed,
         "balance": settings.balance,
+        "concurrent_fits": len(trained),
     }
     models = small_table(spark, [model.summary for model in trained.values()], _SUMMARY_SCHEMA)
     models = models.withColumns({name: F.lit(value) for name, value in facts.items()})
@@ -193,7 +194,8 @@ def _test_and_report(fitted: FittedModel, test: DataFrame, run: RunFolder) -> Tr
         "model_type": kind.model_type,
         "train_rows": fitted.train_rows,
         **metrics,
-        "train_time_sec": round(fitted.fit_seconds, 2),
+        "train_time_sec": round(fitted.total_seconds, 2),
+        "feature_time_sec": round(fitted.feature_seconds, 2),
         "model_path": run.model(kind),
         "labels": fitted.classes,
     }

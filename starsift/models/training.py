@@ -28,7 +28,8 @@ class FittedModel:
         model: Scores raw reviews.
         class_sizes: The number of training rows of each sentiment.
         classes: For the three-class model, the sentiments in label order.
-        fit_seconds: Wall-clock time of the fit, without the feature work that models share.
+        fit_seconds: Wall-clock time of the fit. Models fitted side by side compete for cores.
+        feature_seconds: Wall-clock time of the feature work, which such models share.
     """
 
     kind: ModelKind
@@ -36,6 +37,11 @@ class FittedModel:
     class_sizes: dict[str, int]
     classes: list[str] | None
     fit_seconds: float
+    feature_seconds: float
+
+    @property
+    def total_seconds(self) -> float:
+        return self.feature_seconds + self.fit_seconds
 
     @property
     def train_rows(self) -> int:
@@ -49,6 +55,7 @@ class Trainer:
     settings: TrainingSettings
     training_sets: dict[ModelKind, TrainingSet]
     classes: list[str]
+    feature_seconds: float
 
     def fit(self, kind: ModelKind) -> FittedModel:
         """Fit one of the models that the trainer was prepared for."""
@@ -63,7 +70,7 @@ class Trainer:
         model = fit()
         seconds = time.perf_counter() - started
         classes = self.classes if kind == BAYES else None
-        return FittedModel(kind, model, train.class_sizes, classes, seconds)
+        return FittedModel(kind, model, train.class_sizes, classes, seconds, self.feature_seconds)
 
 
 @contextmanager
@@ -81,10 +88,12 @@ def prepared_trainer(
     rows_needed = {kind.is_binary: is_polar() if kind.is_binary else F.lit(True) for kind in kinds}
     train = reviews.train.where(reduce(or_, rows_needed.values()))
     classes = class_order(class_sizes(reviews.rows)) if BAYES in kinds else []
+    started = time.perf_counter()
     with counted_reviews(train, stop_words, settings) as counted:
         prepared = map_together(train.sparkSession, counted.training_set, rows_needed.values())
         sets = dict(zip(rows_needed, prepared, strict=True))
-        yield Trainer(settings, {kind: sets[kind.is_binary] for kind in kinds}, classes)
+        seconds = time.perf_counter() - started
+        yield Trainer(settings, {kind: sets[kind.is_binary] for kind in kinds}, classes, seconds)
 
 
 def fit_models(

@@ -20,7 +20,7 @@ from starsift.functions.text import capitalised
 from starsift.sources.reports import report_rows
 
 CONFUSION_SCHEMA = (
-    StructType().add("label", "double").add("prediction", "double").add("row_count", "long")
+    StructType().add("label", "double").add("prediction", "double").add("row_count", "double")
 )
 
 
@@ -70,13 +70,19 @@ def dense_matrices(counts: DataFrame, sizes: DataFrame, by: Sequence[str]) -> Da
 def saved_confusion_matrices(reports: DataFrame, models: DataFrame) -> DataFrame:
     """The dense matrix of every saved confusion report, even one with only a header.
 
-    A class that ``models`` has no name for is called by its label, such as ``1.0``.
+    A class that ``models`` has no name for is called by its label, such as ``1.0``. A count may
+    be written in any way, such as ``37.0``; a line with a fraction or a negative one is skipped.
     """
     model_name = lookup("file_name", {kind.confusion_file: kind.name for kind in CLASSIFIERS})
     files = reports.where(F.col("file_name").isin(*CONFUSION_FILES)).withColumn(
         "model_name", model_name
     )
-    counts = report_rows(files, CONFUSION_SCHEMA, *MODEL_KEY)
+    count = F.col("row_count").try_cast("bigint")
+    counts = (
+        report_rows(files, CONFUSION_SCHEMA, *MODEL_KEY)
+        .where((count == F.col("row_count")) & (count >= 0))
+        .withColumn("row_count", count)
+    )
     classes = F.when(is_binary_model(), len(BINARY_CLASS_NAMES)).otherwise(len(SENTIMENTS))
     matrices = dense_matrices(counts, files.select(*MODEL_KEY, classes.alias("classes")), MODEL_KEY)
 

@@ -25,7 +25,7 @@ from starsift.functions.fields import DATE
 from starsift.functions.predictions import is_binary_model
 from starsift.functions.text import capitalised
 from starsift.operators.audit import audit_accuracy, of_model
-from starsift.sources.manifests import MANIFEST_SCHEMA, column_of_key, is_complete_object
+from starsift.sources.manifests import column_of_key, is_complete_object, lists_model
 from starsift.sources.reports import report_rows
 
 IMPORTANCE_SCHEMA = StructType().add("feature", "string").add("importance", "double")
@@ -148,7 +148,7 @@ def ranked_importances(reports: DataFrame) -> DataFrame:
 def artifact_status(manifests: DataFrame, reports: DataFrame, predictions: DataFrame) -> DataFrame:
     """For every run that left anything, which artifacts exist and whether its manifest is whole."""
     text = F.col("manifest_json")
-    has_logistic = F.map_contains_key(F.from_json(text, MANIFEST_SCHEMA)["models"], LOGISTIC.name)
+    has_logistic = lists_model(text, LOGISTIC.name)
     artifacts = manifests.select(
         "run_id", is_complete_object(text).alias("is_whole"), has_logistic.alias("has_logistic")
     )

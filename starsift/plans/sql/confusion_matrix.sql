@@ -17,7 +17,7 @@ counts AS (
            try_cast(fields[2] AS DOUBLE) AS predicted_class,
            sum(try_cast(fields[3] AS BIGINT)) AS total
     FROM $report_lines
-    WHERE len(fields) = 3 AND regexp_full_match(fields[3], '[+-]?\d+')
+    WHERE len(fields) = 3 AND try_cast(fields[3] AS DOUBLE) = abs(try_cast(fields[3] AS BIGINT))
     GROUP BY ALL
 ),
 cells AS (

@@ -19,6 +19,7 @@ _MODEL_KEYS = {
     "train_rows": ("bigint", "train_rows"),
     "test_rows": ("bigint", "test_rows"),
     "train_time_sec": ("double", "train_time_sec"),
+    "feature_time_sec": ("double", "feature_time_sec"),
     "auc": ("double", "auc"),
     "accuracy": ("double", "accuracy"),
     "precision": ("double", "weighted_precision"),
@@ -31,10 +32,11 @@ _MODEL_KEYS = {
 }
 _MODEL_ENTRY = ", ".join(f"`{key}` {data_type}" for key, (data_type, _) in _MODEL_KEYS.items())
 
-MANIFEST_SCHEMA = f"""
+# Entries are parsed one by one, as a single one that isn't an object would void a map of structs.
+_MANIFEST_SCHEMA = """
     training_date string, user string, mode string, master_url string, data_source string,
     data_path string, models_path string, output_path string, total_samples bigint,
-    raw_samples bigint, sample_fraction double, models map<string, struct<{_MODEL_ENTRY}>>
+    raw_samples bigint, sample_fraction double, models map<string, string>
 """
 
 
@@ -47,20 +49,35 @@ def is_complete_object(text: Column) -> Column:
     """Whether a text is one whole JSON object.
 
     ``from_json`` salvages fields from cut-off text and ignores what follows the object. So the
-    text is nested in a document whose last key can be reached only if the text is well-formed.
+    text is nested in a document whose last key can be reached only if the text is well-formed,
+    once as a member and once as an element. Nothing that follows an object fits in both places.
     """
-    nested = F.concat(F.lit('{"text":'), text, F.lit(',"reached":true}'))
-    reached = F.from_json(nested, "reached boolean", {"allowSingleQuotes": "false"})["reached"]
-    return text.rlike(r"\A\s*\{") & reached.isNotNull()
+
+    def fits(before: str, after: str) -> Column:
+        nested = F.concat(F.lit('{"text":' + before), text, F.lit(after + ',"reached":true}'))
+        parsed = F.from_json(nested, "reached boolean", {"allowSingleQuotes": "false"})
+        return parsed["reached"].isNotNull()
+
+    return text.rlike(r"\A\s*\{") & fits("", "") & fits("[", "]")
+
+
+def lists_model(text: Column, model_name: str) -> Column:
+    """Whether the text of a manifest has an entry for a model."""
+    return F.map_contains_key(F.from_json(text, _MANIFEST_SCHEMA)["models"], model_name)
 
 
 def parse_manifests(manifests: DataFrame) -> DataFrame:
-    """``run_id`` and the keys of each complete ``manifest_json``. Absent keys are null."""
+    """``run_id`` and the keys of each complete ``manifest_json``.
+
+    Absent keys are null, and so are all keys of a model's entry that isn't an object.
+    """
     text = F.col("manifest_json")
+    entries = F.transform_values("models", lambda _, entry: F.from_json(entry, _MODEL_ENTRY))
     return (
         manifests.where(is_complete_object(text))
-        .select("run_id", computed_once(F.from_json(text, MANIFEST_SCHEMA)).alias("manifest"))
+        .select("run_id", computed_once(F.from_json(text, _MANIFEST_SCHEMA)).alias("manifest"))
         .select("run_id", "manifest.*")
+        .withColumn("models", computed_once(entries))
     )
 
 
@@ -111,6 +128,6 @@ def withdraw_manifest(spark: SparkSession, path: str) -> None:
 
 def read_manifests(spark: SparkSession, path: str) -> DataFrame:
     """Read manifest files that state their ``run_id``, in the form of ``parse_manifests``."""
-    return spark.read.schema(f"run_id bigint, {MANIFEST_SCHEMA}").json(
-        path, multiLine=True, recursiveFileLookup=True, mode="DROPMALFORMED"
-    )
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    run_id = F.from_json("value", "run_id bigint")["run_id"]
+    return parse_manifests(texts.select(run_id, "value").toDF("run_id", "manifest_json"))

@@ -6,21 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.catalog import (
-    CONFUSION_FILES,
-    IMPORTANCE_FILE,
-    LOGISTIC,
-    MANIFEST_FILE,
-    PREDICTION_SAMPLE_FILE,
-    ModelKind,
-)
-from starsift.sources.reports import read_report
+from starsift.catalog import CONFUSION_FILES, IMPORTANCE_FILE, MANIFEST_FILE, ModelKind
 from starsift.sources.storage import matching_paths
 
-PREDICTION_SAMPLE_SCHEMA = (
-    "prediction_id bigint, review_id string, review_body string, sentiment string, label double,"
-    " prediction double, prob_negative double, prob_positive double"
+_PREDICTION = (
+    "review_id string, review_body string, sentiment string, label double, prediction double,"
+    " prob_negative double, prob_positive double"
 )
+PREDICTION_SAMPLE_SCHEMA = f"prediction_id bigint, {_PREDICTION}"
 
 
 @dataclass(frozen=True)
@@ -37,6 +30,10 @@ class RunFolder:
     def reports(self) -> str:
         return f"{self.path}/reports"
 
+    @property
+    def predictions(self) -> str:
+        return f"{self.path}/test_predictions"
+
     @property
     def manifest(self) -> str:
         return f"{self.models}/{MANIFEST_FILE}"
@@ -51,7 +48,7 @@ class RunFolder:
         return self.report(f"{kind.name}_metrics.csv")
 
     def test_predictions(self, kind: ModelKind) -> str:
-        return f"{self.path}/test_predictions/{kind.name}"
+        return f"{self.predictions}/{kind.name}"
 
 
 @dataclass(frozen=True)
@@ -61,7 +58,7 @@ class SavedRuns:
     Attributes:
         manifests: ``manifest_json``, at most one per run.
         reports: ``file_name`` and ``csv_text`` of each small CSV report.
-        predictions: Test predictions, with ``model_name`` and ``prediction_id``.
+        predictions: The test predictions of all models, with ``model_name``.
     """
 
     manifests: DataFrame
@@ -78,17 +75,17 @@ def read_run_folders(spark: SparkSession, pattern: str) -> SavedRuns:
     def existing(patterns: Iterable[str]) -> list[str]:
         return [path for glob in patterns for path in matching_paths(spark, glob)]
 
-    location = r"\A(.*)/(?:models|reports)/([^/]+)"
+    location = r"\A(.*)/(?:models|reports|test_predictions)/([^/]+)"
     run_id = F.regexp_extract("_metadata.file_path", location, 1).alias("run_id")
     file_name = F.regexp_extract("_metadata.file_path", location, 2).alias("file_name")
     report_paths = existing(runs.report(name) for name in (*CONFUSION_FILES, IMPORTANCE_FILE))
-    sample_paths = existing([runs.report(PREDICTION_SAMPLE_FILE)])
+    prediction_paths = existing([f"{runs.predictions}/*"])
 
     manifests = spark.read.text(existing([runs.manifest]), wholetext=True)
     reports = spark.read.text(report_paths, wholetext=True)
-    samples = read_report(spark, sample_paths, PREDICTION_SAMPLE_SCHEMA)
+    predictions = spark.read.schema(f"model_name string, {_PREDICTION}").parquet(*prediction_paths)
     return SavedRuns(
         manifests.select(run_id, F.col("value").alias("manifest_json")),
         reports.select(run_id, file_name, F.col("value").alias("csv_text")),
-        samples.select(run_id, F.lit(LOGISTIC.name).alias("model_name"), "*"),
+        predictions.select(run_id, "*"),
     )

@@ -7,6 +7,8 @@ import pytest
 from starsift.jobs import exports
 from starsift.jobs.dashboard import build_dashboard
 from starsift.jobs.profile import describe_table
+from starsift.operators.confusion import saved_confusion_matrices
+from starsift.operators.runs import artifact_status
 from starsift.plans import sql
 from starsift.sources.manifests import manifest_models, parse_manifests
 from starsift.sources.reports import read_report, write_report
@@ -76,6 +78,27 @@ def test_mistyped_value_spoils_only_itself(spark):
     assert (row.raw_samples, row.auc, row.weighted_f1, row.mode) == (None, None, 0.5, "local")
 
 
+def test_bad_entry_spoils_only_itself_and_trailing_text_the_whole_manifest(spark):
+    whole = '{"models": {"note": "hello", "logistic_regression": {"auc": 0.5}, "list": [1]}}'
+    endings = ["", ',"x":1', ",{}", ',"reached":true}', '],"x":[1']
+    rows = [{"run_id": i, "manifest_json": whole + ending} for i, ending in enumerate(endings)]
+    manifests = frame(spark, "run_manifests", rows)
+    models = manifest_models(parse_manifests(manifests)).select("run_id", "model_name", "auc")
+    expected = [(0, "note", None), (0, "logistic_regression", 0.5), (0, "list", None)]
+    assert models.collect() == expected
+    nothing_else = frame(spark, "run_reports", []), frame(spark, "saved_predictions", [])
+    status = [row[1:3] for row in sorted(artifact_status(manifests, *nothing_else).collect())]
+    assert status == [("ok", True)] + [("unreadable", False)] * 4
+
+
+def test_confusion_counts_are_whole_and_not_negative_however_written(spark):
+    text = "label,prediction,count\n1.0,0.0,37.0\n1,0,3\n1,1,1e1\n0,0,-5\n0,1,2.5\n0,1,7\n"
+    report = {"run_id": 1, "file_name": "confusion_matrix.csv", "csv_text": text}
+    models = manifest_models(parse_manifests(frame(spark, "run_manifests", [])))
+    cells = saved_confusion_matrices(frame(spark, "run_reports", [report]), models).collect()
+    assert [row[-2:] for row in sorted(cells)] == [(0, 0), (7, 100), (40, 80), (10, 20)]
+
+
 @pytest.fixture(scope="module")
 def dashboard(spark, odd_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("dashboard"))

@@ -116,6 +116,16 @@ def test_dashboard_reads_what_a_run_wrote(spark, run, summary, tmp_path):
     assert line.top_feature == report_lines(run, "rf_feature_importance.csv")[0]["feature"]
 
 
+def test_dashboard_sees_all_predictions_of_all_models(spark, run, summary, tmp_path):
+    saved = read_run_folders(spark, run.path).predictions.groupBy("model_name").count()
+    assert dict(saved.collect()) == {name: row.test_rows for name, row in summary.items()}
+    rows = REVIEWS + [review(review_ids(1, training=False)[0])] * 1_200
+    large = RunFolder(str(tmp_path))
+    trained = training.train_model(LOGISTIC, frame(spark, "reviews", rows), [], large, NARROW)
+    assert read_run_folders(spark, large.path).predictions.count() == trained.predictions.count()
+    assert trained.summary["train_time_sec"] > trained.summary["feature_time_sec"] > 0
+
+
 def test_stopped_rerun_has_no_manifest_until_repeated(spark, source, tmp_path, monkeypatch):
     def status():
         saved = read_run_folders(spark, str(tmp_path))
