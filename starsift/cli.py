@@ -7,18 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.catalog import BAYES, LOGISTIC
 from starsift.jobs.dashboard import build_dashboard
+from starsift.jobs.inbox import load_inbox
 from starsift.jobs.ingest import ingest_reviews, merge_delivery, quarantine_lines
 from starsift.jobs.profile import profile_files
+from starsift.jobs.retraining import retrain_logistic
 from starsift.jobs.scoring import score_requests, score_review_table
 from starsift.jobs.training import train_all
-from starsift.models.features import NoTrainingRows
+from starsift.models.features import NoTrainingRows, default_stop_words
 from starsift.plans import named_queries
 from starsift.settings import SAMPLE_FRACTION, SEED, TrainingSettings, check_fraction
 from starsift.sources.review_files import read_review_lines
 from starsift.sources.run_folders import RunFolder, read_run_folders
 from starsift.sources.storage import write_table
 from starsift.sources.tables import TABLE_SCHEMAS, small_table
-from starsift.sources.versioned_table import VersionedTable
+from starsift.sources.versioned_table import KEPT_VERSIONS, VersionedTable
 from starsift.streaming.control import StreamTarget
 from starsift.streaming.metrics import start_model_metrics
 from starsift.streaming.requests import start_request_volume, start_text_scoring
@@ -55,17 +57,20 @@ def _parser() -> argparse.ArgumentParser:
     files = "file, folder or glob of tab-separated reviews"
     run = "output folder of a training run"
     output = "folder to write; earlier output there is replaced"
+    store = "folder of the stored reviews; made if absent"
     target = "folder for the output table and the checkpoint"
     reviews, requests = "Parquet folder of reviews", "Parquet folder of scoring requests"
     predictions = "Parquet folder of labelled predictions"
 
     train = add("train", _train, source=files, output=output)
-    train.add_argument("--sample-fraction", type=_fraction, default=SAMPLE_FRACTION)
-    train.add_argument("--seed", type=int, default=SEED)
-    train.add_argument("--balance", action="store_true", help="weight the logistic model's classes")
+    for fit in (train, add("retrain", _retrain, source=files, store=store, run=run)):
+        fit.add_argument("--sample-fraction", type=_fraction, default=SAMPLE_FRACTION)
+        fit.add_argument("--seed", type=int, default=SEED)
+        fit.add_argument("--balance", action="store_true", help="weight the logistic classes")
     add("ingest", _ingest, source=files, output=output)
     add("quarantine", _quarantine, source=files, output=output)
-    add("merge", _merge, source=files, store="folder of the stored reviews; made if absent")
+    add("merge", _merge, source=files, store=store)
+    add("intake", _intake, source="drop folder of review files", store=store, quarantine=output)
     add("profile", _profile, source=files, output=output)
     add("predict", _predict, run=run).add_argument("texts", nargs="+")
     add("score-requests", _score_requests, run=run, source=requests, output=output)
@@ -79,6 +84,10 @@ def _parser() -> argparse.ArgumentParser:
         add("stream-metrics", _stream_metrics, source=predictions, target=target),
     ):
         stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and end")
+        stream.add_argument("--partitions", type=int, help="of the state, fixed at the first start")
+        stream.add_argument(
+            "--kept-versions", type=int, default=KEPT_VERSIONS, help="batches a reader may take"
+        )
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
     query.add_argument("data_dir", help="folder of Parquet tables")
@@ -100,6 +109,18 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return train_all(spark, args.source, args.output, settings)
 
 
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge review files, retrain a run's logistic model, and publish it if it is better."""
+    settings = TrainingSettings(args.seed, args.sample_fraction, balance=args.balance)
+    store, lines = VersionedTable(spark, args.store), read_review_lines(spark, args.source)
+    return retrain_logistic(store, lines, default_stop_words(), RunFolder(args.run), settings)
+
+
+def _intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Upsert a drop folder in delivery order, honouring quotes, and quarantine lost lines."""
+    return load_inbox(args.source, VersionedTable(spark, args.store), args.quarantine)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load review files into a Parquet table."""
     return ingest_reviews(spark, args.source, args.output)
@@ -181,4 +202,4 @@ def _watch(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFra
 
 
 def _target(args: argparse.Namespace) -> StreamTarget:
-    return StreamTarget(args.target, args.interval)
+    return StreamTarget(args.target, args.interval, args.partitions, args.kept_versions)

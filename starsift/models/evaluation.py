@@ -52,12 +52,13 @@ def evaluate(kind: ModelKind, predictions: DataFrame) -> dict[str, float | None]
 
 @dataclass(frozen=True)
 class BinaryResult:
-    """How a binary model did on test rows that each count once."""
+    """How a binary model did on test rows. ``only_correct`` counts those no rival got right."""
 
     negatives: int = 0
     positives: int = 0
     true_negatives: int = 0
     true_positives: int = 0
+    only_correct: int = 0
     auc: float | None = None
 
     @property
@@ -84,11 +85,16 @@ def compare_binary_models(models: Sequence[PipelineModel], usable: DataFrame) ->
     outputs = {f"model_{i}": (model, class_probability(1)) for i, model in enumerate(models)}
     side_by_side = score_side_by_side(spread(binary_dataset(usable)), outputs)
     positive, called_positive = F.col("label") == 1, F.col("prob_positive") > 0.5
+    models_right = sum(((F.col(name) > 0.5) == positive).cast("int") for name in outputs)
+    each_model = side_by_side.withColumn("one_right", models_right == 1).unpivot(
+        ["label", "one_right"], list(outputs), "model", "prob_positive"
+    )
     with scratch_tables(usable.sparkSession) as materialize:
-        scores = materialize(side_by_side.unpivot("label", list(outputs), "model", "prob_positive"))
+        scores = materialize(each_model)
         hits = scores.groupBy("model").agg(
             F.count_if(~positive & ~called_positive).alias("true_negatives"),
             F.count_if(positive & called_positive).alias("true_positives"),
+            F.count_if(F.col("one_right") & (positive == called_positive)).alias("only_correct"),
         )
         rows = [row.asDict() for row in roc_auc(scores, ["model"]).join(hits, "model").collect()]
     results = {row.pop("model"): row for row in rows}

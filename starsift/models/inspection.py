@@ -33,6 +33,11 @@ def word_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return small_table(spark, rows, "bucket int, doc_freq bigint, idf double")
 
 
+def training_rows(model: PipelineModel) -> int:
+    """The number of reviews that a model, reloaded or not, was fitted on."""
+    return _stage(model, IDFModel).numDocs
+
+
 def bayes_parameters(spark: SparkSession, fitted: FittedModel) -> DataFrame:
     """Per sentiment and slot, the three-class model's log prior and log likelihood."""
     bayes = _stage(fitted.model, NaiveBayesModel)

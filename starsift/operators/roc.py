@@ -10,7 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import ColumnOrName, as_column
+from starsift.functions.columns import ColumnOrName, as_column, one_row_each, record
+from starsift.sources.storage import checkpointed
 
 
 def roc_auc(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -100,6 +101,40 @@ def roc_curve(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def best_thresholds(predictions: DataFrame, by: Sequence[str], default: float = 0.5) -> DataFrame:
+    """Each model's cut-off with the highest balanced accuracy (Youden's criterion).
+
+    Scores strictly above a cut-off are called positive. The candidates are ``default`` and every
+    score, compared as exact fractions; among equals the default wins, and else the lowest. All
+    but ``positives`` and ``negatives`` is null if a class is absent.
+    """
+    candidates = one_row_each(
+        record(score="score", label="label"), record(score=F.lit(default), label=F.lit(None))
+    )
+    steps = _tied_scores(_scores(predictions, by).select(*by, candidates), by, "score", F.lit(1))
+    hits, false_alarms = F.col("positives_above"), F.col("negatives_above")
+    positives, negatives = F.col("all_positives"), F.col("all_negatives")
+    rejections, position = negatives - false_alarms, F.col("position")
+    balance = (F.try_divide(hits, positives) + F.try_divide(rejections, negatives)) / 2
+    gain = hits.cast("decimal(18)") * negatives - false_alarms.cast("decimal(18)") * positives
+    merit = record(gain=gain, is_default=position == default, lowness=-position)
+    outcome = record(
+        best_threshold=position,
+        true_positives=hits,
+        false_positives=false_alarms,
+        balanced_accuracy=balance,
+    )
+    return (
+        _with_rows_above(steps, by)
+        .groupBy(*by, positives.alias("positives"), negatives.alias("negatives"))
+        .agg(
+            F.max_by(F.when(balance.isNotNull(), outcome), merit).alias("best"),
+            F.max(F.when(position == default, balance)).alias("default_balanced_accuracy"),
+        )
+        .select(*by, "positives", "negatives", "best.*", "default_balanced_accuracy")
+    )
+
+
 def calibration(predictions: DataFrame, by: Sequence[str] = (), bins: int = 10) -> DataFrame:
     """Per bin of the score, the mean score beside the observed share of positives."""
     score_bin = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int")
@@ -134,6 +169,29 @@ def _tied_scores(
     )
 
 
+def _with_rows_above(steps: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each ``position``, the rows of either class above it and in its whole model.
+
+    The counts are handed down from wide ranges of scores to narrow ones, the same ranges through
+    which ``roc_auc`` goes up, so that no window is larger than its merges.
+    """
+    classes, levels = ("positives", "negatives"), ["wide", "narrow", "position"]
+    narrow = F.coalesce(F.floor(F.ln("position") * 2**32), F.lit(-(2**62)))
+    steps = checkpointed(steps.withColumns({"narrow": narrow, "wide": F.shiftright(narrow, 21)}))
+    known = steps.groupBy(*by).agg(*(F.sum(rows).alias(f"all_{rows}") for rows in classes))
+    known = known.withColumns({f"{rows}_above": F.lit(0) for rows in classes})
+    for depth, level in enumerate(levels):
+        outer = [*by, *levels[:depth]]
+        downwards = Window.partitionBy(outer).orderBy(F.desc(level))
+        above = {
+            f"{rows}_above": F.col(f"{rows}_above") + F.sum(rows).over(downwards) - F.col(rows)
+            for rows in classes
+        }
+        ranges = steps.groupBy(*outer, level).agg(*(F.sum(rows).alias(rows) for rows in classes))
+        known = ranges.join(known, outer).withColumns(above).drop(*classes)
+    return known
+
+
 def _merge_ranges(ranges: DataFrame, by: Sequence[str], wider_position: Column) -> DataFrame:
     """Merge the ranges that share a ``wider_position``, which must keep their order."""
     merged = _merge_all(ranges.withColumn("wider", wider_position), [*by, "wider"])

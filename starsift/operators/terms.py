@@ -21,6 +21,7 @@ from starsift.settings import BUCKETS
 
 # A theta sketch of 2^14 hashes is exact up to that many terms, with 0.8% standard error beyond.
 _SKETCH_BITS = 14
+_COMMONEST_TOKENS = ("first_token", "second_token", "third_token")
 
 
 def token_counts(
@@ -61,10 +62,34 @@ def explain_buckets(importances: DataFrame, counts: DataFrame) -> DataFrame:
             F.avg("importance").alias("mean_importance"),
         )
     )
+    return listed.join(_bucket_contents(counts), "bucket", "left").fillna({"occurrences": 0})
+
+
+def explain_coefficients(coefficients: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each bucket of ``token_counts`` with its commonest tokens, ranked by strength of ``effect``.
+
+    The effect is the change in log odds for one standard deviation of the bucket's feature. There
+    is one row per bucket, which bounds the ranking by the width of the model.
+    """
+    buckets = coefficients.join(_bucket_contents(counts), F.col("slot") == F.col("bucket"))
+    effect = F.col("coefficient") * F.col("feature_stddev")
+    strongest_first = Window.orderBy(F.abs(effect).desc(), "bucket")
+    return buckets.select(
+        "bucket",
+        F.row_number().over(strongest_first).alias("strength_rank"),
+        "coefficient",
+        "feature_stddev",
+        effect.alias("effect"),
+        "occurrences",
+        *_COMMONEST_TOKENS,
+    )
+
+
+def _bucket_contents(counts: DataFrame) -> DataFrame:
     # Hashing deals the distinct tokens out evenly, so no bucket is a hot group.
     commonest_first = Window.partitionBy("bucket").orderBy(F.desc("occurrences"), "token")
-    places = enumerate(("first_token", "second_token", "third_token"), start=1)
-    contents = (
+    places = enumerate(_COMMONEST_TOKENS, start=1)
+    return (
         counts.withColumn("place", F.row_number().over(commonest_first))
         .groupBy("bucket")
         .agg(
@@ -72,7 +97,6 @@ def explain_buckets(importances: DataFrame, counts: DataFrame) -> DataFrame:
             *(F.max(F.when(F.col("place") == i, F.col("token"))).alias(name) for i, name in places),
         )
     )
-    return listed.join(contents, "bucket", "left").fillna({"occurrences": 0})
 
 
 def bigram_counts(usable: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from starsift.catalog import ModelKind
 from starsift.execution import spread
 from starsift.functions.predictions import is_binary_model
 from starsift.functions.reviews import has_text
+from starsift.jobs.ingest import create_review_store
 from starsift.jobs.training import fit_and_save
 from starsift.models.training import FittedModel, fit_models
 from starsift.operators.audit import with_probabilities
@@ -16,6 +17,7 @@ from starsift.sources.review_files import write_review_files
 from starsift.sources.run_folders import RunFolder
 from starsift.sources.storage import new_work_folder
 from starsift.sources.tables import read_stop_words, read_table
+from starsift.sources.versioned_table import VersionedTable
 
 
 def usable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +56,13 @@ def restored_files(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def review_store(spark: SparkSession, data_dir: str) -> VersionedTable:
+    """A new stored table of all reviews, for deliveries to be merged into."""
+    store = VersionedTable(spark, new_work_folder(spark, "review_store"))
+    create_review_store(store, read_table(spark, data_dir, "reviews"))
+    return store
+
+
 def recorded_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per model of every readable run manifest."""
     return manifest_models(parse_manifests(read_table(spark, data_dir, "run_manifests")))

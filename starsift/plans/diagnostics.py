@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.catalog import BAYES, FOREST, IMPORTANCE_FILE, LOGISTIC, RATING
 from starsift.execution import spread
 from starsift.functions.reviews import is_polar
-from starsift.models import evaluation, experiments, inspection
+from starsift.models import evaluation, experiments, inspection, transfer
 from starsift.models.drift import feature_skew
 from starsift.models.features import counted_reviews
 from starsift.models.scoring import score_binary
-from starsift.operators import outcomes
+from starsift.operators import outcomes, terms
 from starsift.plans._inputs import fitted, split, usable
 from starsift.settings import WITHOUT_SAMPLING
 from starsift.sources.reports import write_report
@@ -31,6 +31,18 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
         return inspection.converged_coefficients(counted.training_set(is_polar()))
 
 
+def explain_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the word buckets by their effect on the logistic model, and put words to them."""
+    train = spread(split(spark, data_dir).train.where(is_polar()))
+    counts = terms.token_counts(train, read_stop_words(spark, data_dir))
+    return terms.explain_coefficients(logistic_coefficients(spark, data_dir), counts)
+
+
+def category_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a three-class model on each product category and test it on all of them."""
+    return transfer.category_transfer(split(spark, data_dir), read_stop_words(spark, data_dir))
+
+
 def training_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace both linear models' objective by iteration, to see whether 20 iterations are enough."""
     return inspection.convergence(spark, fitted(spark, data_dir, LOGISTIC, RATING))

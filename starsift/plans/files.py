@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.jobs import ingest
+from starsift.jobs import inbox, ingest
 from starsift.jobs.profile import profile_files
 from starsift.operators.deliveries import compare_dialects
-from starsift.plans._inputs import restored_files
+from starsift.plans._inputs import restored_files, review_store
 from starsift.sources import review_files
 from starsift.sources.storage import new_work_folder
 from starsift.sources.tables import read_table
-from starsift.sources.versioned_table import VersionedTable
 
 
 def ingest_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +47,14 @@ def compare_tsv_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_review_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the delivered files into the stored reviews, so that retraining sees the changes."""
-    store = VersionedTable(spark, new_work_folder(spark, "review_store"))
-    ingest.create_review_store(store, read_table(spark, data_dir, "reviews"))
-    return ingest.merge_delivery(store, read_table(spark, data_dir, "review_lines"))
+    lines = read_table(spark, data_dir, "review_lines")
+    return ingest.merge_delivery(review_store(spark, data_dir), lines)
+
+
+def load_inbox_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in a drop folder: upsert its reviews, quarantine lost lines, account for each file."""
+    folder = new_work_folder(spark, "intake")
+    files, lines = (read_table(spark, data_dir, name) for name in ("inbox_files", "inbox_lines"))
+    inbox.restore_inbox(files, lines, f"{folder}/inbox")
+    store = review_store(spark, data_dir)
+    return inbox.load_inbox(f"{folder}/inbox", store, f"{folder}/quarantine")

@@ -27,6 +27,11 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.roc_curve(binary_scores(spark, data_dir), MODEL_KEY)
 
 
+def best_decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick each binary model's cut-off by balanced accuracy, and compare it with a half."""
+    return roc.best_thresholds(binary_scores(spark, data_dir), MODEL_KEY)
+
+
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each binary model's probabilities with the observed share of positive reviews."""
     return roc.calibration(binary_scores(spark, data_dir), MODEL_KEY)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from starsift.catalog import BAYES, FOREST, LOGISTIC, RATING, ModelKind
 from starsift.functions.text import words
 from starsift.jobs import training
+from starsift.jobs.retraining import retrain_logistic
 from starsift.models.embeddings import learn_word_vectors, train_embedding_model
 from starsift.operators.prepare import binary_dataset, class_weight
-from starsift.plans._inputs import restored_files, split
+from starsift.plans._inputs import restored_files, review_store, split
 from starsift.settings import BIGRAM_BUCKETS, WITHOUT_SAMPLING, TrainingSettings
 from starsift.sources.run_folders import RunFolder
 from starsift.sources.storage import new_work_folder
@@ -72,6 +73,13 @@ def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.tune_logistic(reviews, read_stop_words(spark, data_dir), run, WITHOUT_SAMPLING)
 
 
+def retrain_after_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the deliveries, retrain the logistic model, and publish the better of old and new."""
+    store, lines = review_store(spark, data_dir), read_table(spark, data_dir, "review_lines")
+    stop_words, run = read_stop_words(spark, data_dir), RunFolder(new_work_folder(spark, "run"))
+    return retrain_logistic(store, lines, stop_words, run, WITHOUT_SAMPLING).drop("train_time_sec")
+
+
 def train_word_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save a dense vector for each frequent word; return one row per component."""
     reviews, folder = read_table(spark, data_dir, "reviews"), new_work_folder(spark, "word_vectors")

@@ -1,9 +1,16 @@
-"""Saving and reloading fitted models together with their feature steps."""
+"""Saving, publishing and reloading fitted models together with their feature steps."""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from starsift.sources.storage import matching_paths, require_replaceable
+from starsift.sources.storage import (
+    mark_version,
+    matching_paths,
+    require_replaceable,
+    version_markers,
+)
+
+_KEPT_RELEASES = 3
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
@@ -12,8 +19,21 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
+def publish_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Make a model the one that ``load_model`` finds, without a moment in which there is none.
+
+    It is saved to a subfolder beside the model in use, and takes over once that is marked.
+    """
+    version = max(version_markers(spark, path), default=0) + 1
+    release = f"{path}/release-{version % _KEPT_RELEASES}"
+    save_model(spark, model, release)
+    mark_version(spark, release, version)
+
+
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """Reload a saved model, or raise ``FileNotFoundError``."""
+    """Reload the model last saved or published at a path, or raise ``FileNotFoundError``."""
+    if releases := version_markers(spark, path):
+        path = releases[max(releases)].rpartition("/")[0]
     if not matching_paths(spark, f"{path}/metadata"):
         raise FileNotFoundError(f"No saved model at {path}; train one first")
     return PipelineModel.load(path)

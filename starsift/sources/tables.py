@@ -44,6 +44,8 @@ TABLE_SCHEMAS: dict[str, StructType | str] = {
     "run_manifests": "run_id bigint, manifest_json string",
     "run_reports": "run_id bigint, file_name string, csv_text string",
     "stop_words": "word string",
+    "inbox_files": "entry_id bigint, file_path string, modified_at timestamp_ntz",
+    "inbox_lines": "entry_id bigint, line_no bigint, raw_text string",
 }
 
 MAX_STOP_WORDS = 100_000

@@ -72,6 +72,14 @@ REVIEW_LINES = [
     *file_lines(2**40, [tsv_line(review("AFTER_BLANK_HEADER"))] * 2, header=""),
 ]
 
+INBOX_FILES = [
+    {"entry_id": -1, "file_path": "a+b 100% [1].tsv", "modified_at": datetime(2025, 4, 9)}
+]
+INBOX_LINES = [
+    {"entry_id": -1, "line_no": number, "raw_text": text + "\r" * (number % 3)}
+    for number, text in enumerate(_LINES, start=1)
+]
+
 # Clocks in New York skip this hour.
 _RECEIVED = datetime(2025, 3, 9, 2, 30)
 SCORING_REQUESTS = [
@@ -179,5 +187,7 @@ ODD_ROWS = {
     "saved_predictions": SAVED_PREDICTIONS,
     "run_manifests": RUN_MANIFESTS,
     "run_reports": RUN_REPORTS,
+    "inbox_files": INBOX_FILES,
+    "inbox_lines": INBOX_LINES,
     "stop_words": [{"word": "MEH"}],
 }

@@ -15,6 +15,7 @@ from starsift.models.features import counted_reviews
 from starsift.models.inspection import converged_coefficients
 from starsift.models.scoring import score_binary
 from starsift.models.training import fit_models
+from starsift.operators.outcomes import error_slices
 from starsift.operators.prepare import SplitReviews, split_reviews
 from starsift.plans import named_queries
 from starsift.settings import WITHOUT_SAMPLING
@@ -141,6 +142,27 @@ def test_every_slicing_covers_all_errors(result):
     assert slices.groupby("slice_name")[counts].sum().values.tolist() == [totals] * 4
 
 
+def test_slices_are_cut_at_their_stated_bounds(spark):
+    rows = [review(body="é" * length) for length in (99, 100, 1_999, 2_000)]
+    rows += [review(stars=1, body="", verified_purchase="y", product_category=None)]
+    scored = frame(spark, "reviews", rows).selectExpr(
+        "*", "double(star_rating = 5) AS label", "double(length(review_body) < 1999) AS prediction"
+    )
+    assert {row[:2]: row[2:] for row in error_slices(scored).collect()} == {
+        ("length", "short"): (2, 1, 1, 0, 0.5),
+        ("length", "medium"): (2, 0, 0, 1, 0.5),
+        ("length", "long"): (1, 0, 0, 1, 0),
+        **dict.fromkeys(
+            [("product_category", "x"), ("star_rating", "5"), ("verified", "yes")],
+            (4, 0, 0, 2, 0.5),
+        ),
+        **dict.fromkeys(
+            [("product_category", None), ("star_rating", "1"), ("verified", "no")],
+            (1, 1, 1, 0, 0),
+        ),
+    }
+
+
 def test_neutral_reviews_score_between_the_extremes(result, usable):
     rows = result("neutral_review_scores").set_index("star_rating")
     assert rows.test_rows.to_dict() == usable[~usable.trains].star_rating.value_counts().to_dict()

@@ -19,7 +19,7 @@ from starsift.streaming.control import StreamTarget
 from starsift.streaming.replay import deliver_files, replay_table
 from starsift.streaming.requests import start_text_scoring
 from starsift.streaming.reviews import read_prepared_reviews
-from tests.support import assert_same_rows, duckdb_rows, table_rows
+from tests.support import arrow_table, assert_same_rows, duckdb_rows, table_rows
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +84,18 @@ def test_model_metrics_ignore_stops(spark, odd_dir, target):
     assert_table_is(spark, target, odd_dir, "stream_model_metrics")
 
 
+def test_metrics_are_derived_again_only_for_changed_models(spark, target, tmp_path, monkeypatch):
+    written, inbox = [], tmp_path / "inbox"
+    monkeypatch.setattr(StreamTarget, "upsert", lambda _, rows, __: written.append(rows.collect()))
+    inbox.mkdir()
+    for batch, outcomes in enumerate(([(1, 0), (2, 0)], [(2, 1)])):
+        rows = [dict(run_id=run, model_name="m", label=0, prediction=p) for run, p in outcomes]
+        pq.write_table(arrow_table("saved_predictions", rows), inbox / f"{batch}.parquet")
+        cli.main(["stream-metrics", str(inbox), target.folder, "--partitions=2"])
+    assert [(row.run_id, row.scored_rows, row.accuracy) for row in written[1]] == [(2, 2, 0.5)]
+    assert len(list(Path(target.folder).glob("checkpoint/state/0/[0-9]*"))) == 2
+
+
 def test_each_file_is_prepared_once(spark, odd_dir, target, tmp_path):
     lines, inbox = read_table(spark, odd_dir, "review_lines"), f"{tmp_path}/inbox"
     for _ in deliver_files(lines, f"{tmp_path}/staging", inbox, deliveries=2):
