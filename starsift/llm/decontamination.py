@@ -160,7 +160,8 @@ def _features(words: Words) -> np.ndarray:
     An edit should change few votes, so a word votes alone. Short words are so common that they
     would make all windows alike, and vote together with the word that follows.
     """
-    return np.where(words.lengths[:-1] > _SHORT_WORD, words.hashes[:-1], run_hashes(words.hashes, 2))
+    pairs = run_hashes(words.hashes, 2)
+    return np.where(words.lengths[:-1] > _SHORT_WORD, words.hashes[:-1], pairs)
 
 
 def _describe(settings: DecontaminationSettings, batches: Batches) -> Batches:

@@ -124,7 +124,9 @@ def _seats(originals: DataFrame, settings: JaccardSettings, store: Materialize)
     entries = originals.select(
         "key", load.alias("load"), F.posexplode("buckets").alias("band", "bucket")
     )
-    buckets = entries.groupBy("bucket").agg(F.min("key").alias("anchor"), F.count("*").alias("size"))
+    buckets = entries.groupBy("bucket").agg(
+        F.min("key").alias("anchor"), F.count("*").alias("size")
+    )
     shared = join_side(buckets.where(F.col("size") > 1), key_bytes("anchor") + 16, store)
     return (
         entries.join(shared, "bucket")

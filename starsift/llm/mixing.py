@@ -165,7 +165,7 @@ def plan_mix(
     sources = small_table(
         spark,
         [
-            {"name": source, "number": number, "source_size": size, "target": float(targets[source])}
+            dict(name=source, number=number, source_size=size, target=float(targets[source]))
             for number, (source, size) in enumerate(sizes.items())
         ],
         "name string, number long, source_size long, target double",
@@ -207,7 +207,7 @@ def shard_quotas(
 def _streams(
     documents: DataFrame, largest_source: int, block_words: int, settings: MixSettings
 ) -> DataFrame:
-    """The ``epoch`` and ``block`` of each document whose middle comes before its source's target."""
+    """The ``epoch`` and ``block`` of each document whose middle lies within its source's target."""
     bits = min(max((largest_source // _WORDS_PER_BUCKET).bit_length(), 1), _MAX_BUCKET_BITS)
     ordered = (
         documents.where(F.col("words") > 0)

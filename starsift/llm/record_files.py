@@ -79,7 +79,7 @@ class StagedFile:
 
 
 def in_reading_order(index: DataFrame) -> DataFrame:
-    """Deal index rows (file, offset, length) out by the bytes they point to, neighbours together."""
+    """Deal index rows (file, offset, length) out by their records' bytes, neighbours together."""
     total = index.agg(F.sum("length")).first()[0] or 0
     cores = index.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(total / _TASK_BYTES))

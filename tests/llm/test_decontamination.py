@@ -24,7 +24,7 @@ from tests.llm.support import (
     with_clashes,
 )
 
-ITEMS = [(number, prose(f"item {number}", size)) for number, size in enumerate((5, 12, 33, 60, 150))]
+ITEMS = [(i, prose(f"item {i}", size)) for i, size in enumerate((5, 12, 33, 60, 150))]
 
 
 def benchmark(spark, items=ITEMS):

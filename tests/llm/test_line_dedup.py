@@ -62,7 +62,7 @@ def test_duplicates_are_those_of_comparing_all_pairs(spark, max_edits):
 def test_a_crowd_of_similar_lines_and_a_very_long_one(spark):
     long_line = prose("long", 30_000)
     rows = [(number, f"You are visitor number {number} today") for number in range(20_000)]
-    rows += [(-3, long_line), (-2, edited(long_line, 0, edits=1)), (-1, edited(long_line, 1, edits=3))]
+    rows += [(-3, long_line), (-2, edited(long_line, 0, 1)), (-1, edited(long_line, 1, 3))]
     cleaned = dedup_lines(table(spark, rows)).where("clean_text != ''")
     assert {row.doc_id for row in cleaned.collect()} == {-3, -1, 0}
 

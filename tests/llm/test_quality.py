@@ -38,7 +38,7 @@ def measured_by_hand(text):
 
 def test_measures_equal_those_counted_by_hand(spark):
     rng = random.Random(0)
-    pieces = ["a ", "a ", "a ", "b ", "b\n", "\n", "\r\n", "\t", "\x0b", " ", "😀", "#", "<>", "\0"]
+    pieces = ["a ", "a ", "a ", "b ", "b\n", "\n", "\r\n", *"\t\x0b 😀#", "<>", "\0"]
     texts = ["".join(rng.choices(pieces[: rng.randint(4, 14)], k=size)) for size in range(200)]
     texts += [None, " \n ", f"{prose(1, 9)} {prose(2, 150_000)} {prose(1, 9)}"]
     rows = measure_texts(table(spark, list(enumerate(texts)))).orderBy("doc_id")
@@ -51,7 +51,8 @@ def test_lines_are_counted_by_host_and_by_document(spark):
     rows += [(3, f"{prose(3, 30)}\n{footers[0]}", "b")]
     rows += [(4, "\n".join([prose(4, 30), *["said often here"] * 3]), "a")]
     judged = apply_quality_rules(table(spark, rows, HOSTED), STRICT).orderBy("doc_id").collect()
-    assert [(row.removed_lines, row.removed_words) for row in judged] == [([2], 5)] * 3 + [([], 0)] * 2
+    removed = [(row.removed_lines, row.removed_words) for row in judged]
+    assert removed == [([2], 5)] * 3 + [([], 0)] * 2
     assert [row.clean_text for row in judged[:3]] == [f"{prose(n, 30)}\n" for n in range(3)]
     assert all(row.clean_text == row.text for row in judged[3:])
 

@@ -17,7 +17,7 @@ from starsift.llm.token_records import read_token_index, read_token_records, wri
 from tests.llm.support import corpus_rows, prose, table, with_clashes
 
 END = 2
-PIECES = [*" \n\t\r\x0b\x1c  '.,-!7İß漢😀́", "It", "'s", "ΟΔΟΣ", "<|endoftext|>", "ab"]
+PIECES = [*" \n\t\r\x0b\x1c\u00a0\u2003'.,-!7İß漢😀\u0301", "It", "'s", "ΟΔΟΣ", "<|endoftext|>", "ab"]
 
 
 def vocabulary(name=queries.TOKENIZER_FILE):
@@ -61,7 +61,8 @@ def test_checksums_are_castagnolis():
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_remembered_words_give_the_tokenizers_ids(name, monkeypatch):
     monkeypatch.setattr(encoding, "MAX_REMEMBERED_BYTES", 10_000)
-    encoder, rng = encoding.Encoder(Tokenizer.from_file(vocabulary(name)).to_str()), random.Random(0)
+    encoder = encoding.Encoder(Tokenizer.from_file(vocabulary(name)).to_str())
+    rng = random.Random(0)
     assert encoder.by_words == (name == queries.TOKENIZER_FILE)
     for pieces in (PIECES, [*PIECES, "\x7f"], PIECES, [""], [""]):
         texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(500)]

@@ -71,7 +71,8 @@ def test_each_record_becomes_a_member_with_the_same_bytes(spark, tmp_path):
     whole, source, folder = b"".join(records), tmp_path / "my 100% crawl", tmp_path / "out"
     (source / "again").mkdir(parents=True)
     (source / "one.warc.gz").write_bytes(gzip.compress(whole))
-    (source / "again/one.warc.gz").write_bytes(gzip.compress(whole[:99]) + gzip.compress(whole[99:]))
+    two_streams = gzip.compress(whole[:99]) + gzip.compress(whole[99:])
+    (source / "again/one.warc.gz").write_bytes(two_streams)
     (source / "plain.warc").write_bytes(whole)
     (source / "notes.txt").write_text("not an archive")
     index = normalise_archives(spark, str(source), str(folder))
