@@ -82,12 +82,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def attach(rows: DataFrame, key: Column, findings: DataFrame, how: str = "left") -> DataFrame:
     """Add the columns of ``findings`` to the rows whose ``key`` equals its column ``key``.
 
-    They replace columns of the same names, and all other columns pass through.
+    They replace columns of the same names, and all other columns pass through. If the join needs
+    a shuffle, texts take part in it only if the caller goes on to use them.
     """
-    found = unused_name(rows, "found")
-    joined = rows.join(findings.select(F.struct("*").alias(found)), key == F.col(found)["key"], how)
+    own, found = unused_name(rows, "own"), unused_name(rows, "found")
+    # As a join condition, the key would hash its text anew for every comparison of the sort.
+    keyed, packed = rows.withColumn(own, key), findings.select(F.struct("*").alias(found))
+    joined = keyed.join(packed, F.col(own) == F.col(found)["key"], how)
     added = {name: F.col(found)[name] for name in findings.columns if name != "key"}
-    return joined.withColumns(added).drop(found)
+    return joined.withColumns(added).drop(own, found)
 
 
 def with_total_before(

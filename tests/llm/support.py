@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from starsift.llm.queries import CORPUS_SCHEMAS
 
 # Names that the operators use for their own working columns, and one that needs quoting.
-WORKING_NAMES = ("key", "found", "row", "line", "count", "size", "block", "words", "odd.name")
+WORKING_NAMES = "key own found row line count size block words odd.name".split()
 
 
 def prose(seed: object, length: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:
