@@ -87,7 +87,9 @@ def write_archives(
     marked = attach(rows, digest, join_side(repeated.drop("least"), 64))
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_partition, folder, date, file_bytes, level)
-    _finish(map_batches(marked, write, "file string"), folder)
+    # A task that runs again must cut its archives at the same records, however its rows arrive.
+    ordered = marked.sortWithinPartitions(*rows.columns)
+    _finish(map_batches(ordered, write, "file string"), folder)
 
 
 def normalise_archives(

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import json
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -61,6 +62,20 @@ def test_small_payloads_are_not_revisited_and_archives_roll_over(spark, tmp_path
     assert len({row.file for row in records}) >= 17
 
 
+def test_archives_do_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark, tmp_path):
+    tasks = spark.sparkContext.defaultParallelism
+    rows = [(i // 2, "u", prose(i, 5)) for i in range(10 * tasks)]
+    pages = table(spark, rows, SCHEMA).repartition(tasks, "page_id")
+
+    def archives(name, ascending):
+        arriving = pages.sortWithinPartitions("html", ascending=ascending)
+        write_archives(arriving, f"{tmp_path}/{name}", captured_at=datetime(2025, 1, 1))
+        return {file.name: file.read_bytes() for file in tmp_path.glob(f"{name}/*.warc.gz")}
+
+    first = archives("first", True)
+    assert first and first == archives("again", False)
+
+
 def test_each_record_becomes_a_member_with_the_same_bytes(spark, tmp_path):
     records = [
         foreign_record(b"warcinfo", b"software: made up"),
