@@ -67,7 +67,7 @@ class MixPlan:
     """Which documents a mix takes, and where it puts them.
 
     Attributes:
-        documents: By ``key``, each document's ``size``, ``source_size`` and source's ``target``.
+        documents: For each row, its ``key``, ``size``, ``source_size`` and source's ``target``.
         draws: For each time that a document is taken, its ``key``, ``shard`` and ``epoch``.
     """
 
@@ -150,8 +150,8 @@ def plan_mix(
         F.col(source_col).cast("string").alias("source"),
         count_words(text_col).alias("size"),
     )
-    measured = checkpointed(sized.groupBy(*sized.columns).agg(F.sum("size").alias("words")))
-    totals = measured.groupBy("source").sum("words").orderBy("source")
+    measured = checkpointed(sized)
+    totals = measured.groupBy("source").sum("size").orderBy("source")
     sizes = dict(totals.take(MAX_SOURCES + 1))
     _require_few_sources(len(sizes))
 
@@ -210,7 +210,9 @@ def _streams(
     """The ``epoch`` and ``block`` of each document whose middle lies within its source's target."""
     bits = min(max((largest_source // _WORDS_PER_BUCKET).bit_length(), 1), _MAX_BUCKET_BITS)
     ordered = (
-        documents.where(F.col("words") > 0)
+        documents.where(F.col("size") > 0)
+        .groupBy("key", "number", "source_size", "target")
+        .agg(F.sum("size").alias("words"))
         .withColumn("draw", F.xxhash64("key", F.lit(settings.seed)))
         .withColumn("bucket", F.shiftright("draw", 64 - bits))
     )

@@ -81,16 +81,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix with rotating source weights has ``taken``."""
+    """How many words of each row, repeated ones too, a mix with rotating weights has ``taken``."""
     docs = read_corpus_table(spark, data_dir, "documents")
     plan = plan_mix(docs, rotating_weights(docs))
-    times = plan.apply(docs).groupBy(plan.key.alias("key")).count()
+    epochs = F.count_distinct("epoch").alias("times")
+    times = plan.apply(docs).groupBy(plan.key.alias("key")).agg(epochs)
     return plan.documents.join(times, "key", "left").select(
         F.col("key.id").alias("doc_id"),
         "size",
         "source_size",
         "target",
-        (F.col("size") * F.coalesce("count", F.lit(0))).alias("taken"),
+        (F.col("size") * F.coalesce("times", F.lit(0))).alias("taken"),
     )
 
 

@@ -18,6 +18,7 @@ from tests.llm.support import (
     tally,
     with_clashes,
     words_of,
+    write_corpus,
 )
 
 SOURCED = "doc_id long, text string, source string"
@@ -107,6 +108,17 @@ def test_too_many_sources_are_refused(spark, monkeypatch):
         mixing.list_sources(table(spark, ROWS, SOURCED))
 
 
+def test_query_accounts_for_each_repeat_of_a_row(spark, tmp_path):
+    rows = [*[(1, "a b", None, "a", None)] * 2, (2, None, None, "a", None)]
+    rows += [(None, prose(0, 96), None, None, None)]
+    found = queries.source_mix(spark, write_corpus(spark, tmp_path, documents=rows)).collect()
+    assert tally(found, "doc_id", "size", "source_size", "target", "taken") == {
+        (1, 2, 4, 12, 6): 2,
+        (2, 0, 4, 12, 0): 1,
+        (None, 96, 96, 88, 96): 1,
+    }
+
+
 def test_query_accounts_for_every_document(spark, data_dir):
     docs = {row["doc_id"]: row for row in corpus_rows(data_dir, "FROM documents").to_pylist()}
     by_source = defaultdict(list)
