@@ -95,8 +95,8 @@ def _with_assistants(pieces: DataFrame, rows: DataFrame, crowded: DataFrame) ->
     """
     spans = rows.groupBy("conv").agg(F.count_distinct("stretch").alias("stretches"))
     cut = spans.where(F.col("stretches") > 1).select("conv").union(crowded.select("conv"))
-    speaking = rows.where(~F.col("is_system")).join(cut, "conv", "semi")
-    listed = speaking.select("conv", "speaker").distinct()
+    participants = rows.where(~F.col("is_system")).select("conv", "speaker").distinct()
+    listed = participants.join(cut, "conv", "semi")
     listed = join_side(listed, _id_bytes() + 48 + F.octet_length("speaker"))
     own = F.array_distinct(F.filter("turns", lambda turn: ~turn["is_system"])["speaker"])
     assistants = F.when(F.isnull("speaker"), own).otherwise(F.array("speaker"))
