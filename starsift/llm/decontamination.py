@@ -1,8 +1,8 @@
 """Finding benchmark items in training documents.
 
 Windows about as long as an item slide over each document word by word. Those whose SimHash lies
-within a Hamming radius of a window of the item are candidates. The stretch of the document that
-lines up with the whole item is then compared with it by weighted Jaccard similarity of shingles.
+within a Hamming radius of a window of the item are candidates. The stretches of the document around
+a candidate are then compared with the whole item by weighted Jaccard similarity of shingles.
 
 Words are the case-folded runs of letters and digits, so that neither capitals, punctuation nor
 line breaks hide an item.
@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from starsift.llm.words import Words, letters_and_digits, run_hashes
 from starsift.sources.storage import checkpointed, scratch_tables
 
 _SHORT_WORD = 3
+# Similarities are rounded so that the order in which weights are added makes no difference.
+_DIGITS = 10
 _ITEM = "window int, fingerprints array<long>, shingles array<long>"
 _MATCH = "item long, first_word long, n_words long, distance long, similarity double"
 
@@ -44,7 +47,7 @@ class DecontaminationSettings:
         shingle_words: The words in a shingle, at least 2.
         radius: The most bits of 64 in which the fingerprints of a candidate may differ.
         window_share: Items of similar length share a window size, which is at least this share
-            of each one's length. At 1 every length has its own, at a cost for each.
+            of the size that each would have alone. Every size costs a scan of the words.
         index_words: About how many words of the benchmark are indexed and broadcast at once.
             A larger benchmark takes several passes over the documents, with the same result.
     """
@@ -56,13 +59,17 @@ class DecontaminationSettings:
     index_words: int = 1_000_000
 
     def __post_init__(self):
-        if self.shingle_words < 2 or not 0 < self.window_share <= 1:
-            raise ValueError("shingle_words must be at least 2 and window_share lie in (0, 1]")
+        if self.shingle_words < 2:
+            raise ValueError("shingle_words must be at least 2")
+        if not (0 < self.threshold <= 1 and 0 < self.window_share <= 1):
+            raise ValueError("threshold and window_share must lie in (0, 1]")
 
     def window_words(self, item_words: int) -> int:
-        """The size of the windows that are compared with an item of this length."""
+        """The size of an item's windows. One fits into the shortest quotation that is a leak."""
+        overlap = self.shingle_words - 1
+        quoted = math.ceil(self.threshold * (item_words - overlap)) + overlap
         size = self.shingle_words
-        while (larger := math.floor(size / self.window_share) + 1) <= item_words:
+        while (larger := math.floor(size / self.window_share) + 1) <= quoted:
             size = larger
         return size
 
@@ -78,8 +85,10 @@ def find_leaks(
 
     The row has the document's id, ``item_id``, and of the most similar stretch ``first_word``
     (from 0), ``n_words``, the fingerprints' ``distance`` and ``similarity``. Of equally similar
-    stretches the first counts. A verbatim item is always found, wherever it stands in a text of
-    any length; an edited one if a fingerprint stays within the radius.
+    stretches the one at the least distance counts, and then the first.
+
+    A leak that quotes the threshold's share of an item without a break is always found, wherever
+    it stands in a text of any length; an edited one if a fingerprint stays within the radius.
 
     Items and documents that are null or shorter than one shingle match nothing. Repeats of a row
     count once, and rows with a null or a reused id are matched like any other.
@@ -230,20 +239,27 @@ class _ItemIndex:
         length = self.settings.shingle_words
         shingles = run_hashes(words.hashes, length).view(np.int64)
         best: dict[tuple[int, int], dict] = {}
-        for (text, row, start), distance in sorted(self._candidates(words).items()):
+        searched = set()
+        candidates = sorted((far, *place) for place, far in self._candidates(words).items())
+        for distance, text, row, start in candidates:
+            wanted = self.items["shingles"][row].values
+            # Edits move the ends of a leak by less than this. Candidates as close share a region.
+            slack = math.ceil(len(wanted) / self.settings.threshold) - len(wanted) + 1
+            start -= (start - int(words.bounds[text])) % slack
             to_beat = best.get((text, row), {}).get("similarity", 0)
-            if to_beat == 1:
+            if to_beat == 1 or (text, row, start) in searched:
                 continue
-            wanted = self.items["shingles"][row].values.to_numpy()
+            searched.add((text, row, start))
             first, end = words.bounds[text : text + 2].tolist()
-            start, stop = max(start, first), min(start + len(wanted), end - length + 1)
-            similarity = self._similarity(wanted, shingles[start:stop])
+            low = max(start - slack, first)
+            high = min(start + len(wanted) + 2 * slack, end - length + 1)
+            similarity, stretch = self._best_stretch(wanted.tolist(), shingles[low:high].tolist())
             if similarity >= self.settings.threshold and similarity > to_beat:
                 best[text, row] = {
                     "text": text,
                     "item": self.items["item"][row].as_py(),
-                    "first_word": start - first,
-                    "n_words": stop - start + length - 1,
+                    "first_word": low + stretch.start - first,
+                    "n_words": len(stretch) + length - 1,
                     "distance": distance,
                     "similarity": similarity,
                 }
@@ -280,11 +296,27 @@ class _ItemIndex:
             texts = short[counts[short] < window]
             yield window, whole[texts], texts, words.bounds[texts]
 
-    def _similarity(self, item: np.ndarray, stretch: np.ndarray) -> float:
-        wanted, seen = Counter(item.tolist()), Counter(stretch.tolist())
-        common = either = 0.0
-        for shingle, count in wanted.items():
-            weight, other = self.weights.get(shingle, 1.0), seen.pop(shingle, 0)
-            common += weight * min(count, other)
-            either += weight * max(count, other)
-        return common / (either + seen.total())
+    def _best_stretch(self, item: list[int], region: list[int]) -> tuple[float, range]:
+        """The similarity and the positions of the run of shingles that is most like the item.
+
+        It begins where the item does, or where the region takes the item up after other text.
+        """
+        weights = {shingle: self.weights.get(shingle, 1.0) for shingle in item}
+        whole = sum(weights[shingle] for shingle in item)
+        best, stretch = 0.0, range(0)
+        for begin, (before, opening) in enumerate(pairwise([None, *region])):
+            if opening not in weights or (before in weights and opening != item[0]):
+                continue
+            missing, common, surplus = Counter(item), 0.0, 0.0
+            for stop, shingle in enumerate(region[begin:], begin + 1):
+                if not missing[shingle]:
+                    surplus += weights.get(shingle, 1.0)
+                    continue
+                missing[shingle] -= 1
+                common += weights[shingle]
+                if (similarity := round(common / (whole + surplus), _DIGITS)) > best:
+                    best, stretch = similarity, range(begin, stop)
+            # No stretch that begins later has more in common with the item.
+            if best == 1 or round(common / whole, _DIGITS) < max(best, self.settings.threshold):
+                break
+        return best, stretch

@@ -1,6 +1,7 @@
 """Finding benchmark items in documents. All items and documents are made up for the tests."""
 
 import math
+import random
 from dataclasses import replace
 
 import numpy as np
@@ -31,6 +32,15 @@ def benchmark(spark, items=ITEMS):
     return table(spark, items, "item_id long, text string")
 
 
+def best_similarity(item, text):
+    """The highest Jaccard similarity of the item to any stretch of the text, by trying all."""
+    wanted, seen = (list(zip(*(words.split()[i:] for i in range(5)))) for words in (item, text))
+    wanted = set(wanted)
+    hits = [position for position, shingle in enumerate(seen) if shingle in wanted]
+    stretches = (set(seen[first : last + 1]) for first in hits for last in hits if first <= last)
+    return max((len(wanted & own) / len(wanted | own) for own in stretches), default=0)
+
+
 @pytest.mark.parametrize("size", [1, 4, 31, 300])
 def test_fingerprints_are_the_majority_of_each_window(size):
     features = np.random.default_rng(size).integers(1 << 64, size=4_500, dtype=np.uint64)
@@ -81,6 +91,44 @@ def test_disguises_are_seen_through_and_look_alikes_are_not_leaks(spark):
     assert {row.doc_id: row.similarity for row in leaks} == {1: 1, 2: pytest.approx(141 / 151)}
 
 
+def test_every_quotation_that_is_long_enough_is_found_amid_other_text(spark):
+    items = [(size, prose(f"quoted {size}", size)) for size in range(14, 60, 3)]
+    rows, expected = [], set()
+    for size, item in items:
+        enough = math.ceil(0.8 * (size - 4)) + 4
+        for quoted in (enough - 1, enough):
+            for skipped in range(size - quoted + 1):
+                if quoted == enough:
+                    expected.add((len(rows), size, 30, quoted, 0))
+                part = " ".join(item.split()[skipped : skipped + quoted])
+                rows.append((len(rows), f"{prose('before', 30)} {part} {prose('after', 30)}"))
+    leaks = find_leaks(table(spark, rows), benchmark(spark, items)).drop("similarity")
+    assert set(map(tuple, leaks.collect())) == expected
+
+
+def test_edited_items_are_found_with_the_similarity_of_their_best_stretch(spark):
+    rng, items, rows = random.Random(0), [], []
+    for number in range(150):
+        words = prose(f"edited {number}", rng.randint(35, 80)).split()
+        items.append((number, " ".join(words)))
+        position = rng.randrange(len(words))
+        words[position : position + 1] = (["new"], [], ["new", words[position]])[number % 3]
+        rows.append((number, " ".join([prose("before", 20), *words, prose("after", 20)])))
+    exact = {number: best_similarity(item, rows[number][1]) for number, item in items}
+    expected = {number for number, similarity in exact.items() if similarity >= 0.8}
+    leaks = find_leaks(table(spark, rows), benchmark(spark, items)).collect()
+    found = {row.doc_id: row.similarity for row in leaks}
+    assert found == pytest.approx({number: exact[number] for number in expected & found.keys()})
+    assert len(found) >= 0.95 * len(expected) > 100
+
+
+def test_an_item_that_repeats_itself_is_found_within_more_of_the_same(spark):
+    item = "tick tock " * 10 + "boom"
+    docs = table(spark, [(1, "tick tock " * 500 + "boom " + "tick tock " * 20)])
+    (leak,) = find_leaks(docs, benchmark(spark, [(1, item)])).collect()
+    assert (leak.first_word, leak.n_words, leak.similarity) == (980, 21, 1)
+
+
 def test_shingles_that_many_items_share_weigh_less(spark):
     instruction = prose("instruction", 14)
     items = [(number, f"{instruction} {prose(number, 100)}") for number in range(20)]
