@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from starsift.llm.batches import as_lists, slice_ranges
 
-MAX_REMEMBERED_BYTES = 16 << 20
+MAX_REMEMBERED_BYTES = 48 << 20
 
 _WORDS_PER_TEXT = 200
 _MARK = "\x7f"
@@ -49,14 +49,28 @@ class Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_new(numbered.dictionary[known:])])
-        # Frequent words are met early, so the first half is the one worth keeping.
-        full = numbered.dictionary.nbytes + word_ids.nbytes > MAX_REMEMBERED_BYTES
-        kept = len(word_ids) // 2 if full else len(word_ids)
-        self._words, self._word_ids = numbered.dictionary[:kept], word_ids[:kept]
-        return word_ids.take(numbered.indices[known:])
+        numbered = words.dictionary_encode()
+        places = self._remember(numbered.dictionary)
+        ids = self._word_ids.take(places).take(numbered.indices)
+        if self._words.nbytes + self._word_ids.nbytes > MAX_REMEMBERED_BYTES:
+            # Frequent words are met early, so the first ones are those worth keeping.
+            kept = len(self._words) * 3 // 4
+            self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
+        return ids
+
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each word among the remembered ones, to which the new ones are added."""
+        # Asked this way round, only the few words at hand go into a hash table.
+        met = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(met >= 0)
+        places = np.full(len(distinct), -1)
+        places[met[known]] = known
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        added = distinct.take(new)
+        self._words = pa.concat_arrays([self._words, added])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_new(added)])
+        return places
 
     def _encode_new(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word, from texts of many words that are each followed by a mark.
