@@ -14,7 +14,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.execution import spread
 from starsift.functions.columns import computed_once, record
 from starsift.llm.frames import (
     attach,
@@ -93,7 +92,7 @@ def _duplicates(
     """The ``place`` of each duplicate line, the ``earlier`` place it matches, and the ``edits``."""
     if not 0 <= max_edits < min_words:
         raise ValueError("max_edits must be at least 0 and less than min_words")
-    keyed = spread(docs.select(document_key(id_col, text_col), text_col)).toDF("key", "text")
+    keyed = docs.select(document_key(id_col, text_col), text_col).toDF("key", "text")
     lines = keyed.select("key", numbered_lines("text")).select(
         F.struct("key", "line_no").alias("place"), "line"
     )

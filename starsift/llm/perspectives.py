@@ -11,7 +11,6 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.execution import spread
 from starsift.functions.columns import record
 from starsift.llm.frames import join_side
 
@@ -45,7 +44,7 @@ def rotate_perspectives(
     but system turns gives no row. Markers within a text or a name are defused by a space after
     the ``<``. Other columns are ignored.
     """
-    rows = spread(turns).select(
+    rows = turns.select(
         record(id=conv_col).alias("conv"),
         F.col(turn_col).cast("long").alias("turn"),
         F.coalesce(F.col(speaker_col).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
