@@ -4,12 +4,15 @@ An operator works on narrow tables of hashes and positions, and joins what it fo
 documents at the very end, so that texts move as little as possible.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsift.functions.columns import ColumnOrName, as_column, record
+from starsift.llm.batches import prepare_workers, slice_ranges
 from starsift.sources.storage import Materialize, checkpointed
 
 BROADCAST_BYTES = 32 << 20
@@ -79,6 +82,26 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def judge_texts(
+    rows: DataFrame, text_col: str, judge: Callable[[list[str]], pa.StructArray], added: str
+) -> DataFrame:
+    """Add the columns of the schema ``added``, which ``judge`` computes for a slice of texts.
+
+    They replace columns of the same names. Only the texts leave the JVM, a null one as empty.
+    """
+    prepare_workers(rows.sparkSession)
+    schema = StructType.fromDDL(added)
+
+    @F.arrow_udf(schema)
+    def judged(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([judge(texts[part].to_pylist()) for part in slice_ranges(texts)])
+
+    found = unused_name(rows, "found")
+    # Catalyst would run a deterministic function a second time for a filter on its result.
+    packed = rows.withColumn(found, judged.asNondeterministic()(valid_text(text_col)))
+    return packed.withColumns({name: F.col(found)[name] for name in schema.names}).drop(found)
+
+
 def attach(rows: DataFrame, key: Column, findings: DataFrame, how: str = "left") -> DataFrame:
     """Add the columns of ``findings`` to the rows whose ``key`` equals its column ``key``.
 

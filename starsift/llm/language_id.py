@@ -14,17 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.execution import spread
-from starsift.llm.batches import (
-    Batches,
-    bounds_of,
-    map_batches,
-    prepare_workers,
-    ranges,
-    run_sums,
-    slice_ranges,
-    text_slices,
-)
-from starsift.llm.frames import unused_name, valid_text
+from starsift.llm.batches import Batches, bounds_of, map_batches, ranges, run_sums, text_slices
+from starsift.llm.frames import judge_texts, valid_text
 from starsift.llm.words import code_points, letters
 
 UNDETERMINED = "und"
@@ -69,18 +60,8 @@ def identify_languages(docs: DataFrame, profiles: Profiles, text_col: str = "tex
     A null text, a text without letters, and any text if there is no profile, get ``und`` and 0.
     Every row is judged alone and nothing is shuffled. Columns with the two names are replaced.
     """
-    prepare_workers(docs.sparkSession)
     matcher = _ProfileMatcher(profiles)
-
-    @F.arrow_udf("lang_pred string, score double")
-    def nearest(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([matcher(texts[rows].to_pylist()) for rows in slice_ranges(texts)])
-
-    found = unused_name(docs, "found")
-    # Catalyst would run a deterministic function a second time for a filter on its result.
-    judged = spread(docs).withColumn(found, nearest.asNondeterministic()(valid_text(text_col)))
-    added = {name: F.col(found)[name] for name in ("lang_pred", "score")}
-    return judged.withColumns(added).drop(found)
+    return judge_texts(spread(docs), text_col, matcher, "lang_pred string, score double")
 
 
 def keep_languages(

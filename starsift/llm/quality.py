@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from starsift.execution import spread
 from starsift.functions.columns import computed_once, record
 from starsift.functions.text import lower_case
-from starsift.llm.batches import prepare_workers, run_sums, slice_ranges
+from starsift.llm.batches import run_sums
 from starsift.llm.frames import (
     attach,
     count_words,
     document_key,
     join_side,
+    judge_texts,
     key_bytes,
     numbered_lines,
-    unused_name,
     valid_text,
     without_lines,
 )
@@ -58,16 +58,7 @@ def measure_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     - ``n_dup_lines``: lines with a word that equal an earlier line.
     - ``n_repeat_words``: words within a run of five that the text has more than once.
     """
-    prepare_workers(docs.sparkSession)
-
-    @F.arrow_udf(", ".join(f"{name} long" for name in MEASURES))
-    def measured(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_measure(texts[rows].to_pylist()) for rows in slice_ranges(texts)])
-
-    found = unused_name(docs, "found")
-    # Catalyst would run a deterministic function a second time for a filter on its result.
-    counted = docs.withColumn(found, measured.asNondeterministic()(valid_text(text_col)))
-    return counted.withColumns({name: F.col(found)[name] for name in MEASURES}).drop(found)
+    return judge_texts(docs, text_col, _measure, ", ".join(f"{name} long" for name in MEASURES))
 
 
 def apply_quality_rules(
