@@ -45,10 +45,15 @@ def map_batches(
 
 def slice_ranges(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of at most ``max_bytes`` of text. A longer text stands alone, whole."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 256, dtype=np.int64)
+    return bounded_ranges(pc.binary_length(texts).fill_null(0).to_numpy() + 256, max_bytes)
+
+
+def bounded_ranges(sizes: np.ndarray, max_total: int) -> Iterator[slice]:
+    """Consecutive ranges whose sizes add up to at most ``max_total``. A larger one stands alone."""
+    ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
-    while start < len(texts):
-        limit = max_bytes + (ends[start - 1] if start else 0)
+    while start < len(sizes):
+        limit = max_total + (ends[start - 1] if start else 0)
         stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
         yield slice(start, stop)
         start = stop

@@ -4,11 +4,12 @@ from collections.abc import Collection
 
 import numpy as np
 
-from starsift.llm.batches import bounds_of, ranges
+from starsift.llm.batches import bounded_ranges, bounds_of, ranges
 
 _BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
 _WINDOWS_AT_ONCE = 4096
+_PAIRS_AT_ONCE = 1 << 16
 
 
 def window_fingerprints(features: np.ndarray, sizes: Collection[int]) -> dict[int, np.ndarray]:
@@ -53,16 +54,21 @@ class HammingIndex:
             self.tables.append((counts > 0, bounds_of(counts).astype(np.int32), listed))
 
     def search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The probe, the stored fingerprint and the distance of each pair within the radius."""
-        pairs = []
+        """The probe, the stored fingerprint and the distance of each pair within the radius.
+
+        Pairs that merely share a block are measured a bounded number at a time.
+        """
+        pairs = [np.empty(0, np.int64)]
         for block, (used, bounds, listed) in zip(_blocks(probes), self.tables):
             hits = np.flatnonzero(used.take(block))
             values = block[hits].astype(np.intp)
             starts = bounds[values]
             counts = bounds[values + 1] - starts
-            probe, stored = np.repeat(hits, counts), listed[ranges(starts, counts)]
-            close = np.flatnonzero(self._distances(probes[probe], stored) <= self.radius)
-            pairs.append(probe[close] * len(self.fingerprints) + stored[close])
+            for part in bounded_ranges(counts, _PAIRS_AT_ONCE):
+                probe = np.repeat(hits[part], counts[part])
+                stored = listed[ranges(starts[part], counts[part])]
+                close = np.flatnonzero(self._distances(probes[probe], stored) <= self.radius)
+                pairs.append(probe[close] * len(self.fingerprints) + stored[close])
         probe, stored = np.divmod(np.unique(np.concatenate(pairs)), len(self.fingerprints))
         return probe, stored, self._distances(probes[probe], stored)
 
