@@ -24,16 +24,17 @@ from pyspark.sql import functions as F
 
 from starsift.execution import spread
 from starsift.llm.batches import Batches, map_batches, ranges, text_slices
-from starsift.llm.frames import attach, document_key, join_side, key_bytes, valid_text
+from starsift.llm.frames import attach, document_key, join_side, judge_texts, key_bytes, valid_text
 from starsift.llm.simhash import HammingIndex, window_fingerprints
 from starsift.llm.words import Words, letters_and_digits, run_hashes
-from starsift.sources.storage import checkpointed, scratch_tables
+from starsift.sources.storage import Materialize, checkpointed, scratch_tables
 
 _SHORT_WORD = 3
 # Similarities are rounded so that the order in which weights are added makes no difference.
 _DIGITS = 10
 _ITEM = "window int, fingerprints array<long>, shingles array<long>"
 _MATCH = "item long, first_word long, n_words long, distance long, similarity double"
+_FLAGS = "contaminated boolean, n_leaks long, similarity double"
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,8 @@ def find_leaks(
     Items and documents that are null or shorter than one shingle match nothing. Repeats of a row
     count once, and rows with a null or a reused id are matched like any other.
     """
-    leaks = _leaks(docs, benchmark, settings, id_col, text_col)
+    with scratch_tables(docs.sparkSession) as store:
+        leaks = _leaks(docs, _Benchmark(benchmark, settings, store), id_col, text_col, store)
     return leaks.select(F.col("key.id").alias(id_col), *leaks.columns[1:])
 
 
@@ -107,8 +109,15 @@ def flag_contaminated(
     """Add ``contaminated``, ``n_leaks`` and the highest ``similarity`` of ``find_leaks``.
 
     A clean row gets false, 0 and 0. Columns with these names are replaced and others pass through.
+
+    If one index holds the benchmark, rows are judged as they are scanned and need no join, however
+    many of them leak. The findings of several indexes are added up and joined back.
     """
-    leaks = _leaks(docs, benchmark, settings, id_col, text_col)
+    with scratch_tables(docs.sparkSession) as store:
+        described = _Benchmark(benchmark, settings, store)
+        if described.parts == 1:
+            return judge_texts(spread(docs), text_col, partial(_flags, described.index(0)), _FLAGS)
+        leaks = _leaks(docs, described, id_col, text_col, store)
     summary = leaks.groupBy("key").agg(
         F.lit(True).alias("contaminated"),
         F.count("*").alias("n_leaks"),
@@ -131,32 +140,42 @@ def drop_contaminated(
     return flagged.where(~F.col("contaminated")).select("row.*")
 
 
+class _Benchmark:
+    """A stored table of described ``items``, to be indexed in ``parts`` of bounded size."""
+
+    def __init__(self, rows: DataFrame, settings: DecontaminationSettings, store: Materialize):
+        listed = rows.select("item_id", valid_text("text").alias("text")).distinct()
+        described = map_batches(listed, partial(_describe, settings), _ITEM, passed=["item_id"])
+        self.items = store(described.withColumn("item", F.monotonically_increasing_id()))
+        words = self.items.agg(F.sum(F.size("shingles") + settings.shingle_words - 1)).first()[0]
+        self.parts = math.ceil((words or 1) / settings.index_words)
+        self.settings = settings
+
+    def index(self, part: int) -> Broadcast:
+        """Broadcast the ``_ItemIndex`` of one part. Its weights come from the items of all."""
+        shingle = F.explode(F.array_distinct("shingles")).alias("shingle")
+        counts = self.items.select("shingles").distinct().select(shingle).groupBy("shingle").count()
+        own = self.items.where(F.pmod(F.xxhash64("item"), self.parts) == part)
+        shared = counts.where(F.col("count") > 1).join(own.select(shingle), "shingle", "semi")
+        weights = shared.select("shingle", 1 / (1 + F.log("count")))
+        index = _ItemIndex(own.drop("item_id").toArrow(), dict(weights.collect()), self.settings)
+        return self.items.sparkSession.sparkContext.broadcast(index)
+
+
 def _leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    settings: DecontaminationSettings,
-    id_col: str,
-    text_col: str,
+    docs: DataFrame, benchmark: _Benchmark, id_col: str, text_col: str, store: Materialize
 ) -> DataFrame:
-    spark = docs.sparkSession
     texts = spread(
         docs.select(document_key(id_col, text_col).alias("key"), valid_text(text_col).alias("text"))
     )
-    listed = benchmark.select("item_id", valid_text("text").alias("text")).distinct()
-    with scratch_tables(spark) as store:
-        described = map_batches(listed, partial(_describe, settings), _ITEM, passed=["item_id"])
-        items = store(described.withColumn("item", F.monotonically_increasing_id()))
-        matches = []
-        for part in _indexed_parts(items, settings):
-            index = spark.sparkContext.broadcast(part)
-            matches.append(store(map_batches(texts, partial(_scan, index), _MATCH, passed=["key"])))
-            index.destroy()
-        named = reduce(DataFrame.union, matches).join(items.select("item", "item_id"), "item")
-        return checkpointed(
-            named.select(
-                "key", "item_id", "first_word", "n_words", "distance", "similarity"
-            ).distinct()
-        )
+    matches = []
+    for index in map(benchmark.index, range(benchmark.parts)):
+        matches.append(store(map_batches(texts, partial(_scan, index), _MATCH, passed=["key"])))
+        index.destroy()
+    named = reduce(DataFrame.union, matches).distinct().join(benchmark.items, "item")
+    return checkpointed(
+        named.select("key", "item_id", "first_word", "n_words", "distance", "similarity")
+    )
 
 
 def _words(texts: list[str]) -> Words:
@@ -196,17 +215,13 @@ def _describe(settings: DecontaminationSettings, batches: Batches) -> Batches:
         )
 
 
-def _indexed_parts(items: DataFrame, settings: DecontaminationSettings) -> Iterator["_ItemIndex"]:
-    """Indexes of bounded size that hold all items between them. Weights come from all items."""
-    words = items.agg(F.sum(F.size("shingles") + settings.shingle_words - 1)).first()[0]
-    parts = math.ceil((words or 1) / settings.index_words)
-    shingle = F.explode(F.array_distinct("shingles")).alias("shingle")
-    counts = items.select("shingles").distinct().select(shingle).groupBy("shingle").count()
-    for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item"), parts) == part)
-        shared = counts.where(F.col("count") > 1).join(own.select(shingle), "shingle", "semi")
-        weights = shared.select("shingle", 1 / (1 + F.log("count")))
-        yield _ItemIndex(own.drop("item_id").toArrow(), dict(weights.collect()), settings)
+def _flags(index: Broadcast, texts: list[str]) -> pa.StructArray:
+    leaks, highest = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+    for match in index.value.matches(_words(texts)):
+        leaks[match["text"]] += 1
+        highest[match["text"]] = max(highest[match["text"]], match["similarity"])
+    names = ["contaminated", "n_leaks", "similarity"]
+    return pa.StructArray.from_arrays([leaks > 0, leaks, highest], names)
 
 
 def _scan(index: Broadcast, batches: Batches) -> Batches:

@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -15,6 +17,7 @@ from starsift.llm.decontamination import (
     flag_contaminated,
 )
 from starsift.llm.simhash import HammingIndex, window_fingerprints
+from starsift.sources.storage import write_table
 from tests.llm.support import (
     assert_passed_through,
     corpus_rows,
@@ -24,6 +27,7 @@ from tests.llm.support import (
     tally,
     with_clashes,
 )
+from tests.support import executed_plan
 
 ITEMS = [(i, prose(f"item {i}", size)) for i, size in enumerate((5, 12, 33, 60, 150))]
 
@@ -63,6 +67,19 @@ def test_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     np.testing.assert_array_equal(reported, distances[probe, found])
 
 
+def test_a_long_text_against_a_large_index_takes_little_memory():
+    stored, probes = np.random.default_rng(0).integers(1 << 64, size=(2, 200_000), dtype=np.uint64)
+    probes[::1000] = stored[::1000]
+    index = HammingIndex(stored, 7)
+    tracemalloc.start()
+    probe, found, distances = index.search(probes)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 32 << 20
+    planted = list(range(0, len(probes), 1000))
+    assert probe[distances == 0].tolist() == found[distances == 0].tolist() == planted
+
+
 @pytest.mark.parametrize("index_words", [1_000_000, 100])
 def test_items_are_found_wherever_they_stand(spark, index_words):
     surroundings = [(0, 0), (0, 40), (40, 0), (17, 23), (90_000, 3)]
@@ -142,26 +159,39 @@ def test_shingles_that_many_items_share_weigh_less(spark):
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-def test_odd_rows_and_clashing_columns(spark):
+def test_a_large_corpus_is_read_once_and_not_shuffled(spark, tmp_path):
+    rows = [(i, ITEMS[2][1] if i % 3 == 0 else prose(i, 40)) for i in range(600)]
+    files = 2 * spark.sparkContext.defaultParallelism
+    docs = write_table(table(spark, rows).repartition(files), str(tmp_path))
+    kept = drop_contaminated(docs, benchmark(spark))
+    assert re.findall("FileScan|Exchange|Join", executed_plan(kept)) == ["FileScan"]
+    assert sorted(map(tuple, kept.collect())) == [row for row in rows if row[0] % 3]
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("index_words", [1_000_000, 150])
+def test_odd_rows_and_clashing_columns(spark, index_words):
+    settings = DecontaminationSettings(index_words=index_words)
     first, second = ITEMS[1][1], ITEMS[2][1]
     items = benchmark(spark, [*ITEMS, *ITEMS, (None, second), (7, None), (8, ""), (9, "too short")])
     rows = [(1, None), (2, ""), (3, "too short"), (4, "clean"), (4, first), (4, first)]
     rows += [(None, f"{first} {first} {second}"), (None, None)]
     docs = with_clashes(table(spark, rows), "contaminated", "item", "item_id")
-    flagged = flag_contaminated(docs, items).collect()
+    flagged = flag_contaminated(docs, items, settings).collect()
     assert_passed_through(flagged)
     assert tally(flagged, "doc_id", "contaminated", "n_leaks", "similarity") == {
         **{(doc_id, False, 0, 0): 1 for doc_id in (1, 2, 3, 4, None)},
         (4, True, 1, 1): 2,
         (None, True, 3, 1): 1,
     }
-    kept = drop_contaminated(docs, items)
+    kept = drop_contaminated(docs, items, settings)
     assert kept.dtypes == docs.dtypes and kept.count() == 5
 
 
 def test_empty_tables(spark):
     docs = table(spark, [(1, ITEMS[1][1])])
     assert find_leaks(docs.limit(0), benchmark(spark)).isEmpty()
+    assert drop_contaminated(docs.limit(0), benchmark(spark)).isEmpty()
     assert drop_contaminated(docs, benchmark(spark, [])).collect() == docs.collect()
 
 
