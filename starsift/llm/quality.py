@@ -36,15 +36,16 @@ class QualityRules:
     """The limits for a line and for a document.
 
     Attributes:
-        max_line_docs: A line may stand in this many documents of a host,
-        max_line_share: or in this share of the host's documents if that is more.
+        max_line_docs: A line may stand in this many documents of a host, whatever its size.
+        max_line_share: If set, a line may also stand in this share of the host's documents. Off
+            by default, as it leaves the more boilerplate in place the larger the host is.
         min_words: The fewest words of a document, before and after its lines are removed.
         min_kept_share: The least share of its words that a document must keep.
         max_repeat_percent: The most words in a hundred that may lie in repeated passages.
     """
 
     max_line_docs: int = 5
-    max_line_share: float = 0.001
+    max_line_share: float = 0.0
     min_words: int = 10
     min_kept_share: float = 0.25
     max_repeat_percent: int = 20
@@ -122,19 +123,21 @@ def _frequent_lines(
             .where(F.col("words") > 0)
         )
         documents = F.count_distinct("key")
-        hosts = lines.groupBy("host").agg(documents.alias("host_docs"))
-        recurring = store(
+        frequent = (
             lines.groupBy("host", "hash")
             .agg(documents.alias("docs"))
             .where(F.col("docs") > rules.max_line_docs)
         )
-        frequent = (
-            recurring.join(join_side(hosts, 24, store), "host")
-            .where(F.col("docs") > rules.max_line_share * F.col("host_docs"))
-            .select("host", "hash")
-        )
+        if rules.max_line_share:
+            hosts = lines.groupBy("host").agg(documents.alias("host_docs"))
+            frequent = (
+                store(frequent)
+                .join(join_side(hosts, 24, store), "host")
+                .where(F.col("docs") > rules.max_line_share * F.col("host_docs"))
+            )
+        boilerplate = join_side(frequent.select("host", "hash"), 24, store)
         removed = (
-            lines.join(join_side(frequent, 24, store), ["host", "hash"], "semi")
+            lines.join(boilerplate, ["host", "hash"], "semi")
             .distinct()
             .groupBy("key")
             .agg(

@@ -57,6 +57,18 @@ def test_lines_are_counted_by_host_and_by_document(spark):
     assert all(row.clean_text == row.text for row in judged[3:])
 
 
+@pytest.mark.parametrize("unrelated", [0, 7000])
+def test_boilerplate_goes_however_many_other_documents_its_host_has(spark, unrelated):
+    shared = [prose("footer", 60)] * 6 + [prose("quotation", 60)] * 5
+    texts = [f"{prose(number, 12)}\n{line}" for number, line in enumerate(shared)]
+    texts += [prose(f"other {number}", 12) for number in range(unrelated)]
+    rows = [(number, text, "a") for number, text in enumerate(texts)]
+    judged = apply_quality_rules(table(spark, rows, HOSTED)).orderBy("doc_id")
+    verdicts = judged.select("removed_lines", "removed_words", "kept").collect()
+    assert verdicts[:6] == [([1], 60, False)] * 6
+    assert verdicts[6:] == [([], 0, True)] * (5 + unrelated)
+
+
 def test_limit_of_a_large_host_is_a_share_of_its_documents(spark):
     rows = [(n, f"{prose(n, 20)}\n{'rare' if n < 4 else 'common'} line", "a") for n in range(40)]
     rules = QualityRules(max_line_docs=2, max_line_share=0.1)
