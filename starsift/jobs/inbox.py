@@ -1,9 +1,11 @@
 """The intake of a drop folder: from plain files to stored reviews, accounting for every line."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timezone
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.execution import broadcast_if_small
@@ -11,7 +13,13 @@ from starsift.jobs.ingest import merge_reviews
 from starsift.operators.deliveries import MAX_BROADCAST_IDS, latest_records
 from starsift.sources import storage
 from starsift.sources.records import HEADER_LINE, data_lines, located_reviews
-from starsift.sources.review_files import FILE_PATTERNS, lines_of, plain_files, read_numbered_chunks
+from starsift.sources.review_files import (
+    FILE_PATTERNS,
+    LINES_PER_PART,
+    lines_of,
+    plain_files,
+    read_numbered_chunks,
+)
 from starsift.sources.tables import small_table
 from starsift.sources.versioned_table import VersionedTable
 
@@ -67,21 +75,49 @@ def load_inbox(
     return account
 
 
-def restore_inbox(files: DataFrame, lines: DataFrame, folder: str) -> None:
+def restore_inbox(
+    files: DataFrame, lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART
+) -> None:
     """Rebuild an archived drop folder in a new place, with its paths and modification times.
 
     ``files`` and ``lines`` have the columns of the tables ``inbox_files`` and ``inbox_lines``.
-    A plain file can only be written from start to end, so each is streamed by one task.
+    Tasks sort and write parts of ``lines_per_part`` lines, so many share a large file. The bytes
+    of a file's parts are then joined, for several files at a time. A lone part is only renamed.
     """
-    spark = files.sparkSession
-    staging = storage.new_work_folder(spark, "inbox_parts")
-    ordered = lines.repartition("entry_id").sortWithinPartitions("entry_id", "line_no")
-    writer = storage.replacing(ordered.select("entry_id", "raw_text"), staging, ["entry_id"])
-    writer.save(format="text", maxRecordsPerFile=0)
-    for file in files.toLocalIterator():
-        if ".." in file.file_path.split("/"):
-            raise ValueError(f"{file.file_path} would lie outside the folder")
-        target = f"{folder}/{file.file_path}"
-        for part in storage.matching_paths(spark, f"{staging}/entry_id={file.entry_id}/part-*"):
-            storage.move(spark, part, target)
-        storage.touch(spark, target, file.modified_at.replace(tzinfo=timezone.utc))
+    spark, number = files.sparkSession, F.ceil(F.col("line_no") / lines_per_part)
+    # One column names a part. Catalyst would drop a constant entry id from a sort by two, and the
+    # writer would then replace that sort with its own, which leaves the lines out of order.
+    ordered = (
+        lines.withColumn("part", F.concat_ws("_", "entry_id", number))
+        .repartition("part")
+        .sortWithinPartitions("part", "line_no")
+        .select("part", "raw_text")
+    )
+    with storage.scratch_folder(spark) as staging:
+        storage.replacing(ordered, staging, ["part"]).save(format="text", maxRecordsPerFile=0)
+        parts = _parts_by_entry(spark, staging)
+
+        def assemble(file: Row) -> None:
+            if ".." in file.file_path.split("/"):
+                raise ValueError(f"{file.file_path} would lie outside the folder")
+            own, target = parts.get(file.entry_id, []), f"{folder}/{file.file_path}"
+            if len(own) > 1:
+                joined = f"{staging}/joined-{file.entry_id}"
+                storage.concatenate(spark, own, joined)
+                storage.move(spark, joined, target)
+            elif own:
+                storage.move(spark, own[0], target)
+            storage.touch(spark, target, file.modified_at.replace(tzinfo=timezone.utc))
+
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(assemble, files.toLocalIterator()))
+
+
+def _parts_by_entry(spark: SparkSession, staging: str) -> dict[int, list[str]]:
+    """The paths of each file's parts, in the order of their lines."""
+
+    def place(path: str) -> list[int]:
+        return [int(number) for number in path.split("/")[-2].removeprefix("part=").split("_")]
+
+    paths = sorted(storage.matching_paths(spark, f"{staging}/part=*/part-*"), key=place)
+    return {entry_id: list(own) for entry_id, own in groupby(paths, lambda path: place(path)[0])}

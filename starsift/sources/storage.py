@@ -15,6 +15,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Materialize = Callable[[DataFrame], DataFrame]
 
+_COPY_BUFFER_BYTES = 2**20
 _VERSION_MARKER = "_version-"
 # What an output folder holds: part files, markers and their checksums, and as subfolders
 # partitions, the parts of a model, and the staging areas of a write that was stopped.
@@ -136,11 +137,34 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def concatenate(spark: SparkSession, sources: Sequence[str], target: str) -> None:
+    """Stream the bytes of files, in the given order, into a file that doesn't exist yet."""
+    file_system, file = _hadoop_path(spark, target)
+    copy_bytes = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+    with closing(file_system.create(file, False)) as joined:
+        for source in sources:
+            source_system, part = _hadoop_path(spark, source)
+            with closing(source_system.open(part)) as stream:
+                copy_bytes(stream, joined, _COPY_BUFFER_BYTES, False)
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A path of its own, under the folder that the whole cluster shares."""
     return f"{_shared_folder(spark)}/starsift/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Yield a folder in shared storage that is made here and removed on exit."""
+    folder = new_work_folder(spark, "scratch")
+    file_system, own_folder = _hadoop_path(spark, folder)
+    file_system.mkdirs(own_folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(own_folder, True)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Materialize]:
     """Yield a function that writes a DataFrame to shared storage and returns a scan of it.
@@ -148,13 +172,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Materialize]:
     Such a table cuts the lineage and outlives lost executors. The tables lie in a folder that
     is made here and removed on exit, so nothing that reads them may be used afterwards.
     """
-    folder = new_work_folder(spark, "scratch")
-    file_system, own_folder = _hadoop_path(spark, folder)
-    file_system.mkdirs(own_folder)
-    try:
+    with scratch_folder(spark) as folder:
         yield lambda rows: write_table(rows, f"{folder}/{uuid4().hex}")
-    finally:
-        file_system.delete(own_folder, True)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

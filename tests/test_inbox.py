@@ -2,16 +2,22 @@
 
 import re
 from collections import Counter
-from datetime import date
+from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsift import cli
+from starsift.execution import session_settings
 from starsift.jobs.inbox import restore_inbox
 from starsift.plans.files import load_inbox_folder
+from starsift.sources import storage
+from starsift.sources.review_files import LINES_PER_PART
 from starsift.sources.tables import read_table
 from starsift.sources.versioned_table import VersionedTable
-from tests.support import table_rows
+from tests.support import frame, table_rows
+
+MODIFIED = datetime(2025, 4, 1, 12)
 
 
 def fits(fields):
@@ -83,6 +89,48 @@ def test_rerun_leaves_the_same_table_and_quarantine(spark, odd_dir, expected, tm
     assert sorted(set_aside.collect()) == sorted(lost)
 
 
+def listing_of(spark, paths):
+    rows = [
+        {"entry_id": number, "file_path": path, "modified_at": MODIFIED}
+        for number, path in enumerate(paths)
+    ]
+    return frame(spark, "inbox_files", rows)
+
+
+def test_several_tasks_write_a_large_file(spark, tmp_path, monkeypatch):
+    total, replacing, task_lines = 4 * LINES_PER_PART, storage.replacing, []
+
+    def counting(rows, *args):
+        task_lines.extend(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+        return replacing(rows, *args)
+
+    monkeypatch.setattr(storage, "replacing", counting)
+    lines = spark.range(total).selectExpr("0L AS entry_id", f"{total} - id AS line_no")
+    lines = lines.withColumn("raw_text", F.col("line_no").cast("string"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        restore_inbox(listing_of(spark, ["large.tsv"]), lines, str(tmp_path))
+    assert sum(task_lines) == total and max(task_lines) <= total / 2
+    assert list(map(int, (tmp_path / "large.tsv").read_text().split())) == [*range(1, total + 1)]
+
+
+def test_parts_are_joined_byte_for_byte(spark, tmp_path):
+    # Made up for the test: marks, carriage returns and empty lines at both ends of parts.
+    odd = ["\ufeffmarked", "", "windows\r", 'a\r"b\t😀']
+    long = [line for number in range(6) for line in (*odd, str(number))]
+    content = {"old/Long (1).tsv": long, "_short.tsv": ["one"], "empty.tsv": [], ".odd": odd}
+    rows = [
+        {"entry_id": entry_id, "line_no": line_no, "raw_text": text}
+        for entry_id, texts in enumerate(content.values())
+        for line_no, text in enumerate(texts, start=1)
+    ]
+    lines = frame(spark, "inbox_lines", rows[::-1])
+    restore_inbox(listing_of(spark, content), lines, str(tmp_path), lines_per_part=2)
+    for path, texts in content.items():
+        file = tmp_path / path
+        assert file.read_bytes() == "".join(f"{text}\n" for text in texts).encode()
+        assert file.stat().st_mtime == MODIFIED.replace(tzinfo=timezone.utc).timestamp()
+
+
 def test_folder_without_review_files_is_refused(spark, empty_dir):
     with pytest.raises(FileNotFoundError, match="No review files"):
         load_inbox_folder(spark, empty_dir)
