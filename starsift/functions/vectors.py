@@ -12,10 +12,14 @@ def vector_entries(vector: ColumnOrName, *aligned: ColumnOrName) -> Column:
     A sparse vector stores its non-zero entries and a dense one all of them. Each vector in
     ``aligned`` must store the same indices, and adds its value to the row.
     """
+    values = (F.unwrap_udt(each)["values"] for each in (vector, *aligned))
+    return F.inline(F.arrays_zip(stored_indices(vector), *values))
+
+
+def stored_indices(vector: ColumnOrName) -> Column:
+    """The index of each entry that a vector stores."""
     stored = F.unwrap_udt(vector)
-    indices = F.coalesce(stored["indices"], F.sequence(F.lit(0), F.size(stored["values"]) - 1))
-    more_values = (F.unwrap_udt(other)["values"] for other in aligned)
-    return F.inline(F.arrays_zip(indices, stored["values"], *more_values))
+    return F.coalesce(stored["indices"], F.sequence(F.lit(0), F.size(stored["values"]) - 1))
 
 
 def first_index(sparse_vector: ColumnOrName) -> Column:

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from starsift.functions.reviews import binary_label, sentiment_label
 from starsift.models.features import TrainingSet
+from starsift.models.forest import grow_forest
 from starsift.operators.prepare import class_label, class_weight, rating_label
 from starsift.settings import PENALTY, SEED
 
 MAX_ITERATIONS = 20
+# Spark's forest holds a bin number for every slot of every row: 2 GB for these at 10,004 slots.
+MAX_DENSE_ROWS = 50_000
 
 _MIN_ROWS_PER_TASK = 10_000
-# The forest holds a bin number for every slot of every row: 800 MB for these rows at 10,004 slots.
 _FOREST_ROWS_PER_TASK = 20_000
 _MIN_FOREST_TASKS = 8
 _COPIES_PER_SHARE = 500
@@ -43,11 +45,18 @@ def fit_logistic(
 def fit_forest(
     train: TrainingSet, trees: int = 50, depth: int = 10, seed: int = SEED
 ) -> PipelineModel:
-    """A random forest of positive against negative. The same rows and seed give the same forest."""
+    """A random forest of positive against negative. The same rows and seed give the same forest.
+
+    Spark's trainer makes rows dense, so beyond ``MAX_DENSE_ROWS`` the trees are grown on sparse
+    rows, by the same rules but with other random draws.
+    """
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     label = binary_label().alias("label", metadata=two_classes)
-    estimator = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
-    forest = estimator.fit(in_fixed_layout(train).select("features", label))
+    rows = in_fixed_layout(train).select("features", label)
+    if train.size > MAX_DENSE_ROWS:
+        forest = grow_forest(rows, trees, depth, seed)
+    else:
+        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(rows)
     return PipelineModel([*train.steps, forest])
 
 
