@@ -7,9 +7,12 @@ Skip-gram training factorises a matrix of the same kind (Levy and Goldberg, 2014
 a distributed table, and the result doesn't depend on partitioning.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import PCA, Normalizer, SQLTransformer
@@ -37,7 +40,8 @@ CONTEXT_GROUPS = 256
 BROADCAST_TERMS = 50_000
 _BROADCAST_TERM_BYTES = 64
 # Counted beside a term's context groups, once for each of its occurrences.
-_ITSELF = -1
+_ITSELF = CONTEXT_GROUPS
+_CONTEXTS = CONTEXT_GROUPS + 1
 
 
 @dataclass(frozen=True)
@@ -133,27 +137,64 @@ def _context_counts(bodies: DataFrame) -> DataFrame:
 
     Hashing the neighbours into a fixed number of groups bounds the size of every term's row.
     """
+
+    def frequent(terms: pa.Array, totals: np.ndarray) -> pa.RecordBatch:
+        kept = np.flatnonzero(totals[:, _ITSELF] >= MIN_OCCURRENCES)
+        offsets = CONTEXT_GROUPS * np.arange(len(kept) + 1)
+        counts = pa.ListArray.from_arrays(offsets, totals[kept, :_ITSELF].ravel())
+        columns = [terms.take(kept), totals[kept, _ITSELF], counts]
+        return pa.record_batch(columns, ["term", "occurrences", "counts"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The rows of a batch's last term may go on in the next batch.
+        last_term = last_totals = None
+        for batch in batches:
+            terms = batch["term"].dictionary_encode()
+            rows = np.repeat(terms.indices.to_numpy(), batch["counts"].value_lengths().to_numpy())
+            cells = rows.astype(np.int64) * _CONTEXTS + batch["contexts"].flatten().to_numpy()
+            totals = np.zeros((len(terms.dictionary), _CONTEXTS), np.int64)
+            np.add.at(totals.ravel(), cells, batch["counts"].flatten().to_numpy().astype(np.int64))
+            if last_term is not None and last_term.equals(terms.dictionary[:1]):
+                totals[:1] += last_totals
+            elif last_term is not None:
+                yield frequent(last_term, last_totals)
+            yield frequent(terms.dictionary[:-1], totals[:-1])
+            last_term, last_totals = terms.dictionary[-1:], totals[-1:]
+        if last_term is not None:
+            yield frequent(last_term, last_totals)
+
+    by_term = _batch_context_counts(bodies).repartition("term").sortWithinPartitions("term")
+    return by_term.mapInArrow(add_up, "term string, occurrences bigint, counts array<bigint>")
+
+
+def _batch_context_counts(bodies: DataFrame) -> DataFrame:
+    """One row per term of each batch of bodies, with the ``contexts`` seen and their ``counts``.
+
+    Counting whole batches spares Spark a row for every pair of neighbours.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = batch["terms"].flatten().dictionary_encode()
+            groups = batch["groups"].flatten().to_numpy()
+            body = batch["terms"].value_parent_indices().to_numpy()
+            starts = terms.indices.to_numpy().astype(np.int64) * _CONTEXTS
+            seen = [starts + _ITSELF]
+            for gap in range(1, WINDOW + 1):
+                same_body = body[:-gap] == body[gap:]
+                seen.append((starts[:-gap] + groups[gap:])[same_body])
+                seen.append((starts[gap:] + groups[:-gap])[same_body])
+            cells, counts = np.unique(np.concatenate(seen), return_counts=True)
+            offsets = cells.searchsorted(_CONTEXTS * np.arange(len(terms.dictionary) + 1))
+            lists = [
+                pa.ListArray.from_arrays(offsets, values)
+                for values in ((cells % _CONTEXTS).astype(np.int16), counts.astype(np.int32))
+            ]
+            yield pa.record_batch([terms.dictionary, *lists], ["term", "contexts", "counts"])
+
     groups = F.transform("terms", lambda term: F.pmod(F.hash(term), F.lit(CONTEXT_GROUPS)))
-    offsets = [offset for offset in range(-WINDOW, WINDOW + 1) if offset]
-    nearby = F.array(F.lit(_ITSELF), *(F.get("groups", F.col("position") + i) for i in offsets))
-    every_group = F.sequence(F.lit(0), F.lit(CONTEXT_GROUPS - 1))
-    seen = F.col("seen")
-    return (
-        bodies.withColumn("groups", groups)
-        .select("groups", F.posexplode_outer("terms").alias("position", "term"))
-        .select("term", F.explode(nearby).alias("context"))
-        .dropna()
-        .groupBy("term", "context")
-        .count()
-        .groupBy("term")
-        .agg(F.map_from_entries(F.collect_list(F.struct("context", "count"))).alias("seen"))
-        .where(seen[_ITSELF] >= MIN_OCCURRENCES)
-        .select(
-            "term",
-            seen[_ITSELF].alias("occurrences"),
-            F.transform(every_group, lambda group: F.zeroifnull(seen[group])).alias("counts"),
-        )
-    )
+    schema = "term string, contexts array<smallint>, counts array<int>"
+    return bodies.select("terms", groups.alias("groups")).mapInArrow(count, schema)
 
 
 def _associations(counts: DataFrame) -> DataFrame:
@@ -175,24 +216,49 @@ def _associations(counts: DataFrame) -> DataFrame:
 def _with_mean_vectors(numbered: DataFrame, vectors: DataFrame, dimensions: int) -> DataFrame:
     """Replace the terms by ``known_terms`` and ``features``, the mean of their vectors or zero.
 
-    The commonest terms are joined by broadcast and summed where their review lies. Only the rarer
-    ones are shuffled, and they are too rare to be hot keys.
+    The vectors of the commonest terms go to every task. Only the rarer ones are joined by shuffle,
+    and they are too rare to be hot keys.
     """
     short_terms = vectors.where(F.octet_length("term") <= _BROADCAST_TERM_BYTES)
-    common = F.broadcast(short_terms.orderBy(F.desc("occurrences"), "term").limit(BROADCAST_TERMS))
-
-    uses = numbered.select("row_id", F.explode("terms").alias("term"))
-    known = F.count("*")
-    mean = F.array(*(F.sum(F.col("vector")[i]) / known for i in range(dimensions)))
-    means = (
-        uses.join(common, "term")
-        .unionByName(uses.join(common, "term", "left_anti").join(vectors, "term"))
+    common = short_terms.orderBy(F.desc("occurrences"), "term").limit(BROADCAST_TERMS)
+    rare = (
+        numbered.select("row_id", F.explode("terms").alias("term"))
+        .join(F.broadcast(common), "term", "left_anti")
+        .join(vectors, "term")
+        .repartition("row_id")
         .groupBy("row_id")
-        .agg(known.cast("int").alias("known_terms"), mean.alias("mean"))
+        .agg(F.collect_list("vector").alias("rare_vectors"))
     )
-    features = array_to_vector(F.coalesce("mean", F.array_repeat(F.lit(0.0), dimensions)))
+    average = _averaging(common.toArrow(), dimensions)
+    features = array_to_vector(F.col("mean.vector"))
     return (
-        numbered.join(means, "row_id", "left")
-        .withColumns({"known_terms": F.zeroifnull("known_terms"), "features": features})
-        .drop("row_id", "terms", "mean")
+        numbered.join(rare, "row_id", "left")
+        .withColumn("mean", average("terms", "rare_vectors"))
+        .withColumns({"known_terms": F.col("mean.known"), "features": features})
+        .drop("row_id", "terms", "rare_vectors", "mean")
     )
+
+
+def _averaging(common: pa.Table, dimensions: int) -> Callable[[str, str], Column]:
+    """A function of a review's terms and its rare terms' vectors: their number and their mean."""
+    common_terms = common["term"].combine_chunks()
+    common_vectors = common["vector"].combine_chunks().flatten().to_numpy()
+    common_components = common_vectors.reshape(-1, dimensions).T.copy()
+
+    @F.arrow_udf("known int, vector array<double>")
+    def average(terms: pa.Array, rare_vectors: pa.Array) -> pa.Array:
+        places = pc.index_in(terms.flatten(), common_terms)
+        of_common = terms.value_parent_indices().filter(places.is_valid()).to_numpy()
+        review = np.r_[of_common, rare_vectors.value_parent_indices().to_numpy()]
+        places = places.drop_null().to_numpy().astype(np.int64)
+        rare_components = rare_vectors.flatten().flatten().to_numpy().reshape(-1, dimensions).T
+        sums = [
+            np.bincount(review, np.concatenate([shared.take(places), own], dtype=float), len(terms))
+            for shared, own in zip(common_components, rare_components)
+        ]
+        known = np.bincount(review, minlength=len(terms))
+        means = np.column_stack(sums) / np.maximum(known, 1)[:, None]
+        vector = pa.ListArray.from_arrays(dimensions * np.arange(len(terms) + 1), means.ravel())
+        return pa.StructArray.from_arrays([known.astype(np.int32), vector], ["known", "vector"])
+
+    return average

@@ -5,12 +5,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from starsift.execution import session_settings
 from starsift.models import embeddings
 from starsift.models.embeddings import EmbeddingModel, learn_word_vectors, train_embedding_model
 from starsift.operators.prepare import binary_dataset, usable_reviews
 from starsift.plans.training import train_word_embeddings
 from starsift.sources.tables import read_table
-from tests.support import frame, review, table_rows, terms_of
+from tests.support import executed_plan, frame, review, table_rows, terms_of
 
 
 def test_words_used_alike_lie_close_together(spark, data_dir, stop_words):
@@ -37,6 +38,28 @@ def test_vectors_do_not_depend_on_partitioning(spark, odd_dir, tmp_path):
     np.testing.assert_allclose(*similarities, atol=1e-5)
 
 
+@pytest.mark.parametrize("batch_rows", ["1", "7", "10000"])
+def test_neighbours_are_counted_exactly_without_a_row_per_pair(spark, batch_rows):
+    random = np.random.default_rng(1)
+    texts = [[f"é{n}" for n in random.zipf(1.5, size % 12)] for size in range(60)]
+    bodies = spark.createDataFrame([(terms,) for terms in texts], "terms array<string>")
+    uses = bodies.selectExpr("explode(terms) AS term")
+    group = dict(uses.selectExpr("term", "pmod(hash(term), 256)").collect())
+    occurrences = Counter(term for terms in texts for term in terms)
+    expected = {term: (n, [0] * 256) for term, n in occurrences.items() if n >= 5}
+    for terms in texts:
+        for i, term in enumerate(terms):
+            if term in expected:
+                for neighbour in terms[max(i - 3, 0) : i] + terms[i + 1 : i + 4]:
+                    expected[term][1][group[neighbour]] += 1
+
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        counts = embeddings._context_counts(bodies)
+        assert sorted((row.term, row[1:]) for row in counts.collect()) == sorted(expected.items())
+        plan = executed_plan(counts)
+    assert "Generate" not in plan and plan.count("Exchange") == 1
+
+
 def test_reloaded_model_scores_the_mean_of_common_and_rare_terms(
     spark, odd_dir, stop_words, tmp_path, monkeypatch
 ):
