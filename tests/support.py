@@ -105,10 +105,9 @@ def executed_plan(rows: DataFrame) -> str:
 def duckdb_rows(data_dir: str, sql: str) -> pa.Table:
     """The result of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
