@@ -9,7 +9,14 @@ from starsift.execution import session_settings
 from starsift.models import estimators
 from starsift.models.features import TrainingSet
 from starsift.models.forest import grow_forest
+from starsift.plans.training import train_binary_forest
 from starsift.sources.saved_models import load_model, save_model
+from tests.support import pairwise_auc, review, trains, write_tables
+
+# A node sees one slot in a hundred, so it takes many telling words for most trees to meet one.
+TONES = {stars: [f"tone{stars}-{i}" for i in range(40)] for stars in (1, 5)}
+REVIEWS = [review(f"R{i}", stars, " ".join(TONES[stars])) for i, stars in enumerate([1, 5] * 70)]
+REVIEWS += [*REVIEWS[:4], *(review(None, n, " ", total_votes=None) for n in (1, 5))]
 
 
 def vector(values):
@@ -35,6 +42,14 @@ def rows(spark):
     return labelled(spark, values, margin > 0)
 
 
+@pytest.fixture
+def many_reviews(tmp_path, monkeypatch):
+    """A data folder with more reviews than may be made dense."""
+    monkeypatch.setattr(estimators, "MAX_DENSE_ROWS", 50)
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *_: pytest.fail("made dense"))
+    return write_tables(tmp_path, reviews=REVIEWS)
+
+
 def test_without_random_draws_the_tree_is_that_of_spark(rows):
     grown = grow_forest(rows, trees=2, depth=4, seed=1, candidates=12, bootstrap=False)
     settings = {"numTrees": 2, "maxDepth": 4, "featureSubsetStrategy": "all", "bootstrap": False}
@@ -81,3 +96,10 @@ def test_rows_without_filled_slots_get_the_class_share(spark):
     rows = labelled(spark, np.zeros((4, 5)), [1, 1, 1, 0])
     forest = grow_forest(rows, trees=2, depth=3, seed=1, bootstrap=False)
     assert probabilities(forest, rows) == [0.75] * 4
+
+
+def test_sparse_forest_ranks_every_test_review(spark, many_reviews):
+    tested = train_binary_forest(spark, many_reviews).toPandas()
+    assert len(tested) == sum(not trains(row["review_id"]) for row in REVIEWS)
+    named = tested.dropna()
+    assert pairwise_auc(named.label, named.prob_positive) == 1
