@@ -9,6 +9,7 @@ from starsift.execution import session_settings
 from starsift.models import estimators
 from starsift.models.features import TrainingSet
 from starsift.models.forest import grow_forest
+from starsift.plans.scoring import score_reviews
 from starsift.plans.training import train_binary_forest
 from starsift.sources.saved_models import load_model, save_model
 from tests.support import pairwise_auc, review, trains, write_tables
@@ -103,3 +104,10 @@ def test_sparse_forest_ranks_every_test_review(spark, many_reviews):
     assert len(tested) == sum(not trains(row["review_id"]) for row in REVIEWS)
     named = tested.dropna()
     assert pairwise_auc(named.label, named.prob_positive) == 1
+
+
+def test_reloaded_sparse_forest_scores_every_review(spark, many_reviews):
+    scored = score_reviews(spark, many_reviews).toPandas()
+    assert len(scored) == len(REVIEWS) and scored.forest_prob.between(0, 1).all()
+    named = scored.dropna()
+    assert pairwise_auc(named.star_rating == 5, named.forest_prob) == 1
