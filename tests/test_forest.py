@@ -3,12 +3,14 @@
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.linalg import Vectors
 
 from starsift.execution import session_settings
 from starsift.models import estimators
 from starsift.models.features import TrainingSet
 from starsift.models.forest import grow_forest
+from starsift.plans.diagnostics import feature_importance
 from starsift.plans.scoring import score_reviews
 from starsift.plans.training import train_binary_forest
 from starsift.sources.saved_models import load_model, save_model
@@ -111,3 +113,10 @@ def test_reloaded_sparse_forest_scores_every_review(spark, many_reviews):
     assert len(scored) == len(REVIEWS) and scored.forest_prob.between(0, 1).all()
     named = scored.dropna()
     assert pairwise_auc(named.star_rating == 5, named.forest_prob) == 1
+
+
+def test_telling_word_tops_the_sparse_forests_importances(spark, many_reviews):
+    ranking = feature_importance(spark, many_reviews).toPandas()
+    assert ranking.slot[0] in map(HashingTF(numFeatures=10_000).indexOf, TONES[1] + TONES[5])
+    assert len(ranking) == 20 and 0 < ranking.importance.sum() <= 1
+    assert "is_verified" not in set(ranking.feature)
