@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.reviews import binary_label, sentiment_label
 from starsift.models.features import TrainingSet
-from starsift.models.forest import grow_forest
+from starsift.models.forest import bin_thresholds, grow_forest
 from starsift.operators.prepare import class_label, class_weight, rating_label
 from starsift.settings import PENALTY, SEED
 
@@ -54,7 +54,7 @@ def fit_forest(
     label = binary_label().alias("label", metadata=two_classes)
     rows = in_fixed_layout(train).select("features", label)
     if train.size > MAX_DENSE_ROWS:
-        forest = grow_forest(rows, trees, depth, seed)
+        forest = grow_forest(rows, trees, depth, seed, thresholds=bin_thresholds(train.rows))
     else:
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(rows)
     return PipelineModel([*train.steps, forest])

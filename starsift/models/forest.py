@@ -10,7 +10,7 @@ The functions that tasks run are nested, so that workers don't need this package
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.vectors import stored_indices
+from starsift.functions.vectors import stored_indices, vector_entries
 from starsift.models.trees import Node, stock_forest
 from starsift.sources.storage import scratch_tables
 
@@ -28,8 +28,10 @@ BINS = 32
 
 # Counted beside a node's candidate slots, once for each of its rows.
 _WHOLE_NODE = -1
-# Rows find their nodes in a dense table of the slots that are split on, so many bytes at a time.
-_ROUTING_BYTES = 2**21
+# A task counts a block of rows at a time. These bound its rows, their bytes and their bit masks.
+_BLOCK_ROWS = 60_000
+_BLOCK_BYTES = 2**24
+_MASK_BYTES = 2**25
 
 
 def grow_forest(
@@ -39,26 +41,27 @@ def grow_forest(
     seed: int,
     candidates: int | None = None,
     bootstrap: bool = True,
+    thresholds: np.ndarray | None = None,
 ) -> RandomForestClassificationModel:
     """Fit trees by Gini impurity on rows with a ``label`` of 0 or 1 and non-negative ``features``.
 
     Each node chooses among ``candidates`` random slots, by default the square root of their number.
     Bootstrap samples are drawn by position, so they follow the partitions and order of ``rows``.
+    Given their ``bin_thresholds``, which depend on neither, the rows are read only once.
     """
     spark, entropy = rows.sparkSession, seed % 2**64
     random = np.random.default_rng(entropy)
     nodes = [Node() for _ in range(trees)]
     # Per node the slot it splits on, the last bin that goes left, and its left child. A leaf sends
     # all rows to itself.
-    routes = [(0, BINS, root) for root in range(trees)]
+    routes = [(0, BINS - 1, root) for root in range(trees)]
     # The tree of each node that may still split.
     growing = {root: root for root in range(trees)}
+    thresholds = bin_thresholds(rows) if thresholds is None else thresholds
+    slots = len(thresholds)
+    candidates = candidates or math.ceil(math.sqrt(slots))
     with scratch_tables(spark) as materialize:
-        drawn = materialize(_with_draws(rows, trees, entropy, bootstrap))
-        slots = drawn.select("width").first().width
-        candidates = candidates or math.ceil(math.sqrt(slots))
-        thresholds = _thresholds(drawn, slots)
-        binned = materialize(_binned(drawn, thresholds))
+        binned = materialize(_binned(rows, thresholds, trees, entropy, bootstrap))
         for level in range(depth):
             if not growing:
                 break
@@ -82,7 +85,7 @@ def grow_forest(
                 for child in node.children:
                     if child.impurity:
                         growing[len(nodes)] = parents[number]
-                    routes.append((0, BINS, len(nodes)))
+                    routes.append((0, BINS - 1, len(nodes)))
                     nodes.append(child)
     for root in nodes[:trees]:
         root.prune()
@@ -100,42 +103,20 @@ def _as_arrays(choices: Sequence[dict[int, np.ndarray]]) -> list[tuple]:
     ]
 
 
-def _with_draws(rows: DataFrame, trees: int, entropy: int, bootstrap: bool) -> DataFrame:
-    """The rows' stored ``slots`` and ``values``, and in a byte per tree how often it drew them."""
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_seed = np.random.SeedSequence(entropy, spawn_key=[TaskContext.get().partitionId()])
-        random = np.random.default_rng(own_seed)
-        for batch in batches:
-            shape = (len(batch), trees)
-            draws = (random.poisson(size=shape) if bootstrap else np.ones(shape)).astype(np.uint8)
-            cut = pa.Array.from_buffers(pa.binary(trees), len(batch), [None, pa.py_buffer(draws)])
-            yield batch.append_column("draws", cut.cast(pa.binary()))
-
-    stored = F.unwrap_udt("features")
-    entries = rows.select(
-        F.col("label").cast("tinyint"),
-        F.coalesce(stored["size"], F.size(stored["values"])).alias("width"),
-        stored_indices("features").alias("slots"),
-        stored["values"].alias("values"),
-    )
-    schema = "label tinyint, width int, slots array<int>, values array<double>, draws binary"
-    return entries.mapInArrow(draw, schema)
-
-
-def _thresholds(drawn: DataFrame, slots: int) -> np.ndarray:
-    """Per slot the upper bounds of its bins, padded with infinity.
+def bin_thresholds(vectors: DataFrame) -> np.ndarray:
+    """Per slot of ``features`` the upper bounds of its bins, padded with infinity.
 
     A bound lies halfway between two neighbouring values. Each value has a bin of its own if there
     are enough, and otherwise the bins hold about equally many of the rows that fill the slot.
     """
+    slots = vectors.select("features").first().features.size
     slot = Window.partitionBy("slot")
     rising, rows, value = slot.orderBy("value"), F.col("count"), F.col("value")
     quantile = F.floor((BINS - 1) * (F.sum(rows).over(rising) - rows) / F.sum(rows).over(slot))
     group = F.when(F.count("*").over(slot) < BINS, F.row_number().over(rising)).otherwise(quantile)
     halfway = (F.lag(value, default=0.0).over(rising) + value) / 2
     found = (
-        drawn.select(F.inline(F.arrays_zip("slots", "values")).alias("slot", "value"))
+        vectors.select(vector_entries("features").alias("slot", "value"))
         .where(value > 0)
         .groupBy("slot", "value")
         .count()
@@ -151,12 +132,22 @@ def _thresholds(drawn: DataFrame, slots: int) -> np.ndarray:
     return thresholds
 
 
-def _binned(drawn: DataFrame, thresholds: np.ndarray) -> DataFrame:
-    """Replace slots and values by ``cells``: ``slot * BINS + bin`` of each filled slot, packed."""
+def _binned(
+    rows: DataFrame, thresholds: np.ndarray, trees: int, entropy: int, bootstrap: bool
+) -> DataFrame:
+    """Each row's ``label``, its ``draws`` and its ``cells``.
+
+    A byte per tree says how often that tree drew the row. The cells are ``slot * BINS + bin`` of
+    each filled slot, packed.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bounds = thresholds.ravel()
+        own_seed = np.random.SeedSequence(entropy, spawn_key=[TaskContext.get().partitionId()])
+        random, bounds = np.random.default_rng(own_seed), thresholds.ravel()
         for batch in batches:
+            shape = (len(batch), trees)
+            times = (random.poisson(size=shape) if bootstrap else np.ones(shape)).astype(np.uint8)
+            draws = pa.Array.from_buffers(pa.binary(trees), len(batch), [None, pa.py_buffer(times)])
             values = batch["values"].flatten().to_numpy()
             cells = batch["slots"].flatten().to_numpy() * BINS
             above = np.arange(len(cells))
@@ -167,23 +158,51 @@ def _binned(drawn: DataFrame, thresholds: np.ndarray) -> DataFrame:
             offsets = (cells.itemsize * filled.searchsorted(ends)).astype(np.int32)
             buffers = [None, pa.py_buffer(offsets), pa.py_buffer(cells[filled])]
             packed = pa.Array.from_buffers(pa.binary(), len(batch), buffers)
-            yield batch.select(["label", "draws"]).append_column("cells", packed)
+            columns = [batch["label"], draws.cast(pa.binary()), packed]
+            yield pa.record_batch(columns, ["label", "draws", "cells"])
 
-    return drawn.mapInArrow(cut, "label tinyint, draws binary, cells binary")
+    entries = rows.select(
+        F.col("label").cast("tinyint"),
+        stored_indices("features").alias("slots"),
+        F.unwrap_udt("features")["values"].alias("values"),
+    )
+    return entries.mapInArrow(cut, "label tinyint, draws binary, cells binary")
 
 
 def _class_counts(binned: DataFrame, shared: Broadcast, level: int, slots: int) -> DataFrame:
-    """Drawn ``negatives`` and ``positives`` per open ``node``, candidate ``slot`` and ``bin``.
+    """Drawn ``negatives`` and ``positives`` per open ``node``, candidate ``slot`` and ``bin``."""
+    schema = "node int, slot int, bin int, negatives int, positives int"
+    return (
+        binned.mapInArrow(_class_counter(shared, level, slots), schema)
+        .groupBy("node", "slot", "bin")
+        .agg(F.sum("negatives").alias("negatives"), F.sum("positives").alias("positives"))
+    )
+
+
+def _class_counter(shared: Broadcast, level: int, slots: int) -> Callable:
+    """The task of ``_class_counts``, which answers each block of rows with one batch of counts.
 
     A large node looks through the entries of its candidate slots, and a small one through those of
-    its rows, whichever is the smaller share of a batch.
+    its rows, whichever is the smaller share of a block.
     """
+    router = _router(level, slots)
 
-    def members(ends: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions within the given groups of consecutive items, and each group's size."""
-        stops = ends[groups + 1]
-        sizes = stops - ends[groups]
-        return np.repeat(stops - sizes.cumsum(), sizes) + np.arange(sizes.sum()), sizes
+    def blocks(batches: Iterator[pa.RecordBatch], most_rows: int) -> Iterator[pa.Table]:
+        held, rows, size = [], 0, 0
+        for batch in batches:
+            for first in range(0, len(batch), most_rows):
+                part = batch.slice(first, most_rows)
+                if held and (rows + len(part) > most_rows or size + part.nbytes > _BLOCK_BYTES):
+                    yield pa.Table.from_batches(held)
+                    held, rows, size = [], 0, 0
+                held.append(part)
+                rows, size = rows + len(part), size + part.nbytes
+        if held:
+            yield pa.Table.from_batches(held)
+
+    def pack(items: np.ndarray, ends: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(items.itemsize * ends), pa.py_buffer(items)]
+        return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, buffers)
 
     def unpack(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
         column = column.cast(pa.large_binary())
@@ -194,73 +213,103 @@ def _class_counts(binned: DataFrame, shared: Broadcast, level: int, slots: int)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         routes, choices = shared.value
-        roots = np.array([tree for tree, _, _ in choices])
-        split_slots, split_column = np.unique(routes[:, 0], return_inverse=True)
-        last_left_bin, left_child = routes[:, 1].astype(np.uint8), routes[:, 2].copy()
-        width = len(split_slots) + 1
-        column_of = np.full(slots, width - 1)
-        column_of[split_slots] = np.arange(width - 1)
-        # Each open node of a tree has a stretch of this table; its other nodes share an empty one.
+        most_rows, places_of_rows = router(routes, choices)
+        # Each place among a tree's open nodes has a stretch of this table.
         is_candidate = np.zeros((1 + max(len(nodes) for _, nodes, _ in choices)) * slots, bool)
-        stretch = np.zeros(len(routes), np.int64)
-        for _, nodes, _ in choices:
-            stretch[nodes] = slots * np.arange(1, len(nodes) + 1)
-
-        def descend(row: np.ndarray, slot: np.ndarray, bins: np.ndarray, size: int) -> np.ndarray:
-            dense = np.zeros(size * width, np.uint8)
-            dense[row * width + column_of[slot]] = bins
-            starts, at = width * np.arange(size)[:, None], np.tile(roots, (size, 1))
-            for _ in range(level):
-                goes_right = dense.take(starts + split_column.take(at)) > last_left_bin.take(at)
-                at = left_child.take(at) + goes_right
-            return at.T
-
-        for batch in batches:
-            cells, ends = unpack(batch["cells"], np.int32)
-            size, labels = len(batch), batch["label"].to_numpy()
-            draws = unpack(batch["draws"], np.uint8)[0].reshape(size, -1).T.copy()
-            row, slot = np.arange(size).repeat(np.diff(ends)), cells.astype(np.int64) // BINS
-            reached, step = np.empty((len(roots), size), np.int64), _ROUTING_BYTES // width + 1
-            for first in range(0, size, step):
-                last = min(first + step, size)
-                part = slice(ends[first], ends[last])
-                found = descend(row[part] - first, slot[part], cells[part] % BINS, last - first)
-                reached[:, first:last] = found
+        for block in blocks(batches, most_rows):
+            size, labels = len(block), block["label"].to_numpy()
+            cells, row_ends = unpack(block["cells"].combine_chunks(), np.int32)
+            draws = unpack(block["draws"].combine_chunks(), np.uint8)[0].reshape(size, -1).T.copy()
+            row, slot = np.arange(size, dtype=np.int32).repeat(np.diff(row_ends)), cells // BINS
             by_slot = slot.astype(np.min_scalar_type(slots)).argsort(kind="stable")
             slot_ends = np.r_[0, np.bincount(slot, minlength=slots).cumsum()]
-            row_by_slot, tallies = row[by_slot], []
-            for at, (tree, nodes, chosen) in zip(reached, choices):
-                is_large = np.bincount(at, minlength=len(routes)) * slots >= size * chosen.shape[1]
-                own_stretch, large = stretch[at] * (draws[tree] > 0), is_large[nodes]
-                places, sizes = members(slot_ends, chosen[large].ravel())
-                wanted = stretch[nodes[large]].repeat(chosen.shape[1]).repeat(sizes)
-                hits = by_slot[places[own_stretch[row_by_slot[places]] == wanted]]
-                places, _ = members(ends, np.flatnonzero((own_stretch > 0) & ~is_large[at]))
-                marks = stretch[nodes, None] + chosen
-                is_candidate[marks] = True
-                hits = np.r_[hits, places[is_candidate[own_stretch[row[places]] + slot[places]]]]
-                is_candidate[marks] = False
-                hit_rows = row[hits]
-                keys = at[hit_rows] * (slots * BINS) + cells[hits]
-                keys, key_of_hit = np.unique(keys, return_inverse=True)
-                tally = [
-                    np.r_[nodes, keys // (slots * BINS)],
-                    np.r_[np.full(len(nodes), _WHOLE_NODE), keys // BINS % slots],
-                    np.r_[np.zeros_like(nodes), keys % BINS],
-                ]
-                for label in (0, 1):
-                    weights = draws[tree] * (labels == label)
-                    in_nodes = np.bincount(at, weights, len(routes))[nodes]
-                    tally.append(np.r_[in_nodes, np.bincount(key_of_hit, weights[hit_rows])])
-                tallies.append(tally)
+            slots_of_row, rows_of_slot = pack(slot, row_ends), pack(row[by_slot], slot_ends)
+            tallies = []
+            for (tree, nodes, chosen), at in zip(choices, places_of_rows(row, cells, draws)):
+                whole = np.bincount(2 * at + labels, draws[tree], 2 * len(nodes) + 2)[2:]
+                whole = whole.reshape(-1, 2)
+                is_large = whole.sum(axis=1) * slots >= size * chosen.shape[1]
+                large, small = np.flatnonzero(is_large), np.flatnonzero(~is_large)
+
+                asked = chosen[large].ravel()
+                rows, ends = unpack(rows_of_slot.take(asked), np.int32)
+                wanted = (large + 1).astype(at.dtype).repeat(np.diff(ends[:: chosen.shape[1]]))
+                found = np.flatnonzero(at.take(rows) == wanted)
+                shift = (slot_ends[asked] - ends[:-1]).repeat(np.diff(found.searchsorted(ends)))
+                hits = by_slot[found + shift]
+
+                if len(small):
+                    asked = np.flatnonzero(np.r_[False, ~is_large].take(at))
+                    filled, ends = unpack(slots_of_row.take(asked), np.int32)
+                    stretches = (slots * at[asked].astype(np.int64)).repeat(np.diff(ends))
+                    marks = slots * (small[:, None] + 1) + chosen[small]
+                    is_candidate[marks] = True
+                    found = np.flatnonzero(is_candidate.take(stretches + filled))
+                    is_candidate[marks] = False
+                    shift = (row_ends[asked] - ends[:-1])[ends.searchsorted(found, "right") - 1]
+                    hits = np.concatenate([hits, found + shift])
+
+                rows = row[hits]
+                keys = 2 * (nodes[at[rows] - 1] * (slots * BINS) + cells[hits]) + labels[rows]
+                keys, drawn = np.unique(keys.repeat(draws[tree][rows]), return_counts=True)
+                keys, positives = keys >> 1, drawn * (keys & 1)
+                where = [keys // (slots * BINS), keys // BINS % slots, keys % BINS]
+                tallies.append([*where, drawn - positives, positives])
+                tallies.append([nodes, np.full_like(nodes, _WHOLE_NODE), 0 * nodes, *whole.T])
             columns = [np.concatenate(parts).astype(np.int32) for parts in zip(*tallies)]
             yield pa.record_batch(columns, ["node", "slot", "bin", "negatives", "positives"])
 
-    return (
-        binned.mapInArrow(count, "node int, slot int, bin int, negatives int, positives int")
-        .groupBy("node", "slot", "bin")
-        .agg(F.sum("negatives").alias("negatives"), F.sum("positives").alias("positives"))
-    )
+    return count
+
+
+def _router(level: int, slots: int) -> Callable:
+    """How a task finds the nodes of its rows.
+
+    Given routes and choices, the result returns the most rows that a block may have, and a function
+    of a block. That yields per growing tree each row's place among the open nodes, counted from 1,
+    or 0 if the row is not drawn or ends in a leaf. Sets of rows are bit masks, so a split divides
+    all rows of its node at once.
+    """
+
+    def prepare(routes: np.ndarray, choices: list[tuple]) -> tuple[int, Callable]:
+        # A cut is the last cell of a slot that goes left. Nodes with the same cut share a mask.
+        cuts, cut_of_node = np.unique(routes[:, 0] * BINS + routes[:, 1], return_inverse=True)
+        left_child, every_cell = routes[:, 2], np.arange(slots * BINS)
+        cut_below = (cuts.searchsorted(every_cell) - 1).astype(np.int32)
+        cut_below[cuts[cut_below] // BINS != every_cell // BINS] = -1
+        inner_cuts = np.flatnonzero(np.diff(cuts // BINS) == 0)[::-1]
+        widest = max(len(nodes) for _, nodes, _ in choices)
+        place = np.zeros(len(routes), np.min_scalar_type(2 * widest + 1))
+        for _, nodes, _ in choices:
+            place[nodes] = np.arange(1, len(nodes) + 1)
+
+        def places(row: np.ndarray, cells: np.ndarray, draws: np.ndarray) -> Iterator[np.ndarray]:
+            size, drawn = draws.shape[1], np.packbits(draws > 0, axis=1)
+            goes_right = np.zeros((len(cuts), drawn.shape[1]), np.uint8)
+            cut = cut_below.take(cells)
+            above = np.flatnonzero(cut >= 0)
+            row, cut = row[above], cut[above]
+            bits = (128 >> (row & 7)).astype(np.uint8)
+            np.add.at(goes_right.ravel(), cut * drawn.shape[1] + (row >> 3), bits)
+            for inner in inner_cuts:
+                goes_right[inner] |= goes_right[inner + 1]
+            for tree, open_nodes, _ in choices:
+                nodes, masks = np.array([tree]), drawn[tree, None]
+                for _ in range(level):
+                    splits = left_child[nodes] != nodes
+                    nodes, masks = nodes[splits], masks[splits]
+                    right, left = masks & goes_right[cut_of_node[nodes]], left_child[nodes]
+                    nodes = np.concatenate([left, left + 1])
+                    masks = np.concatenate([masks ^ right, right])
+                at = np.zeros(size, place.dtype)
+                for digit in reversed(range(len(open_nodes).bit_length())):
+                    has_digit = np.bitwise_or.reduce(masks[(place[nodes] >> digit) % 2 == 1])
+                    at += at + np.unpackbits(has_digit, count=size)
+                yield at
+
+        return min(_BLOCK_ROWS, 8 * (_MASK_BYTES // (len(cuts) + widest) + 1)), places
+
+    return prepare
 
 
 def _best_splits(counts: DataFrame) -> DataFrame:

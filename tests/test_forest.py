@@ -88,6 +88,34 @@ def test_leaves_of_a_deep_tree_count_the_rows_that_reach_them(rows):
     assert [leaf.probability[1] for leaf in leaves] == pytest.approx([leaf[2] for leaf in leaves])
 
 
+def test_small_batches_are_counted_together(spark, rows, monkeypatch):
+    map_in_arrow, emitted = type(rows).mapInArrow, []
+
+    def record(table, task, schema):
+        output = map_in_arrow(table, task, schema)
+        if "node" in output.columns:
+            emitted.append(output.count())
+        return output
+
+    monkeypatch.setattr(type(rows), "mapInArrow", record)
+    for batch_rows in ("10000", "20"):
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+            grow_forest(rows, trees=3, depth=1, seed=1)
+    assert emitted[0] == emitted[1] < 3_000
+
+
+def test_wide_levels_count_their_rows_across_uneven_blocks(spark, monkeypatch):
+    monkeypatch.setattr("starsift.models.forest._BLOCK_ROWS", 333)
+    random = np.random.default_rng(2)
+    values = random.integers(0, 2, (12_000, 12))
+    rows = labelled(spark, values, random.random(12_000) < 0.5)
+    settings = {"trees": 1, "depth": 10, "seed": 1, "candidates": 10, "bootstrap": False}
+    forest = grow_forest(rows, **settings).setLeafCol("leaf")
+    leaves = forest.transform(rows).groupBy("leaf", "probability").avg("label").collect()
+    assert len(leaves) > 512
+    assert [leaf.probability[1] for leaf in leaves] == pytest.approx([leaf[2] for leaf in leaves])
+
+
 def test_slot_with_many_values_is_cut_at_quantiles(spark):
     values = np.arange(311)
     rows = labelled(spark, values[:, None], values > 200)
