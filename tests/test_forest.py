@@ -13,6 +13,7 @@ from starsift.models.forest import grow_forest
 from starsift.plans.diagnostics import feature_importance
 from starsift.plans.scoring import score_reviews
 from starsift.plans.training import train_binary_forest
+from starsift.sources import storage
 from starsift.sources.saved_models import load_model, save_model
 from tests.support import pairwise_auc, review, trains, write_tables
 
@@ -143,6 +144,18 @@ def test_reloaded_sparse_forest_scores_every_review(spark, many_reviews):
     assert pairwise_auc(named.star_rating == 5, named.forest_prob) == 1
 
 
+def test_scoring_stores_the_forests_rows_once(spark, many_reviews, monkeypatch):
+    write_table, stored = storage.write_table, []
+
+    def record(table, path):
+        stored.append(table.columns)
+        return write_table(table, path)
+
+    monkeypatch.setattr(storage, "write_table", record)
+    assert score_reviews(spark, many_reviews).count() == len(REVIEWS)
+    assert [columns for columns in stored if "draws" in columns] == [["label", "draws", "cells"]]
+
+
 def test_telling_word_tops_the_sparse_forests_importances(spark, many_reviews):
     ranking = feature_importance(spark, many_reviews).toPandas()
     assert ranking.slot[0] in map(HashingTF(numFeatures=10_000).indexOf, TONES[1] + TONES[5])
