@@ -161,3 +161,15 @@ def test_telling_word_tops_the_sparse_forests_importances(spark, many_reviews):
     assert ranking.slot[0] in map(HashingTF(numFeatures=10_000).indexOf, TONES[1] + TONES[5])
     assert len(ranking) == 20 and 0 < ranking.importance.sum() <= 1
     assert "is_verified" not in set(ranking.feature)
+
+
+def test_ranking_hands_feature_values_to_python_once(spark, rows, many_reviews, monkeypatch):
+    map_in_arrow, handed = type(rows).mapInArrow, []
+
+    def record(table, task, schema):
+        handed.extend(table.columns)
+        return map_in_arrow(table, task, schema)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", record)
+    assert feature_importance(spark, many_reviews).count() == 20
+    assert handed.count("values") == 1
