@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from starsift.catalog import ALL_MODELS
+from starsift.catalog import ALL_MODELS, FOREST
 from starsift.execution import map_together, spread
 from starsift.models.scoring import score_reviews, score_texts
 from starsift.sources.run_folders import RunFolder
-from starsift.sources.saved_models import load_model
+from starsift.sources.saved_models import load_forest_nodes, load_model
 from starsift.sources.storage import write_table
 
 
@@ -22,7 +22,9 @@ def score_requests(requests: DataFrame, model_path: str) -> DataFrame:
 def score_review_table(reviews: DataFrame, run: RunFolder, table: str) -> DataFrame:
     """Score every review that has text with a run's four models; write and return the answers."""
     spark = reviews.sparkSession
-    models = map_together(spark, lambda kind: load_model(spark, run.model(kind)), ALL_MODELS)
-    scored = score_reviews(dict(zip(ALL_MODELS, models)), spread(reviews))
+    loaded = map_together(spark, lambda kind: load_model(spark, run.model(kind)), ALL_MODELS)
+    models = dict(zip(ALL_MODELS, loaded))
+    forest_nodes = load_forest_nodes(spark, models[FOREST], run.model(FOREST))
+    scored = score_reviews(models, spread(reviews), forest_nodes)
     answers = ("logistic_prob", "forest_prob", "bayes_sentiment", "predicted_rating")
     return write_table(scored.select("review_id", "star_rating", *answers), table)

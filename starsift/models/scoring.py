@@ -15,6 +15,7 @@ from starsift.functions.predictions import binary_class_name, confidence
 from starsift.functions.reviews import has_text
 from starsift.functions.text import nonblank_word_count, review_length
 from starsift.models.features import MODEL_INPUTS, feature_column
+from starsift.models.forest_scoring import positive_probability
 
 # A bare text comes without votes or a purchase, so these values stand in.
 ASSUMED_HELPFULNESS = 0.5
@@ -71,11 +72,21 @@ def score_side_by_side(
     return rows.select(*reviews.columns, *outputs)
 
 
-def score_reviews(models: Mapping[ModelKind, PipelineModel], reviews: DataFrame) -> DataFrame:
-    """Every review with text, rated or not, with the answer of each of the four models."""
+def score_reviews(
+    models: Mapping[ModelKind, PipelineModel],
+    reviews: DataFrame,
+    forest_nodes: DataFrame | None = None,
+) -> DataFrame:
+    """Every review with text, rated or not, with the answer of each of the four models.
+
+    Given its saved ``forest_nodes``, the forest reaches the same answers a batch at a time.
+    """
+    forest = (models[FOREST], class_probability(1))
+    if forest_nodes is not None:
+        forest = (PipelineModel(models[FOREST].stages[:-1]), positive_probability(forest_nodes))
     outputs = {
         "logistic_prob": (models[LOGISTIC], class_probability(1)),
-        "forest_prob": (models[FOREST], class_probability(1)),
+        "forest_prob": forest,
         "bayes_sentiment": (models[BAYES], F.col("predicted_sentiment")),
         "predicted_rating": (models[RATING], F.col("prediction")),
     }

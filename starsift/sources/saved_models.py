@@ -1,7 +1,7 @@
 """Saving, publishing and reloading fitted models together with their feature steps."""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starsift.sources.storage import (
     mark_version,
@@ -32,8 +32,19 @@ def publish_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     """Reload the model last saved or published at a path, or raise ``FileNotFoundError``."""
+    return PipelineModel.load(_current_release(spark, path))
+
+
+def load_forest_nodes(spark: SparkSession, model: PipelineModel, path: str) -> DataFrame:
+    """The saved nodes of the forest that ends ``model``, which was loaded from ``path``."""
+    stages = f"{_current_release(spark, path)}/stages"
+    (nodes,) = matching_paths(spark, f"{stages}/*_{model.stages[-1].uid}/data")
+    return spark.read.parquet(nodes)
+
+
+def _current_release(spark: SparkSession, path: str) -> str:
     if releases := version_markers(spark, path):
         path = releases[max(releases)].rpartition("/")[0]
     if not matching_paths(spark, f"{path}/metadata"):
         raise FileNotFoundError(f"No saved model at {path}; train one first")
-    return PipelineModel.load(path)
+    return path
