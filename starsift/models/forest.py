@@ -1,10 +1,10 @@
 """A binary random forest whose cost follows the filled slots of its rows, not their width.
 
 Spark's trainer keeps a bin number for every slot of every row, although a review fills a few dozen
-of 10,004. Here rows stay sparse. All trees grow one level per pass: tasks count the classes in the
-filled bins of each node's candidate slots, and Spark sums the counts and picks the best splits. The
-rows in which a slot is empty are what remains of the node. Only thresholds and splits reach the
-driver, and the result is a stock model.
+of 10,004. Here rows stay sparse, and are stored once in blocks that list them by slot as well. All
+trees grow one level per pass: tasks count the classes in the filled bins of each node's candidate
+slots, and Spark sums the counts and picks the best splits. The rows in which a slot is empty are
+what remains of the node. Only thresholds and splits are collected, and the result is a stock model.
 
 The functions that tasks run are nested, so that workers don't need this package.
 """
@@ -19,6 +19,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.execution import session_settings
 from starsift.functions.vectors import stored_indices, vector_entries
 from starsift.models.trees import Node, stock_forest
 from starsift.sources.storage import scratch_tables
@@ -28,10 +29,15 @@ BINS = 32
 
 # Counted beside a node's candidate slots, once for each of its rows.
 _WHOLE_NODE = -1
-# A task counts a block of rows at a time. These bound its rows, their bytes and their bit masks.
-_BLOCK_ROWS = 60_000
+# A task counts a block of rows at a time. These bound its rows, numbered in 16 bits, and its bytes.
+_BLOCK_ROWS = 24_000
 _BLOCK_BYTES = 2**24
-_MASK_BYTES = 2**25
+# Trees are walked in groups of about this many splits, as each needs a bit per row of the block.
+_MASKS = 2**13
+# A block is a batch in itself, so Spark need not gather several for a worker.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
+_MIN_TASKS_PER_CORE = 2
+_FILES_PER_TASK = 16
 
 
 def grow_forest(
@@ -47,7 +53,8 @@ def grow_forest(
 
     Each node chooses among ``candidates`` random slots, by default the square root of their number.
     Bootstrap samples are drawn by position, so they follow the partitions and order of ``rows``.
-    Given their ``bin_thresholds``, which depend on neither, the rows are read only once.
+    Given their ``bin_thresholds``, which depend on neither, the rows are read only once. The blocks
+    of a partition are stored together, so it should fit into a task's memory.
     """
     spark, entropy = rows.sparkSession, seed % 2**64
     random = np.random.default_rng(entropy)
@@ -62,6 +69,9 @@ def grow_forest(
     candidates = candidates or math.ceil(math.sqrt(slots))
     with scratch_tables(spark) as materialize:
         binned = materialize(_binned(rows, thresholds, trees, entropy, bootstrap))
+        # A task sums the counts of all its blocks, so few tasks leave little to shuffle.
+        least_tasks = _MIN_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        binned = binned.coalesce(max(len(binned.inputFiles()) // _FILES_PER_TASK, least_tasks))
         for level in range(depth):
             if not growing:
                 break
@@ -70,7 +80,8 @@ def grow_forest(
                 choices[tree][number] = random.choice(slots, candidates, replace=False)
             shared = spark.sparkContext.broadcast((np.array(routes), _as_arrays(choices)))
             try:
-                splits = _best_splits(_class_counts(binned, shared, level, slots)).collect()
+                with session_settings(spark, _SMALL_BATCHES):
+                    splits = _best_splits(_class_counts(binned, shared, level, slots)).collect()
             finally:
                 shared.destroy()
             parents, growing = growing, {}
@@ -135,38 +146,61 @@ def bin_thresholds(vectors: DataFrame) -> np.ndarray:
 def _binned(
     rows: DataFrame, thresholds: np.ndarray, trees: int, entropy: int, bootstrap: bool
 ) -> DataFrame:
-    """Each row's ``label``, its ``draws`` and its ``cells``.
+    """One row per block of rows, with their ``label``, ``draws`` and ``cells`` as packed arrays.
 
-    A byte per tree says how often that tree drew the row. The cells are ``slot * BINS + bin`` of
-    each filled slot, packed.
+    A byte per tree and row says how often that tree drew the row. The cells are the filled slots,
+    listed twice: where each row ends with its slots and bins, and where each slot ends with its
+    rows and bins.
     """
+    slots, most_rows = len(thresholds), _BLOCK_ROWS
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held, rows, size = [], 0, 0
+        for batch in batches:
+            for first in range(0, len(batch), most_rows):
+                part = batch.slice(first, most_rows)
+                if held and (rows + len(part) > most_rows or size + part.nbytes > _BLOCK_BYTES):
+                    yield pa.Table.from_batches(held)
+                    held, rows, size = [], 0, 0
+                held.append(part)
+                rows, size = rows + len(part), size + part.nbytes
+        if held:
+            yield pa.Table.from_batches(held)
+
+    def ends(owners: np.ndarray, number: int) -> np.ndarray:
+        return np.r_[0, np.bincount(owners, minlength=number)].cumsum(dtype=np.int64)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_seed = np.random.SeedSequence(entropy, spawn_key=[TaskContext.get().partitionId()])
         random, bounds = np.random.default_rng(own_seed), thresholds.ravel()
-        for batch in batches:
-            shape = (len(batch), trees)
-            times = (random.poisson(size=shape) if bootstrap else np.ones(shape)).astype(np.uint8)
-            draws = pa.Array.from_buffers(pa.binary(trees), len(batch), [None, pa.py_buffer(times)])
-            values = batch["values"].flatten().to_numpy()
-            cells = batch["slots"].flatten().to_numpy() * BINS
+        for block in blocks(batches):
+            size, indices = len(block), block["slots"].combine_chunks()
+            shape = (size, trees)
+            draws = (random.poisson(size=shape) if bootstrap else np.ones(shape)).astype(np.uint8)
+            values = block["values"].combine_chunks().flatten().to_numpy()
+            cells = indices.flatten().to_numpy() * BINS
             above = np.arange(len(cells))
             while len(above := above[values[above] > bounds[cells[above]]]):
                 cells[above] += 1
-            filled = np.flatnonzero(cells % BINS)
-            ends = np.r_[0, batch["slots"].value_lengths().to_numpy().cumsum()]
-            offsets = (cells.itemsize * filled.searchsorted(ends)).astype(np.int32)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(cells[filled])]
-            packed = pa.Array.from_buffers(pa.binary(), len(batch), buffers)
-            columns = [batch["label"], draws.cast(pa.binary()), packed]
-            yield pa.record_batch(columns, ["label", "draws", "cells"])
+            filled = cells % BINS > 0
+            row = np.arange(size, dtype=np.uint16).repeat(indices.value_lengths().to_numpy())
+            row, (slot, bins) = row[filled], np.divmod(cells[filled], BINS)
+            slot, bins = slot.astype(np.min_scalar_type(slots)), bins.astype(np.uint8)
+            by_slot = slot.argsort(kind="stable")
+            lists = [ends(row, size), slot, bins, ends(slot, slots), row[by_slot], bins[by_slot]]
+            packed = {
+                "label": block["label"].to_numpy().tobytes(),
+                "draws": draws.T.tobytes(),
+                "cells": [items.tobytes() for items in lists],
+            }
+            yield pa.RecordBatch.from_pylist([packed])
 
     entries = rows.select(
         F.col("label").cast("tinyint"),
         stored_indices("features").alias("slots"),
         F.unwrap_udt("features")["values"].alias("values"),
     )
-    return entries.mapInArrow(cut, "label tinyint, draws binary, cells binary")
+    return entries.mapInArrow(cut, "label binary, draws binary, cells array<binary>")
 
 
 def _class_counts(binned: DataFrame, shared: Broadcast, level: int, slots: int) -> DataFrame:
@@ -185,77 +219,71 @@ def _class_counter(shared: Broadcast, level: int, slots: int) -> Callable:
     A large node looks through the entries of its candidate slots, and a small one through those of
     its rows, whichever is the smaller share of a block.
     """
-    router = _router(level, slots)
-
-    def blocks(batches: Iterator[pa.RecordBatch], most_rows: int) -> Iterator[pa.Table]:
-        held, rows, size = [], 0, 0
-        for batch in batches:
-            for first in range(0, len(batch), most_rows):
-                part = batch.slice(first, most_rows)
-                if held and (rows + len(part) > most_rows or size + part.nbytes > _BLOCK_BYTES):
-                    yield pa.Table.from_batches(held)
-                    held, rows, size = [], 0, 0
-                held.append(part)
-                rows, size = rows + len(part), size + part.nbytes
-        if held:
-            yield pa.Table.from_batches(held)
+    router, slot_type = _router(level, slots), np.min_scalar_type(slots)
 
-    def pack(items: np.ndarray, ends: np.ndarray) -> pa.Array:
-        buffers = [None, pa.py_buffer(items.itemsize * ends), pa.py_buffer(items)]
+    def pack(items: pa.Buffer, ends: np.ndarray, dtype: type) -> pa.Array:
+        buffers = [None, pa.py_buffer(np.dtype(dtype).itemsize * ends), items]
         return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, buffers)
 
     def unpack(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-        column = column.cast(pa.large_binary())
         _, offsets, content = column.buffers()
-        ends = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
-        items = np.frombuffer(content[ends[0] : ends[-1]], dtype)
-        return items, (ends - ends[0]) // items.itemsize
+        ends = np.frombuffer(offsets, np.int64, len(column) + 1)
+        items = np.frombuffer(content[: ends[-1]], dtype)
+        return items, ends // items.itemsize
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         routes, choices = shared.value
-        most_rows, places_of_rows = router(routes, choices)
+        split_slots, places_of_rows = router(routes, choices)
         # Each place among a tree's open nodes has a stretch of this table.
         is_candidate = np.zeros((1 + max(len(nodes) for _, nodes, _ in choices)) * slots, bool)
-        for block in blocks(batches, most_rows):
-            size, labels = len(block), block["label"].to_numpy()
-            cells, row_ends = unpack(block["cells"].combine_chunks(), np.int32)
-            draws = unpack(block["draws"].combine_chunks(), np.uint8)[0].reshape(size, -1).T.copy()
-            row, slot = np.arange(size, dtype=np.int32).repeat(np.diff(row_ends)), cells // BINS
-            by_slot = slot.astype(np.min_scalar_type(slots)).argsort(kind="stable")
-            slot_ends = np.r_[0, np.bincount(slot, minlength=slots).cumsum()]
-            slots_of_row, rows_of_slot = pack(slot, row_ends), pack(row[by_slot], slot_ends)
-            tallies = []
-            for (tree, nodes, chosen), at in zip(choices, places_of_rows(row, cells, draws)):
+        for labels, draws, lists in (block for batch in batches for block in zip(*batch.columns)):
+            labels = np.frombuffer(labels.as_buffer(), np.uint8)
+            size, lists = len(labels), [items.as_buffer() for items in lists]
+            draws = np.frombuffer(draws.as_buffer(), np.uint8).reshape(-1, size)
+            row_ends, slot_ends = (np.frombuffer(ends, np.int64).copy() for ends in lists[::3])
+            bins_by_row, bins_by_slot = (np.frombuffer(bins, np.uint8) for bins in lists[2::3])
+            slots_of_row = pack(lists[1], row_ends, slot_type)
+            rows_of_slot = pack(lists[4], slot_ends, np.uint16)
+
+            rows, ends = unpack(rows_of_slot.take(split_slots), np.uint16)
+            bins, _ = unpack(pack(lists[5], slot_ends, np.uint8).take(split_slots), np.uint8)
+            places = places_of_rows(rows, (BINS * split_slots).repeat(np.diff(ends)) + bins, draws)
+            drawn_cells, wholes = [], []
+            for (tree, nodes, chosen), at in zip(choices, places):
                 whole = np.bincount(2 * at + labels, draws[tree], 2 * len(nodes) + 2)[2:]
                 whole = whole.reshape(-1, 2)
                 is_large = whole.sum(axis=1) * slots >= size * chosen.shape[1]
                 large, small = np.flatnonzero(is_large), np.flatnonzero(~is_large)
 
                 asked = chosen[large].ravel()
-                rows, ends = unpack(rows_of_slot.take(asked), np.int32)
+                rows, ends = unpack(rows_of_slot.take(asked), np.uint16)
                 wanted = (large + 1).astype(at.dtype).repeat(np.diff(ends[:: chosen.shape[1]]))
                 found = np.flatnonzero(at.take(rows) == wanted)
-                shift = (slot_ends[asked] - ends[:-1]).repeat(np.diff(found.searchsorted(ends)))
-                hits = by_slot[found + shift]
+                hits = np.diff(found.searchsorted(ends))
+                bins = bins_by_slot[found + (slot_ends[asked] - ends[:-1]).repeat(hits)]
+                rows, cells = rows[found].astype(np.intp), (BINS * asked).repeat(hits) + bins
 
                 if len(small):
-                    asked = np.flatnonzero(np.r_[False, ~is_large].take(at))
-                    filled, ends = unpack(slots_of_row.take(asked), np.int32)
-                    stretches = (slots * at[asked].astype(np.int64)).repeat(np.diff(ends))
+                    asked = np.flatnonzero(np.append(False, ~is_large).take(at))
+                    filled, ends = unpack(slots_of_row.take(asked), slot_type)
+                    stretches = (slots * at.take(asked).astype(np.int64)).repeat(np.diff(ends))
                     marks = slots * (small[:, None] + 1) + chosen[small]
                     is_candidate[marks] = True
                     found = np.flatnonzero(is_candidate.take(stretches + filled))
                     is_candidate[marks] = False
-                    shift = (row_ends[asked] - ends[:-1])[ends.searchsorted(found, "right") - 1]
-                    hits = np.concatenate([hits, found + shift])
-
-                rows = row[hits]
-                keys = 2 * (nodes[at[rows] - 1] * (slots * BINS) + cells[hits]) + labels[rows]
-                keys, drawn = np.unique(keys.repeat(draws[tree][rows]), return_counts=True)
-                keys, positives = keys >> 1, drawn * (keys & 1)
-                where = [keys // (slots * BINS), keys // BINS % slots, keys % BINS]
-                tallies.append([*where, drawn - positives, positives])
-                tallies.append([nodes, np.full_like(nodes, _WHOLE_NODE), 0 * nodes, *whole.T])
+                    owner = ends.searchsorted(found, "right") - 1
+                    bins = bins_by_row[found + row_ends[asked[owner]] - ends[owner]]
+                    rows = np.append(rows, asked[owner])
+                    cells = np.append(cells, BINS * filled[found].astype(np.int32) + bins)
+
+                keys = 2 * ((slots * BINS * nodes).take(at.take(rows) - 1) + cells)
+                keys = (keys + labels.take(rows)).repeat(draws[tree].take(rows))
+                drawn_cells.append(np.unique(keys, return_counts=True))
+                wholes.append([nodes, np.full_like(nodes, _WHOLE_NODE), 0 * nodes, *whole.T])
+            keys, drawn = map(np.concatenate, zip(*drawn_cells))
+            keys, positives = keys >> 1, drawn * (keys & 1)
+            where = [keys // (slots * BINS), keys // BINS % slots, keys % BINS]
+            tallies = [[*where, drawn - positives, positives], *wholes]
             columns = [np.concatenate(parts).astype(np.int32) for parts in zip(*tallies)]
             yield pa.record_batch(columns, ["node", "slot", "bin", "negatives", "positives"])
 
@@ -265,49 +293,69 @@ def _class_counter(shared: Broadcast, level: int, slots: int) -> Callable:
 def _router(level: int, slots: int) -> Callable:
     """How a task finds the nodes of its rows.
 
-    Given routes and choices, the result returns the most rows that a block may have, and a function
-    of a block. That yields per growing tree each row's place among the open nodes, counted from 1,
-    or 0 if the row is not drawn or ends in a leaf. Sets of rows are bit masks, so a split divides
-    all rows of its node at once.
+    Given routes and choices, the result returns the slots that nodes split on, and a function of a
+    block's cells in these. That yields per growing tree each row's place among the open nodes,
+    counted from 1, or 0 if the row is not drawn or ends in a leaf. Sets of rows are bit masks, so a
+    split divides all rows of its node at once.
     """
+    most_masks = _MASKS
 
-    def prepare(routes: np.ndarray, choices: list[tuple]) -> tuple[int, Callable]:
+    def prepare(routes: np.ndarray, choices: list[tuple]) -> tuple[np.ndarray, Callable]:
         # A cut is the last cell of a slot that goes left. Nodes with the same cut share a mask.
-        cuts, cut_of_node = np.unique(routes[:, 0] * BINS + routes[:, 1], return_inverse=True)
-        left_child, every_cell = routes[:, 2], np.arange(slots * BINS)
-        cut_below = (cuts.searchsorted(every_cell) - 1).astype(np.int32)
-        cut_below[cuts[cut_below] // BINS != every_cell // BINS] = -1
-        inner_cuts = np.flatnonzero(np.diff(cuts // BINS) == 0)[::-1]
+        cut_of_node, left_child = routes[:, 0] * BINS + routes[:, 1], routes[:, 2]
         widest = max(len(nodes) for _, nodes, _ in choices)
         place = np.zeros(len(routes), np.min_scalar_type(2 * widest + 1))
-        for _, nodes, _ in choices:
-            place[nodes] = np.arange(1, len(nodes) + 1)
-
-        def places(row: np.ndarray, cells: np.ndarray, draws: np.ndarray) -> Iterator[np.ndarray]:
-            size, drawn = draws.shape[1], np.packbits(draws > 0, axis=1)
-            goes_right = np.zeros((len(cuts), drawn.shape[1]), np.uint8)
+        groups = [(set(), [])]
+        for tree, open_nodes, _ in choices:
+            place[open_nodes] = np.arange(1, len(open_nodes) + 1)
+            if len(groups[-1][0]) >= most_masks:
+                groups.append((set(), []))
+            (cuts, walks), nodes, steps = groups[-1], np.array([tree]), []
+            for _ in range(level):
+                splits = np.flatnonzero(left_child[nodes] != nodes)
+                cut, left = cut_of_node[nodes[splits]], left_child[nodes[splits]]
+                nodes = np.concatenate([left, left + 1])
+                cuts.update(cut.tolist())
+                steps.append((splits, cut))
+            digits = reversed(range(len(open_nodes).bit_length()))
+            walks.append((tree, steps, [np.flatnonzero(place[nodes] >> d & 1) for d in digits]))
+        groups = [(np.array(sorted(cuts), np.int64), walks) for cuts, walks in groups]
+        for cuts, walks in groups:
+            for _, steps, _ in walks:
+                steps[:] = [(splits, cuts.searchsorted(cut)) for splits, cut in steps]
+
+        def divide(cuts: np.ndarray, row: np.ndarray, cells: np.ndarray, width: int) -> np.ndarray:
+            goes_right = np.zeros((len(cuts), width), np.uint8)
+            cut_below = np.full((slots, BINS), -1, np.int32)
+            slot, last_bin = np.divmod(cuts, BINS)
+            for each in np.unique(last_bin):
+                numbers = np.flatnonzero(last_bin == each)
+                cut_below[slot[numbers], each + 1 :] = numbers[:, None]
             cut = cut_below.take(cells)
             above = np.flatnonzero(cut >= 0)
             row, cut = row[above], cut[above]
             bits = (128 >> (row & 7)).astype(np.uint8)
-            np.add.at(goes_right.ravel(), cut * drawn.shape[1] + (row >> 3), bits)
-            for inner in inner_cuts:
+            np.add.at(goes_right.ravel(), cut * width + (row >> 3), bits)
+            for inner in np.flatnonzero(np.diff(slot) == 0)[::-1]:
                 goes_right[inner] |= goes_right[inner + 1]
-            for tree, open_nodes, _ in choices:
-                nodes, masks = np.array([tree]), drawn[tree, None]
-                for _ in range(level):
-                    splits = left_child[nodes] != nodes
-                    nodes, masks = nodes[splits], masks[splits]
-                    right, left = masks & goes_right[cut_of_node[nodes]], left_child[nodes]
-                    nodes = np.concatenate([left, left + 1])
-                    masks = np.concatenate([masks ^ right, right])
-                at = np.zeros(size, place.dtype)
-                for digit in reversed(range(len(open_nodes).bit_length())):
-                    has_digit = np.bitwise_or.reduce(masks[(place[nodes] >> digit) % 2 == 1])
-                    at += at + np.unpackbits(has_digit, count=size)
-                yield at
-
-        return min(_BLOCK_ROWS, 8 * (_MASK_BYTES // (len(cuts) + widest) + 1)), places
+            return goes_right
+
+        def places(row: np.ndarray, cells: np.ndarray, draws: np.ndarray) -> Iterator[np.ndarray]:
+            size, drawn = draws.shape[1], np.packbits(draws > 0, axis=1)
+            for cuts, walks in groups:
+                goes_right = divide(cuts, row, cells, drawn.shape[1])
+                for tree, steps, digits in walks:
+                    masks = drawn[tree, None]
+                    for splits, cut in steps:
+                        masks = masks.take(splits, axis=0)
+                        right = masks & goes_right.take(cut, axis=0)
+                        masks = np.concatenate([masks ^ right, right])
+                    at = np.zeros(size, place.dtype)
+                    for has_digit in digits:
+                        at += at + np.unpackbits(np.bitwise_or.reduce(masks[has_digit]), count=size)
+                    yield at
+
+        return np.unique(np.concatenate([cuts // BINS for cuts, _ in groups])), places
 
     return prepare
 

@@ -173,3 +173,23 @@ def test_ranking_hands_feature_values_to_python_once(spark, rows, many_reviews,
     monkeypatch.setattr(type(rows), "mapInArrow", record)
     assert feature_importance(spark, many_reviews).count() == 20
     assert handed.count("values") == 1
+
+
+def test_every_level_reads_blocks_that_were_built_once(rows, monkeypatch):
+    map_in_arrow, read = type(rows).mapInArrow, []
+
+    def record(table, task, schema):
+        if "draws" in table.columns:
+            read.append(table.count())
+        return map_in_arrow(table, task, schema)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", record)
+    grow_forest(rows, trees=3, depth=2, seed=1)
+    assert read == [rows.rdd.getNumPartitions()] * 2
+
+
+def test_forest_is_the_same_with_small_blocks_and_few_masks(rows, monkeypatch):
+    expected = probabilities(grow_forest(rows, trees=4, depth=3, seed=1), rows)
+    monkeypatch.setattr("starsift.models.forest._BLOCK_ROWS", 333)
+    monkeypatch.setattr("starsift.models.forest._MASKS", 1)
+    assert probabilities(grow_forest(rows, trees=4, depth=3, seed=1), rows) == expected
